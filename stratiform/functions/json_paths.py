@@ -1,0 +1,60 @@
+"""List the paths of a JSON object of unknown shape.
+
+Spark's expressions cannot recurse to a depth that only the data knows, so this one step runs in
+Python, on Arrow batches. It condenses a document to its distinct paths; all grouping is left to Spark.
+"""
+
+import json
+import sys
+from collections import Counter
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Tasks receive the code below with their work, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_KINDS = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+}
+SCALAR_KINDS = ("string", "number", "boolean")
+
+
+def _tally(text: str) -> list[tuple[str, str, int]]:
+    """Count one object's values by path and kind, visiting all values of a path together."""
+    counts = Counter()
+    pending = [(name, [value]) for name, value in json.loads(text).items()]
+    while pending:
+        path, values = pending.pop()
+        below = {}
+        for value in values:
+            kind = type(value)
+            counts[path, _KINDS[kind]] += 1
+            if kind is dict:
+                for name, field in value.items():
+                    below.setdefault("." + name, []).append(field)
+            elif kind is list:
+                below.setdefault("[]", []).extend(value)
+        pending.extend((path + step, found) for step, found in below.items())
+    return [(path, kind, count) for (path, kind), count in counts.items()]
+
+
+def _tally_batch(texts: pa.Array) -> pa.Array:
+    entry = pa.struct([("path", pa.string()), ("kind", pa.string()), ("occurrences", pa.int64())])
+    return pa.array([_tally(text) if text else [] for text in texts.to_pylist()], pa.list_(entry))
+
+
+def json_paths(text: Column) -> Column:
+    """One ``(path, kind, occurrences)`` per distinct path and kind of a JSON object.
+
+    Paths look like ``weather[].hourly[].time``. ``text`` must be null or a valid JSON object.
+    """
+    return F.arrow_udf(_tally_batch, "array<struct<path:string,kind:string,occurrences:bigint>>")(text)
