@@ -73,13 +73,23 @@ FROM raw_documents AS d,
      unnest(w.element.hourly) WITH ORDINALITY AS s(element, position)
 WHERE s.element IS NOT NULL)"""
 
-JSON_VALUES = rf"""(
-SELECT response_id, received_at, node.fullkey[3:] AS place, regexp_replace(place, '\[\d+\]', '[]', 'g') AS path,
-       node.value, node.type,
-       CASE WHEN node.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
-            WHEN node.type = 'VARCHAR' THEN 'string' ELSE lower(node.type) END AS kind
-FROM {SUCCESSFUL_RESPONSES}, json_tree(CASE WHEN {is_json_object("content")} THEN content ELSE '{{}}' END) AS node
-WHERE node.fullkey <> '$')"""
+# Every value inside the readable bodies, with its place (``weather[0].date``) and path (``weather[].date``).
+JSON_VALUES = f"""(
+WITH RECURSIVE nodes AS (
+    SELECT response_id, received_at, '' AS place, '' AS path, TRY_CAST(content AS JSON) AS value
+    FROM {SUCCESSFUL_RESPONSES} WHERE {is_json_object("content")}
+    UNION ALL
+    SELECT response_id, received_at, place || coalesce('.' || name, '[' || position || ']'),
+           path || coalesce('.' || name, '[]'), coalesce(child, 'null')
+    FROM (
+        SELECT response_id, received_at, place, path, unnest(json_keys(value)) AS name,
+               unnest(range(json_array_length(value)::BIGINT)) AS position,
+               unnest(json_extract(value, '$.*') || json_extract(value, '$[*]')) AS child
+        FROM nodes WHERE json_type(value) IN ('OBJECT', 'ARRAY')))
+SELECT response_id, received_at, place[2:] AS place, path[2:] AS path, value, json_type(value) AS type,
+       CASE WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            WHEN type = 'VARCHAR' THEN 'string' ELSE lower(type) END AS kind
+FROM nodes WHERE nodes.path <> '')"""
 
 # Every path of the merged schema with its type, lists and objects included.
 MERGED_PATHS = f"""(

@@ -26,7 +26,7 @@ JSON_COLUMNS = ("body", "value_json")
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of ``sql`` over the tables of a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as connection:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
