@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratiform.analytics.readings import filled, observed, series_of_times
-from stratiform.functions.clock import seconds_between
+from stratiform.functions.clock import date_of, seconds_between
+from stratiform.functions.names import column
 from stratiform.operators.components import connected_components
 from stratiform.operators.flatten import unnest
 from stratiform.operators.ranking import with_quantiles
+from stratiform.operators.series import Series
 from stratiform.plans.documents import main_area_name, main_field, rows_of_area
 from stratiform.schemas import AREA_NAMES
 from stratiform.sources.storage import materialize, scratch_folder, store
@@ -29,16 +31,15 @@ def attribute_history(curated: DataFrame) -> DataFrame:
         .groupBy("areaName", "localObsTimeStamp")
         .agg(F.max(F.struct(*attributes)).alias("state"))
     )
-    versions = materialize(
-        series_of_times(states)
-        .with_run_number(lambda previous, current: previous["state"] == current["state"])
-        .groupBy("areaName", F.col("run").cast("int").alias("version"), *[f"state.{name}" for name in attributes])
-        .agg(F.min("localObsTimeStamp").alias("valid_from"), F.count("*").alias("observations")),
-        "versions",
-    )
-    ends = versions.select("areaName", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
-    return versions.join(ends, ["areaName", "version"], "left").select(
-        "areaName", "version", *attributes, "valid_from", "valid_to", "observations"
+    runs = materialize(series_of_times(states).runs(same=["state"]), "versions")
+    versions = Series(runs, ["areaName"], "first", date_of).with_number("version")
+    return versions.select(
+        "areaName",
+        F.col("version").cast("int"),
+        "state.*",
+        F.col("first").alias("valid_from"),
+        F.col("next").alias("valid_to"),
+        F.col("length").alias("observations"),
     )
 
 
@@ -59,7 +60,7 @@ def _name_combinations(area: Column) -> Column:
 
 def list_resolved_areas(documents: DataFrame) -> DataFrame:
     """The areas that each location resolved to, with the share of its documents that name them."""
-    areas = F.filter(F.arrays_zip(*[f"nearest_area.{name}" for name in AREA_NAMES]), lambda area: rows_of_area(area) > 0)
+    areas = F.filter("nearest_area", lambda area: rows_of_area(area) > 0)
     # Repeats are removed inside each document, which spares a shuffle by document to count them once.
     combinations = F.array_distinct(F.flatten(F.transform(areas, _name_combinations)))
     resolved = (
@@ -72,7 +73,8 @@ def list_resolved_areas(documents: DataFrame) -> DataFrame:
         )
     )
     totals = documents.groupBy("location").count()
-    return resolved.join(totals, "location").select(*resolved.columns, (F.col("documents") / F.col("count")).alias("share"))
+    share = F.col("documents") / F.col("count")
+    return resolved.join(totals, "location").select(*resolved.columns, share.alias("share"))
 
 
 def estimate_utc_offsets(documents: DataFrame) -> DataFrame:
@@ -104,10 +106,11 @@ def estimate_utc_offsets(documents: DataFrame) -> DataFrame:
 
 def group_locations(documents: DataFrame) -> DataFrame:
     """Group the locations that lead, directly or through others, to the same areas."""
-    names = unnest(documents, ["nearest_area.areaName.value"], ["location"]).select("location", F.col("`nearest_area.areaName.value`").alias("area"))
+    path = "nearest_area.areaName.value"
+    names = unnest(documents, [path], ["location"]).where(column(path) != "")
     # Locations and areas are told apart by a prefix. Locations sort first, so one of them names each group.
     as_node = F.concat(F.lit("1"), "location")
-    links = names.where(F.col("area") != "").select(as_node.alias("source"), F.concat(F.lit("2"), "area").alias("target"))
+    links = names.select(as_node.alias("source"), F.concat(F.lit("2"), column(path)).alias("target"))
     feeds = materialize(documents.select("location", "feed_id").distinct(), "feeds")
     nodes = connected_components(links.union(feeds.select(as_node, as_node)).distinct()).select(
         F.col("node").startswith("1").alias("is_location"),
@@ -118,7 +121,9 @@ def group_locations(documents: DataFrame) -> DataFrame:
     sizes = nodes.groupBy("group_location").agg(
         F.count_if("is_location").alias("locations"), F.count_if(~F.col("is_location")).alias("areas")
     )
-    feed_counts = members.join(feeds, "location").groupBy("group_location").agg(F.count_distinct("feed_id").alias("feeds"))
+    feed_counts = (
+        members.join(feeds, "location").groupBy("group_location").agg(F.count_distinct("feed_id").alias("feeds"))
+    )
     groups = sizes.join(feed_counts, "group_location")
     return members.join(groups, "group_location").select("location", *groups.columns)
 
@@ -130,7 +135,8 @@ def area_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas behind each requested location in the raw documents."""
-    return list_resolved_areas(read_table(spark, data_dir, "raw_documents"))
+    fields = ["location", "fetched_at", *(f"nearest_area.{name}" for name in AREA_NAMES)]
+    return list_resolved_areas(read_table(spark, data_dir, "raw_documents", fields))
 
 
 def area_utc_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratiform.functions.json_paths import json_paths
-from stratiform.functions.json_text import is_json_object, json_kind, with_json_object
+from stratiform.functions.json_text import json_kind, with_json
 from stratiform.operators.profile import describe_schema, undeclared_fields
 from stratiform.plans.ingest import successful_bodies
 from stratiform.schemas import DOCUMENT
@@ -16,8 +16,7 @@ from stratiform.sources.tables import read_table
 
 def body_paths(bodies: DataFrame) -> DataFrame:
     """One row per readable body and distinct ``path`` and ``kind`` in it, with its ``occurrences``."""
-    readable = F.when(is_json_object("content"), F.col("content"))
-    return bodies.select(*bodies.drop("content").columns, F.inline(json_paths(readable)))
+    return bodies.select(*bodies.drop("content").columns, F.inline(json_paths(F.col("content"))))
 
 
 def profile_fields(bodies: DataFrame) -> DataFrame:
@@ -38,7 +37,7 @@ def profile_fields(bodies: DataFrame) -> DataFrame:
 def rescue_fields(bodies: DataFrame, declared: StructType = DOCUMENT) -> DataFrame:
     """Every field that reading the bodies under ``declared`` would lose, with its value as JSON."""
     return (
-        with_json_object(bodies, "content", "document")
+        with_json(bodies, "content", "document")
         .select("response_id", F.inline(undeclared_fields(F.col("document"), declared)))
         .select("response_id", "field_path", json_kind(F.col("value_json")).alias("kind"), "value_json")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratiform.functions.clock import hour_number
@@ -35,44 +35,44 @@ def check_schedule(feeds: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def _attempts(statuses: Column) -> Column:
+    return F.aggregate(statuses, F.lit(0).cast("bigint"), lambda total, entry: total + entry["attempts"])
+
+
+def _merge_statuses(name: str) -> Column:
+    """An aggregate that adds up lists of ``(status, attempts)`` to one entry per status."""
+    entries = F.flatten(F.collect_list(name))
+
+    def total(status: Column) -> Column:
+        attempts = _attempts(F.filter(entries, lambda entry: entry["status"].eqNullSafe(status)))
+        return F.struct(status.alias("status"), attempts.alias("attempts"))
+
+    return F.transform(F.array_distinct(entries["status"]), total)
+
+
 def find_outages(responses: DataFrame) -> DataFrame:
     """Each feed's runs of failed fetches, with the most frequent status and the fetch that ended them."""
+    failure = F.when(~succeeded(), F.struct("status", "attempts"))
     fetches = (
         responses.groupBy("feed_id", "event_time", "status")
         .agg(F.count_distinct("response_id").alias("attempts"))
         .groupBy("feed_id", "event_time")
-        .agg(F.bool_and(~succeeded()).alias("failed"), F.collect_list(F.struct("status", "attempts")).alias("statuses"))
+        .agg(F.bool_and(~succeeded()).alias("failed"), F.collect_list(failure).alias("statuses"))
     )
     # Event times are ordered as text, in which the first ten characters are the date.
-    series = Series(fetches, ["feed_id"], "event_time", F.substring("event_time", 1, 10))
-    # A run is an outage together with the fetch that ends it.
-    runs = series.with_run_number(lambda previous, _: previous["failed"])
-
-    failed, event_time = F.col("failed"), F.col("event_time")
-    per_status = (
-        runs.select("feed_id", "run", event_time, failed, F.posexplode("statuses").alias("position", "entry"))
-        .groupBy("feed_id", "run", "entry.status")
-        .agg(
-            F.min(F.when(failed, event_time)).alias("first_event"),
-            F.max(F.when(failed, event_time)).alias("last_event"),
-            F.count_if(failed & (F.col("position") == 0)).alias("fetches"),
-            F.sum(F.when(failed, F.col("entry.attempts"))).alias("attempts"),
-            F.max(F.when(~failed, event_time)).alias("recovered_event"),
-        )
-    )
-    candidate = F.col("status").isNotNull() & F.col("attempts").isNotNull()
-    return (
-        per_status.groupBy("feed_id", "run")
-        .agg(
-            F.min("first_event").alias("first_event"),
-            F.max("last_event").alias("last_event"),
-            F.sum("fetches").alias("fetches"),
-            F.sum("attempts").alias("attempts"),
-            F.max("recovered_event").alias("recovered_event"),
-            F.min(F.when(candidate, F.struct(-F.col("attempts"), "status")))["status"].alias("main_status"),
-        )
-        .where(F.col("fetches") > 0)
-        .drop("run")
+    series = Series(fetches, ["feed_id"], "event_time", lambda event_time: F.substring(event_time, 1, 10))
+    outages = series.runs(same=["failed"], totals={"statuses": _merge_statuses}, keep=F.col("failed"))
+
+    answered = F.filter("statuses", lambda entry: entry["status"].isNotNull())
+    by_frequency = F.transform(answered, lambda entry: F.struct(-entry["attempts"], entry["status"].alias("status")))
+    return outages.select(
+        "feed_id",
+        F.col("first").alias("first_event"),
+        F.col("last").alias("last_event"),
+        F.col("length").alias("fetches"),
+        _attempts(F.col("statuses")).alias("attempts"),
+        F.col("next").alias("recovered_event"),
+        F.array_min(by_frequency)["status"].alias("main_status"),
     )
 
 

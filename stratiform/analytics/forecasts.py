@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratiform.analytics.readings import filled, is_plausible, observed
@@ -10,22 +10,25 @@ from stratiform.functions.clock import date_of, minutes
 from stratiform.functions.names import column
 from stratiform.functions.parsing import parse_date, parse_integer
 from stratiform.operators.flatten import position_in, unnest
-from stratiform.operators.series import Series, join_nearest
-from stratiform.plans.documents import curated_rows, main_area_name, slot_moment
+from stratiform.operators.series import join_nearest
+from stratiform.plans.documents import OBSERVATION_PATHS, curated_rows, main_area_name, slot_moment
 from stratiform.sources.tables import read_table
 
+SLOT_FIELDS = {"date": "weather.date", "time": "weather.hourly.time", "temp": "weather.hourly.tempC"}
+
+# All that :func:`match_forecasts` needs of the raw table.
+MATCH_FIELDS = ("document_id", *OBSERVATION_PATHS, *SLOT_FIELDS.values())
+
 
 def match_forecasts(documents: DataFrame) -> DataFrame:
     """Each distinct temperature forecast of an area, with the ``temp_C`` that was observed for it.
 
     That is the area's reading nearest to the forecast time, at most an hour away; null if there is none.
     """
-    fields = {"date": "weather.date", "time": "weather.hourly.time", "temp": "weather.hourly.tempC"}
-    slots = unnest(documents.withColumn("areaName", main_area_name()), fields.values(), ["areaName"])
+    slots = unnest(documents.withColumn("areaName", main_area_name()), SLOT_FIELDS.values(), ["areaName"])
+    texts = [column(path).alias(name) for name, path in SLOT_FIELDS.items()]
     # Hourly fetches mostly repeat a forecast, so the repeats are dropped before any text is parsed.
-    issued = slots.select(
-        "areaName", position_in("weather").alias("day_index"), *[column(path).alias(name) for name, path in fields.items()]
-    ).distinct()
+    issued = slots.select("areaName", position_in("weather").alias("day_index"), *texts).distinct()
     parsed = issued.select(
         "areaName",
         "day_index",
@@ -59,9 +62,27 @@ def score_forecasts(documents: DataFrame) -> DataFrame:
     )
 
 
+def _chain_issues(stretches: DataFrame, group: list[str]) -> DataFrame:
+    """Join the consecutive stretches of forecasts in each group into one."""
+    high_before = F.lag("last_high").over(Window.partitionBy(*group).orderBy("fetched_at"))
+    return (
+        stretches.withColumn("step", F.abs(F.col("first_high") - high_before))
+        .groupBy(*group)
+        .agg(
+            F.min("fetched_at").alias("fetched_at"),
+            F.sum("issues").alias("issues"),
+            F.min_by("first_high", "fetched_at").alias("first_high"),
+            F.max_by("last_high", "fetched_at").alias("last_high"),
+            (F.sum("revisions") + F.count_if(F.col("step") > 0)).alias("revisions"),
+            F.greatest(F.max("largest_step"), F.max("step")).alias("largest_step"),
+        )
+    )
+
+
 def track_revisions(documents: DataFrame) -> DataFrame:
     """Per location and forecast date, how the forecast high changed from fetch to fetch."""
-    days = unnest(documents, ["weather.date", "weather.maxtempC"], ["location", "fetched_at", "landed_at", "document_id"])
+    origin = ["location", "fetched_at", "landed_at", "document_id"]
+    days = unnest(documents, ["weather.date", "weather.maxtempC"], origin)
     highs = days.select(
         "location",
         parse_date(column("weather.date")).alias("forecast_date"),
@@ -76,24 +97,18 @@ def track_revisions(documents: DataFrame) -> DataFrame:
         .groupBy(*key, "fetched_at")
         .agg(F.max_by("high", "recency").alias("high"))
     )
-    step = F.abs(F.col("high") - F.col("previous.high"))
-    return (
-        Series(issues, key, "fetched_at", date_of(F.col("fetched_at")))
-        .with_previous()
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("issues"),
-            F.min_by("high", "fetched_at").alias("first_high"),
-            F.max_by("high", "fetched_at").alias("last_high"),
-            F.count_if(step > 0).alias("revisions"),
-            F.coalesce(F.max(step), F.lit(0)).alias("largest_step"),
-        )
+    high = F.col("high")
+    stretches = issues.withColumns(
+        {"issues": F.lit(1), "first_high": high, "last_high": high, "revisions": F.lit(0), "largest_step": F.lit(0)}
     )
+    # The fetches of each day are chained first, so that no task sorts more than a day of a busy location.
+    daily = _chain_issues(stretches.withColumn("fetch_date", date_of(F.col("fetched_at"))), [*key, "fetch_date"])
+    return _chain_issues(daily, key).drop("fetched_at")
 
 
 def forecast_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the temperature forecasts of the raw documents against their observations."""
-    return score_forecasts(read_table(spark, data_dir, "raw_documents"))
+    return score_forecasts(read_table(spark, data_dir, "raw_documents", MATCH_FIELDS))
 
 
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

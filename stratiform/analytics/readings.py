@@ -74,9 +74,9 @@ def wet_hours(curated: DataFrame) -> DataFrame:
 
 def series_of_times(frame: DataFrame) -> Series:
     """Rows that are distinct in area and observation time, as one series per area."""
-    return Series(frame, ["areaName"], "localObsTimeStamp", date_of(F.col("localObsTimeStamp")))
+    return Series(frame, ["areaName"], "localObsTimeStamp", date_of)
 
 
 def series_of_hours(frame: DataFrame) -> Series:
     """Rows that are distinct in area and ``hour``, as one series per area."""
-    return Series(frame, ["areaName"], "hour", F.floor(F.col("hour") / HOURS_PER_CHUNK))
+    return Series(frame, ["areaName"], "hour", lambda hour: F.floor(hour / HOURS_PER_CHUNK))

@@ -109,8 +109,8 @@ def sample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write five raw documents per location and day as JSON, and list the draws."""
     documents = read_table(spark, data_dir, "raw_documents")
     drawn = draw_documents(documents)
-    sample = PartitionedTable(spark, scratch_folder(spark, "sample"), drawn.schema, format="json", rebalance=False)
+    sample = PartitionedTable(spark, scratch_folder(spark, "sample"), drawn.schema, format="json")
     sample.append(drawn)
-    strata = documents.groupBy("location", date_of(F.col("fetched_at")).alias("fetch_date")).agg(F.count("*").alias("stratum_size"))
+    strata = documents.groupBy("location", date_of(F.col("fetched_at")).alias("fetch_date"))
     draws = sample.read().select("location", "fetch_date", "draw", "document_id")
-    return draws.join(strata, ["location", "fetch_date"])
+    return draws.join(strata.agg(F.count("*").alias("stratum_size")), ["location", "fetch_date"])

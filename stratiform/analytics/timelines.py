@@ -27,12 +27,12 @@ TIME = "localObsTimeStamp"
 def resample_hourly(curated: DataFrame, longest_gap: int = 6) -> DataFrame:
     """One temperature per area and hour; up to ``longest_gap`` missing hours are filled on a line."""
     span = F.col("hour") - F.col("previous.hour")
-    missing = F.when(span <= longest_gap + 1, span - 1).otherwise(0)
+    missing = F.coalesce(span - 1, F.lit(0))
     back = F.col("hours_back")
     on_the_line = F.col("previous.temp_C") + (F.col("temp_C") - F.col("previous.temp_C")) * (span - back) / span
     return (
         series_of_hours(hourly_temperatures(curated))
-        .with_previous()
+        .with_previous(within=longest_gap + 1)
         .withColumn("hours_back", F.explode(F.sequence(F.lit(0), missing)))
         .select(
             "areaName",
@@ -66,16 +66,20 @@ def find_stuck_sensors(curated: DataFrame) -> DataFrame:
     A gap of more than three hours ends a run.
     """
     measures = ("temp_C", "humidity", "pressure", "windspeedKmph")
-    states = filled(observed(curated), *measures).groupBy("areaName", TIME).agg(F.min(F.struct(*measures)).alias("state"))
-    return (
-        series_of_times(states)
-        .with_run_number(
-            lambda previous, current: (previous["state"] == current["state"]) & (current[TIME] <= previous[TIME] + hours(3))
-        )
-        .groupBy("areaName", "run", "state")
-        .agg(F.min(TIME).alias("first_obs"), F.max(TIME).alias("last_obs"), F.count("*").alias("observations"))
-        .where((F.col("observations") >= 4) & (F.col("last_obs") >= F.col("first_obs") + hours(5)))
-        .select("areaName", "first_obs", "last_obs", "observations", "state.*")
+    states = (
+        filled(observed(curated), *measures)
+        .groupBy("areaName", TIME)
+        .agg(F.min(F.struct(*measures)).alias("state"))
+        .select("areaName", TIME, "state.*")
+    )
+    is_long = (F.col("length") >= 4) & (F.col("last") >= F.col("first") + hours(5))
+    runs = series_of_times(states).runs(same=measures, gap=hours(3), keep=is_long)
+    return runs.select(
+        "areaName",
+        F.col("first").alias("first_obs"),
+        F.col("last").alias("last_obs"),
+        F.col("length").alias("observations"),
+        *measures,
     )
 
 
@@ -98,7 +102,8 @@ def find_anomalies(curated: DataFrame) -> DataFrame:
         .withColumn("readings", F.sum("count").over(whole_group))
         .where((F.col("readings") >= 7) & (distance >= 5) & (distance > 4 * F.col("spread")))
     )
-    return readings.join(unusual, [*group, "temp_C"]).select("areaName", TIME, "temp_C", "usual_temp", "spread", "deviation")
+    flagged = readings.join(unusual, [*group, "temp_C"])
+    return flagged.select("areaName", TIME, "temp_C", "usual_temp", "spread", "deviation")
 
 
 def find_heat_spells(curated: DataFrame, hot_from: int = 30, shortest: int = 3) -> DataFrame:
@@ -108,39 +113,34 @@ def find_heat_spells(curated: DataFrame, hot_from: int = 30, shortest: int = 3)
         filled(curated, "areaName", day)
         .where(is_plausible("temp_C") & (F.col("temp_C") >= hot_from))
         .groupBy("areaName", day)
-        .agg(F.max("temp_C").alias("high"))
+        .agg((F.max("temp_C") - hot_from).alias("excess"))
+        .withColumn("peak", F.struct((-F.col("excess")).alias("coolness"), day))
     )
-    return (
-        Series(hot_days, ["areaName"], day, F.year(day))
-        .with_run_number(lambda previous, current: F.datediff(current[day], previous[day]) == 1)
-        .groupBy("areaName", "run")
-        .agg(
-            F.min(day).alias("first_day"),
-            F.max(day).alias("last_day"),
-            F.count("*").cast("int").alias("days"),
-            F.max("high").alias("peak_temp"),
-            F.min(F.struct(-F.col("high"), day))[day].alias("peak_day"),
-            F.sum(F.col("high") - hot_from).alias("excess"),
-        )
-        .where(F.col("days") >= shortest)
-        .drop("run")
+    spells = Series(hot_days, ["areaName"], day, F.year).runs(
+        gap=1, totals={"excess": F.sum, "peak": F.min}, keep=F.col("length") >= shortest
+    )
+    return spells.select(
+        "areaName",
+        F.col("first").alias("first_day"),
+        F.col("last").alias("last_day"),
+        F.col("length").cast("int").alias("days"),
+        (hot_from - F.col("peak.coolness")).alias("peak_temp"),
+        F.col("peak")[day].alias("peak_day"),
+        "excess",
     )
 
 
 def find_rain_episodes(curated: DataFrame, longest_step: int = 3) -> DataFrame:
     """Each area's runs of wet hours that start at most ``longest_step`` hours after each other."""
-    return (
-        series_of_hours(wet_hours(curated))
-        .with_run_number(lambda previous, current: current["hour"] - previous["hour"] <= longest_step)
-        .groupBy("areaName", "run")
-        .agg(
-            hour_start(F.min("hour")).alias("first_hour"),
-            hour_start(F.max("hour")).alias("last_hour"),
-            F.count("*").alias("wet_hours"),
-            F.sum("rain_mm").alias("total_mm"),
-            F.max("rain_mm").alias("peak_mm"),
-        )
-        .drop("run")
+    wet = wet_hours(curated).withColumns({"total_mm": F.col("rain_mm"), "peak_mm": F.col("rain_mm")})
+    episodes = series_of_hours(wet).runs(gap=longest_step, totals={"total_mm": F.sum, "peak_mm": F.max})
+    return episodes.select(
+        "areaName",
+        hour_start(F.col("first")).alias("first_hour"),
+        hour_start(F.col("last")).alias("last_hour"),
+        F.col("length").alias("wet_hours"),
+        "total_mm",
+        "peak_mm",
     )
 
 
@@ -152,11 +152,13 @@ def count_transitions(documents: DataFrame) -> DataFrame:
         normalized_label(main_field("weatherDesc")).alias("condition"),
         F.struct("landed_at", "document_id").alias("recency"),
     )
-    latest = filled(observed(described), "condition").groupBy("areaName", TIME).agg(F.max_by("condition", "recency").alias("condition"))
+    latest = (
+        filled(observed(described), "condition")
+        .groupBy("areaName", TIME)
+        .agg(F.max_by("condition", "recency").alias("condition"))
+    )
     transitions = (
-        series_of_times(latest)
-        .with_previous()
-        .where(F.col(TIME) <= F.col("previous")[TIME] + minutes(90))
+        filled(series_of_times(latest).with_previous(within=minutes(90)), "previous")
         .groupBy(F.col("previous.condition").alias("from_condition"), F.col("condition").alias("to_condition"))
         .agg(F.count("*").alias("transitions"))
     )

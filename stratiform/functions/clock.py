@@ -7,7 +7,7 @@ a daylight-saving gap. Nothing here depends on the session time zone.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 EPOCH = datetime(1970, 1, 1)
 
 
+def utc_now() -> datetime:
+    """The present UTC time, without a zone like all stored times."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def moment(value: datetime) -> Column:
     """A literal timestamp without a zone."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")

@@ -7,6 +7,7 @@ Python, on Arrow batches. It condenses a document to its distinct paths; all gro
 import json
 import sys
 from collections import Counter
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,45 +17,77 @@ from pyspark.sql import functions as F
 # Tasks receive the code below with their work, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_KINDS = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-SCALAR_KINDS = ("string", "number", "boolean")
+_KINDS = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
 
+# A value without its content: the name of a scalar's kind, or a container's field names and the shapes of
+# its members. A list has no field names.
+Shape = str | tuple
 
-def _tally(text: str) -> list[tuple[str, str, int]]:
-    """Count one object's values by path and kind, visiting all values of a path together."""
+
+def _shapes(values: Iterable) -> tuple[Shape, ...]:
+    """The shapes of decoded values. The decoder has already put a shape in the place of each object."""
+    return tuple([_KINDS.get(type(v)) or (v if type(v) is tuple else (None, _shapes(v))) for v in values])
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _shape_of(text: str | None, decoder: json.JSONDecoder) -> Shape:
+    """The shape of a body. One that is no JSON object has that of an empty object."""
+    try:
+        shape = decoder.decode(text or "")
+    except (ValueError, RecursionError):
+        shape = None
+    return shape if type(shape) is tuple else ((), ())
+
+
+def _tally(document: Shape) -> list[tuple[bytes, str, int]]:
     counts = Counter()
-    pending = [(name, [value]) for name, value in json.loads(text).items()]
+    pending = list(zip(*document))
     while pending:
-        path, values = pending.pop()
-        below = {}
-        for value in values:
-            kind = type(value)
-            counts[path, _KINDS[kind]] += 1
-            if kind is dict:
-                for name, field in value.items():
-                    below.setdefault("." + name, []).append(field)
-            elif kind is list:
-                below.setdefault("[]", []).extend(value)
-        pending.extend((path + step, found) for step, found in below.items())
-    return [(path, kind, count) for (path, kind), count in counts.items()]
+        path, shape = pending.pop()
+        if type(shape) is str:
+            counts[path, shape] += 1
+        elif shape[0] is None:
+            counts[path, "array"] += 1
+            pending += [(f"{path}[]", element) for element in shape[1]]
+        else:
+            counts[path, "object"] += 1
+            pending += [(f"{path}.{name}", field) for name, field in zip(*shape)]
+    # An escape in a name may be half of a surrogate pair, which UTF-8 cannot hold.
+    return [(path.encode(errors="replace"), kind, count) for (path, kind), count in counts.items()]
+
 
+def _scalar_paths(document: Shape) -> list[bytes]:
+    return sorted({path for path, kind, _ in _tally(document) if kind in ("string", "number", "boolean")})
 
-def _tally_batch(texts: pa.Array) -> pa.Array:
-    entry = pa.struct([("path", pa.string()), ("kind", pa.string()), ("occurrences", pa.int64())])
-    return pa.array([_tally(text) if text else [] for text in texts.to_pylist()], pa.list_(entry))
+
+def _per_shape(texts: pa.Array, describe: Callable[[Shape], list], entry: pa.DataType) -> pa.Array:
+    """Most documents share their shape with others, and each shape is described only once."""
+    decoder = json.JSONDecoder(object_hook=lambda obj: (tuple(obj), _shapes(obj.values())), parse_constant=_refuse)
+    numbers: dict[Shape, int] = {}
+    chosen = [numbers.setdefault(_shape_of(text, decoder), len(numbers)) for text in texts.to_pylist()]
+    return pa.array([describe(shape) for shape in numbers], pa.list_(entry)).take(pa.array(chosen, pa.int32()))
 
 
 def json_paths(text: Column) -> Column:
-    """One ``(path, kind, occurrences)`` per distinct path and kind of a JSON object.
+    """One ``(path, kind, occurrences)`` per distinct path and kind of a JSON object; none for other text.
 
-    Paths look like ``weather[].hourly[].time``. ``text`` must be null or a valid JSON object.
+    Paths look like ``weather[].hourly[].time``.
     """
-    return F.arrow_udf(_tally_batch, "array<struct<path:string,kind:string,occurrences:bigint>>")(text)
+
+    def tally(texts: pa.Array) -> pa.Array:
+        entry = pa.struct([("path", pa.string()), ("kind", pa.string()), ("occurrences", pa.int64())])
+        return _per_shape(texts, _tally, entry)
+
+    return F.arrow_udf(tally, "array<struct<path:string,kind:string,occurrences:bigint>>")(text)
+
+
+def scalar_paths(text: Column) -> Column:
+    """The distinct paths at which a JSON object holds a string, a number or a boolean."""
+
+    def list_paths(texts: pa.Array) -> pa.Array:
+        return _per_shape(texts, _scalar_paths, pa.string())
+
+    return F.arrow_udf(list_paths, "array<string>")(text)

@@ -1,23 +1,39 @@
-"""Decode JSON text inside the JVM, by way of Spark's ``VARIANT`` type.
+"""Decode JSON text inside the JVM. A body is readable only if it is exactly one JSON object.
 
-Unlike ``from_json``, a variant is parsed strictly, matches field names exactly, and loses only the one
-value when a part of a document has the wrong shape.
+Spark's parsers stop after the first value and ignore the rest, and ``from_json`` accepts more than JSON by
+default. So the text is parsed strictly and inside a list, whose end is reached only if nothing trails the
+object. The expressions are SQL text because the raw table's view is made of them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stratiform.functions.names import quoted
+from stratiform.functions.names import quoted, text_literal
+from stratiform.session import exact_names, with_defaults
 
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
-def json_object_sql(name: str) -> str:
-    """SQL for the text column ``name`` as a variant, null unless it is exactly one JSON object.
 
-    Spark's parser stops after the first value and ignores the rest. So the text is also put in a list
-    ahead of a marker, which comes out in second place only if nothing trails the object.
-    """
+def _fitting_object_sql(name: str, schema: StructType) -> str:
+    """The object in column ``name`` as a struct; null unless it is readable and all of it fits ``schema``."""
+    enclosed = f"""concat('{{"bodies":[', {quoted(name)}, '],"closed":true}}')"""
+    enclosure = text_literal(f"bodies ARRAY<STRUCT<{schema.toDDL()}>>, closed BOOLEAN, fault STRING")
+    return (
+        f"get(filter(array(from_json({enclosed}, {enclosure}, {_STRICT})), "
+        "parsed -> parsed.fault IS NULL AND parsed.closed AND size(parsed.bodies) = 1), 0).bodies[0]"
+    )
+
+
+def is_json_object(name: str) -> Column:
+    """Whether the text column ``name`` is readable; false for null."""
+    return F.expr(_fitting_object_sql(name, StructType())).isNotNull()
+
+
+def json_variant_sql(name: str) -> str:
+    """SQL for the text column ``name`` as a variant; null if it is not readable."""
     text = quoted(name)
     return (
         f"CASE WHEN {text} RLIKE r'\\A\\s*\\{{' "
@@ -26,18 +42,25 @@ def json_object_sql(name: str) -> str:
     )
 
 
-def is_json_object(name: str) -> Column:
-    """Whether the text column ``name`` holds exactly one JSON object; false for null."""
-    return F.expr(json_object_sql(name)).isNotNull()
+def json_struct_sql(name: str, schema: StructType) -> str:
+    """SQL for the text column ``name`` as a struct of type ``schema``; null if it is not readable.
+
+    Names match exactly. One value of the wrong shape can make ``from_json`` lose its neighbours too, so
+    such a body goes by way of a variant, which is five times slower but loses only that value.
+    """
+    careful = f"try_cast({json_variant_sql(name)} AS STRUCT<{schema.toDDL()}>)"
+    return f"coalesce({_fitting_object_sql(name, schema)}, {careful})"
 
 
-def with_json_object(frame: DataFrame, name: str, target: str) -> DataFrame:
-    """Add the variant column ``target``: the object in text column ``name``, or null.
+def with_json(frame: DataFrame, name: str, target: str, schema: StructType | None = None) -> DataFrame:
+    """Add ``target``: the object in text column ``name`` under ``schema``, or else as a variant.
 
     The value passes through a one-element ``explode``. Catalyst does not inline expressions across
     that, so a body is parsed once however many filters and columns use it.
     """
-    return frame.withColumn(target, F.explode(F.array(F.expr(json_object_sql(name)))))
+    decoded = json_variant_sql(name) if schema is None else json_struct_sql(name, schema)
+    with exact_names(with_defaults(frame.sparkSession)):
+        return frame.withColumn(target, F.explode(F.array(F.expr(decoded))))
 
 
 def json_kind(encoded: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratiform.analytics.forecasts import match_forecasts
+from stratiform.analytics.forecasts import MATCH_FIELDS, match_forecasts
 from stratiform.sources.storage import scratch_folder, store
 from stratiform.sources.tables import read_table
 
@@ -43,5 +43,5 @@ def fit_corrections(matched: DataFrame, fewest_pairs: int = 10) -> DataFrame:
 
 def forecast_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each area's forecast correction from the raw documents and store the coefficients."""
-    matched = match_forecasts(read_table(spark, data_dir, "raw_documents"))
+    matched = match_forecasts(read_table(spark, data_dir, "raw_documents", MATCH_FIELDS))
     return store(fit_corrections(matched), scratch_folder(spark, "corrections"))

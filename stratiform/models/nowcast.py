@@ -15,9 +15,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratiform.analytics.readings import filled, hourly_temperatures
+from stratiform.analytics.readings import filled, hourly_temperatures, series_of_hours
 from stratiform.functions.clock import hour_start, moment
-from stratiform.operators.series import with_earlier_values
 from stratiform.sources.storage import materialize, scratch_folder
 from stratiform.sources.tables import read_table
 
@@ -40,7 +39,7 @@ def _with_features(cases: DataFrame) -> DataFrame:
 
 def nowcast_cases(curated: DataFrame) -> DataFrame:
     """The observed hours that also have a temperature 3, 24 and 27 hours earlier."""
-    hours = with_earlier_values(hourly_temperatures(curated), ["areaName"], "hour", "temp_C", HOURS_BACK)
+    hours = series_of_hours(hourly_temperatures(curated)).with_earlier_values("temp_C", HOURS_BACK)
     return filled(hours, *HOURS_BACK).select(
         "areaName", hour_start(F.col("hour")).alias("obs_hour"), F.col("temp_C").alias("actual"), *HOURS_BACK
     )

@@ -59,6 +59,16 @@ def describe_schema(frame: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, _describe_level(frame, columns))
 
 
+def _variant_schema(declared: DataType) -> str:
+    """What ``schema_of_variant`` gives for a value that has exactly the declared fields."""
+    if isinstance(declared, ArrayType):
+        return f"ARRAY<{_variant_schema(declared.elementType)}>"
+    if isinstance(declared, StructType):
+        fields = [f"{name}: {_variant_schema(declared[name].dataType)}" for name in sorted(declared.fieldNames())]
+        return f"OBJECT<{', '.join(fields)}>"
+    return declared.simpleString().upper()
+
+
 def undeclared_fields(value: Column, declared: DataType, path: Column | None = None) -> Column:
     """The fields of a variant that ``declared`` lacks, as a list of ``(field_path, value_json)``.
 
@@ -81,7 +91,9 @@ def undeclared_fields(value: Column, declared: DataType, path: Column | None = N
         return found.otherwise(nothing)
 
     if isinstance(declared, ArrayType):
-        parts = F.transform(value.try_cast("array<variant>"), in_element)
+        # Taking a list apart copies all of it, which its schema shows to be needless for most documents.
+        drifted = F.when(F.schema_of_variant(value) != _variant_schema(declared), value)
+        parts = F.transform(drifted.try_cast("array<variant>"), in_element)
     elif isinstance(declared, StructType):
         parts = F.transform(F.map_entries(value.try_cast("map<string,variant>")), in_entry)
     else:

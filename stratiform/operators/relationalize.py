@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from urllib.parse import quote
@@ -50,7 +50,7 @@ def _flat_columns(leaves: list[Leaf], link: Column) -> list[Column]:
 
 
 def relationalize(
-    documents: DataFrame, key: str, root: str = "root", keep_key: bool = True
+    documents: DataFrame, key: str, root: str = "root", keep_key: bool = True, only: Collection[str] | None = None
 ) -> dict[str, LinkedTable]:
     """Split ``documents`` into a root table and one table per list in its schema, by table name.
 
@@ -59,9 +59,12 @@ def relationalize(
     ``<path>.val.<field>`` for each field, or ``<path>.val`` for an element that is no struct.
 
     ``key`` names a unique integer column, from which all link ids follow. Each table is therefore a lazy
-    projection of the input that needs no shuffle, and tables that are not used cost nothing.
+    projection of the input that needs no shuffle. ``only`` leaves out all but the named tables and those
+    above them.
     """
     document_key = column(key).cast("bigint")
+    inner_link = link_id(F.col("id"), F.col("index"))
+    positions = F.array_append("above", F.col("index"))
     leaves = _distinctly_named(leaf for leaf in table_leaves(documents.schema) if keep_key or leaf.name != key)
     tables = {root: LinkedTable(root, documents.select(*_flat_columns(leaves, document_key)))}
 
@@ -69,7 +72,9 @@ def relationalize(
         parent: str, rows: DataFrame, fields: list[Leaf], link: Column, origin: Column, above: Column
     ) -> None:
         for path, value, data_type in fields:
-            if not isinstance(data_type, ArrayType):
+            name = unused_name(f"{root}_{path}", tables)
+            is_wanted = only is None or any(f"{wanted}.".startswith(f"{name}.") for wanted in only)
+            if not (isinstance(data_type, ArrayType) and is_wanted):
                 continue
             elements = rows.select(
                 origin.alias("origin"),
@@ -81,12 +86,9 @@ def relationalize(
             traced = elements.select(
                 "origin", positions.alias("positions"), "id", "index", *_flat_columns(inner, inner_link)
             )
-            name = unused_name(f"{root}_{path}", tables)
             tables[name] = LinkedTable(name, traced.drop("origin", "positions"), parent, path, traced)
             add_children(name, elements, inner, inner_link, F.col("origin"), positions)
 
-    inner_link = link_id(F.col("id"), F.col("index"))
-    positions = F.array_append("above", F.col("index"))
     add_children(root, documents, leaves, document_key, document_key, F.array().cast("array<int>"))
     return tables
 

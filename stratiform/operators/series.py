@@ -1,7 +1,7 @@
 """Operators on ordered series that never put a whole series into one task.
 
 A window over ``partitionBy(key)`` sorts all rows of a key in a single task. Here a series is cut into
-chunks, usually days, that are worked on apart; what has to cross a cut travels in one summary row per
+chunks, usually days, that are worked on apart; what has to cross a cut travels in summary rows of each
 chunk, or in a copy of the rows near the cut.
 """
 
@@ -24,77 +24,97 @@ def _so_far(window: WindowSpec) -> WindowSpec:
 class Series:
     """Rows that are distinct in ``keys`` and ``order``, none of which is null.
 
-    ``chunk`` is an expression that never decreases as ``order`` grows, such as a timestamp's date.
+    ``chunk_of`` maps the order to a value that never decreases as the order grows, such as its date.
     """
 
     frame: DataFrame
     keys: Sequence[str]
     order: str
-    chunk: Column
-
-    def with_previous(self) -> DataFrame:
-        """Add ``previous``: the row before in the series as a struct, null for the first."""
-        rows = self.frame.withColumn("_chunk", self.chunk)
-        carried = (
-            rows.groupBy(*self._chunk_key)
-            .agg(F.max_by(self._row, self.order).alias("_last"))
-            .select(*self._chunk_key, F.lag("_last").over(self._across_chunks).alias("_carried"))
-        )
-        previous = F.coalesce(F.lag(self._row).over(self._within_chunk), "_carried")
-        return rows.join(carried, self._chunk_key).select(*self.frame.columns, previous.alias("previous"))
-
-    def with_run_number(self, continues: Callable[[Column, Column], Column]) -> DataFrame:
-        """Add ``run``, which numbers each series' unbroken runs from 1.
-
-        ``continues(previous, current)`` gets two consecutive rows as structs and tells whether they
-        belong to the same run.
+    chunk_of: Callable[[Column], Column]
+
+    def with_previous(self, within: Column | int) -> DataFrame:
+        """Add ``previous``: the row before as a struct, or null if there is none ``within`` that distance."""
+        previous = F.lag(F.struct(*self.frame.drop(*self.keys).columns)).over(self._within_chunk)
+        is_near = F.col(self.order) <= F.col("previous")[self.order] + within
+        rows = self._looking_back(within, {"previous": previous})
+        return rows.withColumn("previous", F.when(is_near, F.col("previous")))
+
+    def with_earlier_values(self, value: str, distances: Mapping[str, int]) -> DataFrame:
+        """For each entry of ``distances``, add the ``value`` exactly so far back in an integer order, or null."""
+        earlier = {
+            name: F.max(value).over(self._within_chunk.rangeBetween(-back, -back)) for name, back in distances.items()
+        }
+        return self._looking_back(max(distances.values()), earlier)
+
+    def with_number(self, name: str) -> DataFrame:
+        """Number the rows of each series from 1. This reads the frame twice."""
+        chunk = [*self.keys, "_chunk"]
+        rows = self.frame.withColumn("_chunk", self.chunk_of(F.col(self.order)))
+        up_to_here = F.sum("count").over(Window.partitionBy(*self.keys).orderBy("_chunk"))
+        offsets = rows.groupBy(*chunk).count().select(*chunk, (up_to_here - F.col("count")).alias("_offset"))
+        number = F.col("_offset") + F.row_number().over(self._within_chunk)
+        return rows.join(offsets, chunk).select(*self.frame.columns, number.alias(name))
+
+    def runs(
+        self,
+        same: Sequence[str] = (),
+        gap: Column | int | None = None,
+        totals: Mapping[str, Callable[[str], Column]] | None = None,
+        keep: Column | None = None,
+        end: str | None = None,
+    ) -> DataFrame:
+        """One row per maximal run of consecutive rows that agree in ``same`` and are at most ``gap`` apart.
+
+        A run has the keys and ``same``, its ``first`` and ``last`` order, that of the ``next`` row, and its
+        ``length``. Each column in ``totals`` is reduced by the given aggregate, which must also work on its
+        own results. Only runs that meet ``keep`` are returned. Rows that are spans name their ``end``.
+
+        Runs are found inside each chunk first. Only the two at the ends of a chunk can go on in another, so
+        only they meet those of the series' other chunks.
         """
-
-        def starts_run(previous: Column, current: Column) -> Column:
-            return F.when(previous.isNotNull() & continues(previous, current), 0).otherwise(1)
-
-        before = F.col("_before")
-        rows = (
-            self.frame.withColumn("_chunk", self.chunk)
-            .withColumn("_before", F.lag(self._row).over(self._within_chunk))
-            .withColumn("_break", F.when(before.isNull(), 0).otherwise(starts_run(before, self._row)))
-        )
-        chunks = rows.groupBy(*self._chunk_key).agg(
-            F.min_by(self._row, self.order).alias("_first"),
-            F.max_by(self._row, self.order).alias("_last"),
-            F.sum("_break").alias("_breaks"),
-        )
-        started = starts_run(before, F.col("_first")) + F.col("_breaks")
-        first_run = F.sum(started).over(_so_far(self._across_chunks)) - F.col("_breaks")
-        offsets = chunks.withColumn("_before", F.lag("_last").over(self._across_chunks)).select(
-            *self._chunk_key, first_run.alias("_first_run")
-        )
-        return (
-            rows.withColumn("_breaks", F.sum("_break").over(_so_far(self._within_chunk)))
-            .join(offsets, self._chunk_key)
-            .select(*self.frame.columns, (F.col("_first_run") + F.col("_breaks")).alias("run"))
-        )
-
-    @property
-    def _row(self) -> Column:
-        return F.struct(*[name for name in self.frame.columns if name not in self.keys])
-
-    @property
-    def _chunk_key(self) -> list[str]:
-        return [*self.keys, "_chunk"]
+        totals = {"length": F.sum, **(totals or {})}
+        keep = F.lit(True) if keep is None else keep
+
+        def join_up(spans: DataFrame) -> DataFrame:
+            in_order = Window.partitionBy(*self.keys, "_chunk").orderBy("first")
+            last_before = F.lag("last").over(in_order)
+            continues = last_before.isNotNull() & F.lag("next").over(in_order).isNull()
+            if gap is not None:
+                continues &= F.col("first") <= last_before + gap
+            for name in same:
+                continues &= F.lag(name).over(in_order).eqNullSafe(F.col(name))
+            following = F.coalesce("next", F.lead("first").over(in_order))
+            return (
+                spans.withColumns({"_starts": ~continues, "next": following})
+                .withColumn("_run", F.count_if("_starts").over(_so_far(in_order)))
+                .groupBy(*self.keys, "_chunk", "_run", *same)
+                .agg(
+                    F.min("first").alias("first"),
+                    F.max("last").alias("last"),
+                    F.max_by("next", "first").alias("next"),
+                    *[aggregate(name).alias(name) for name, aggregate in totals.items()],
+                )
+            )
+
+        order = F.col(self.order)
+        single_rows = {"first": order, "last": F.col(end or self.order), "next": F.lit(None), "length": F.lit(1)}
+        pieces = join_up(self.frame.withColumns({**single_rows, "_chunk": self.chunk_of(order)}))
+        is_whole = (F.col("_run") > 1) & F.col("next").isNotNull()
+        regrouped = pieces.where(~is_whole | keep).withColumn("_chunk", F.when(is_whole, F.col("_chunk")))
+        return join_up(regrouped).where(keep).drop("_chunk", "_run")
 
     @property
     def _within_chunk(self) -> WindowSpec:
-        return Window.partitionBy(*self._chunk_key).orderBy(self.order)
+        return Window.partitionBy(*self.keys, "_chunk").orderBy(self.order)
 
-    @property
-    def _across_chunks(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy("_chunk")
+    def _looking_back(self, reach: Column | int, columns: dict[str, Column]) -> DataFrame:
+        """Add window columns that look no further back than ``reach``, which must not exceed a chunk."""
+        own, reached = self.chunk_of(F.col(self.order)), self.chunk_of(F.col(self.order) + reach)
+        overlapping = self.frame.withColumn("_chunk", F.explode(F.array_distinct(F.array(own, reached))))
+        return overlapping.withColumns(columns).where(F.col("_chunk") == own).drop("_chunk")
 
 
-def trailing_day(
-    frame: DataFrame, keys: Sequence[str], time: str, aggregates: Mapping[str, str]
-) -> DataFrame:
+def trailing_day(frame: DataFrame, keys: Sequence[str], time: str, aggregates: Mapping[str, str]) -> DataFrame:
     """Replace each column in ``aggregates`` by its ``sum``, ``min`` or ``max`` over the past 24 hours.
 
     The window of a row runs from just after the same time yesterday up to the row. That is the rest of
@@ -164,19 +184,3 @@ def join_nearest(
     )
     matched = merged.where(F.col("_left").isNotNull()).select(*keys, "_left.*", nearest.alias("nearest"))
     return matched.select(*left.columns, "nearest")
-
-
-def with_earlier_values(
-    frame: DataFrame, keys: Sequence[str], step: str, value: str, distances: Mapping[str, int]
-) -> DataFrame:
-    """For each entry of ``distances``, add the ``value`` of exactly so many steps earlier, or null.
-
-    ``step`` is an integer column, such as an hour number, that is distinct within a key.
-    """
-    reach = max(distances.values())
-    own_chunk = F.floor(F.col(step) / (20 * reach))
-    chunks = F.sequence(own_chunk, F.floor((F.col(step) + reach) / (20 * reach)))
-    chunk = Window.partitionBy(*keys, "_chunk").orderBy(step)
-    earlier = {name: F.max(value).over(chunk.rangeBetween(-back, -back)) for name, back in distances.items()}
-    overlapping = frame.withColumn("_chunk", F.explode(chunks))
-    return overlapping.withColumns(earlier).where(F.col("_chunk") == own_chunk).drop("_chunk")

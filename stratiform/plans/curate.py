@@ -15,6 +15,7 @@ from stratiform.functions.clock import moment
 from stratiform.functions.parsing import empty_as_null, parse_as, parse_twelve_hour_time
 from stratiform.plans.crawl import RAW_TABLE, read_raw_table
 from stratiform.plans.documents import (
+    OBSERVATION_PATHS,
     curated_rows,
     fanout,
     forecast_slots,
@@ -27,7 +28,7 @@ from stratiform.sources.catalog import register_folder, scratch_database
 from stratiform.sources.curated import count_by_partition, curated_table, side_by_side
 from stratiform.sources.partitioned import PartitionedTable
 from stratiform.sources.storage import materialize, scratch_folder
-from stratiform.sources.tables import read_table, spread, table_path
+from stratiform.sources.tables import read_table, table_path
 
 
 def curate(spark: SparkSession, database: str, table: str, output_folder: str) -> PartitionedTable:
@@ -36,7 +37,7 @@ def curate(spark: SparkSession, database: str, table: str, output_folder: str) -
     A run replaces what earlier runs wrote, so reprocessing everything never piles up copies.
     """
     curated = curated_table(spark, output_folder)
-    curated.overwrite(curated_rows(read_raw_table(spark, database, table)))
+    curated.overwrite(curated_rows(read_raw_table(spark, database, table, OBSERVATION_PATHS)))
     return curated
 
 
@@ -80,7 +81,7 @@ def curate_strictly(documents: DataFrame, output_folder: str, quarantine_folder:
     spark = documents.sparkSession
     judged = documents.withColumn("verdict", verdict())
     is_sound = F.col("verdict") == "ok"
-    quarantine = PartitionedTable(spark, quarantine_folder, judged.schema, ("verdict",), rebalance=False)
+    quarantine = PartitionedTable(spark, quarantine_folder, judged.schema, ("verdict",))
     quarantine.overwrite(judged.where(~is_sound))
     curated_table(spark, output_folder).overwrite(curated_rows(judged.where(is_sound)))
     return judged.select("document_id", "verdict", F.when(is_sound, fanout()).otherwise(0).alias("rows_written"))
@@ -90,7 +91,7 @@ def write_forecasts(documents: DataFrame, output_folder: str) -> PartitionedTabl
     """Flatten the forecasts into a table of slots, partitioned by the date that they forecast."""
     slots = forecast_slots(documents)
     # A task meets only a few dates, so its files are large enough without shuffling the slots.
-    table = PartitionedTable(slots.sparkSession, output_folder, slots.schema, ("forecast_date",), rebalance=False)
+    table = PartitionedTable(slots.sparkSession, output_folder, slots.schema, ("forecast_date",))
     table.overwrite(slots)
     return table
 
@@ -118,11 +119,11 @@ def curate_full_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate only the sound raw documents; one verdict per document."""
-    documents = spread(read_table(spark, data_dir, "raw_documents"))
+    documents = read_table(spark, data_dir, "raw_documents")
     return curate_strictly(documents, scratch_folder(spark, "curated"), scratch_folder(spark, "quarantine"))
 
 
 def curate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the forecasts of the raw documents as a table of typed slots and return it."""
-    documents = spread(read_table(spark, data_dir, "raw_documents"))
+    documents = read_table(spark, data_dir, "raw_documents")
     return write_forecasts(documents, scratch_folder(spark, "forecasts")).read()

@@ -26,6 +26,9 @@ OBSERVATION_MAPPING = (
 )
 OBSERVATION_FIELDS = {field.target: field for field in OBSERVATION_MAPPING}
 
+# The part of a document that curation reads.
+OBSERVATION_PATHS = tuple(field.source for field in OBSERVATION_MAPPING)
+
 SLOT_MAPPING = (
     FieldMapping("tempC", "tempC", "int"),
     FieldMapping("humidity", "humidity", "int"),

@@ -7,6 +7,7 @@ from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stratiform.functions.clock import date_of, hours, moment
 from stratiform.plans.documents import curated_rows
@@ -44,18 +45,11 @@ class IncrementalCuration:
 
     def run(self, documents: DataFrame, run_date: date) -> None:
         """Curate what landed between the last completed run and that of ``run_date``."""
-        self._run(self._rows_of(documents), run_date)
+        self._make_runs(documents.where(F.col("landed_at") < _start_of(run_date)), F.lit(run_date))
 
     def catch_up(self, documents: DataFrame) -> None:
         """Make, in order, every daily run that ``documents`` call for. The input is read only once."""
-        spark = self.table.spark
-        rows = self._rows_of(documents).withColumn("run_date", run_date_of(F.col("landed_at")))
-        if completed := self._marked("completed"):
-            rows = rows.where(F.col("landed_at") >= _start_of(completed[-1]))
-        backlog = PartitionedTable(spark, storage.scratch_folder(spark, "backlog"), rows.schema, ("run_date",))
-        backlog.append(rows)
-        for run_date in sorted(backlog.slices_of(backlog.read())):
-            self._run(backlog.read(), run_date)
+        self._make_runs(documents, run_date_of(F.col("landed_at")))
 
     def history(self) -> DataFrame:
         """What each completed run added to each partition, and the partition's size after it."""
@@ -65,35 +59,38 @@ class IncrementalCuration:
 
     @property
     def _receipts(self) -> PartitionedTable:
-        return PartitionedTable(self.table.spark, f"{self.progress_folder}/receipts", RECEIPT, ("run_date",), rebalance=False)
+        return self._by_run(f"{self.progress_folder}/receipts", RECEIPT)
 
-    @staticmethod
-    def _rows_of(documents: DataFrame) -> DataFrame:
-        return curated_rows(documents, [*CURATED_COLUMNS, "document_id", "landed_at"])
+    def _by_run(self, folder: str, schema: StructType) -> PartitionedTable:
+        return PartitionedTable(self.table.spark, folder, schema, ("run_date",))
 
     def _marked(self, state: str) -> list[date]:
-        return [date.fromisoformat(name) for name in storage.names_in(self.table.spark, f"{self.progress_folder}/{state}")]
-
-    def _run(self, rows: DataFrame, run_date: date) -> None:
-        spark = self.table.spark
-        started, completed = self._marked("started"), self._marked("completed")
-        if completed and run_date <= completed[-1]:
-            return
-        new = rows.where(F.col("landed_at") < _start_of(run_date))
-        if completed:
-            new = new.where(F.col("landed_at") >= _start_of(completed[-1]))
-
-        missing = new.select(*CURATED_COLUMNS)
-        if started[-1:] != completed[-1:]:
-            self.table.recover()
-            missing = missing.exceptAll(self.table.read_slices(self.table.slices_of(new)))
-        storage.write_marker(spark, f"{self.progress_folder}/started/{run_date}")
-        self.table.append(missing)
-        receipt = new.groupBy(*CURATED_PARTITIONS).agg(
+        names = storage.names_in(self.table.spark, f"{self.progress_folder}/{state}")
+        return [date.fromisoformat(name) for name in names]
+
+    def _mark(self, state: str, run_date: date) -> None:
+        storage.write_marker(self.table.spark, f"{self.progress_folder}/{state}/{run_date}")
+
+    def _make_runs(self, documents: DataFrame, run_date: Column) -> None:
+        if completed := self._marked("completed"):
+            documents = documents.where(F.col("landed_at") >= _start_of(completed[-1]))
+        rows = curated_rows(documents.withColumn("run_date", run_date), [*CURATED_COLUMNS, "document_id", "run_date"])
+        backlog = self._by_run(storage.scratch_folder(self.table.spark, "backlog"), rows.schema)
+        backlog.append(rows)
+        receipts = backlog.read().groupBy("run_date", *CURATED_PARTITIONS).agg(
             F.count_distinct("document_id").alias("documents"), F.count("*").alias("rows_added")
         )
-        self._receipts.overwrite_partitions(receipt.withColumn("run_date", F.lit(run_date)))
-        storage.write_marker(spark, f"{self.progress_folder}/completed/{run_date}")
+        self._receipts.overwrite_partitions(receipts)
+        for day in sorted(backlog.slices_of(backlog.read())):
+            self._append(backlog.read_slices([day]).select(*CURATED_COLUMNS), day)
+
+    def _append(self, rows: DataFrame, run_date: date) -> None:
+        if self._marked("started")[-1:] != self._marked("completed")[-1:]:
+            self.table.recover()
+            rows = rows.exceptAll(self.table.read_slices(self.table.slices_of(rows)))
+        self._mark("started", run_date)
+        self.table.append(rows)
+        self._mark("completed", run_date)
 
 
 def curate_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratiform.functions.clock import date_of, event_time_text, first_whole_hour, hour_number, hour_start, moment
-from stratiform.functions.json_text import with_json_object
-from stratiform.operators.conform import decoded_columns
-from stratiform.plans.documents import main_field
-from stratiform.schemas import DOCUMENT
+from stratiform.functions.json_text import with_json
+from stratiform.operators.conform import conform
+from stratiform.plans.documents import OBSERVATION_FIELDS, main_field
+from stratiform.schemas import DOCUMENT, narrowed
 from stratiform.sources.landing import LandingZone, object_path
 from stratiform.sources.storage import scratch_folder
-from stratiform.sources.tables import read_table, spread
+from stratiform.sources.tables import read_table
 
 PROVIDER_URL = "https://weather.example/"
 
@@ -26,8 +27,7 @@ def succeeded() -> Column:
 
 def successful_bodies(responses: DataFrame) -> DataFrame:
     """The ``response_id``, ``received_at`` and ``content`` of each successful response, once."""
-    bodies = responses.where(succeeded()).select("response_id", "received_at", "content")
-    return spread(bodies.distinct(), like=bodies)
+    return responses.where(succeeded()).select("response_id", "received_at", "content").distinct()
 
 
 def due_hours(first_hour: Column, last_hour: Column) -> tuple[Column, Column]:
@@ -75,26 +75,29 @@ def _with_key(responses: DataFrame, bucket: Column, raw_path: Column) -> DataFra
     )
 
 
-def land(responses: DataFrame, feeds: DataFrame | None, landing_folder: str) -> DataFrame:
+def _store(keyed: DataFrame, landing_folder: str) -> LandingZone:
+    zone = LandingZone(keyed.sparkSession, landing_folder)
+    zone.put(keyed.where(succeeded()))
+    failures = keyed.where(~succeeded()).withColumnRenamed("content", "error")
+    zone.rejected.append_unseen(failures.withColumn("received_date", date_of(F.col("received_at"))), ["response_id"])
+    return zone
+
+
+def land(responses: DataFrame, feeds: DataFrame, landing_folder: str) -> DataFrame:
     """Store the successful responses in the landing zone, log the others, and return each one's reply.
 
     A body is stored as it came, whatever it holds. Uploads to the same bucket and path overwrite each
     other; ``is_current`` marks the one that the zone now holds. Responses of unknown feeds are ignored.
-    Without ``feeds``, every feed lands in a bucket of its own. Landing the same responses again changes
-    nothing.
+    Landing the same responses again changes nothing.
     """
-    zone = LandingZone(responses.sparkSession, landing_folder)
-    if feeds is None:
-        keyed = _with_key(responses, F.concat(F.lit("feed-"), "feed_id"), F.lit("raw"))
-    else:
-        known = responses.join(feeds.select("feed_id", "bucket", "raw_path"), "feed_id")
-        keyed = _with_key(known, F.col("bucket"), F.col("raw_path"))
-
-    uploads = keyed.where(succeeded())
-    zone.put(uploads)
-    failures = keyed.where(~succeeded()).withColumnRenamed("content", "error")
-    zone.rejected.append_unseen(failures.withColumn("received_date", date_of(F.col("received_at"))), ["response_id"])
-    return _replies(keyed, zone.objects_near(uploads))
+    known = responses.join(feeds.select("feed_id", "bucket", "raw_path"), "feed_id")
+    keyed = _with_key(known, F.col("bucket"), F.col("raw_path"))
+    return _replies(keyed, _store(keyed, landing_folder).objects_near(keyed.where(succeeded())))
+
+
+def land_per_feed(responses: DataFrame, landing_folder: str) -> LandingZone:
+    """Like :func:`land`, with a bucket for each feed, so that only its own retries overwrite an object."""
+    return _store(_with_key(responses, F.concat(F.lit("feed-"), "feed_id"), F.lit("raw")), landing_folder)
 
 
 def _replies(keyed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -121,15 +124,16 @@ def land_every_body(responses: DataFrame, landing_folder: str) -> LandingZone:
     return zone
 
 
-def decode_landed(objects: DataFrame) -> DataFrame:
-    """Landed objects under the declared document schema.
+def decode_landed(objects: DataFrame, fields: Iterable[str] = tuple(DOCUMENT.fieldNames())) -> DataFrame:
+    """Landed objects under the declared document schema, or only the named ``fields`` of it.
 
     ``readable`` tells whether the body is one JSON object. If it is not, the document's lists are null.
     The raw text stays in ``content`` either way.
     """
-    document = F.col("document")
-    return with_json_object(objects, "content", "document").select(
-        *objects.columns, document.isNotNull().alias("readable"), *decoded_columns(document, DOCUMENT)
+    declared, document = narrowed(DOCUMENT, fields), F.col("document")
+    lists = [conform(document[field.name], field.dataType, field.dataType).alias(field.name) for field in declared]
+    return with_json(objects, "content", "document", declared).select(
+        *objects.columns, document.isNotNull().alias("readable"), *lists
     )
 
 
@@ -147,11 +151,13 @@ def land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_landed_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every successful body and read it back: is it readable, and what does it hold?"""
     zone = land_every_body(read_table(spark, data_dir, "fetch_responses"), scratch_folder(spark, "landing"))
-    return decode_landed(zone.objects.read()).select(
+    shown = ("areaName", "localObsTimeStamp", "temp_C")
+    fields = [*(OBSERVATION_FIELDS[name].source for name in shown), "weather.date"]
+    return decode_landed(zone.objects.read(), fields).select(
         "response_id",
         "readable",
         F.array_size("current_condition").alias("conditions"),
         F.array_size("nearest_area").alias("areas"),
         F.array_size("weather").alias("forecast_days"),
-        *[main_field(name).alias(name) for name in ("areaName", "localObsTimeStamp", "temp_C")],
+        *[main_field(name).alias(name) for name in shown],
     )

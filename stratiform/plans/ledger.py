@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratiform.plans.documents import fanout
-from stratiform.plans.ingest import decode_landed, land, succeeded
+from stratiform.functions.clock import utc_now
+from stratiform.plans.documents import OBSERVATION_LISTS, fanout
+from stratiform.plans.ingest import decode_landed, land_per_feed, succeeded
 from stratiform.plans.workflow import DailyWorkflow
 from stratiform.sources.catalog import scratch_database
 from stratiform.sources.landing import LandingZone
 from stratiform.sources.partitioned import PartitionedTable
-from stratiform.sources.storage import materialize, scratch_folder
+from stratiform.sources.storage import OwnFolder, materialize, scratch_folder, store
 from stratiform.sources.tables import read_table
 
 # Where a response can end up: without status 200, displaced by a later upload to its key, not one JSON
@@ -23,6 +24,21 @@ class LedgerMismatch(RuntimeError):
     """The curated table does not hold as many rows as the landed documents must give."""
 
 
+def _stored_outcomes(zone: LandingZone) -> DataFrame:
+    """The ``outcome`` and ``curated_rows`` of each response in the zone, with the ``content`` that gave none."""
+    gives_rows = F.col("curated_rows") > 0
+    outcome = F.when(gives_rows, "curated").when(F.col("readable"), "rowless").otherwise("unreadable")
+    inner_lists = [path for path in OBSERVATION_LISTS if "." in path]
+    landed = (
+        decode_landed(zone.objects.read(), inner_lists)
+        .withColumn("curated_rows", fanout())
+        .withColumns({"outcome": outcome, "content": F.when(~gives_rows, F.col("content"))})
+        .select("response_id", "location", "outcome", "content", "curated_rows")
+    )
+    rejected = zone.rejected.read().select("response_id", "location", F.lit("rejected"), "error", F.lit(0))
+    return materialize(landed.union(rejected), "outcomes")
+
+
 def ingest_and_account(responses: DataFrame, workflow: DailyWorkflow) -> DataFrame:
     """Land ``responses``, make the daily run, and count the responses of each location by outcome.
 
@@ -30,30 +46,18 @@ def ingest_and_account(responses: DataFrame, workflow: DailyWorkflow) -> DataFra
     that a document must give are worked out from the lengths of its lists, apart from the curation
     itself, and :class:`LedgerMismatch` is raised unless the registered table has just as many.
     """
-    spark = workflow.spark
-    land(responses, None, workflow.landing_folder)
+    spark, output_folder = workflow.spark, workflow.output_folder
+    zone = land_per_feed(responses, workflow.landing_folder)
     table = workflow.run()
 
-    zone = LandingZone(spark, workflow.landing_folder)
-    gives_rows = F.col("curated_rows") > 0
-    outcome = F.when(gives_rows, "curated").when(F.col("readable"), "rowless").otherwise("unreadable")
-    landed = materialize(
-        decode_landed(zone.objects.read())
-        .withColumn("curated_rows", fanout())
-        .select("response_id", "location", outcome.alias("outcome"), "curated_rows", F.when(~gives_rows, F.col("content")).alias("content")),
-        "outcomes",
-    )
-    rejected = zone.rejected.read().select(
-        "response_id", "location", F.lit("rejected").alias("outcome"), F.col("error").alias("content")
-    )
-    known = landed.unionByName(rejected, allowMissingColumns=True)
-    set_aside = known.where(F.col("outcome") != "curated").drop("curated_rows")
-    PartitionedTable(spark, f"{workflow.output_folder}/set_aside", set_aside.schema, ("outcome",)).overwrite(set_aside)
+    stored = _stored_outcomes(zone)
+    set_aside = stored.where(F.col("outcome") != "curated").drop("curated_rows")
+    PartitionedTable(spark, f"{output_folder}/set_aside", set_aside.schema, ("outcome",)).overwrite(set_aside)
 
-    uploads = responses.where(succeeded()).select("response_id", "location")
-    overwritten = uploads.dropDuplicates(["response_id"]).join(landed, "response_id", "left_anti")
+    uploads = responses.where(succeeded()).select("response_id", "location").distinct()
+    overwritten = uploads.join(stored, "response_id", "left_anti").withColumn("outcome", F.lit("overwritten"))
     counts = (
-        known.unionByName(overwritten.withColumn("outcome", F.lit("overwritten")), allowMissingColumns=True)
+        stored.unionByName(overwritten, allowMissingColumns=True)
         .groupBy("location")
         .agg(
             F.count("*").alias("responses"),
@@ -61,13 +65,12 @@ def ingest_and_account(responses: DataFrame, workflow: DailyWorkflow) -> DataFra
             F.coalesce(F.sum("curated_rows"), F.lit(0)).alias("curated_rows"),
         )
     )
-    ledger = PartitionedTable(spark, f"{workflow.output_folder}/ledger", counts.schema, rebalance=False)
-    ledger.overwrite(counts)
+    ledger = store(counts, OwnFolder.inside(spark, f"{output_folder}/ledger", f"{utc_now():%Y%m%dT%H%M%S}").path)
 
-    expected, found = ledger.read().agg(F.sum("curated_rows")).first()[0] or 0, table.count()
+    expected, found = ledger.agg(F.sum("curated_rows")).first()[0] or 0, table.count()
     if expected != found:
         raise LedgerMismatch(f"the ledger accounts for {expected} curated rows, but the table holds {found}")
-    return ledger.read()
+    return ledger
 
 
 def ingest_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

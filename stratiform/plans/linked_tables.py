@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratiform.functions.json_text import with_json_object
+from stratiform.functions.json_text import with_json
 from stratiform.functions.names import column, unused_name
 from stratiform.operators.inference import infer_schema
 from stratiform.operators.relationalize import LinkedTable, rejoin, relationalize, write_linked_tables
@@ -57,9 +57,11 @@ def list_columns(tables: Mapping[str, LinkedTable]) -> DataFrame:
             F.count("*").alias("row_count"),
             F.array(*filled).cast("array<struct<column_name:string,filled:bigint>>").alias("columns"),
         )
-        return counts.select(F.lit(table.name).alias("table_name"), F.inline("columns"), "row_count")
+        return counts.select(F.inline("columns"), "row_count").select(
+            F.lit(table.name).alias("table_name"), "column_name", "row_count", "filled"
+        )
 
-    return reduce(DataFrame.union, map(describe, tables.values())).select("table_name", "column_name", "row_count", "filled")
+    return reduce(DataFrame.union, map(describe, tables.values()))
 
 
 def relationalize_json(bodies: DataFrame, key: str, text: str) -> dict[str, LinkedTable]:
@@ -71,20 +73,18 @@ def relationalize_json(bodies: DataFrame, key: str, text: str) -> dict[str, Link
     """
     schema = infer_schema(bodies, text)
     own_key = unused_name("_key", schema.fieldNames())
-    objects = with_json_object(bodies, text, "_body").where(F.col("_body").isNotNull())
-    decoded = objects.select(column(key).alias(own_key), F.col("_body").try_cast(schema).alias("_body"))
     with exact_names(bodies.sparkSession):
-        documents = materialize(decoded.select(column(own_key), "_body.*"), "documents")
+        decoded = with_json(bodies, text, "_body", schema).where(F.col("_body").isNotNull())
+        documents = materialize(decoded.select(column(key).alias(own_key), "_body.*"), "documents")
         return relationalize(documents, own_key, keep_key=False)
 
 
-def _split_raw_documents(spark: SparkSession, data_dir: str) -> dict[str, LinkedTable]:
-    return relationalize(read_table(spark, data_dir, "raw_documents"), "document_id")
+def _split_raw_documents(spark: SparkSession, data_dir: str, only: Sequence[str] | None) -> dict[str, LinkedTable]:
+    return relationalize(read_table(spark, data_dir, "raw_documents"), "document_id", only=only)
 
 
-def _staged(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, LinkedTable]:
-    tables = _split_raw_documents(spark, data_dir)
-    return write_linked_tables([tables[name] for name in names], scratch_folder(spark, "linked"))
+def _staged(spark: SparkSession, data_dir: str, only: Sequence[str] | None = None) -> dict[str, LinkedTable]:
+    return write_linked_tables(_split_raw_documents(spark, data_dir, only).values(), scratch_folder(spark, "linked"))
 
 
 def _renamed(frame: DataFrame, sources: Mapping[str, str]) -> DataFrame:
@@ -93,8 +93,7 @@ def _renamed(frame: DataFrame, sources: Mapping[str, str]) -> DataFrame:
 
 def relationalize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw documents into a staging folder and list the tables in it."""
-    tables = _split_raw_documents(spark, data_dir)
-    return list_tables(write_linked_tables(tables.values(), scratch_folder(spark, "linked")))
+    return list_tables(_staged(spark, data_dir))
 
 
 def relationalize_root(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +111,8 @@ def relationalize_root(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relationalize_child_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of regions, picked by name, with the document and area that each row came from."""
-    return _split_raw_documents(spark, data_dir)["root_nearest_area.val.region"].traced.select(
+    name = "root_nearest_area.val.region"
+    return _split_raw_documents(spark, data_dir, [name])[name].traced.select(
         F.col("origin").alias("document_id"),
         F.col("positions")[0].alias("area_index"),
         "id",
@@ -162,11 +162,11 @@ def relationalize_rejoin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_collision_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas joined with their names and countries, keeping the ``id`` and ``index`` of all three."""
-    tables = _split_raw_documents(spark, data_dir)
+    children = ("root_nearest_area.val.areaName", "root_nearest_area.val.country")
+    tables = _split_raw_documents(spark, data_dir, children)
     joined = tables["root_nearest_area"]
-    for name in ("areaName", "country"):
-        child = tables[f"root_nearest_area.val.{name}"]
-        joined = joined.join(child, [child.link], ["id"])
+    for name in children:
+        joined = joined.join(tables[name], [tables[name].link], ["id"])
     identities = [name for name in joined.frame.columns if name.rpartition(".")[2] in ("id", "index")]
     return _renamed(
         joined.frame,

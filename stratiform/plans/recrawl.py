@@ -7,12 +7,12 @@ but never removed, so that a bad day's data cannot break the queries that rely o
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from stratiform.functions.clock import moment
+from stratiform.functions.clock import moment, utc_now
 from stratiform.functions.parsing import empty_as_null
 from stratiform.operators.inference import infer_schema
 from stratiform.plans.crawl import RAW_TABLE, schema_rows
@@ -20,7 +20,7 @@ from stratiform.plans.ingest import succeeded
 from stratiform.schemas import CURATED_PARTITIONS, DATE, TEXT, TIMESTAMP, record
 from stratiform.sources.partitioned import PartitionedTable
 from stratiform.sources.storage import OwnFolder, scratch_folder, store
-from stratiform.sources.tables import read_table, spread
+from stratiform.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class Registry:
     def partitions(self) -> PartitionedTable:
         """The partitions of the curated table."""
         schema = record(areaName=TEXT, localObsDate=DATE, registered_at=TIMESTAMP)
-        return PartitionedTable(self.spark, f"{self.folder}/partitions", schema, rebalance=False)
+        return PartitionedTable(self.spark, f"{self.folder}/partitions", schema)
 
     def log(self, subject: str, crawled_at: datetime, findings: DataFrame) -> DataFrame:
         """Keep one crawl's findings under ``log/<subject>`` and return them as stored."""
@@ -48,16 +48,12 @@ class Registry:
         return store(findings, entry.path)
 
 
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 def update_columns(registry: Registry, bodies: DataFrame, table: str = RAW_TABLE) -> DataFrame:
     """Infer the schema of the JSON in ``bodies.content`` and bring the registered columns up to date.
 
     Returns one row per path with its ``change``: added, retyped, vanished or unchanged.
     """
-    crawled_at = _now()
+    crawled_at = utc_now()
     registry.columns.recover()
     registered = registry.columns.read_slices([table]).withColumnRenamed("data_type", "old_type")
     found = schema_rows(registry.spark, infer_schema(bodies, "content")).withColumnRenamed("data_type", "found_type")
@@ -77,11 +73,12 @@ def update_columns(registry: Registry, bodies: DataFrame, table: str = RAW_TABLE
         F.coalesce("registered_at", moment(crawled_at)).alias("registered_at"),
     )
     changes = registry.log("columns", crawled_at, compared)
-    registry.columns.rewrite_partitions(changes.withColumns({"data_type": F.col("new_type"), "table_name": F.lit(table)}))
+    updated = changes.withColumns({"data_type": F.col("new_type"), "table_name": F.lit(table)})
+    registry.columns.rewrite_partitions(updated)
     return changes.drop("registered_at")
 
 
-def _by_partition(rows: DataFrame):
+def _by_partition(rows: DataFrame) -> GroupedData:
     return rows.groupBy(empty_as_null(F.col("areaName")).alias("areaName"), "localObsDate")
 
 
@@ -90,7 +87,7 @@ def update_partitions(registry: Registry, curated: DataFrame) -> DataFrame:
 
     Returns one row per partition with its ``change``: added, vanished or unchanged.
     """
-    crawled_at = _now()
+    crawled_at = utc_now()
     registry.partitions.recover()
     sightings = curated.select(*CURATED_PARTITIONS, F.lit(True).alias("is_row")).unionByName(
         registry.partitions.read(), allowMissingColumns=True
@@ -142,7 +139,7 @@ def recrawl_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = Registry(spark, scratch_folder(spark, "registry"))
     registry.columns.append(read_table(spark, data_dir, "catalog_columns").withColumn("table_name", F.lit(RAW_TABLE)))
     bodies = read_table(spark, data_dir, "fetch_responses").where(succeeded()).select("content")
-    return update_columns(registry, spread(bodies))
+    return update_columns(registry, bodies)
 
 
 def recrawl_partition_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,3 @@ SELECT * FROM {SUCCESSFUL_RESPONSES}
 QUALIFY row_number() OVER (PARTITION BY feed_id, event_time ORDER BY received_at DESC, response_id DESC) = 1)"""
 
 DAILY_WORKFLOW = f"SELECT * FROM {curated(documents=decoded(LANDED_RESPONSES))}"
-
-WORKFLOW_RESTART = f"""
-SELECT areaName, localObsDate, count(*) AS row_count, count(DISTINCT id) AS link_ids,
-       count(DISTINCT localObsTimeStamp) AS observations
-FROM {curated()} GROUP BY ALL
-"""

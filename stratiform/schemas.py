@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -33,6 +35,20 @@ def record(*bases: StructType, **fields: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in fields.items()])
 
 
+def narrowed(data_type: DataType, paths: Iterable[str]) -> DataType:
+    """``data_type`` with only the fields at the dotted ``paths``, which pass through lists."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(narrowed(data_type.elementType, paths))
+    below: dict[str, list[str]] = {}
+    for path in paths:
+        name, _, rest = path.partition(".")
+        below.setdefault(name, []).append(rest)
+    if "" in below or not isinstance(data_type, StructType):
+        return data_type
+    kept = [field for field in data_type if field.name in below]
+    return StructType([StructField(field.name, narrowed(field.dataType, below[field.name])) for field in kept])
+
+
 # The measures of an observation as the provider names them, with their curated types.
 MEASURES = {
     "FeelsLikeC": INT,
@@ -90,10 +106,8 @@ DOCUMENT = record(
 )
 
 # A row of the raw table: where a document came from, then the document.
-RAW_DOCUMENT = record(
-    record(document_id=BIGINT, feed_id=BIGINT, location=TEXT, fetched_at=TIMESTAMP, landed_at=TIMESTAMP),
-    DOCUMENT,
-)
+PROVENANCE = record(document_id=BIGINT, feed_id=BIGINT, location=TEXT, fetched_at=TIMESTAMP, landed_at=TIMESTAMP)
+RAW_DOCUMENT = record(PROVENANCE, DOCUMENT)
 
 CURATED = record(
     id=BIGINT,

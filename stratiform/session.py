@@ -7,25 +7,46 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# These can only be chosen when a session starts.
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_DEFAULT_SETTINGS = {
+    # A JSON object that repeats a key is still a document; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Registering partitions would list each of them once more, for sizes that nothing here uses.
+    "spark.sql.hive.gatherFastStats": "false",
+}
+
+# Documents compress twentyfold, and a writing task spends its time on opening files. Spark's least task
+# sizes would leave most cores idle on the amounts of data that a single machine gets.
+_SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("stratiform").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return with_defaults(builder.config(map=dict(settings or {})).getOrCreate())
+    builder = SparkSession.builder.appName("stratiform").config(map={**_START_SETTINGS, **(settings or {})})
+    return with_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks of the session run on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def with_defaults(spark: SparkSession) -> SparkSession:
     """Apply the library's preferred settings wherever the session has no value of its own."""
-    defaults = {
-        # A JSON object that repeats a key is still a document; the last value counts.
-        "spark.sql.variant.allowDuplicateKeys": "true",
-        # Spark would start one task per partition folder, which costs far more than listing it.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            max(16, 2 * spark.sparkContext.defaultParallelism)
-        ),
-    }
+    # Spark would start one task per partition folder, which costs far more than listing it.
+    listing_tasks = str(max(16, 2 * spark.sparkContext.defaultParallelism))
+    defaults = {**_DEFAULT_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    if is_single_machine(spark):
+        defaults |= _SINGLE_MACHINE_SETTINGS
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

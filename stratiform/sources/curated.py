@@ -13,10 +13,13 @@ from stratiform.schemas import CURATED, CURATED_PARTITIONS
 from stratiform.sources.partitioned import PartitionedTable
 from stratiform.sources.storage import scratch_folder
 
+# One task writes a month of an area, so that a job creates and commits far fewer area folders than days.
+_CLUSTERS = ("areaName", "trunc(localObsDate, 'month')")
+
 
 def curated_table(spark: SparkSession, folder: str, schema: StructType = CURATED) -> PartitionedTable:
     """The curated table in ``folder``. Null and empty area names share a partition and read as null."""
-    return PartitionedTable(spark, folder, schema, CURATED_PARTITIONS)
+    return PartitionedTable(spark, folder, schema, CURATED_PARTITIONS, cluster_by=_CLUSTERS)
 
 
 def scratch_curated_table(rows: DataFrame) -> PartitionedTable:

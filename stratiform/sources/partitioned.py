@@ -1,27 +1,28 @@
 """A table kept as a folder of partitioned files, with writes that are safe to stop and repeat.
 
-All writing is done by Spark's own file writer. A table has one writer at a time.
+All writing is done by Spark's own file writer, which either adds files or replaces single partitions. The
+folder itself, and whatever else lies in it, is never removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from stratiform.operators.joins import join_null_safe
-from stratiform.session import overriding
+from stratiform.schemas import BIGINT, TEXT, record
+from stratiform.session import with_defaults
 from stratiform.sources import storage
+from stratiform.sources.catalog import empty_partitions
 from stratiform.sources.tables import empty_table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A writing task spends its time on opening files, so even a few rows are worth a core of their own.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+_FILE = record(path=TEXT, modificationTime=TimestampType(), length=BIGINT, content=BinaryType())
 
 
 def is_among(value: Column, values: Collection) -> Column:
@@ -41,10 +42,12 @@ class PartitionedTable:
 
     The schema is declared rather than inferred so that a partition called ``0412`` stays text. The last
     partition column must have few values, such as dates; the rows that share one are called a *slice*,
-    and updates read only the slices that they touch.
+    and updates read only the slices that they touch. A caller who knows the ``slices`` of some rows can
+    pass them along, which spares a pass over the rows.
 
-    With ``rebalance``, rows are shuffled by partition before they are written, so that a partition gets
-    few files; adaptive execution shares an oversized partition among several tasks.
+    Rows are shuffled by the SQL expressions in ``cluster_by`` before they are written, so that a partition
+    gets few files; adaptive execution shares an oversized cluster among several tasks. Without any, each
+    task writes the rows it has, which suits tables with few partitions.
     """
 
     spark: SparkSession
@@ -52,11 +55,20 @@ class PartitionedTable:
     schema: StructType
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
-    rebalance: bool = True
+    cluster_by: tuple[str, ...] = ()
+
+    def exists(self) -> bool:
+        """Whether anything was written yet."""
+        return storage.exists(self.spark, self.folder)
 
     def read(self) -> DataFrame:
         """All rows, in the declared column order; none if nothing was written yet."""
-        return self._load([self.folder] if storage.exists(self.spark, self.folder) else [])
+        return self._load([self.folder])
+
+    def files(self) -> DataFrame:
+        """The partition, ``path`` and ``length`` of every data file, from a listing alone."""
+        schema = record(_FILE, StructType([self.schema[name] for name in self.partition_by]))
+        return replace(self, schema=schema, format="binaryFile").read().select(*self.partition_by, "path", "length")
 
     def slices_of(self, rows: DataFrame) -> set:
         """The slices that ``rows`` fall into."""
@@ -66,75 +78,79 @@ class PartitionedTable:
         """The stored rows of the given slices. No file of another slice is opened."""
         if len(self.partition_by) > 1:
             return self.read().where(is_among(F.col(self.partition_by[-1]), slices))
-        folders = [
-            f"{self.folder}/{self.partition_by[0]}={NULL_PARTITION if value is None else value}"
-            for value in slices
-        ]
-        return self._load([folder for folder in folders if storage.exists(self.spark, folder)])
-
-    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One of ``rows`` for each key that is not stored yet. A key must belong to a single slice."""
+        prefix = f"{self.folder}/{self.partition_by[0]}="
+        return self._load([f"{prefix}{NULL_PARTITION if value is None else value}" for value in slices])
+
+    def unseen(self, rows: DataFrame, key: Sequence[str], slices: Collection | None = None) -> DataFrame:
+        """One of ``rows`` for each key that is not stored yet. Rows with the same key must be equal."""
+        if not self.exists():
+            return rows.distinct()
         self.recover()
-        distinct = rows.dropDuplicates(list(key))
-        if not storage.exists(self.spark, self.folder):
-            return distinct
-        return join_null_safe(distinct, self.read_slices(self.slices_of(rows)), key, "left_anti")
+        return join_null_safe(rows.distinct(), self._stored_near(rows, slices), key, "left_anti")
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the table's columns, shuffled as they should be for writing."""
+        if self.cluster_by:
+            rows = rows.withColumn("_cluster", F.hash(*map(F.expr, self.cluster_by))).hint("rebalance", "_cluster")
+        return rows.select(*self.schema.fieldNames())
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
         self._write(rows, "append")
 
-    def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def append_unseen(self, rows: DataFrame, key: Sequence[str], slices: Collection | None = None) -> None:
         """Add the rows whose key is new, once each. Repeating the call adds nothing."""
-        self.append(self.unseen(rows, key))
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. A folder that holds anything but this table is refused."""
-        own = f"{self.partition_by[0]}=*" if self.partition_by else "part-*"
-        visible = storage.count_names(self.spark, self.folder, "[!_.]*")
-        if visible > storage.count_names(self.spark, self.folder, own):
-            raise ValueError(f"{self.folder} holds entries other than {own}; refusing to overwrite it")
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        self.append(self.unseen(rows.select(*self.schema.fieldNames()), key, slices))
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of their partitions. They must not be computed from this table."""
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        if not self.partition_by:
+            raise ValueError(f"{self.folder} has no partitions that could be replaced")
+        self._write(rows, "overwrite" if self.exists() else "append")
 
-    def rewrite_partitions(
-        self, rows: DataFrame, change: str | None = None, replacing: DataFrame | None = None
-    ) -> None:
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. The old rows stay readable until all new ones are written."""
+        old_files = storage.materialize(self.files(), "files") if self.exists() else None
+        self.overwrite_partitions(rows)
+        if old_files is not None:
+            self._empty(self.files().join(old_files, "path", "left_semi"))
+
+    def rewrite_partitions(self, rows: DataFrame, replacing: DataFrame | None = None, change: str = "") -> None:
         """Like :meth:`overwrite_partitions`, for rows that are computed from the table itself.
 
         Spark replaces a partition by deleting it and moving the new one in, and a stop in between would
         lose rows. So the new content is first staged beside the partitions; from then on :meth:`recover`
         can finish the job. Partitions listed in ``replacing`` are emptied if ``rows`` has nothing for them.
         """
-        stage = storage.OwnFolder.inside(self.spark, f"{self.folder}/_staged", change or "rewrite")
-        staged = storage.store(rows.select(*self.schema.fieldNames()), f"{stage.path}/rows")
+        stage = storage.OwnFolder.inside(self.spark, f"{self.folder}/_staged", "rewrite")
+        storage.store(rows.select(*self.schema.fieldNames()), f"{stage.path}/rows")
         if replacing is not None:
-            vacated = replacing.subtract(staged.select(*replacing.columns).distinct())
-            if not vacated.isEmpty():
-                storage.store(self._folders_of(vacated), f"{stage.path}/vacated")
-        storage.write_marker(self.spark, f"{stage.path}/_READY")
+            storage.store(replacing.select(*self.partition_by), f"{stage.path}/replacing")
+        if change:
+            storage.write_marker(self.spark, f"{stage.path}/change/{change}")
+        storage.write_marker(self.spark, f"{stage.path}/ready")
         self._publish(stage.path)
         stage.discard()
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change: str | None = None
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        change: str = "",
+        slices: Collection | None = None,
     ) -> None:
         """Replace the slices that ``rows`` touch by ``combine`` of their stored rows and ``rows``.
 
         ``combine`` must leave a row in each partition. If combining the same rows twice would count them
         twice, name the ``change``: a named change is applied once, however often it is submitted.
         """
-        self.recover()
-        if change and storage.exists(self.spark, f"{self.folder}/_applied/{change}"):
-            return
-        if storage.exists(self.spark, self.folder):
-            stored = self.read_slices(self.slices_of(rows))
-            self.rewrite_partitions(combine(stored.select(*rows.columns).union(rows)), change)
+        if self.exists():
+            self.recover()
+            if not (change and storage.exists(self.spark, f"{self.folder}/_applied/{change}")):
+                stored = self._stored_near(rows, slices)
+                self.rewrite_partitions(combine(stored.select(*rows.columns).union(rows)), change=change)
         elif change:
-            self.rewrite_partitions(combine(rows), change)
+            self.rewrite_partitions(combine(rows), change=change)
         else:
             self.append(combine(rows))
 
@@ -147,36 +163,32 @@ class PartitionedTable:
         for name in storage.names_in(self.spark, f"{self.folder}/_staged"):
             stage = f"{self.folder}/_staged/{name}"
             markers = storage.names_in(self.spark, stage)
-            if "_READY" in markers and "_PUBLISHED" not in markers:
+            if "ready" in markers and "published" not in markers:
                 self._publish(stage)
 
+    def _stored_near(self, rows: DataFrame, slices: Collection | None) -> DataFrame:
+        return self.read_slices(self.slices_of(rows) if slices is None else slices)
+
     def _publish(self, stage: str) -> None:
-        self.overwrite_partitions(self.spark.read.schema(self.schema).parquet(f"{stage}/rows"))
-        if storage.exists(self.spark, f"{stage}/vacated"):
-            nothing = empty_table(self.spark, self.schema).drop(*self.partition_by)
-            for row in self.spark.read.parquet(f"{stage}/vacated").toLocalIterator():
-                nothing.write.save(f"{self.folder}/{unquote(row.folder)}", self.format, "overwrite")
-        change = stage.rpartition("/")[2].rpartition("-")[0]
-        storage.write_marker(self.spark, f"{self.folder}/_applied/{change}")
-        storage.write_marker(self.spark, f"{stage}/_PUBLISHED")
-
-    def _folders_of(self, partitions: DataFrame) -> DataFrame:
-        """The URL-encoded folders of the given partitions, relative to the table."""
-        depth = len(self.partition_by)
-        folder = F.array_join(F.slice(F.split("_metadata.file_path", "/"), -depth - 1, depth), "/")
-        files = self.read_slices(self.slices_of(partitions)).select(*self.partition_by, folder.alias("folder"))
-        return join_null_safe(files.distinct(), partitions, self.partition_by, "left_semi").select("folder")
+        rows = self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
+        self.overwrite_partitions(rows)
+        if storage.exists(self.spark, f"{stage}/replacing"):
+            replaced = self.spark.read.parquet(f"{stage}/replacing")
+            self._empty(replaced.subtract(rows.select(*self.partition_by).distinct()))
+        for change in storage.names_in(self.spark, f"{stage}/change"):
+            storage.write_marker(self.spark, f"{self.folder}/_applied/{change}")
+        storage.write_marker(self.spark, f"{stage}/published")
+
+    def _empty(self, partitions: DataFrame) -> None:
+        empty_partitions(self.folder, self.schema, self.format, partitions.select(*self.partition_by).distinct())
 
     def _load(self, folders: list[str]) -> DataFrame:
+        folders = [folder for folder in folders if storage.exists(self.spark, folder)]
         if not folders:
             return empty_table(self.spark, self.schema)
-        files = self.spark.read.load(folders, self.format, self.schema, basePath=self.folder)
+        files = with_defaults(self.spark).read.load(folders, self.format, self.schema, basePath=self.folder)
         return files.select(*self.schema.fieldNames())
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        rows = rows.select(*self.schema.fieldNames())
-        if self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
-        options |= storage.WRITE_OPTIONS.get(self.format, {})
-        with overriding(rows.sparkSession, _WRITE_SETTINGS):
-            rows.write.save(self.folder, self.format, mode, list(self.partition_by), **options)
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        options = {"partitionOverwriteMode": "dynamic", **storage.WRITE_OPTIONS.get(self.format, {})}
+        self.clustered(rows).write.save(self.folder, self.format, mode, list(self.partition_by), **options)

@@ -11,6 +11,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratiform.session import is_single_machine
+
 # On file: paths Hadoop keeps a checksum file beside each file, which doubles the number of files.
 WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -20,7 +22,7 @@ WITHOUT_CHECKSUM_FILES = {
 # Parquet carries checksums of its own. JSON would cut timestamps down to milliseconds.
 WRITE_OPTIONS = {
     "parquet": WITHOUT_CHECKSUM_FILES,
-    "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
+    "json": {"compression": "lz4", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
 }
 
 
@@ -101,7 +103,7 @@ def scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return _local_scratch_root()
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stratiform.schemas import narrowed
 from stratiform.session import with_defaults
 
 
@@ -17,27 +18,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of a data folder."""
-    return with_defaults(spark).read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, fields: Iterable[str] | None = None) -> DataFrame:
+    """The table ``name`` of a data folder, or only its ``fields``, given as dotted paths.
 
-
-def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Share the rows of a small scan among all cores before costly work on each row.
-
-    Documents compress so well that a table of a few file splits can hold minutes of parsing. A scan
-    that already keeps half the cores busy is left as it is, so large inputs are never shuffled for this.
-    If ``rows`` is more than a scan, pass the scan that it comes from as ``like``.
+    Catalyst prunes unused fields by itself, except inside a list of lists and behind a lambda.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if like is None else like).rdd.getNumPartitions()
-    return rows.repartition(cores) if splits * 2 < cores else rows
+    path = table_path(data_dir, name)
+    table = with_defaults(spark).read.parquet(path)
+    return table if fields is None else spark.read.schema(narrowed(table.schema, fields)).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from the joins and unions it is used in."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).where(F.lit(False))
+    return spark.range(1).select(F.inline(F.array(F.lit(None).cast(schema)))).where(F.lit(False))
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

@@ -59,7 +59,8 @@ class TableJob(StreamJob):
 
     def table(self, name: str, schema: StructType) -> PartitionedTable:
         """One of the job's tables, partitioned by the last column of its schema."""
-        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, (schema.fieldNames()[-1],))
+        last = (schema.fieldNames()[-1],)
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, last, cluster_by=last)
 
 
 def replay(job: StreamJob, rows: DataFrame, arrived_at: str, drops: int = 2, format: str = "parquet") -> DataFrame:
@@ -68,7 +69,7 @@ def replay(job: StreamJob, rows: DataFrame, arrived_at: str, drops: int = 2, for
     The rows are put into a folder in ``drops`` equal stretches of time. After each the job is started on
     that folder, takes in the new files and stops.
     """
-    inbox = PartitionedTable(job.spark, scratch_folder(job.spark, "inbox"), rows.schema, format=format, rebalance=False)
+    inbox = PartitionedTable(job.spark, scratch_folder(job.spark, "inbox"), rows.schema, format=format)
     hour = hour_number(F.col(arrived_at))
     first, last = (value or 0 for value in rows.agg(F.min(hour), F.max(hour)).first())
     for drop in range(drops):

@@ -12,9 +12,8 @@ from pyspark.sql.types import ArrayType
 from stratiform.analytics.readings import filled, is_plausible
 from stratiform.functions.clock import date_of, hour_number, hour_start, hours
 from stratiform.functions.parsing import parse_date, parse_integer
-from stratiform.operators.mapping import drop_fields
 from stratiform.plans.documents import is_late, main_field
-from stratiform.schemas import BIGINT, BOOLEAN, DATE, INT, TEXT, TIMESTAMP, record
+from stratiform.schemas import BIGINT, BOOLEAN, DATE, INT, PROVENANCE, TEXT, TIMESTAMP, record
 from stratiform.sources.partitioned import PartitionedTable
 from stratiform.sources.storage import scratch_folder
 from stratiform.sources.tables import read_table
@@ -46,7 +45,8 @@ class WindowSummary(TableJob):
         return self.table("windows", schema)
 
     def extract(self, stream: DataFrame) -> DataFrame:
-        documents = stream.select("location", "fetched_at", is_late().alias("late"), main_field("temp_C").alias("temp_C"))
+        temp = main_field("temp_C").alias("temp_C")
+        documents = stream.select("location", "fetched_at", is_late().alias("late"), temp)
         return documents.withColumn("temp_C", F.when(is_plausible("temp_C"), F.col("temp_C")))
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
@@ -86,11 +86,14 @@ class PressureAlerts(TableJob):
     @property
     def alerts(self) -> PartitionedTable:
         """One row per location and hour with both pressures, and whether an alert is ``raised``."""
-        schema = record(location=TEXT, alert_hour=TIMESTAMP, pressure=INT, earlier=INT, raised=BOOLEAN, alert_date=DATE)
+        schema = record(
+            location=TEXT, alert_hour=TIMESTAMP, pressure=INT, earlier=INT, raised=BOOLEAN, alert_date=DATE
+        )
         return self.table("alerts", schema)
 
     def extract(self, stream: DataFrame) -> DataFrame:
-        readings = stream.select("location", hour_number(F.col("fetched_at")).alias("hour"), main_field("pressure").alias("pressure"))
+        hour = hour_number(F.col("fetched_at")).alias("hour")
+        readings = stream.select("location", hour, main_field("pressure").alias("pressure"))
         return readings.where(is_plausible("pressure"))
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
@@ -160,16 +163,18 @@ class ForecastCheck(TableJob):
             "fetched_at",
             date_of(main_field("localObsTimeStamp")).alias("observed_on"),
             main_field("temp_C").alias("temp_C"),
-            F.transform(F.arrays_zip("weather.date", "weather.mintempC", "weather.maxtempC"), forecast_range).alias("days"),
+            F.transform("weather", forecast_range).alias("days"),
             date_of(F.col("fetched_at")).alias("fetch_date"),
         )
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        self.digests.append_unseen(rows, ["document_id"])
         dates = self.digests.slices_of(rows)
-        day_before, day_after = (self.digests.read_slices({date + timedelta(days) for date in dates}) for days in (-1, 1))
-        found = self._check(rows, day_before).union(self._check(day_after, rows))
-        self.pairs.append_unseen(found, ["document_id", "forecast_document_id"])
+        days_before, days_after = ({date + timedelta(days) for date in dates} for days in (-1, 1))
+        self.digests.append_unseen(rows, ["document_id"], dates)
+        as_observations = self._check(rows, self.digests.read_slices(days_before))
+        as_forecasts = self._check(self.digests.read_slices(days_after), rows)
+        key = ["document_id", "forecast_document_id"]
+        self.pairs.append_unseen(as_observations.union(as_forecasts), key, dates | days_after)
 
     def result(self) -> DataFrame:
         """Each pair, and whether the observed temperature lies ``outside`` the forecast range."""
@@ -177,7 +182,10 @@ class ForecastCheck(TableJob):
 
     def _check(self, observations: DataFrame, forecasts: DataFrame) -> DataFrame:
         due = forecasts.select(
-            "feed_id", (F.col("fetched_at") + hours(24)).alias("fetched_at"), F.col("document_id").alias("forecast_document_id"), "days"
+            "feed_id",
+            (F.col("fetched_at") + hours(24)).alias("fetched_at"),
+            F.col("document_id").alias("forecast_document_id"),
+            "days",
         )
         day = F.get(F.filter("days", lambda entry: entry["date"] == F.col("observed_on")), 0)
         pairs = (
@@ -189,21 +197,24 @@ class ForecastCheck(TableJob):
         return filled(pairs, "forecast_low", "forecast_high").select(*self.pairs.schema.fieldNames())
 
 
-def _conditions_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_documents").drop("nearest_area", "request", "weather")
+def _documents(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    return read_table(spark, data_dir, "raw_documents", [*PROVENANCE.fieldNames(), *fields])
 
 
 def stream_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw documents into six-hour windows per location that start every three hours."""
-    return replay(WindowSummary(spark, scratch_folder(spark, "windows")), _conditions_of(spark, data_dir), "landed_at")
+    documents = _documents(spark, data_dir, "current_condition.temp_C")
+    return replay(WindowSummary(spark, scratch_folder(spark, "windows")), documents, "landed_at")
 
 
 def stream_pressure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw documents into alerts on a fall of 4 hPa or more in three hours."""
-    return replay(PressureAlerts(spark, scratch_folder(spark, "alerts")), _conditions_of(spark, data_dir), "landed_at")
+    documents = _documents(spark, data_dir, "current_condition.pressure")
+    return replay(PressureAlerts(spark, scratch_folder(spark, "alerts")), documents, "landed_at")
 
 
 def stream_forecast_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw documents into checks of each observation against the forecast of a day before."""
-    documents = drop_fields(read_table(spark, data_dir, "raw_documents"), ["nearest_area", "request", "weather.hourly"])
+    observation = ("current_condition.localObsDateTime", "current_condition.temp_C")
+    documents = _documents(spark, data_dir, *observation, "weather.date", "weather.mintempC", "weather.maxtempC")
     return replay(ForecastCheck(spark, scratch_folder(spark, "checks")), documents, "landed_at")

@@ -10,12 +10,12 @@ from pyspark.sql.types import StructType
 
 from stratiform.analytics.readings import observed
 from stratiform.operators.ranking import latest_per_key
-from stratiform.plans.documents import curated_rows, main_area_name, main_field
-from stratiform.schemas import BIGINT, CURATED, CURATED_PARTITIONS, INT, TEXT, TIMESTAMP, record
+from stratiform.plans.documents import OBSERVATION_PATHS, curated_rows, main_area_name, main_field
+from stratiform.schemas import BIGINT, CURATED, INT, TEXT, TIMESTAMP, record
 from stratiform.sources.curated import curated_table
 from stratiform.sources.partitioned import PartitionedTable, shard_of
-from stratiform.sources.storage import scratch_folder
-from stratiform.sources.tables import read_table, spread
+from stratiform.sources.storage import WRITE_OPTIONS, scratch_folder
+from stratiform.sources.tables import read_table
 from stratiform.streaming.job import StreamJob, TableJob, replay
 
 
@@ -28,8 +28,10 @@ class ContinuousCuration(StreamJob):
         return curated_table(self.spark, f"{self.folder}/curated", record(record(document_id=BIGINT), CURATED))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = curated_rows(stream, self.curated.schema.fieldNames()).hint("rebalance", *CURATED_PARTITIONS)
-        return rows.writeStream.format("parquet").partitionBy(*CURATED_PARTITIONS).option("path", self.curated.folder)
+        table = self.curated
+        rows = table.clustered(curated_rows(stream, table.schema.fieldNames()))
+        options = {"path": table.folder, **WRITE_OPTIONS[table.format]}
+        return rows.writeStream.format(table.format).partitionBy(*table.partition_by).options(**options)
 
     def result(self) -> DataFrame:
         """All curated rows."""
@@ -42,7 +44,8 @@ class DistinctObservations(TableJob):
     @property
     def observations(self) -> PartitionedTable:
         """The observations passed on so far, which is also the job's memory of them."""
-        names = ("areaName", "localObsTimeStamp", "temp_C", "humidity", "pressure", "precipMM", "windspeedKmph", "localObsDate")
+        measures = ("temp_C", "humidity", "pressure", "precipMM", "windspeedKmph")
+        names = ("areaName", "localObsTimeStamp", *measures, "localObsDate")
         return self.table("observations", StructType([CURATED[name] for name in names]))
 
     def extract(self, stream: DataFrame) -> DataFrame:
@@ -80,9 +83,8 @@ class LatestConditions(TableJob):
 
     def extract(self, stream: DataFrame) -> DataFrame:
         fields = ("localObsTimeStamp", "temp_C", "humidity", "windspeedKmph", "weatherDesc")
-        conditions = stream.select(
-            main_area_name().alias("areaName"), "document_id", *[main_field(name).alias(name) for name in fields], "landed_at"
-        )
+        values = [main_field(name).alias(name) for name in fields]
+        conditions = stream.select(main_area_name().alias("areaName"), "document_id", *values, "landed_at")
         return observed(conditions).withColumn("shard", shard_of("areaName", self.shards))
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
@@ -96,17 +98,17 @@ class LatestConditions(TableJob):
 
 def stream_curate_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw documents as JSON files in two drops, and curate them as a stream."""
-    documents = spread(read_table(spark, data_dir, "raw_documents"))
+    documents = read_table(spark, data_dir, "raw_documents")
     return replay(ContinuousCuration(spark, scratch_folder(spark, "curation")), documents, "landed_at", format="json")
 
 
 def stream_distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw documents into a table that holds each observation once."""
-    documents = read_table(spark, data_dir, "raw_documents").drop("request", "weather")
+    documents = read_table(spark, data_dir, "raw_documents", ["document_id", "landed_at", *OBSERVATION_PATHS])
     return replay(DistinctObservations(spark, scratch_folder(spark, "distinct")), documents, "landed_at")
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw documents into a table of each area's current weather."""
-    documents = read_table(spark, data_dir, "raw_documents").drop("request", "weather")
+    documents = read_table(spark, data_dir, "raw_documents", ["document_id", "landed_at", *OBSERVATION_PATHS])
     return replay(LatestConditions(spark, scratch_folder(spark, "latest")), documents, "landed_at")

@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratiform.analytics.drift import body_paths
+from stratiform.analytics.readings import filled
 from stratiform.functions.clock import date_of, minutes
-from stratiform.functions.json_paths import SCALAR_KINDS
+from stratiform.functions.json_paths import scalar_paths
 from stratiform.functions.json_text import is_json_object
 from stratiform.functions.parsing import parse_event_time
 from stratiform.operators.series import Series
@@ -19,11 +19,15 @@ from stratiform.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, record
 from stratiform.sources.landing import object_path
 from stratiform.sources.partitioned import PartitionedTable, shard_of
 from stratiform.sources.storage import scratch_folder
-from stratiform.sources.tables import read_table, spread
+from stratiform.sources.tables import read_table
 from stratiform.streaming.job import TableJob, replay
 
 ROUTES = ("accepted", "unreadable", "rejected")
 
+ROUTED_RESPONSE = record(
+    response_id=BIGINT, feed_id=BIGINT, event_time=TEXT, status=INT, path=TEXT, content=TEXT, received_date=DATE
+)
+
 
 @dataclass(frozen=True)
 class ResponseRouter(TableJob):
@@ -33,10 +37,7 @@ class ResponseRouter(TableJob):
 
     def output(self, route: str) -> PartitionedTable:
         """The responses of one route. Copies of a response are equal, so they meet under one date."""
-        schema = record(
-            response_id=BIGINT, feed_id=BIGINT, event_time=TEXT, status=INT, path=TEXT, content=TEXT, received_date=DATE
-        )
-        return replace(self.table(route, schema), rebalance=False)
+        return replace(self.table(route, ROUTED_RESPONSE), cluster_by=())
 
     def extract(self, stream: DataFrame) -> DataFrame:
         route = F.when(~succeeded(), "rejected").when(is_json_object("content"), "accepted").otherwise("unreadable")
@@ -53,9 +54,9 @@ class ResponseRouter(TableJob):
 
     def result(self) -> DataFrame:
         """Each stored response with its route, the path it lands under and the size of its content."""
-        stored = reduce(DataFrame.union, [self.output(route).read().withColumn("route", F.lit(route)) for route in ROUTES])
+        outputs = [self.output(route).read().withColumn("route", F.lit(route)) for route in ROUTES]
         size = F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint")
-        return stored.select("response_id", "route", "path", size.alias("content_bytes"))
+        return reduce(DataFrame.union, outputs).select("response_id", "route", "path", size.alias("content_bytes"))
 
 
 @dataclass(frozen=True)
@@ -76,38 +77,29 @@ class FeedSessions(TableJob):
     @property
     def sessions(self) -> PartitionedTable:
         """The sessions of each day."""
-        schema = record(feed_id=BIGINT, first_success=TIMESTAMP, last_success=TIMESTAMP, successes=BIGINT, fetch_date=DATE)
+        schema = record(feed_id=BIGINT, start=TIMESTAMP, end=TIMESTAMP, successes=BIGINT, fetch_date=DATE)
         return self.table("sessions", schema)
 
     def extract(self, stream: DataFrame) -> DataFrame:
-        fetches = stream.where(succeeded()).select("feed_id", parse_event_time(F.col("event_time")).alias("fetched_at"))
-        return fetches.where(F.col("fetched_at").isNotNull()).withColumn("fetch_date", date_of(F.col("fetched_at")))
+        fetched_at = parse_event_time(F.col("event_time"))
+        fetches = filled(stream.where(succeeded()).select("feed_id", fetched_at.alias("fetched_at")), "fetched_at")
+        return fetches.withColumn("fetch_date", date_of(F.col("fetched_at")))
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        self.successes.append_unseen(rows, rows.columns)
+        dates = self.successes.slices_of(rows)
+        self.successes.append_unseen(rows, rows.columns, dates)
         self.sessions.overwrite_partitions(
-            self.successes.read_slices(self.successes.slices_of(rows))
+            self.successes.read_slices(dates)
             .groupBy("feed_id", "fetch_date", F.session_window("fetched_at", f"{self.gap_minutes} minutes"))
-            .agg(
-                F.min("fetched_at").alias("first_success"),
-                F.max("fetched_at").alias("last_success"),
-                F.count("*").alias("successes"),
-            )
+            .agg(F.min("fetched_at").alias("start"), F.max("fetched_at").alias("end"), F.count("*").alias("successes"))
         )
 
     def result(self) -> DataFrame:
         """One row per session, those that are still open included."""
-        gap = minutes(self.gap_minutes)
-        return (
-            Series(self.sessions.read(), ["feed_id"], "first_success", F.year("fetch_date"))
-            .with_run_number(lambda previous, current: current["first_success"] <= previous["last_success"] + gap)
-            .groupBy("feed_id", "run")
-            .agg(
-                F.min("first_success").alias("first_success"),
-                F.max("last_success").alias("last_success"),
-                F.sum("successes").alias("successes"),
-            )
-            .drop("run")
+        days = Series(self.sessions.read(), ["feed_id"], "start", F.year)
+        sessions = days.runs(gap=minutes(self.gap_minutes), totals={"successes": F.sum}, end="end")
+        return sessions.select(
+            "feed_id", F.col("first").alias("first_success"), F.col("last").alias("last_success"), "successes"
         )
 
 
@@ -119,9 +111,9 @@ class DriftWatch(TableJob):
     shards: int = 4
 
     @property
-    def sightings(self) -> PartitionedTable:
-        """Each unknown path of each response, once."""
-        return self.table("sightings", record(response_id=BIGINT, column_path=TEXT, received_at=TIMESTAMP, received_date=DATE))
+    def seen(self) -> PartitionedTable:
+        """The responses that the report has counted."""
+        return self.table("seen", record(response_id=BIGINT, received_date=DATE))
 
     @property
     def report(self) -> PartitionedTable:
@@ -130,13 +122,8 @@ class DriftWatch(TableJob):
         return self.table("report", schema)
 
     def extract(self, stream: DataFrame) -> DataFrame:
-        return (
-            body_paths(stream.where(succeeded()).select("response_id", "received_at", "content"))
-            .where(F.col("kind").isin(*SCALAR_KINDS))
-            .select("response_id", F.col("path").alias("column_path"), "received_at")
-            .join(self.known_columns, "column_path", "left_anti")
-            .withColumn("received_date", date_of(F.col("received_at")))
-        )
+        received_date = date_of(F.col("received_at")).alias("received_date")
+        return stream.where(succeeded()).select("response_id", "received_at", "content", received_date)
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         def add_up(entries: DataFrame) -> DataFrame:
@@ -146,17 +133,21 @@ class DriftWatch(TableJob):
                 F.max("last_seen").alias("last_seen"),
             )
 
-        new = self.sightings.unseen(rows, rows.columns)
-        entries = new.select(
-            "column_path",
-            F.lit(1).alias("documents"),
-            F.col("received_at").alias("first_seen"),
-            F.col("received_at").alias("last_seen"),
-            shard_of("column_path", self.shards).alias("shard"),
+        dates = self.seen.slices_of(rows)
+        entries = (
+            self.seen.unseen(rows, ["response_id"], dates)
+            .select(
+                F.explode(scalar_paths(F.col("content"))).alias("column_path"),
+                F.lit(1).alias("documents"),
+                F.col("received_at").alias("first_seen"),
+                F.col("received_at").alias("last_seen"),
+            )
+            .withColumn("shard", shard_of("column_path", self.shards))
         )
-        # The report goes first: once the sightings are stored, a repeated batch no longer finds them new.
-        self.report.merge(entries, add_up, batch)
-        self.sightings.append(new)
+        unknown = add_up(entries).join(self.known_columns, "column_path", "left_anti")
+        # The report goes first: once the responses are marked as seen, a repeated batch passes them over.
+        self.report.merge(unknown, add_up, batch, range(self.shards))
+        self.seen.append_unseen(rows, ["response_id"], dates)
 
     def result(self) -> DataFrame:
         """Each unknown path, the number of responses that hold it, and when it was first and last seen."""
@@ -166,7 +157,7 @@ class DriftWatch(TableJob):
 def stream_route_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fetch log into accepted, unreadable and rejected outputs."""
     job = ResponseRouter(spark, scratch_folder(spark, "routes"), read_table(spark, data_dir, "feeds"))
-    return replay(job, spread(read_table(spark, data_dir, "fetch_responses")), "received_at")
+    return replay(job, read_table(spark, data_dir, "fetch_responses"), "received_at")
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,4 +169,4 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fetch log into a report of the fields that the catalog does not know."""
     job = DriftWatch(spark, scratch_folder(spark, "drift"), read_table(spark, data_dir, "catalog_columns"))
-    return replay(job, spread(read_table(spark, data_dir, "fetch_responses")), "received_at")
+    return replay(job, read_table(spark, data_dir, "fetch_responses"), "received_at")
