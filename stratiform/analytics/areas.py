@@ -14,7 +14,7 @@ from stratiform.operators.components import connected_components
 from stratiform.operators.flatten import unnest
 from stratiform.operators.ranking import with_quantiles
 from stratiform.operators.series import Series
-from stratiform.plans.documents import main_area_name, main_field, rows_of_area
+from stratiform.plans.documents import main_observations, rows_of_area
 from stratiform.schemas import AREA_NAMES
 from stratiform.sources.storage import materialize, scratch_folder, store
 from stratiform.sources.tables import read_table
@@ -84,8 +84,8 @@ def estimate_utc_offsets(documents: DataFrame) -> DataFrame:
     So the offset is a high quantile of that lead, rounded up to a quarter of an hour. Rounding keeps the
     order, which lets the quantile be taken, exactly, from a histogram of quarters.
     """
-    lead = seconds_between(F.col("fetched_at"), main_field("localObsTimeStamp"))
-    leads = filled(documents.select(main_area_name().alias("areaName"), lead.alias("lead")), "areaName", "lead")
+    lead = seconds_between(F.col("fetched_at"), F.col("localObsTimeStamp"))
+    leads = main_observations(documents, "fetched_at").withColumn("lead", lead)
     quarters = F.col("lead") / F.lit(15 * 60).cast("decimal(12,0)")
     histogram = leads.groupBy("areaName", F.ceil(quarters).alias("upper"), F.floor(quarters).alias("lower")).agg(
         F.count("*").alias("documents"), F.sum("lead").alias("lead_seconds")

@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from stratiform.analytics.readings import is_plausible, observed
-from stratiform.functions.clock import date_of
-from stratiform.functions.parsing import has_fraction, is_number, parse_as
+from stratiform.functions.clock import date_of, hours
+from stratiform.functions.parsing import has_fraction, is_number, parse_as, parse_twelve_hour_time
+from stratiform.operators.mapping import evaluated_once
 from stratiform.plans.documents import condition_rows, curated_rows, fanout, list_length, rows_of_area
 from stratiform.schemas import AREA_NAMES, AREA_NUMBERS, MEASURES, TEXT, record
 from stratiform.sources.tables import literal_table, read_table
 
 CAST_OUTCOMES = ("missing", "not_number", "overflow", "truncated", "clean")
 
+TIME_OUTCOMES = ("missing", "unreadable", "in_future", "outdated", "credible")
+
+# Local time is between 12 hours behind UTC and 14 hours ahead of it.
+UTC_OFFSET_HOURS = (-12, 14)
+
 
 def _raw_numbers(documents: DataFrame, name: str, fields: Mapping[str, DataType]) -> DataFrame:
     elements = documents.select(F.explode(name).alias("element")).where(F.col("element").isNotNull())
@@ -57,6 +63,30 @@ def audit_casts(documents: DataFrame) -> DataFrame:
     return complete.select("field", "target_type", sum(map(F.col, CAST_OUTCOMES)).alias("total"), *CAST_OUTCOMES)
 
 
+def audit_times(documents: DataFrame, oldest_hours: int = 24) -> DataFrame:
+    """Per location and fetch date, the observation times that would misplace a row in the curated table.
+
+    A ``missing`` or ``unreadable`` time sends its row to the partition without a date. One that is, in every
+    time zone, later than its fetch or more than ``oldest_hours`` before it is ``in_future`` or ``outdated``.
+    """
+    text, observed_at, fetched_at = F.col("text"), F.col("observed_at"), F.col("fetched_at")
+    texts = documents.select("location", fetched_at, F.explode("current_condition.localObsDateTime").alias("text"))
+    westmost, eastmost = UTC_OFFSET_HOURS
+    outcome = (
+        F.when(text.isNull(), "missing")
+        .when(observed_at.isNull(), "unreadable")
+        .when(observed_at > fetched_at + hours(eastmost), "in_future")
+        .when(observed_at < fetched_at + hours(westmost - oldest_hours), "outdated")
+        .otherwise("credible")
+    )
+    return (
+        texts.withColumn("observed_at", parse_twelve_hour_time(text))
+        .withColumn("outcome", outcome)
+        .groupBy("location", date_of(fetched_at).alias("fetch_date"))
+        .agg(*[F.count_if(F.col("outcome") == name).alias(name) for name in TIME_OUTCOMES])
+    )
+
+
 def audit_fanout(documents: DataFrame) -> DataFrame:
     """Per location, how many documents give how many curated rows.
 
@@ -69,7 +99,8 @@ def audit_fanout(documents: DataFrame) -> DataFrame:
         F.arrays_zip("current_condition.weatherDesc").alias("current_condition"),
         F.arrays_zip(*[f"nearest_area.{name}" for name in AREA_NAMES]).alias("nearest_area"),
     )
-    ambiguous = F.exists("nearest_area", lambda area: condition_rows() * rows_of_area(area) > list_length(area["region"]))
+    conditions = condition_rows()
+    ambiguous = F.exists("nearest_area", lambda area: conditions * rows_of_area(area) > list_length(area["region"]))
     return (
         lists.select("location", fanout().alias("fanout"), ambiguous.alias("ambiguous"))
         .groupBy("location", "fanout")
@@ -114,7 +145,7 @@ def audit_quality(curated: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 def reconcile(documents: DataFrame, curated: DataFrame) -> DataFrame:
     """Per area and day, the observations found on one side only, and those whose temperatures differ."""
     reading = ["areaName", "localObsTimeStamp", "temp_C"]
-    from_raw = curated_rows(documents, reading).withColumn("is_raw", F.lit(True))
+    from_raw = evaluated_once(curated_rows(documents, reading)).withColumn("is_raw", F.lit(True))
     in_raw, in_curated = F.col("in_raw"), F.col("in_curated")
     return (
         observed(from_raw.union(curated.select(*reading, F.lit(False))))
@@ -141,6 +172,11 @@ def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_casts(read_table(spark, data_dir, "raw_documents"))
 
 
+def observation_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observation times of the raw documents that are missing, unreadable or cannot be true."""
+    return audit_times(read_table(spark, data_dir, "raw_documents"))
+
+
 def document_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw documents that flattening drops or multiplies, per location."""
     return audit_fanout(read_table(spark, data_dir, "raw_documents"))

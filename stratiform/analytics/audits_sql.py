@@ -1,6 +1,6 @@
 """What the audits return, as DuckDB SQL."""
 
-from stratiform.functions.parsing_sql import NUMBER, integer, real
+from stratiform.functions.parsing_sql import NUMBER, integer, real, twelve_hour_time
 from stratiform.plans.documents_sql import combinations, curated
 from stratiform.schemas import AREA_NUMBERS, MEASURES
 
@@ -24,6 +24,16 @@ CAST_LOSS_AUDIT = " UNION ALL ".join(
     for field, kind in fields.items()
 )
 
+OBSERVATION_TIME_AUDIT = f"""
+WITH times AS (
+    SELECT location, fetched_at, element.localObsDateTime AS raw, {twelve_hour_time("raw")} - fetched_at AS lead
+    FROM raw_documents, unnest(current_condition) AS conditions(element))
+SELECT location, fetched_at::DATE AS fetch_date, count(*) - count(raw) AS missing,
+       count(raw) - count(lead) AS unreadable, count(*) FILTER (lead > to_hours(14)) AS in_future,
+       count(*) FILTER (lead < to_hours(-36)) AS outdated, count(lead) - in_future - outdated AS credible
+FROM times GROUP BY location, fetch_date
+"""
+
 DOCUMENT_FANOUT_AUDIT = f"""
 WITH made AS (
     SELECT document_id, count(*) AS row_count, count(DISTINCT (a.position, r.position)) AS identities
@@ -59,7 +69,8 @@ def _temperature_sets(rows: str) -> str:
 RECONCILE_RAW_CURATED = f"""
 SELECT areaName, localObsTimeStamp::DATE AS obs_date,
        count(*) FILTER (kept.temps IS NULL) AS only_raw, count(*) FILTER (landed.temps IS NULL) AS only_curated,
-       count(*) FILTER (landed.temps = kept.temps) AS agreeing, count(*) FILTER (landed.temps <> kept.temps) AS differing
+       count(*) FILTER (landed.temps = kept.temps) AS agreeing,
+       count(*) FILTER (landed.temps <> kept.temps) AS differing
 FROM {_temperature_sets(curated())} AS landed
 FULL JOIN {_temperature_sets("curated_history")} AS kept USING (areaName, localObsTimeStamp)
 GROUP BY ALL

@@ -6,39 +6,49 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stratiform.functions.json_paths import json_paths
 from stratiform.functions.json_text import json_kind, with_json
 from stratiform.operators.profile import describe_schema, undeclared_fields
+from stratiform.operators.shapes import with_shape
 from stratiform.plans.ingest import successful_bodies
 from stratiform.schemas import DOCUMENT
 from stratiform.sources.tables import read_table
 
 
-def body_paths(bodies: DataFrame) -> DataFrame:
-    """One row per readable body and distinct ``path`` and ``kind`` in it, with its ``occurrences``."""
-    return bodies.select(*bodies.drop("content").columns, F.inline(json_paths(F.col("content"))))
-
-
 def profile_fields(bodies: DataFrame) -> DataFrame:
-    """How often each path holds each JSON kind and since when; ``conflicting`` if it holds several."""
+    """How often each path holds each JSON kind and since when; ``conflicting`` if it holds several.
+
+    A repeated ``response_id`` counts once. Bodies are counted by shape, and only shapes are taken apart.
+    """
+    first_seen, paths = F.min("first_seen").alias("first_seen"), F.first("paths", ignorenulls=True).alias("paths")
+    shapes = (
+        with_shape(bodies.select("response_id", F.col("received_at").alias("first_seen"), "content"), "content")
+        .groupBy("shape", "response_id")
+        .agg(first_seen, paths)
+        .groupBy("shape")
+        .agg(first_seen, paths, F.count("*").alias("documents"))
+    )
     kinds = F.count_if(F.col("kind") != "null").over(Window.partitionBy("field_path"))
     return (
-        body_paths(bodies)
+        shapes.select(F.inline("paths"), "documents", "first_seen")
         .groupBy(F.col("path").alias("field_path"), "kind")
         .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.count("*").alias("documents"),
-            F.min("received_at").alias("first_seen"),
+            F.sum(F.col("occurrences") * F.col("documents")).alias("occurrences"),
+            F.sum("documents").alias("documents"),
+            first_seen,
         )
         .withColumn("conflicting", kinds > 1)
     )
 
 
 def rescue_fields(bodies: DataFrame, declared: StructType = DOCUMENT) -> DataFrame:
-    """Every field that reading the bodies under ``declared`` would lose, with its value as JSON."""
+    """Every field that reading the bodies under ``declared`` would lose, with its value as JSON.
+
+    Repeated responses are told from their rescued fields, so no body is shuffled.
+    """
     return (
         with_json(bodies, "content", "document")
         .select("response_id", F.inline(undeclared_fields(F.col("document"), declared)))
+        .distinct()
         .select("response_id", "field_path", json_kind(F.col("value_json")).alias("kind"), "value_json")
     )
 

@@ -5,39 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratiform.analytics.readings import filled, is_plausible, observed
-from stratiform.functions.clock import date_of, minutes
+from stratiform.analytics.readings import filled, is_plausible, observed, observed_hour
+from stratiform.functions.clock import date_of, hour_number, minutes
 from stratiform.functions.names import column
 from stratiform.functions.parsing import parse_date, parse_integer
 from stratiform.operators.flatten import position_in, unnest
+from stratiform.operators.mapping import evaluated_once
 from stratiform.operators.series import join_nearest
 from stratiform.plans.documents import OBSERVATION_PATHS, curated_rows, main_area_name, slot_moment
 from stratiform.sources.tables import read_table
 
-SLOT_FIELDS = {"date": "weather.date", "time": "weather.hourly.time", "temp": "weather.hourly.tempC"}
+# All that the comparisons of forecasts with observations need of the raw table.
+MATCH_FIELDS = (
+    "document_id",
+    *OBSERVATION_PATHS,
+    "weather.date",
+    *(f"weather.hourly.{name}" for name in ("time", "tempC", "chanceofrain")),
+)
 
-# All that :func:`match_forecasts` needs of the raw table.
-MATCH_FIELDS = ("document_id", *OBSERVATION_PATHS, *SLOT_FIELDS.values())
 
-
-def match_forecasts(documents: DataFrame) -> DataFrame:
-    """Each distinct temperature forecast of an area, with the ``temp_C`` that was observed for it.
-
-    That is the area's reading nearest to the forecast time, at most an hour away; null if there is none.
-    """
-    slots = unnest(documents.withColumn("areaName", main_area_name()), SLOT_FIELDS.values(), ["areaName"])
-    texts = [column(path).alias(name) for name, path in SLOT_FIELDS.items()]
+def distinct_forecasts(documents: DataFrame, measure: str) -> DataFrame:
+    """The distinct ``(areaName, day_index, valid_at, <measure>)`` of the forecast slots, without nulls."""
+    fields = {"date": "weather.date", "time": "weather.hourly.time", measure: f"weather.hourly.{measure}"}
+    slots = unnest(documents.withColumn("areaName", main_area_name()), fields.values(), ["areaName"])
+    texts = [column(path).alias(name) for name, path in fields.items()]
     # Hourly fetches mostly repeat a forecast, so the repeats are dropped before any text is parsed.
     issued = slots.select("areaName", position_in("weather").alias("day_index"), *texts).distinct()
     parsed = issued.select(
         "areaName",
         "day_index",
         slot_moment(parse_date(F.col("date")), F.col("time")).alias("valid_at"),
-        parse_integer(F.col("temp")).alias("tempC"),
+        parse_integer(F.col(measure)).alias(measure),
     )
-    forecasts = filled(parsed, "areaName", "valid_at").where(is_plausible("temp_C", F.col("tempC"))).distinct()
+    return filled(evaluated_once(parsed), "areaName", "valid_at", measure).distinct()
+
+
+def match_forecasts(documents: DataFrame) -> DataFrame:
+    """Each distinct temperature forecast of an area, with the ``temp_C`` that was observed for it.
+
+    That is the area's reading nearest to the forecast time, at most an hour away; null if there is none.
+    """
+    forecasts = distinct_forecasts(documents, "tempC").where(is_plausible("temp_C", F.col("tempC")))
     readings = (
-        observed(curated_rows(documents, ["areaName", "localObsTimeStamp", "temp_C"]))
+        observed(evaluated_once(curated_rows(documents, ["areaName", "localObsTimeStamp", "temp_C"])))
         .where(is_plausible("temp_C"))
         .groupBy("areaName", "localObsTimeStamp")
         .agg(F.min("temp_C").alias("temp_C"))
@@ -62,6 +72,34 @@ def score_forecasts(documents: DataFrame) -> DataFrame:
     )
 
 
+def score_rain_chances(documents: DataFrame) -> DataFrame:
+    """How often it rained in the hours for which a chance of rain was given, per days ahead and band of ten.
+
+    Only hours with an observation count. In a reliable forecast ``wet_share`` is close to ``mean_chance``;
+    ``brier`` is the mean squared error of the chances.
+    """
+    forecasts = distinct_forecasts(documents, "chanceofrain").where(F.col("chanceofrain").between(0, 100))
+    outcomes = (
+        observed(evaluated_once(curated_rows(documents, ["areaName", "localObsTimeStamp", "precipMM"])))
+        .where(is_plausible("precipMM"))
+        .groupBy("areaName", observed_hour())
+        .agg((F.max("precipMM") > 0).cast("int").alias("wet"))
+    )
+    chance = F.col("chanceofrain") / 100
+    band = F.least(F.col("chanceofrain") - F.col("chanceofrain") % 10, F.lit(90))
+    return (
+        forecasts.withColumn("hour", hour_number(F.col("valid_at")))
+        .join(outcomes, ["areaName", "hour"])
+        .groupBy("day_index", band.alias("chance_from"))
+        .agg(
+            F.count("*").alias("forecasts"),
+            F.avg(chance).alias("mean_chance"),
+            F.avg("wet").alias("wet_share"),
+            F.avg(F.pow(chance - F.col("wet"), 2)).alias("brier"),
+        )
+    )
+
+
 def _chain_issues(stretches: DataFrame, group: list[str]) -> DataFrame:
     """Join the consecutive stretches of forecasts in each group into one."""
     high_before = F.lag("last_high").over(Window.partitionBy(*group).orderBy("fetched_at"))
@@ -92,7 +130,7 @@ def track_revisions(documents: DataFrame) -> DataFrame:
     )
     key = ["location", "forecast_date"]
     issues = (
-        filled(highs, "forecast_date")
+        filled(evaluated_once(highs), "forecast_date")
         .where(is_plausible("temp_C", F.col("high")))
         .groupBy(*key, "fetched_at")
         .agg(F.max_by("high", "recency").alias("high"))
@@ -111,6 +149,11 @@ def forecast_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_forecasts(read_table(spark, data_dir, "raw_documents", MATCH_FIELDS))
 
 
+def rain_forecast_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the chances of rain in the raw documents against the rain that they later report."""
+    return score_rain_chances(read_table(spark, data_dir, "raw_documents", MATCH_FIELDS))
+
+
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the revisions of each day's forecast high in the raw documents."""
     return track_revisions(read_table(spark, data_dir, "raw_documents"))

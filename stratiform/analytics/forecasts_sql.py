@@ -21,6 +21,18 @@ SELECT areaName, day_index, count(*) AS forecasts, count(temp_C) AS matched, avg
 FROM {MATCHED_FORECASTS} GROUP BY ALL
 """
 
+RAIN_FORECAST_RELIABILITY = f"""
+WITH forecasts AS (
+    SELECT DISTINCT areaName, day_index, valid_at, chanceofrain, date_trunc('hour', valid_at) AS obs_hour
+    FROM {FORECAST_SLOTS} WHERE chanceofrain BETWEEN 0 AND 100),
+outcomes AS (
+    SELECT areaName, date_trunc('hour', localObsTimeStamp) AS obs_hour, bool_or(precipMM > 0)::INTEGER AS wet
+    FROM {curated()} WHERE precipMM BETWEEN 0 AND 500 GROUP BY ALL)
+SELECT day_index, least(chanceofrain // 10, 9) * 10 AS chance_from, count(*) AS forecasts,
+       avg(chanceofrain) / 100 AS mean_chance, avg(wet) AS wet_share, avg(pow(chanceofrain / 100 - wet, 2)) AS brier
+FROM forecasts JOIN outcomes USING (areaName, obs_hour) GROUP BY ALL
+"""
+
 FORECAST_REVISIONS = f"""
 WITH issues AS (
     SELECT location, {calendar_date("element.date")} AS forecast_date, fetched_at, {integer("element.maxtempC")} AS high

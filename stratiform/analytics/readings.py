@@ -30,6 +30,11 @@ def is_plausible(measure: str, value: Column | None = None) -> Column:
     return (F.col(measure) if value is None else value).between(*PLAUSIBLE[measure])
 
 
+def if_plausible(measure: str) -> Column:
+    """The column ``measure`` with null in place of the values outside its range."""
+    return F.when(is_plausible(measure), F.col(measure))
+
+
 def filled(frame: DataFrame, *names: str) -> DataFrame:
     """The rows without a null in the named columns. Unlike ``dropna``, this reaches the file scan."""
     for name in names:

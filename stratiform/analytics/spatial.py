@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratiform.analytics.readings import filled, is_plausible, observed, observed_hour, wet_hours
+from stratiform.analytics.readings import filled, hourly_temperatures, is_plausible, observed, observed_hour, wet_hours
 from stratiform.functions.clock import hour_start
 from stratiform.functions.geo import site
 from stratiform.operators.components import connected_components
@@ -32,6 +32,26 @@ def find_nearest_areas(curated: DataFrame, count: int = 3, radius_km: float = NE
     return nearest_neighbours(area_sites(curated), "areaName", count, radius_km)
 
 
+def borrow_temperatures(curated: DataFrame, count: int = 3, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
+    """Fill the gaps in each area's hourly temperatures from the closest of its nearest areas that has one.
+
+    A gap is an hour without a reading between the area's first and last one.
+    """
+    hourly = materialize(hourly_temperatures(curated), "hourly")
+    spans = hourly.groupBy("areaName").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    closest = F.min(F.struct("place", "neighbour", "distance_km", "temp_C"))
+    return (
+        find_nearest_areas(curated, count, radius_km)
+        .join(spans, "areaName")
+        .join(hourly.withColumnRenamed("areaName", "neighbour"), "neighbour")
+        .where(F.col("hour").between(F.col("first"), F.col("last")))
+        .join(hourly, ["areaName", "hour"], "left_anti")
+        .groupBy("areaName", "hour")
+        .agg(*[closest[name].alias(name) for name in ("temp_C", "neighbour", "distance_km")])
+        .select("areaName", hour_start(F.col("hour")).alias("obs_hour"), "temp_C", "neighbour", "distance_km")
+    )
+
+
 def _suspect_temperatures(readings: DataFrame, reach: DataFrame, degrees: int) -> DataFrame:
     """The ``(cell, hour, temp_C)`` that may be ``degrees`` or more away from their neighbours' median.
 
@@ -56,9 +76,10 @@ def _suspect_temperatures(readings: DataFrame, reach: DataFrame, degrees: int) -
     )
 
     def areas_with(histogram: str, test: Callable[[Column], Column]) -> Column:
-        return F.aggregate(
-            histogram, F.lit(0).cast("bigint"), lambda total, bar: total + F.when(test(bar["temp_C"]), bar["count"]).otherwise(0)
-        )
+        def add(total: Column, bar: Column) -> Column:
+            return total + F.when(test(bar["temp_C"]), bar["count"]).otherwise(0)
+
+        return F.aggregate(histogram, F.lit(0).cast("bigint"), add)
 
     def outvoted(side: int) -> Column:
         def is_far(other: Column) -> Column:
@@ -78,22 +99,26 @@ def check_against_neighbours(
     grid = NeighbourGrid(radius_km)
     sites = area_sites(curated)
     reach = materialize(grid.cells_in_reach(sites).drop("near_box"), "reach")
-    highs = observed(curated).where(is_plausible("temp_C")).groupBy("areaName", observed_hour()).agg(F.max("temp_C").alias("temp_C"))
-    readings = materialize(highs.join(sites.withColumn("cell", grid.cell(F.col("site"))), "areaName"), "readings")
-
-    # Areas that share a site, an hour and a temperature have the same neighbours, but for themselves.
-    case = ["site", "hour", "temp_C"]
-    tallies = readings.groupBy("cell", *case).count()
-    suspects = tallies.drop("count").join(_suspect_temperatures(readings, reach, degrees), ["cell", "hour", "temp_C"])
-    others = tallies.withColumnsRenamed({"cell": "near_cell", "site": "other_site", "temp_C": "other_temp"})
-    is_own = (F.col("site") == F.col("other_site")) & (F.col("temp_C") == F.col("other_temp"))
-    areas = F.col("count") - is_own.cast("int")
+    around = grid.neighbourhoods(sites, reach)
+    located = sites.join(around.sites, "site").withColumn("cell", grid.cell(F.col("site")))
+    hourly = observed(curated).where(is_plausible("temp_C")).groupBy("areaName", observed_hour())
+    readings = materialize(hourly.agg(F.max("temp_C").alias("temp_C")).join(located, "areaName"), "readings")
+
+    # Areas that share a neighbourhood, an hour and a temperature see the same values, and are judged as one.
+    case = ["neighbourhood", "hour", "temp_C"]
+    suspects = readings.join(_suspect_temperatures(readings, reach, degrees), ["cell", "hour", "temp_C"])
+    histograms = readings.join(around.members, "site").groupBy("block", "hour", F.col("temp_C").alias("other")).count()
+    own_reading = (F.col("other") == F.col("temp_C")).cast("int")
+    median = F.percentile("other", 0.5, F.col("areas"))
     flagged = (
-        suspects.join(reach, "cell")
-        .join(others, ["near_cell", "hour"])
-        .where(grid.are_neighbours(F.col("site"), F.col("other_site")))
+        suspects.select(*case)
+        .distinct()
+        .join(around.blocks, "neighbourhood")
+        .join(histograms, ["block", "hour"])
+        .groupBy(*case, "other")
+        .agg((F.sum("count") - own_reading).alias("areas"))
         .groupBy(*case)
-        .agg(F.sum(areas).alias("neighbours"), F.percentile("other_temp", 0.5, areas).alias("neighbour_median"))
+        .agg(F.sum("areas").alias("neighbours"), median.alias("neighbour_median"))
         .where((F.col("neighbours") >= fewest) & (F.abs(F.col("temp_C") - F.col("neighbour_median")) >= degrees))
     )
     return readings.join(flagged, case).select(
@@ -135,7 +160,12 @@ def trace_rain_systems(curated: DataFrame, radius_km: float = NEIGHBOUR_KM) -> D
         wet.withColumn("node", node("hour", "cell"))
         .join(connected_components(links), "node", "left")
         .groupBy(F.coalesce("component", "node").alias("system"), "areaName")
-        .agg(F.min("hour").alias("first"), F.max("hour").alias("last"), F.count("*").alias("cells"), F.sum("rain_mm").alias("rain_mm"))
+        .agg(
+            F.min("hour").alias("first"),
+            F.max("hour").alias("last"),
+            F.count("*").alias("cells"),
+            F.sum("rain_mm").alias("rain_mm"),
+        )
         .groupBy("system")
         .agg(
             hour_start(F.min("first")).alias("first_hour"),
@@ -154,6 +184,11 @@ def nearest_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_nearest_areas(read_table(spark, data_dir, "curated_history"))
 
 
+def stand_in_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A neighbour's temperature for each hour that an area misses in the curated history."""
+    return borrow_temperatures(read_table(spark, data_dir, "curated_history"))
+
+
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours of the curated history in which an area's temperature disagrees with the areas around it."""
     return check_against_neighbours(read_table(spark, data_dir, "curated_history"))

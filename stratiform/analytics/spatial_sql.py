@@ -23,6 +23,21 @@ SELECT areaName, (row_number() OVER (PARTITION BY areaName ORDER BY distance_km,
 FROM {AREAS_IN_REACH} WHERE neighbour <> areaName QUALIFY place <= 3
 """
 
+STAND_IN_TEMPERATURES = f"""
+WITH hourly AS (
+    SELECT areaName, date_trunc('hour', localObsTimeStamp) AS obs_hour,
+           last(temp_C ORDER BY localObsTimeStamp, temp_C) AS temp_C
+    FROM {TEMPERATURE_READINGS} GROUP BY ALL),
+gaps AS (
+    SELECT areaName, unnest(generate_series(min(obs_hour), max(obs_hour), INTERVAL 1 HOUR)) AS obs_hour
+    FROM hourly GROUP BY areaName
+    EXCEPT SELECT areaName, obs_hour FROM hourly)
+SELECT gaps.areaName, gaps.obs_hour, temp_C, neighbour, distance_km
+FROM gaps JOIN ({NEAREST_AREAS}) USING (areaName)
+JOIN hourly ON hourly.areaName = neighbour AND hourly.obs_hour = gaps.obs_hour
+QUALIFY place = min(place) OVER (PARTITION BY gaps.areaName, gaps.obs_hour)
+"""
+
 NEIGHBOUR_TEMPERATURE_CHECK = f"""
 WITH highs AS (
     SELECT areaName, date_trunc('hour', localObsTimeStamp) AS obs_hour, max(temp_C) AS temp_C
@@ -37,7 +52,8 @@ GROUP BY ALL HAVING neighbours >= 3 AND abs(own.temp_C - neighbour_median) >= 8
 RAIN_SYSTEMS = f"""
 WITH RECURSIVE reach AS MATERIALIZED {AREAS_IN_REACH},
 wet AS MATERIALIZED (
-    SELECT *, row_number() OVER (ORDER BY obs_hour, areaName) AS cell FROM {WET_HOURS} SEMI JOIN reach USING (areaName)),
+    SELECT *, row_number() OVER (ORDER BY obs_hour, areaName) AS cell
+    FROM {WET_HOURS} SEMI JOIN reach USING (areaName)),
 touches AS MATERIALIZED (
     SELECT own.cell, other.cell AS other_cell
     FROM wet AS own JOIN reach USING (areaName) JOIN wet AS other ON other.areaName = neighbour

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratiform.analytics.readings import filled, is_plausible, observed
+from stratiform.analytics.readings import filled, if_plausible, is_plausible, observed
 from stratiform.functions.clock import date_of
 from stratiform.operators.ranking import top_per_group
 from stratiform.sources.storage import materialize
@@ -19,8 +19,8 @@ def summarize_days(curated: DataFrame) -> DataFrame:
     time = F.col("localObsTimeStamp")
     readings = (
         observed(curated)
-        .groupBy("areaName", time, F.when(is_plausible("temp_C"), F.col("temp_C")).alias("temp"))
-        .agg(F.max(F.when(is_plausible("precipMM"), F.col("precipMM"))).alias("rain"), F.max("windspeedKmph").alias("wind"))
+        .groupBy("areaName", time, if_plausible("temp_C").alias("temp"))
+        .agg(F.max(if_plausible("precipMM")).alias("rain"), F.max("windspeedKmph").alias("wind"))
         .withColumn("obs_date", date_of(time))
     )
     # Copies are gone by now, and one shuffle by day serves both remaining aggregates.
@@ -100,7 +100,7 @@ def roll_up_weeks(curated: DataFrame) -> DataFrame:
     return totals.select("week_start", "geo_level", *place, "readings", "areas", "min_temp", "max_temp", "mean_temp")
 
 
-def _area_days(curated: DataFrame):
+def _area_days(curated: DataFrame) -> GroupedData:
     day = ("country", "localObsDate", "areaName")
     return filled(curated, *day).where(is_plausible("temp_C")).groupBy(*day)
 

@@ -18,7 +18,7 @@ from stratiform.analytics.readings import (
 from stratiform.functions.clock import hour_start, hours, minutes
 from stratiform.functions.parsing import normalized_label
 from stratiform.operators.series import Series, trailing_day
-from stratiform.plans.documents import main_area_name, main_field
+from stratiform.plans.documents import main_field, main_observations
 from stratiform.sources.tables import read_table
 
 TIME = "localObsTimeStamp"
@@ -146,14 +146,13 @@ def find_rain_episodes(curated: DataFrame, longest_step: int = 3) -> DataFrame:
 
 def count_transitions(documents: DataFrame) -> DataFrame:
     """How often one described weather follows another within 90 minutes, and with what probability."""
-    described = documents.select(
-        main_area_name().alias("areaName"),
-        main_field(TIME).alias(TIME),
+    described = main_observations(
+        documents,
         normalized_label(main_field("weatherDesc")).alias("condition"),
         F.struct("landed_at", "document_id").alias("recency"),
     )
     latest = (
-        filled(observed(described), "condition")
+        filled(described, "condition")
         .groupBy("areaName", TIME)
         .agg(F.max_by("condition", "recency").alias("condition"))
     )

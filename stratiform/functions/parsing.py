@@ -22,6 +22,9 @@ TWELVE_HOUR_TIME = rf"\A{_DATE} (?:0?[1-9]|1[0-2]):[0-5]\d [AaPp][Mm]\z"
 EVENT_TIME = rf"\A{_DATE}T\d\d:\d\d:\d\dZ\z"
 SLOT_TIME = r"\A\d{1,4}\z"
 
+INTEGER_TYPES = ("tinyint", "byte", "smallint", "short", "int", "integer", "bigint", "long")
+REAL_TYPES = ("float", "double")
+
 
 def is_number(text: Column) -> Column:
     """Whether ``text`` is decimal text: optional sign, fraction, exponent and surrounding spaces."""
@@ -79,9 +82,9 @@ def parse_slot_time(text: Column) -> Column:
 
 def parse_as(text: Column, type_name: str) -> Column:
     """``text`` read as the named Spark SQL type, or as a twelve-hour time for ``timestamp_12h``."""
-    if type_name in ("tinyint", "byte", "smallint", "short", "int", "integer", "bigint", "long"):
+    if type_name in INTEGER_TYPES:
         return parse_integer(text, type_name)
-    if type_name in ("float", "double"):
+    if type_name in REAL_TYPES:
         return parse_real(text, type_name)
     if type_name == "date":
         return parse_date(text)

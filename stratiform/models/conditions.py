@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stratiform.functions.clock import moment
 from stratiform.functions.parsing import normalized_label
 from stratiform.models.training import training_set
-from stratiform.plans.documents import main_field
+from stratiform.plans.documents import main_field, main_fields
 from stratiform.schemas import MEASURES
 from stratiform.sources.storage import materialize, scratch_folder
 from stratiform.sources.tables import read_table
@@ -34,7 +34,7 @@ MISSING = -1000.0
 def condition_examples(documents: DataFrame) -> DataFrame:
     """Per document with a current condition, its ``label``, if any, and its measures and hour as ``inputs``."""
     label = normalized_label(main_field("weatherDesc"))
-    inputs = [*map(main_field, MEASURES), F.hour(main_field("localObsTimeStamp"))]
+    inputs = [*main_fields(*MEASURES), F.hour(main_field("localObsTimeStamp"))]
     return documents.where(F.get("current_condition", 0).isNotNull()).select(
         "document_id",
         "fetched_at",

@@ -11,16 +11,19 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from stratiform.operators.ranking import with_quantiles
 from stratiform.schemas import DOUBLE, FLOAT, MEASURES, TEXT, record
-from stratiform.sources.storage import materialize
-from stratiform.sources.tables import read_table
+from stratiform.sources.storage import materialize, scratch_folder, store
+from stratiform.sources.tables import literal_table, read_table
 
 # Tasks receive the code below with their work, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,6 +35,9 @@ RESOLUTION = np.array([0.1 if kind == FLOAT else 1.0 for kind in MEASURES.values
 
 UNUSUAL_FROM = 8.0
 
+# No measure comes near this size. Leaving out what does bounds the histograms that the first fit uses.
+ABSURD = 10_000
+
 
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     """A batch's measures as floats, with NaN for those that are missing."""
@@ -86,16 +92,42 @@ def _refit(readings: DataFrame, before: ReadingModel) -> ReadingModel:
     return ReadingModel(before.mean + shift, covariance)
 
 
+def _first_guess(readings: DataFrame) -> ReadingModel:
+    """Each measure on its own, with its exact median and central range, which faults hardly move."""
+    quantiles = {"low": Fraction(2, 100), "median": Fraction(1, 2), "high": Fraction(98, 100)}
+    histogram = (
+        readings.unpivot([], NAMES, "measure", "value")
+        .where(F.abs("value") < ABSURD)
+        .groupBy("measure", F.rint(F.col("value") * 10).alias("tenths"))
+        .count()
+    )
+    ranges = with_quantiles(histogram, ["measure"], "tenths", "count", quantiles).select("measure", *quantiles)
+    found = {measure: tenths for measure, *tenths in ranges.distinct().collect()}
+    low, median, high = np.array([found.get(name, [0, 0, 0]) for name in NAMES]).T / 10
+    return ReadingModel(median, np.diag(((high - low) / 2 + RESOLUTION) ** 2))
+
+
 def fit_reading_model(readings: DataFrame, refits: int = 3) -> ReadingModel:
     """Learn what normal readings look like, starting from each measure's median and central range."""
-    quantiles = readings.approxQuantile(NAMES, [0.02, 0.5, 0.98], 0.001)
-    low, median, high = np.nan_to_num([found or [0.0] * 3 for found in quantiles], posinf=0, neginf=0).T
-    model = ReadingModel(median, np.diag(((high - low) / 2 + RESOLUTION) ** 2))
+    model = _first_guess(readings)
     for _ in range(refits):
         model = _refit(readings, model)
     return model
 
 
+def save_reading_model(spark: SparkSession, model: ReadingModel, model_folder: str) -> None:
+    """Store the model in a new folder, as a table with one row per measure."""
+    rows = list(zip(NAMES, model.mean.tolist(), model.covariance.tolist()))
+    schema = record(measure=TEXT, mean=DOUBLE, covariance=ArrayType(DOUBLE))
+    store(literal_table(spark, rows, schema).coalesce(1), model_folder)
+
+
+def load_reading_model(spark: SparkSession, model_folder: str) -> ReadingModel:
+    """The model that :func:`save_reading_model` stored."""
+    rows = sorted(spark.read.parquet(model_folder).collect(), key=lambda row: NAMES.index(row.measure))
+    return ReadingModel(np.array([row.mean for row in rows]), np.array([row.covariance for row in rows]))
+
+
 def score_readings(readings: DataFrame, model: ReadingModel) -> DataFrame:
     """Add to each reading its ``score``, the ``suspect`` measure, its ``expected`` value and ``unusual``.
 
@@ -125,4 +157,6 @@ def unusual_reading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_table(spark, data_dir, "curated_history")
     distinct = history.groupBy("areaName", "localObsTimeStamp", *NAMES).agg(F.count("*").alias("copies"))
     readings = materialize(distinct, "readings")
-    return score_readings(readings, fit_reading_model(readings))
+    model_folder = scratch_folder(spark, "reading-model")
+    save_reading_model(spark, fit_reading_model(readings), model_folder)
+    return score_readings(readings, load_reading_model(spark, model_folder))

@@ -20,23 +20,33 @@ class Leaf(NamedTuple):
     type: DataType
 
 
-def struct_leaves(name: str, value: Column, data_type: DataType) -> Iterator[Leaf]:
-    """Open ``value`` up through all levels of structs. Lists are leaves."""
+def struct_leaves(
+    name: str, value: Column, data_type: DataType, separator: str = ".", first_elements: bool = False
+) -> Iterator[Leaf]:
+    """Open ``value`` up through all levels of structs. A list is a leaf, or stands for its first element."""
+    while first_elements and isinstance(data_type, ArrayType):
+        value, data_type = F.get(value, 0), data_type.elementType
     if isinstance(data_type, StructType):
         for field in data_type:
-            yield from struct_leaves(f"{name}.{field.name}", value[field.name], field.dataType)
+            inner_name = f"{name}{separator}{field.name}"
+            yield from struct_leaves(inner_name, value[field.name], field.dataType, separator, first_elements)
     else:
         yield Leaf(name, value, data_type)
 
 
-def table_leaves(schema: StructType) -> list[Leaf]:
+def table_leaves(schema: StructType, separator: str = ".", first_elements: bool = False) -> Iterator[Leaf]:
     """The leaves of all columns of a table, in schema order."""
-    return [leaf for field in schema for leaf in struct_leaves(field.name, column(field.name), field.dataType)]
+    for field in schema:
+        yield from struct_leaves(field.name, column(field.name), field.dataType, separator, first_elements)
 
 
-def flatten_structs(frame: DataFrame) -> DataFrame:
-    """Replace each struct column by one column per field, named ``outer.inner``."""
-    return frame.select(*[leaf.value.alias(leaf.name) for leaf in table_leaves(frame.schema)])
+def flatten_structs(frame: DataFrame, separator: str = ".", first_elements: bool = False) -> DataFrame:
+    """Replace each struct column by one column per field, named ``outer.inner``.
+
+    Lists stay as they are, unless ``first_elements`` lets the first element stand for each.
+    """
+    leaves = table_leaves(frame.schema, separator, first_elements)
+    return frame.select(*[leaf.value.alias(leaf.name) for leaf in leaves])
 
 
 def position_in(list_path: str) -> Column:

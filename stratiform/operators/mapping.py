@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FractionalType, MapType, StringType, StructType
 
 from stratiform.functions.names import column, quoted
-from stratiform.functions.parsing import parse_as
+from stratiform.functions.parsing import INTEGER_TYPES, REAL_TYPES, parse_as
+
+# The JVM never compiles a method of over 8,000 bytes, which the code for a dozen parsed numbers fills.
+_NUMBERS_PER_METHOD = 6
 
 
 class FieldMapping(NamedTuple):
@@ -43,16 +46,36 @@ def mapped_field(schema: StructType, source: str, type_name: str) -> Column:
     return value if data_type.simpleString() == type_name else value.cast("string").try_cast(type_name)
 
 
+def mapped_columns(schema: StructType, mapping: Iterable[tuple[str, str, str]]) -> list[Column]:
+    """The columns that ``mapping`` makes from a table with the given schema."""
+    fields = [FieldMapping(source, target, type_name.lower()) for source, target, type_name in mapping]
+    numbers = [field for field in fields if field.type in INTEGER_TYPES + REAL_TYPES]
+    columns = []
+    for field in fields:
+        value = mapped_field(schema, field.source, field.type)
+        if field in numbers[_NUMBERS_PER_METHOD:]:
+            # Spark evaluates a repeated expression once, in a method of its own.
+            value = F.greatest(value, value)
+        columns.append(value.alias(field.target))
+    return columns
+
+
 def apply_mapping(frame: DataFrame, mapping: Iterable[tuple[str, str, str]]) -> DataFrame:
     """One output row per input row, with exactly the columns that ``mapping`` lists, in its order.
 
     A source is the name of a column, dots and all, or else a dotted path that takes the first element of
     every list it crosses. Names match exactly. A missing field or a bad value gives null.
     """
-    schema = frame.schema
-    return frame.select(
-        *[mapped_field(schema, source, type_name.lower()).alias(target) for source, target, type_name in mapping]
-    )
+    return frame.select(*mapped_columns(frame.schema, mapping))
+
+
+def evaluated_once(frame: DataFrame) -> DataFrame:
+    """``frame`` unchanged, for filtering on columns that are costly to compute.
+
+    Catalyst pushes a filter down by copying the expressions that it tests, so text that is parsed and then
+    tested would be parsed up to three times. No filter passes a one-element ``inline``.
+    """
+    return frame.select(F.inline(F.array(F.struct("*"))))
 
 
 def _without(value: Column, data_type: DataType, steps: Sequence[str]) -> Column:

@@ -8,17 +8,21 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratiform.functions.geo import EARTH_RADIUS_KM, cartesian_km, distance_km
 from stratiform.operators.ranking import top_per_group
+from stratiform.sources.storage import materialize
 
 _AXES = ("x", "y", "z")
 
 # Halving a cell of 50 km this often gives one of 1.5 m, about the precision of a stored position.
 _FINEST_LEVEL = 15
 
+# A block with more sites than this is cut into eight smaller ones.
+_SITES_PER_BLOCK = 16
+
 # Keeps rounding from losing a site that lies exactly at the limit.
 _SLACK_KM = 1e-6
 
@@ -34,6 +38,13 @@ def _with_cells_around(cells: DataFrame, steps: int) -> DataFrame:
     return cells
 
 
+def _bounding_box() -> Column:
+    """An aggregate: the ``low`` and ``high`` end of a group's sites on each axis."""
+    km = cartesian_km(F.col("site"))
+    spans = [F.struct(F.min(km[axis]).alias("low"), F.max(km[axis]).alias("high")).alias(axis) for axis in _AXES]
+    return F.struct(*spans)
+
+
 def nearest_neighbours(points: DataFrame, name: str, count: int, radius_km: float) -> DataFrame:
     """For each point, its ``count`` nearest others within the radius; ties go to the lesser name.
 
@@ -77,6 +88,19 @@ def nearest_neighbours(points: DataFrame, name: str, count: int, radius_km: floa
     )
 
 
+@dataclass(frozen=True)
+class Neighbourhoods:
+    """The sites within a radius of each site, itself included, without a row for each pair.
+
+    ``sites`` gives each site its ``neighbourhood``, which it shares with all sites that have the same one.
+    ``blocks`` lists the disjoint blocks that make up a neighbourhood, and ``members`` the sites of a ``block``.
+    """
+
+    sites: DataFrame
+    blocks: DataFrame
+    members: DataFrame
+
+
 @dataclass(frozen=True)
 class NeighbourGrid:
     """A grid whose cells are so small that any two sites in one are within ``radius_km`` of each other.
@@ -100,9 +124,8 @@ class NeighbourGrid:
 
         There are at most 125 for a cell. ``near_box`` bounds the sites of the near cell.
         """
-        km = cartesian_km(F.col("site"))
-        bounds = [F.struct(F.min(km[axis]).alias("low"), F.max(km[axis]).alias("high")).alias(axis) for axis in _AXES]
-        cells = sites.groupBy(*[self._step(km[axis]).alias(axis) for axis in _AXES]).agg(F.struct(*bounds).alias("box"))
+        steps = [self._step(km).alias(axis) for axis, km in cartesian_km(F.col("site")).items()]
+        cells = sites.groupBy(*steps).agg(_bounding_box().alias("box"))
         cells = cells.withColumn("cell", self._number({axis: F.col(axis) for axis in _AXES}))
         near = cells.withColumnsRenamed({"cell": "near_cell", "box": "near_box"})
         spans = {axis: (F.col("box")[axis]["low"], F.col("box")[axis]["high"]) for axis in _AXES}
@@ -113,6 +136,35 @@ class NeighbourGrid:
             .select("cell", "near_cell", "near_box")
         )
 
+    def neighbourhoods(self, sites: DataFrame, reach: DataFrame) -> Neighbourhoods:
+        """The exact neighbourhood of every site, given their :meth:`cells_in_reach`.
+
+        A block that lies within a site's radius is taken whole. Only those that the circle cuts are opened,
+        level by level, down to single sites. In a crowd the work follows the rim of the circle, not its area.
+        """
+        sites = sites.select("site").distinct()
+        members = materialize(self._blocks_of(sites), "blocks")
+        here, box = F.col("site"), F.col("box")
+        parts = members.select("parent", F.col("block").alias("part"), box, F.when(box.isNull(), here).alias("lone"))
+        is_whole = F.coalesce(self.are_neighbours(here, F.col("lone")), self._encloses(here, box), F.col("whole"))
+
+        cover = sites.withColumn("cell", self.cell(here)).join(reach, "cell")
+        cover = cover.select(here, F.col("near_cell").cast("string").alias("block"), F.lit(False).alias("whole"))
+        for _ in range(1 + (members.agg(F.max("level")).first()[0] or 0)):
+            cover = (
+                cover.join(parts.distinct(), (F.col("block") == F.col("parent")) & ~F.col("whole"), "left")
+                .withColumns({"block": F.coalesce("part", "block"), "whole": is_whole})
+                .where(F.col("whole") | (box.isNotNull() & self.may_reach(here, box)))
+                .select(here, "block", "whole")
+            )
+        cover = materialize(cover.drop("whole"), "cover")
+        # 128 bits that depend on which blocks a site has, but not on their order.
+        digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "block")).alias(f"half{seed}") for seed in (1, 2)])
+        named = cover.groupBy(here).agg(digest.alias("neighbourhood"))
+        blocks = cover.join(named, "site").select("neighbourhood", "block").distinct()
+        used = members.select(here, "block").join(cover.select("block").distinct(), "block")
+        return Neighbourhoods(named, blocks, used)
+
     def may_reach(self, site: Column, box: Column) -> Column:
         """False if no site inside ``box`` can be a neighbour of ``site``."""
         return self._within_radius({axis: (km, km) for axis, km in cartesian_km(site).items()}, box)
@@ -135,6 +187,37 @@ class NeighbourGrid:
     def _number(self, steps: dict[str, Column]) -> Column:
         return (steps["x"] * self._cells_per_axis + steps["y"]) * self._cells_per_axis + steps["z"]
 
+    def _blocks_of(self, sites: DataFrame) -> DataFrame:
+        """For each site, the crowded blocks around it with their ``box``, and below them a block of its own."""
+        here, level = F.col("site"), F.col("level")
+
+        def block_at(depth: Column) -> Column:
+            edge = self._edge_km / F.pow(F.lit(2), depth)
+            steps = [F.floor((km + EARTH_RADIUS_KM) / edge) for km in cartesian_km(here).values()]
+            return F.concat_ws("/", depth, *steps)
+
+        parent = F.when(level == 0, self.cell(here).cast("string")).otherwise(block_at(level - 1))
+        placed = sites.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL))))
+        placed = placed.withColumns({"block": block_at(level), "parent": parent})
+        crowded = (
+            placed.where(level < _FINEST_LEVEL)
+            .groupBy("block")
+            .agg(_bounding_box().alias("box"), F.count("*").alias("sites"))
+            .where(F.col("sites") > _SITES_PER_BLOCK)
+        )
+        block = F.when(F.col("box").isNull(), here.cast("string")).otherwise(F.col("block"))
+        return (
+            placed.join(crowded, "block", "left")
+            .withColumn("crowded_levels", F.count("box").over(Window.partitionBy(here)))
+            .where(level <= F.col("crowded_levels"))
+            .select(here, level, "parent", block.alias("block"), "box")
+        )
+
+    def _encloses(self, site: Column, box: Column) -> Column:
+        km = cartesian_km(site)
+        farthest = [F.greatest(km[axis] - box[axis]["low"], box[axis]["high"] - km[axis]) for axis in _AXES]
+        return sum(F.pow(span, 2) for span in farthest) <= (_chord_km(self.radius_km) - _SLACK_KM) ** 2
+
     def _within_radius(self, spans: dict[str, tuple[Column, Column]], box: Column) -> Column:
         gaps = [
             F.greatest(box[axis]["low"] - high, low - box[axis]["high"], F.lit(0.0))

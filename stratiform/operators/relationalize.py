@@ -115,12 +115,12 @@ def rejoin(tables: Mapping[str, LinkedTable], top: str = "root") -> DataFrame:
     """Join ``top`` with all of ``tables`` beneath it, by their links.
 
     The joins are inner, so a null link removes its row. They run from the leaves upward, which keeps the
-    wide rows out of all but the last shuffles. Each link column gives way to ``<link>.index``.
+    wide rows out of all but the last shuffles. A link gives way to ``<link>.id`` and ``<link>.index``.
     """
     rows = tables[top].frame
     for child in tables.values():
         if child.parent == top:
             names = {"id": f"{child.link}.id", "index": f"{child.link}.index"}
             elements = rejoin(tables, child.name).withColumnsRenamed(names)
-            rows = rows.join(elements, column(child.link) == column(names["id"])).drop(child.link, names["id"])
+            rows = rows.join(elements, column(child.link) == column(names["id"])).drop(child.link)
     return rows

@@ -1,24 +1,31 @@
-"""List the paths of a JSON object of unknown shape.
+"""Condense JSON objects of unknown structure to their shapes.
 
-Spark's expressions cannot recurse to a depth that only the data knows, so this one step runs in
-Python, on Arrow batches. It condenses a document to its distinct paths; all grouping is left to Spark.
+Spark's expressions cannot recurse to a depth that only the data knows, so this one step runs in Python,
+on Arrow batches. It leaves 16 bytes of each body; all grouping is done by Spark, on those.
 """
 
+from __future__ import annotations
+
+import hashlib
 import json
 import sys
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, BinaryType
+
+from stratiform.schemas import BIGINT, TEXT, record
 
 # Tasks receive the code below with their work, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _KINDS = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
 
+_PATHS_IN_ARROW = pa.list_(pa.struct([("path", pa.string()), ("kind", pa.string()), ("occurrences", pa.int64())]))
+
 # A value without its content: the name of a scalar's kind, or a container's field names and the shapes of
 # its members. A list has no field names.
 Shape = str | tuple
@@ -59,35 +66,34 @@ def _tally(document: Shape) -> list[tuple[bytes, str, int]]:
     return [(path.encode(errors="replace"), kind, count) for (path, kind), count in counts.items()]
 
 
-def _scalar_paths(document: Shape) -> list[bytes]:
-    return sorted({path for path, kind, _ in _tally(document) if kind in ("string", "number", "boolean")})
-
-
-def _per_shape(texts: pa.Array, describe: Callable[[Shape], list], entry: pa.DataType) -> pa.Array:
-    """Most documents share their shape with others, and each shape is described only once."""
+def _describe(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The digest of each text's shape, and the paths of each shape beside the first text that has it."""
     decoder = json.JSONDecoder(object_hook=lambda obj: (tuple(obj), _shapes(obj.values())), parse_constant=_refuse)
-    numbers: dict[Shape, int] = {}
-    chosen = [numbers.setdefault(_shape_of(text, decoder), len(numbers)) for text in texts.to_pylist()]
-    return pa.array([describe(shape) for shape in numbers], pa.list_(entry)).take(pa.array(chosen, pa.int32()))
-
-
-def json_paths(text: Column) -> Column:
-    """One ``(path, kind, occurrences)`` per distinct path and kind of a JSON object; none for other text.
-
-    Paths look like ``weather[].hourly[].time``.
+    known: dict[Shape, bytes] = {}
+    digests, paths = [], []
+    for text in texts.to_pylist():
+        shape = _shape_of(text, decoder)
+        digest, tally = known.get(shape), None
+        if digest is None:
+            tally = sorted(_tally(shape))
+            digest = known[shape] = hashlib.blake2b(repr(tally).encode(), digest_size=16).digest()
+        digests.append(digest)
+        paths.append(tally)
+    return pa.array(digests, pa.binary()), pa.array(paths, _PATHS_IN_ARROW)
+
+
+def with_shape(bodies: DataFrame, text: str) -> DataFrame:
+    """Replace the JSON column ``text`` by ``shape``, a digest that is equal for bodies with equal paths.
+
+    Millions of bodies share a shape, so ``paths`` is filled in only a few rows of each, at least one. It
+    lists the ``(path, kind, occurrences)`` of the body, with paths like ``weather[].hourly[].time``, and
+    is empty for text that is no JSON object.
     """
 
-    def tally(texts: pa.Array) -> pa.Array:
-        entry = pa.struct([("path", pa.string()), ("kind", pa.string()), ("occurrences", pa.int64())])
-        return _per_shape(texts, _tally, entry)
-
-    return F.arrow_udf(tally, "array<struct<path:string,kind:string,occurrences:bigint>>")(text)
-
-
-def scalar_paths(text: Column) -> Column:
-    """The distinct paths at which a JSON object holds a string, a number or a boolean."""
-
-    def list_paths(texts: pa.Array) -> pa.Array:
-        return _per_shape(texts, _scalar_paths, pa.string())
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests, paths = _describe(batch[text])
+            yield batch.drop_columns([text]).append_column("shape", digests).append_column("paths", paths)
 
-    return F.arrow_udf(list_paths, "array<string>")(text)
+    paths = ArrayType(record(path=TEXT, kind=TEXT, occurrences=BIGINT))
+    return bodies.mapInArrow(condense, record(bodies.drop(text).schema, shape=BinaryType(), paths=paths))

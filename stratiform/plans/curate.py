@@ -15,6 +15,7 @@ from stratiform.functions.clock import moment
 from stratiform.functions.parsing import empty_as_null, parse_as, parse_twelve_hour_time
 from stratiform.plans.crawl import RAW_TABLE, read_raw_table
 from stratiform.plans.documents import (
+    OBSERVATION_LISTS,
     OBSERVATION_PATHS,
     curated_rows,
     fanout,
@@ -23,7 +24,7 @@ from stratiform.plans.documents import (
     rows_of_area,
     rows_of_condition,
 )
-from stratiform.schemas import AREA_NUMBERS, MEASURES
+from stratiform.schemas import AREA_NUMBERS, DOCUMENT, MEASURES
 from stratiform.sources.catalog import register_folder, scratch_database
 from stratiform.sources.curated import count_by_partition, curated_table, side_by_side
 from stratiform.sources.partitioned import PartitionedTable
@@ -74,17 +75,22 @@ def verdict() -> Column:
 
 
 def curate_strictly(documents: DataFrame, output_folder: str, quarantine_folder: str) -> DataFrame:
-    """Curate the sound documents and put the others, whole, into a quarantine partitioned by verdict.
+    """Curate the sound documents and add the others, whole, to a quarantine partitioned by verdict.
 
     Returns each document's ``verdict`` and the number of curated rows written for it.
     """
     spark = documents.sparkSession
-    judged = documents.withColumn("verdict", verdict())
     is_sound = F.col("verdict") == "ok"
-    quarantine = PartitionedTable(spark, quarantine_folder, judged.schema, ("verdict",))
-    quarantine.overwrite(judged.where(~is_sound))
+    # Each document is judged once. Of a sound one, only the lists that curation reads are carried along.
+    unread = {name: F.when(~is_sound, F.col(name)) for name in DOCUMENT.fieldNames() if name not in OBSERVATION_LISTS}
+    rows_written = F.when(is_sound, fanout()).otherwise(0)
+    judged = materialize(
+        documents.withColumn("verdict", verdict()).withColumns({**unread, "rows_written": rows_written}), "judged"
+    )
+    faulty = judged.where(~is_sound).drop("rows_written")
+    PartitionedTable(spark, quarantine_folder, faulty.schema, ("verdict",)).append_unseen(faulty, ["document_id"])
     curated_table(spark, output_folder).overwrite(curated_rows(judged.where(is_sound)))
-    return judged.select("document_id", "verdict", F.when(is_sound, fanout()).otherwise(0).alias("rows_written"))
+    return judged.select("document_id", "verdict", "rows_written")
 
 
 def write_forecasts(documents: DataFrame, output_folder: str) -> PartitionedTable:

@@ -14,7 +14,7 @@ from stratiform.functions.clock import date_of, hours
 from stratiform.functions.links import link_id
 from stratiform.functions.parsing import empty_as_null, parse_date, parse_slot_time
 from stratiform.operators.flatten import position_in, unnest
-from stratiform.operators.mapping import FieldMapping, mapped_field
+from stratiform.operators.mapping import FieldMapping, evaluated_once, mapped_columns, mapped_field
 from stratiform.schemas import AREA_NAMES, AREA_NUMBERS, CURATED_COLUMNS, DOCUMENT, MEASURES
 
 OBSERVATION_MAPPING = (
@@ -60,16 +60,23 @@ def curated_rows(documents: DataFrame, columns: Sequence[str] = CURATED_COLUMNS)
     fields = [field for field in OBSERVATION_MAPPING if field.target in wanted]
     kept = [name for name in documents.columns if name in wanted or name == "document_id"]
     flat = unnest(documents, [*OBSERVATION_LISTS, *(field.source for field in fields)], kept)
+    typed = flat.select(
+        *kept,
+        link_id(F.col("document_id"), position_in("nearest_area")).alias("id"),
+        position_in("nearest_area.region").alias("index"),
+        *mapped_columns(flat.schema, fields),
+    )
+    return with_partition_values(typed).select(*columns)
+
 
-    values = {field.target: mapped_field(flat.schema, field.source, field.type) for field in fields}
-    values["id"] = link_id(F.col("document_id"), position_in("nearest_area"))
-    values["index"] = position_in("nearest_area.region")
-    if "areaName" in wanted:
-        values["areaName"] = empty_as_null(values["areaName"])
-    typed = flat.select(*kept, *[value.alias(name) for name, value in values.items()])
-    if "localObsDate" in wanted:
-        typed = typed.withColumn("localObsDate", date_of(F.col("localObsTimeStamp")))
-    return typed.select(*columns)
+def with_partition_values(typed: DataFrame) -> DataFrame:
+    """Give typed observations their ``localObsDate``, and a null in place of an empty ``areaName``."""
+    values = {}
+    if "areaName" in typed.columns:
+        values["areaName"] = empty_as_null(F.col("areaName"))
+    if "localObsTimeStamp" in typed.columns:
+        values["localObsDate"] = date_of(F.col("localObsTimeStamp"))
+    return typed.withColumns(values)
 
 
 def main_field(name: str) -> Column:
@@ -78,11 +85,22 @@ def main_field(name: str) -> Column:
     return mapped_field(DOCUMENT, field.source, field.type)
 
 
+def main_fields(*names: str) -> list[Column]:
+    """Several of :func:`main_field`, each under its name."""
+    return mapped_columns(DOCUMENT, [OBSERVATION_FIELDS[name] for name in names])
+
+
 def main_area_name() -> Column:
     """The first name of a document's first area; null if it is missing or empty."""
     return empty_as_null(main_field("areaName"))
 
 
+def main_observations(documents: DataFrame, *others: Column | str) -> DataFrame:
+    """The main ``areaName`` and ``localObsTimeStamp`` of each document that has both, and ``others``."""
+    parsed = documents.select(main_area_name().alias("areaName"), *main_fields("localObsTimeStamp"), *others)
+    return evaluated_once(parsed).dropna(subset=["areaName", "localObsTimeStamp"])
+
+
 def forecast_slots(documents: DataFrame) -> DataFrame:
     """One typed row per non-null hourly slot of a document's forecast."""
     slot = F.col("slot")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,8 +47,14 @@ class IncrementalCuration:
         """Curate what landed between the last completed run and that of ``run_date``."""
         self._make_runs(documents.where(F.col("landed_at") < _start_of(run_date)), F.lit(run_date))
 
-    def catch_up(self, documents: DataFrame) -> None:
-        """Make, in order, every daily run that ``documents`` call for. The input is read only once."""
+    def catch_up(self, documents: DataFrame, now: datetime | None = None) -> None:
+        """Make, in order, every daily run that ``documents`` call for. The input is read only once.
+
+        While documents are still landing, pass the UTC time as ``now``: runs that start later are left
+        open, so that they get what lands until then.
+        """
+        if now is not None:
+            documents = documents.where(F.col("landed_at") < _start_of((now - timedelta(hours=RUN_HOUR)).date()))
         self._make_runs(documents, run_date_of(F.col("landed_at")))
 
     def history(self) -> DataFrame:

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratiform.functions.clock import date_of, event_time_text, first_whole_hour, hour_number, hour_start, moment
 from stratiform.functions.json_text import with_json
+from stratiform.functions.parsing import parse_event_time
 from stratiform.operators.conform import conform
-from stratiform.plans.documents import OBSERVATION_FIELDS, main_field
+from stratiform.plans.documents import OBSERVATION_FIELDS, main_fields
 from stratiform.schemas import DOCUMENT, narrowed
-from stratiform.sources.landing import LandingZone, object_path
+from stratiform.sources.landing import LANDED_OBJECT, LandingZone, object_path
 from stratiform.sources.storage import scratch_folder
 from stratiform.sources.tables import read_table
 
@@ -26,8 +27,8 @@ def succeeded() -> Column:
 
 
 def successful_bodies(responses: DataFrame) -> DataFrame:
-    """The ``response_id``, ``received_at`` and ``content`` of each successful response, once."""
-    return responses.where(succeeded()).select("response_id", "received_at", "content").distinct()
+    """The ``response_id``, ``received_at`` and ``content`` of the successful rows of the log, repeats and all."""
+    return responses.where(succeeded()).select("response_id", "received_at", "content")
 
 
 def due_hours(first_hour: Column, last_hour: Column) -> tuple[Column, Column]:
@@ -41,28 +42,50 @@ def due_hours(first_hour: Column, last_hour: Column) -> tuple[Column, Column]:
     )
 
 
+def _contested_hours(schedules: DataFrame) -> DataFrame:
+    """For each bucket and raw path, the stretches of hours in which several of its feeds are due.
+
+    A feed adds one at its first hour and takes it away after its last. These changes are summed per hour
+    before the shuffle, so a path has at most one row for each hour, however many feeds share it.
+    """
+    target = ["bucket", "raw_path"]
+    changes = F.create_map(F.col("first"), F.lit(1), F.col("last") + 1, F.lit(-1))
+    in_order = Window.partitionBy(*target).orderBy("since")
+    return (
+        schedules.select(*target, F.explode(changes).alias("since", "change"))
+        .groupBy(*target, "since")
+        .agg(F.sum("change").alias("change"))
+        .withColumns({"due": F.sum("change").over(in_order), "until": F.lead("since").over(in_order)})
+        .where(F.col("due") > 1)
+        .groupBy(*target)
+        .agg(F.collect_list(F.struct("since", "until")).alias("contested"))
+    )
+
+
 def plan_requests(feeds: DataFrame, start: datetime, end: datetime, provider_url: str = PROVIDER_URL) -> DataFrame:
     """The URL and object key of each feed's fetch at each whole hour from ``start`` to ``end``.
 
     ``collides`` marks the fetches that would overwrite each other, because feeds share bucket and path.
+    That is settled among the feeds, so the far more numerous fetches are never shuffled.
     """
     first, last = due_hours(first_whole_hour(moment(start)), hour_number(moment(end)))
-    query = F.replace("location", F.lit(" "), F.lit("+"))
-    requests = (
-        feeds.withColumn("hour", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .withColumn("event_time", event_time_text(hour_start(F.col("hour"))))
+    url = F.concat(F.lit(provider_url), F.replace("location", F.lit(" "), F.lit("+")), F.lit("?format=j1"))
+    schedules = feeds.where(first <= last).withColumns({"first": first, "last": last, "url": url})
+    hour = F.col("hour")
+    collides = F.exists("contested", lambda stretch: (stretch["since"] <= hour) & (hour < stretch["until"]))
+    return (
+        schedules.join(_contested_hours(schedules), ["bucket", "raw_path"], "left")
+        .withColumn("hour", F.explode(F.sequence("first", "last")))
+        .withColumn("event_time", event_time_text(hour_start(hour)))
         .select(
             "feed_id",
             "event_time",
-            F.concat(F.lit(provider_url), query, F.lit("?format=j1")).alias("url"),
+            "url",
             "bucket",
             object_path(F.col("raw_path"), F.col("event_time")).alias("path"),
+            F.coalesce(collides, F.lit(False)).alias("collides"),
         )
     )
-    shared = requests.groupBy("bucket", "path").count().where(F.col("count") > 1)
-    # The size of the feeds says little about that of their hours, so the join must not be a broadcast.
-    flagged = requests.join(shared.hint("merge"), ["bucket", "path"], "left")
-    return flagged.select(*requests.columns, F.col("count").isNotNull().alias("collides"))
 
 
 def _with_key(responses: DataFrame, bucket: Column, raw_path: Column) -> DataFrame:
@@ -78,7 +101,7 @@ def _with_key(responses: DataFrame, bucket: Column, raw_path: Column) -> DataFra
 def _store(keyed: DataFrame, landing_folder: str) -> LandingZone:
     zone = LandingZone(keyed.sparkSession, landing_folder)
     zone.put(keyed.where(succeeded()))
-    failures = keyed.where(~succeeded()).withColumnRenamed("content", "error")
+    failures = keyed.where(~succeeded()).withColumnRenamed("content", "error").distinct()
     zone.rejected.append_unseen(failures.withColumn("received_date", date_of(F.col("received_at"))), ["response_id"])
     return zone
 
@@ -137,6 +160,23 @@ def decode_landed(objects: DataFrame, fields: Iterable[str] = tuple(DOCUMENT.fie
     )
 
 
+def provenance_of(landed: Column) -> list[Column]:
+    """The columns that tell where a raw document came from, given its landed object as a struct."""
+    return [
+        landed["response_id"].alias("document_id"),
+        landed["feed_id"].alias("feed_id"),
+        landed["location"].alias("location"),
+        parse_event_time(landed["event_time"]).alias("fetched_at"),
+        landed["received_at"].alias("landed_at"),
+    ]
+
+
+def landed_documents(zone: LandingZone) -> DataFrame:
+    """The readable objects of a landing zone as raw documents under the declared schema."""
+    decoded = decode_landed(zone.objects.read()).where("readable")
+    return decoded.select(*provenance_of(F.struct(*LANDED_OBJECT.fieldNames())), *DOCUMENT.fieldNames())
+
+
 def request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly fetches of the first week of March 2024, with colliding object keys flagged."""
     return plan_requests(read_table(spark, data_dir, "feeds"), datetime(2024, 3, 1), datetime(2024, 3, 7, 23))
@@ -159,5 +199,5 @@ def scan_landed_json(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_size("current_condition").alias("conditions"),
         F.array_size("nearest_area").alias("areas"),
         F.array_size("weather").alias("forecast_days"),
-        *[main_field(name).alias(name) for name in shown],
+        *main_fields(*shown),
     )

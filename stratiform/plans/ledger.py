@@ -51,8 +51,9 @@ def ingest_and_account(responses: DataFrame, workflow: DailyWorkflow) -> DataFra
     table = workflow.run()
 
     stored = _stored_outcomes(zone)
-    set_aside = stored.where(F.col("outcome") != "curated").drop("curated_rows")
-    PartitionedTable(spark, f"{output_folder}/set_aside", set_aside.schema, ("outcome",)).overwrite(set_aside)
+    rowless = stored.where(F.col("outcome") != "curated").drop("curated_rows")
+    set_aside = PartitionedTable(spark, f"{output_folder}/set_aside", rowless.schema, ("outcome",))
+    set_aside.append_unseen(rowless, ["response_id"])
 
     uploads = responses.where(succeeded()).select("response_id", "location").distinct()
     overwritten = uploads.join(stored, "response_id", "left_anti").withColumn("outcome", F.lit("overwritten"))

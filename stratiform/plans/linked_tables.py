@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from stratiform.functions.json_text import with_json
 from stratiform.functions.names import column, unused_name
 from stratiform.operators.inference import infer_schema
+from stratiform.operators.mapping import FieldMapping, apply_mapping
 from stratiform.operators.relationalize import LinkedTable, rejoin, relationalize, write_linked_tables
-from stratiform.plans.documents import list_length
+from stratiform.plans.documents import OBSERVATION_MAPPING, list_length, with_partition_values
 from stratiform.plans.ingest import successful_bodies
+from stratiform.schemas import CURATED_COLUMNS
 from stratiform.session import exact_names
 from stratiform.sources.storage import materialize, scratch_folder
 from stratiform.sources.tables import read_table
@@ -67,18 +69,33 @@ def list_columns(tables: Mapping[str, LinkedTable]) -> DataFrame:
 def relationalize_json(bodies: DataFrame, key: str, text: str) -> dict[str, LinkedTable]:
     """Split the JSON objects in column ``text`` into linked tables, with no field known beforehand.
 
-    ``key`` names a unique integer column. The bodies are decoded once, into scratch space, and each table
-    then reads only its own columns from there. Fields may differ in nothing but case, so use the tables
-    within :func:`stratiform.session.exact_names`.
+    ``key`` names an integer column that identifies a body; a repeated row counts once. The bodies are
+    decoded into scratch space, and each table then reads only its own columns from there. Fields may
+    differ in nothing but case, so use the tables within :func:`stratiform.session.exact_names`.
     """
     schema = infer_schema(bodies, text)
     own_key = unused_name("_key", schema.fieldNames())
     with exact_names(bodies.sparkSession):
-        decoded = with_json(bodies, text, "_body", schema).where(F.col("_body").isNotNull())
+        distinct = bodies.select(column(key), column(text)).distinct()
+        decoded = with_json(distinct, text, "_body", schema).where(F.col("_body").isNotNull())
         documents = materialize(decoded.select(column(key).alias(own_key), "_body.*"), "documents")
         return relationalize(documents, own_key, keep_key=False)
 
 
+def curated_rows_from_links(tables: Mapping[str, LinkedTable]) -> DataFrame:
+    """The curated rows of documents that are kept, or were corrected, as linked tables.
+
+    They equal those of :func:`stratiform.plans.documents.curated_rows`, ids included.
+    """
+    flat = rejoin({name: tables[name] for name in OBSERVATION_TABLES})
+    mapping = [
+        FieldMapping("nearest_area.val.region.id", "id", "bigint"),
+        FieldMapping("nearest_area.val.region.index", "index", "int"),
+        *(field._replace(source=field.source.replace(".", ".val.")) for field in OBSERVATION_MAPPING),
+    ]
+    return with_partition_values(apply_mapping(flat, mapping)).select(*CURATED_COLUMNS)
+
+
 def _split_raw_documents(spark: SparkSession, data_dir: str, only: Sequence[str] | None) -> dict[str, LinkedTable]:
     return relationalize(read_table(spark, data_dir, "raw_documents"), "document_id", only=only)
 
@@ -160,6 +177,11 @@ def relationalize_rejoin(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def curate_linked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 26 curated columns, made from the stored linked tables instead of the nested documents."""
+    return curated_rows_from_links(_staged(spark, data_dir, OBSERVATION_TABLES))
+
+
 def join_collision_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas joined with their names and countries, keeping the ``id`` and ``index`` of all three."""
     children = ("root_nearest_area.val.areaName", "root_nearest_area.val.country")

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql.types import ArrayType, StructType
 
 from stratiform.functions.parsing_sql import is_json_object
-from stratiform.plans.documents_sql import JSON_VALUES, MERGED_PATHS, SUCCESSFUL_RESPONSES, combinations
+from stratiform.plans.documents_sql import JSON_VALUES, MERGED_PATHS, SUCCESSFUL_RESPONSES, combinations, curated
 from stratiform.schemas import RAW_DOCUMENT
 
 
@@ -95,3 +95,5 @@ SELECT CASE WHEN rows_path = '' THEN 'root' ELSE 'root_' || replace(rows_path[:-
        CASE WHEN data_type = 'array' THEN counts.with_elements ELSE counts.not_null END AS filled
 FROM columns_found JOIN counts USING (path) LEFT JOIN counts AS holders ON holders.path = rows_path
 """
+
+CURATE_LINKED_TABLES = f"SELECT * FROM {curated()}"

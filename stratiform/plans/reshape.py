@@ -1,4 +1,4 @@
-"""Other flat views of the raw documents than the curated one."""
+"""Other views of the raw documents than the curated one."""
 
 from __future__ import annotations
 
@@ -6,11 +6,15 @@ from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stratiform.functions.clock import date_of
 from stratiform.functions.names import column
-from stratiform.operators.flatten import position_in, unnest
-from stratiform.operators.mapping import FieldMapping, apply_mapping
+from stratiform.operators.flatten import flatten_structs, position_in, unnest
+from stratiform.operators.mapping import FieldMapping, apply_mapping, drop_fields
 from stratiform.plans.documents import OBSERVATION_FIELDS, OBSERVATION_LISTS
+from stratiform.sources.partitioned import PartitionedTable
+from stratiform.sources.storage import scratch_folder
 from stratiform.sources.tables import read_table
 
 # A digest of one row per document. Gusts are mapped ahead of the provider's sending them.
@@ -27,6 +31,9 @@ DIGEST_MAPPING = (
     FieldMapping("current_condition.gustKmph", "gust", "int"),
 )
 
+# The parts of a document that curation never reads.
+UNREAD_FIELDS = ("request", "weather", "current_condition.weatherIconUrl", "nearest_area.weatherUrl")
+
 
 def flatten_all(documents: DataFrame) -> DataFrame:
     """The combinations that curation makes, as raw text, along with the ones that it drops.
@@ -42,6 +49,23 @@ def flatten_all(documents: DataFrame) -> DataFrame:
     )
 
 
+def flatten_main(documents: DataFrame) -> DataFrame:
+    """One row per document with every field of its first condition and area as raw text.
+
+    The columns follow the schema, so a field that the provider adds shows up without a change of code.
+    """
+    lists = [name for name in OBSERVATION_LISTS if name in documents.columns]
+    return flatten_structs(documents.select("document_id", *lists), separator="_", first_elements=True)
+
+
+def archive_slim(documents: DataFrame, archive_folder: str) -> PartitionedTable:
+    """Add documents to an archive that keeps only what curation needs, to rerun it after the originals expire."""
+    slim = drop_fields(documents, UNREAD_FIELDS).withColumn("fetch_date", date_of(F.col("fetched_at")))
+    archive = PartitionedTable(documents.sparkSession, archive_folder, slim.schema, ("fetch_date",))
+    archive.append_unseen(slim, ["document_id"])
+    return archive
+
+
 def flatten_keep_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the raw documents without losing those that have missing or empty lists."""
     return flatten_all(read_table(spark, data_dir, "raw_documents"))
@@ -50,3 +74,15 @@ def flatten_keep_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_field_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed digest of each raw document, made from a list of field mappings."""
     return apply_mapping(read_table(spark, data_dir, "raw_documents"), DIGEST_MAPPING)
+
+
+def flatten_main_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main condition and area of each raw document as one wide row of raw text."""
+    return flatten_main(read_table(spark, data_dir, "raw_documents"))
+
+
+def drop_unread_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the raw documents without the parts that curation ignores; what is kept of each, as JSON."""
+    archive = archive_slim(read_table(spark, data_dir, "raw_documents"), scratch_folder(spark, "archive"))
+    kept = F.to_json(F.struct("current_condition", "nearest_area"), {"ignoreNullFields": "false"})
+    return archive.read().select("document_id", "fetch_date", kept.alias("body"))

@@ -1,7 +1,8 @@
-"""The other flat views of the raw documents, as DuckDB SQL."""
+"""The other views of the raw documents, as DuckDB SQL."""
 
 from stratiform.functions.parsing_sql import calendar_date, integer, real
 from stratiform.plans.documents_sql import MAIN_NAME, MAIN_TEMP
+from stratiform.schemas import AREA, CONDITION, VALUE_LIST
 
 
 def _padded(values: str) -> str:
@@ -29,3 +30,26 @@ SELECT document_id, {MAIN_NAME} AS area, {real("nearest_area[1].latitude")} AS l
        {calendar_date("weather[1].date")} AS forecast_from, NULL::INTEGER AS gust
 FROM raw_documents
 """
+
+_MAIN_FIELDS = [
+    f"{name}[1].{field.name}[1].value AS {name}_{field.name}_value"
+    if field.dataType == VALUE_LIST
+    else f"{name}[1].{field.name} AS {name}_{field.name}"
+    for name, element in (("current_condition", CONDITION), ("nearest_area", AREA))
+    for field in element
+]
+
+FLATTEN_MAIN_FIELDS = f"SELECT document_id, {', '.join(_MAIN_FIELDS)} FROM raw_documents"
+
+
+def _without_urls(name: str, fields: list[str]) -> str:
+    kept = ", ".join(f"{field} := element.{field}" for field in fields if not field.endswith("Url"))
+    return f"{name} := [CASE WHEN element IS NOT NULL THEN struct_pack({kept}) END FOR element IN {name}]"
+
+
+DROP_UNREAD_FIELDS = f"""
+SELECT document_id, fetched_at::DATE AS fetch_date,
+       to_json(struct_pack({_without_urls("current_condition", CONDITION.fieldNames())},
+                           {_without_urls("nearest_area", AREA.fieldNames())}))::VARCHAR AS body
+FROM raw_documents
+"""

@@ -105,6 +105,11 @@ DOCUMENT = record(
     weather=ArrayType(FORECAST_DAY),
 )
 
+# A row of the fetch log. ``content`` is the body as it came, and ``status`` is null after a timeout.
+FETCH_RESPONSE = record(
+    response_id=BIGINT, feed_id=BIGINT, location=TEXT, event_time=TEXT, received_at=TIMESTAMP, status=INT, content=TEXT
+)
+
 # A row of the raw table: where a document came from, then the document.
 PROVENANCE = record(document_id=BIGINT, feed_id=BIGINT, location=TEXT, fetched_at=TIMESTAMP, landed_at=TIMESTAMP)
 RAW_DOCUMENT = record(PROVENANCE, DOCUMENT)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -14,6 +15,12 @@ _START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without its native library, Hadoop starts a chmod process for every local file and folder that it makes.
+# That is most of the time of a partitioned write, and vfork is the cheapest way to start a process.
+_LOCAL_LINUX_START_SETTINGS = {
+    "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
+}
+
 _DEFAULT_SETTINGS = {
     # A JSON object that repeats a key is still a document; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -31,8 +38,12 @@ _SINGLE_MACHINE_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("stratiform").config(map={**_START_SETTINGS, **(settings or {})})
-    return with_defaults((builder.master(master) if master else builder).getOrCreate())
+    builder = SparkSession.builder.appName("stratiform").config(map=_START_SETTINGS)
+    if master:
+        builder = builder.master(master)
+        if master.startswith("local") and sys.platform == "linux":
+            builder = builder.config(map=_LOCAL_LINUX_START_SETTINGS)
+    return with_defaults(builder.config(map=dict(settings or {})).getOrCreate())
 
 
 def is_single_machine(spark: SparkSession) -> bool:

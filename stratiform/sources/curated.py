@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratiform.schemas import CURATED, CURATED_PARTITIONS
+from stratiform.session import with_defaults
 from stratiform.sources.partitioned import PartitionedTable
-from stratiform.sources.storage import scratch_folder
+from stratiform.sources.storage import count_names, own_scratch_folder
 
 # One task writes a month of an area, so that a job creates and commits far fewer area folders than days.
 _CLUSTERS = ("areaName", "trunc(localObsDate, 'month')")
@@ -22,9 +24,25 @@ def curated_table(spark: SparkSession, folder: str, schema: StructType = CURATED
     return PartitionedTable(spark, folder, schema, CURATED_PARTITIONS, cluster_by=_CLUSTERS)
 
 
+def stored_curated_table(spark: SparkSession, folder: str) -> PartitionedTable:
+    """The curated table in ``folder`` with the columns that its files have, merged from all their footers.
+
+    The partition columns keep their declared types, because guessing them from folder names would turn the
+    area ``0412`` into a number. Columns beyond the declared ones come last.
+    """
+    if not count_names(spark, folder, f"{CURATED_PARTITIONS[0]}=*"):
+        return curated_table(spark, folder)
+    found = with_defaults(spark).read.parquet(folder, mergeSchema=True).schema
+    fields = [CURATED[field.name] if field.name in CURATED_PARTITIONS else field for field in found]
+    places = {name: place for place, name in enumerate(CURATED.fieldNames())}
+    fields.sort(key=lambda field: places.get(field.name, len(places)))
+    return curated_table(spark, folder, StructType(fields))
+
+
 def scratch_curated_table(rows: DataFrame) -> PartitionedTable:
     """Lay curated rows out as a new table in scratch space."""
-    table = curated_table(rows.sparkSession, scratch_folder(rows.sparkSession, "curated"))
+    folder = own_scratch_folder(rows.sparkSession, "curated")
+    table = replace(curated_table(rows.sparkSession, folder.path), own=folder)
     table.append(rows)
     return table
 

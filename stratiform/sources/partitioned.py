@@ -1,7 +1,7 @@
 """A table kept as a folder of partitioned files, with writes that are safe to stop and repeat.
 
-All writing is done by Spark's own file writer, which either adds files or replaces single partitions. The
-folder itself, and whatever else lies in it, is never removed. A table has one writer at a time.
+All writing is done by Spark's own file writer, which either adds files or puts new rows in the place of a
+partition's old ones. Nothing else in a caller's folder is ever removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from stratiform.operators.joins import join_null_safe
 from stratiform.schemas import BIGINT, TEXT, record
 from stratiform.session import with_defaults
 from stratiform.sources import storage
-from stratiform.sources.catalog import empty_partitions
 from stratiform.sources.tables import empty_table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -25,6 +24,17 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FILE = record(path=TEXT, modificationTime=TimestampType(), length=BIGINT, content=BinaryType())
 
 
+class StalePartitions(RuntimeError):
+    """A write would leave partitions without rows, in a folder from which the library may not remove files."""
+
+    def __init__(self, folder: str, listing: str) -> None:
+        super().__init__(
+            f"{folder} has partitions for which there are no rows any more. Remove the files that the Parquet "
+            f"table {listing} lists and run the job again, or write to a new folder."
+        )
+        self.listing = listing
+
+
 def is_among(value: Column, values: Collection) -> Column:
     """``value`` is one of ``values``, where ``None`` matches null."""
     found = value.isin([known for known in values if known is not None])
@@ -48,6 +58,9 @@ class PartitionedTable:
     Rows are shuffled by the SQL expressions in ``cluster_by`` before they are written, so that a partition
     gets few files; adaptive execution shares an oversized cluster among several tasks. Without any, each
     task writes the rows it has, which suits tables with few partitions.
+
+    A partition that loses its last row is dropped only if this run made the folder, and says so in ``own``.
+    In any other folder that raises :class:`StalePartitions`.
     """
 
     spark: SparkSession
@@ -56,6 +69,7 @@ class PartitionedTable:
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
     cluster_by: tuple[str, ...] = ()
+    own: storage.OwnFolder | None = None
 
     def exists(self) -> bool:
         """Whether anything was written yet."""
@@ -82,11 +96,11 @@ class PartitionedTable:
         return self._load([f"{prefix}{NULL_PARTITION if value is None else value}" for value in slices])
 
     def unseen(self, rows: DataFrame, key: Sequence[str], slices: Collection | None = None) -> DataFrame:
-        """One of ``rows`` for each key that is not stored yet. Rows with the same key must be equal."""
+        """Those of ``rows`` whose key is not stored yet in their slice."""
         if not self.exists():
-            return rows.distinct()
+            return rows
         self.recover()
-        return join_null_safe(rows.distinct(), self._stored_near(rows, slices), key, "left_anti")
+        return join_null_safe(rows, self._stored_near(rows, slices), key, "left_anti")
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's columns, shuffled as they should be for writing."""
@@ -99,7 +113,7 @@ class PartitionedTable:
         self._write(rows, "append")
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str], slices: Collection | None = None) -> None:
-        """Add the rows whose key is new, once each. Repeating the call adds nothing."""
+        """Add the rows whose key is new. Repeating the call adds nothing."""
         self.append(self.unseen(rows.select(*self.schema.fieldNames()), key, slices))
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
@@ -110,26 +124,33 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The old rows stay readable until all new ones are written."""
-        old_files = storage.materialize(self.files(), "files") if self.exists() else None
+        if not self.exists():
+            self.append(rows)
+            return
+        self.recover()
+        old_files = storage.materialize(self.files(), "files")
         self.overwrite_partitions(rows)
-        if old_files is not None:
-            self._empty(self.files().join(old_files, "path", "left_semi"))
+        self._drop(self._droppable(self.files().join(old_files, "path", "left_semi")))
 
     def rewrite_partitions(self, rows: DataFrame, replacing: DataFrame | None = None, change: str = "") -> None:
         """Like :meth:`overwrite_partitions`, for rows that are computed from the table itself.
 
         Spark replaces a partition by deleting it and moving the new one in, and a stop in between would
         lose rows. So the new content is first staged beside the partitions; from then on :meth:`recover`
-        can finish the job. Partitions listed in ``replacing`` are emptied if ``rows`` has nothing for them.
+        can finish the job. Partitions listed in ``replacing`` are dropped if ``rows`` has nothing for them.
         """
         stage = storage.OwnFolder.inside(self.spark, f"{self.folder}/_staged", "rewrite")
-        storage.store(rows.select(*self.schema.fieldNames()), f"{stage.path}/rows")
+        staged = storage.store(rows.select(*self.schema.fieldNames()), f"{stage.path}/rows")
+        stale = None
         if replacing is not None:
-            storage.store(replacing.select(*self.partition_by), f"{stage.path}/replacing")
+            emptied = replacing.select(*self.partition_by).subtract(staged.select(*self.partition_by).distinct())
+            if not emptied.isEmpty():
+                stale = self._droppable(join_null_safe(self.files(), emptied, self.partition_by, "left_semi"))
         if change:
             storage.write_marker(self.spark, f"{stage.path}/change/{change}")
         storage.write_marker(self.spark, f"{stage.path}/ready")
         self._publish(stage.path)
+        self._drop(stale)
         stage.discard()
 
     def merge(
@@ -170,17 +191,25 @@ class PartitionedTable:
         return self.read_slices(self.slices_of(rows) if slices is None else slices)
 
     def _publish(self, stage: str) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
-        self.overwrite_partitions(rows)
-        if storage.exists(self.spark, f"{stage}/replacing"):
-            replaced = self.spark.read.parquet(f"{stage}/replacing")
-            self._empty(replaced.subtract(rows.select(*self.partition_by).distinct()))
+        self.overwrite_partitions(self.spark.read.schema(self.schema).parquet(f"{stage}/rows"))
         for change in storage.names_in(self.spark, f"{stage}/change"):
             storage.write_marker(self.spark, f"{self.folder}/_applied/{change}")
         storage.write_marker(self.spark, f"{stage}/published")
 
-    def _empty(self, partitions: DataFrame) -> None:
-        empty_partitions(self.folder, self.schema, self.format, partitions.select(*self.partition_by).distinct())
+    def _droppable(self, files: DataFrame) -> DataFrame | None:
+        """A stored list of ``files``, or ``None`` if there are none. Fails unless this run made them."""
+        if files.isEmpty():
+            return None
+        listing = storage.scratch_folder(self.spark, "stale-files")
+        files = storage.store(files, listing)
+        if self.own is None:
+            raise StalePartitions(self.folder, listing)
+        return files
+
+    def _drop(self, files: DataFrame | None) -> None:
+        if files is not None:
+            for file in files.toLocalIterator():
+                self.own.discard_file(file.path)
 
     def _load(self, folders: list[str]) -> DataFrame:
         folders = [folder for folder in folders if storage.exists(self.spark, folder)]

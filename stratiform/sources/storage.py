@@ -72,7 +72,7 @@ def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
 
 @dataclass(frozen=True)
 class OwnFolder:
-    """A folder under a fresh random name. These are the only folders that the library ever removes."""
+    """A folder that this run made under a fresh random name. The library removes nothing outside these."""
 
     spark: SparkSession
     path: str
@@ -87,6 +87,13 @@ class OwnFolder:
         system, location = _locate(self.spark, self.path)
         system.delete(location, True)
 
+    def discard_file(self, path: str) -> None:
+        """Remove one file that was written into the folder."""
+        if not qualified(self.spark, path).startswith(f"{qualified(self.spark, self.path)}/"):
+            raise ValueError(f"{path} does not lie in {self.path}")
+        system, location = _locate(self.spark, path)
+        system.delete(location, False)
+
 
 @cache
 def _local_scratch_root() -> str:
@@ -108,9 +115,14 @@ def scratch_root(spark: SparkSession) -> str:
     return _local_scratch_root()
 
 
+def own_scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder in the shared scratch space."""
+    return OwnFolder.inside(spark, scratch_root(spark), label)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder in the shared scratch space."""
-    return OwnFolder.inside(spark, scratch_root(spark), label).path
+    return own_scratch_folder(spark, label).path
 
 
 def store(frame: DataFrame, folder: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from stratiform.analytics.readings import filled, is_plausible
+from stratiform.analytics.readings import filled, if_plausible, is_plausible
 from stratiform.functions.clock import date_of, hour_number, hour_start, hours
 from stratiform.functions.parsing import parse_date, parse_integer
+from stratiform.operators.mapping import evaluated_once
 from stratiform.plans.documents import is_late, main_field
 from stratiform.schemas import BIGINT, BOOLEAN, DATE, INT, PROVENANCE, TEXT, TIMESTAMP, record
 from stratiform.sources.partitioned import PartitionedTable
@@ -47,7 +48,7 @@ class WindowSummary(TableJob):
     def extract(self, stream: DataFrame) -> DataFrame:
         temp = main_field("temp_C").alias("temp_C")
         documents = stream.select("location", "fetched_at", is_late().alias("late"), temp)
-        return documents.withColumn("temp_C", F.when(is_plausible("temp_C"), F.col("temp_C")))
+        return documents.withColumn("temp_C", if_plausible("temp_C"))
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         def add_up(entries: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ class PressureAlerts(TableJob):
     def extract(self, stream: DataFrame) -> DataFrame:
         hour = hour_number(F.col("fetched_at")).alias("hour")
         readings = stream.select("location", hour, main_field("pressure").alias("pressure"))
-        return readings.where(is_plausible("pressure"))
+        return evaluated_once(readings).where(is_plausible("pressure"))
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         def judge(entries: DataFrame) -> DataFrame:
@@ -174,7 +175,7 @@ class ForecastCheck(TableJob):
         as_observations = self._check(rows, self.digests.read_slices(days_before))
         as_forecasts = self._check(self.digests.read_slices(days_after), rows)
         key = ["document_id", "forecast_document_id"]
-        self.pairs.append_unseen(as_observations.union(as_forecasts), key, dates | days_after)
+        self.pairs.append_unseen(as_observations.union(as_forecasts).distinct(), key, dates | days_after)
 
     def result(self) -> DataFrame:
         """Each pair, and whether the observed temperature lies ``outside`` the forecast range."""

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from stratiform.analytics.readings import observed
+from stratiform.operators.mapping import evaluated_once
 from stratiform.operators.ranking import latest_per_key
-from stratiform.plans.documents import OBSERVATION_PATHS, curated_rows, main_area_name, main_field
+from stratiform.plans.documents import OBSERVATION_PATHS, curated_rows, main_fields, main_observations
 from stratiform.schemas import BIGINT, CURATED, INT, TEXT, TIMESTAMP, record
 from stratiform.sources.curated import curated_table
 from stratiform.sources.partitioned import PartitionedTable, shard_of
@@ -49,10 +50,10 @@ class DistinctObservations(TableJob):
         return self.table("observations", StructType([CURATED[name] for name in names]))
 
     def extract(self, stream: DataFrame) -> DataFrame:
-        return observed(curated_rows(stream, self.observations.schema.fieldNames()))
+        return observed(evaluated_once(curated_rows(stream, self.observations.schema.fieldNames())))
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        self.observations.append_unseen(rows, rows.columns)
+        self.observations.append_unseen(rows.distinct(), rows.columns)
 
     def result(self) -> DataFrame:
         """The distinct observations."""
@@ -82,10 +83,9 @@ class LatestConditions(TableJob):
         return self.table("conditions", schema)
 
     def extract(self, stream: DataFrame) -> DataFrame:
-        fields = ("localObsTimeStamp", "temp_C", "humidity", "windspeedKmph", "weatherDesc")
-        values = [main_field(name).alias(name) for name in fields]
-        conditions = stream.select(main_area_name().alias("areaName"), "document_id", *values, "landed_at")
-        return observed(conditions).withColumn("shard", shard_of("areaName", self.shards))
+        weather = main_fields("temp_C", "humidity", "windspeedKmph", "weatherDesc")
+        conditions = main_observations(stream, "document_id", "landed_at", *weather)
+        return conditions.withColumn("shard", shard_of("areaName", self.shards))
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         recency = ["localObsTimeStamp", "landed_at", "document_id"]

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from stratiform.analytics.readings import filled
 from stratiform.functions.clock import date_of, minutes
-from stratiform.functions.json_paths import scalar_paths
 from stratiform.functions.json_text import is_json_object
 from stratiform.functions.parsing import parse_event_time
 from stratiform.operators.series import Series
-from stratiform.plans.ingest import succeeded
+from stratiform.operators.shapes import with_shape
+from stratiform.plans.ingest import succeeded, successful_bodies
 from stratiform.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, record
 from stratiform.sources.landing import object_path
 from stratiform.sources.partitioned import PartitionedTable, shard_of
@@ -46,11 +46,13 @@ class ResponseRouter(TableJob):
             stream.withColumn("route", route)
             .join(self.feeds.select("feed_id", "raw_path"), "feed_id", "left")
             .withColumns({"path": path, "received_date": date_of(F.col("received_at"))})
+            .select("route", *ROUTED_RESPONSE.fieldNames())
         )
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
+        dates = self.output("accepted").slices_of(rows)
         for route in ROUTES:
-            self.output(route).append_unseen(rows.where(F.col("route") == route), ["response_id"])
+            self.output(route).append_unseen(rows.where(F.col("route") == route).distinct(), ["response_id"], dates)
 
     def result(self) -> DataFrame:
         """Each stored response with its route, the path it lands under and the size of its content."""
@@ -87,7 +89,7 @@ class FeedSessions(TableJob):
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         dates = self.successes.slices_of(rows)
-        self.successes.append_unseen(rows, rows.columns, dates)
+        self.successes.append_unseen(rows.distinct(), rows.columns, dates)
         self.sessions.overwrite_partitions(
             self.successes.read_slices(dates)
             .groupBy("feed_id", "fetch_date", F.session_window("fetched_at", f"{self.gap_minutes} minutes"))
@@ -122,8 +124,8 @@ class DriftWatch(TableJob):
         return self.table("report", schema)
 
     def extract(self, stream: DataFrame) -> DataFrame:
-        received_date = date_of(F.col("received_at")).alias("received_date")
-        return stream.where(succeeded()).select("response_id", "received_at", "content", received_date)
+        shaped = with_shape(successful_bodies(stream), "content")
+        return shaped.withColumn("received_date", date_of(F.col("received_at")))
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         def add_up(entries: DataFrame) -> DataFrame:
@@ -134,20 +136,23 @@ class DriftWatch(TableJob):
             )
 
         dates = self.seen.slices_of(rows)
+        scalars = F.filter("paths", lambda entry: entry["kind"].isin("string", "number", "boolean"))["path"]
+        paths = rows.select("shape", F.explode(scalars).alias("column_path")).distinct()
         entries = (
-            self.seen.unseen(rows, ["response_id"], dates)
-            .select(
-                F.explode(scalar_paths(F.col("content"))).alias("column_path"),
-                F.lit(1).alias("documents"),
-                F.col("received_at").alias("first_seen"),
-                F.col("received_at").alias("last_seen"),
+            self.seen.unseen(rows.drop("paths").distinct(), ["response_id"], dates)
+            .groupBy("shape")
+            .agg(
+                F.count("*").alias("documents"),
+                F.min("received_at").alias("first_seen"),
+                F.max("received_at").alias("last_seen"),
             )
+            .join(paths, "shape")
             .withColumn("shard", shard_of("column_path", self.shards))
         )
         unknown = add_up(entries).join(self.known_columns, "column_path", "left_anti")
         # The report goes first: once the responses are marked as seen, a repeated batch passes them over.
         self.report.merge(unknown, add_up, batch, range(self.shards))
-        self.seen.append_unseen(rows, ["response_id"], dates)
+        self.seen.append_unseen(rows.select("response_id", "received_date").distinct(), ["response_id"], dates)
 
     def result(self) -> DataFrame:
         """Each unknown path, the number of responses that hold it, and when it was first and last seen."""
