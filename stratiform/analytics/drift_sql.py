@@ -15,8 +15,7 @@ def _slots(path: str, data_type: DataType, values: str) -> Iterator[tuple[str, s
         yield from _slots(f"{path}[]", data_type.elementType, f"(SELECT unnest(value) AS value FROM {values})")
     elif isinstance(data_type, StructType):
         for field in data_type:
-            inner = f"(SELECT holder.value.{field.name} AS value FROM {values} AS holder
-            WHERE holder.value IS NOT NULL)"
+            inner = f"(SELECT up.value.{field.name} AS value FROM {values} AS up WHERE up.value IS NOT NULL)"
             yield from _slots(f"{path}.{field.name}", field.dataType, inner)
 
 
@@ -44,11 +43,12 @@ FROM (
     FROM {JSON_VALUES} GROUP BY ALL)
 """
 
+_DECLARED_OBJECTS = ("", *(path for path, kind, _ in _all_slots(DOCUMENT) if kind == "struct"))
+
 RESCUE_UNKNOWN_FIELDS = rf"""
 SELECT response_id, place AS field_path, kind, value::VARCHAR AS value_json
 FROM {JSON_VALUES}
 WHERE NOT ends_with(path, '[]')
   AND path NOT IN {tuple(path for path, _, _ in _all_slots(DOCUMENT))}
- 
-      AND regexp_replace(path, '\.?[^.]*$', '') IN {("", *(path for path, kind, _ in _all_slots(DOCUMENT) if kind == "struct"))}
+  AND regexp_replace(path, '\.?[^.]*$', '') IN {_DECLARED_OBJECTS}
 """

@@ -44,8 +44,8 @@ WITH states AS (
 marked AS (
     SELECT *, state = lag(state) OVER in_order AND seen_at <= lag(seen_at) OVER in_order + INTERVAL 3 HOUR AS continues
     FROM states WINDOW in_order AS (PARTITION BY areaName ORDER BY seen_at)),
-runs AS (SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY areaName ORDER BY seen_at)
-    AS run FROM marked)
+runs AS (
+    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY areaName ORDER BY seen_at) AS run FROM marked)
 SELECT areaName, min(seen_at) AS first_obs, max(seen_at) AS last_obs, count(*) AS observations,
        state[1] AS temp_C, state[2] AS humidity, state[3] AS pressure, state[4] AS windspeedKmph
 FROM runs GROUP BY areaName, run, state HAVING observations >= 4 AND last_obs >= first_obs + INTERVAL 5 HOUR

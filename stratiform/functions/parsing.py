@@ -17,6 +17,7 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 NUMBER = rf"\A *{_MANTISSA}(?:[eE][+-]?\d+)? *\z"
 NUMBER_WITHOUT_EXPONENT = r"\A *[+-]?\d+(?:\.\d*)? *\z"
 NUMBER_WITH_SHORT_EXPONENT = rf"\A *{_MANTISSA}[eE][+-]?\d\d? *\z"
+BARE_FRACTION = r"\A *[+-]?\.\d+ *\z"
 CALENDAR_DATE = rf"\A{_DATE}\z"
 TWELVE_HOUR_TIME = rf"\A{_DATE} (?:0?[1-9]|1[0-2]):[0-5]\d [AaPp][Mm]\z"
 EVENT_TIME = rf"\A{_DATE}T\d\d:\d\d:\d\dZ\z"
@@ -35,10 +36,12 @@ def parse_integer(text: Column, type_name: str = "int") -> Column:
     """Decimal text truncated toward zero; null if it is no number or does not fit the type."""
     # A decimal keeps all 19 digits of a bigint. Long exponents go through a double instead, because
     # rescaling a decimal by 1e-99999999 takes minutes.
-    exact = F.when(text.rlike(NUMBER_WITH_SHORT_EXPONENT), text.try_cast("decimal(38,19)").try_cast(type_name))
-    return F.when(
-        text.rlike(NUMBER_WITHOUT_EXPONENT), F.substring_index(text, ".", 1).try_cast(type_name)
-    ).otherwise(exact.when(is_number(text), text.try_cast("double").try_cast(type_name)))
+    return (
+        F.when(text.rlike(NUMBER_WITHOUT_EXPONENT), F.substring_index(text, ".", 1).try_cast(type_name))
+        .when(text.rlike(BARE_FRACTION), F.lit(0).cast(type_name))
+        .when(text.rlike(NUMBER_WITH_SHORT_EXPONENT), text.try_cast("decimal(38,19)").try_cast(type_name))
+        .when(is_number(text), text.try_cast("double").try_cast(type_name))
+    )
 
 
 def parse_real(text: Column, type_name: str = "float") -> Column:

@@ -78,23 +78,39 @@ def evaluated_once(frame: DataFrame) -> DataFrame:
     return frame.select(F.inline(F.array(F.struct("*"))))
 
 
+def _is_emptied(data_type: DataType, steps: Sequence[str]) -> bool:
+    """Whether nothing is left of a value without the field that ``steps`` lead to."""
+    if not steps:
+        return True
+    if isinstance(data_type, ArrayType):
+        return _is_emptied(data_type.elementType, steps)
+    has_no_other = isinstance(data_type, StructType) and data_type.fieldNames() == [steps[0]]
+    return has_no_other and _is_emptied(data_type[0].dataType, steps[1:])
+
+
 def _without(value: Column, data_type: DataType, steps: Sequence[str]) -> Column:
     if isinstance(data_type, ArrayType):
         return F.transform(value, lambda element: _without(element, data_type.elementType, steps))
     step, *rest = steps
     if not isinstance(data_type, StructType) or step not in data_type.fieldNames():
         return value
-    if not rest:
+    if _is_emptied(data_type[step].dataType, rest):
         return value.dropFields(quoted(step))
     return value.withField(quoted(step), _without(value[step], data_type[step].dataType, rest))
 
 
 def drop_fields(frame: DataFrame, paths: Iterable[str]) -> DataFrame:
-    """Remove columns, or fields at any depth of structs and lists. Unknown paths are ignored."""
+    """Remove columns, or fields at any depth of structs and lists. Unknown paths are ignored.
+
+    A struct, or a list of structs, goes along with its last field.
+    """
     for path in paths:
-        head, *rest = path.split(".")
-        if path in frame.columns:
-            frame = frame.drop(path)
-        elif head in frame.columns:
-            frame = frame.withColumn(head, _without(column(head), frame.schema[head].dataType, rest))
+        head, *rest = [path] if path in frame.columns else path.split(".")
+        if head not in frame.columns:
+            continue
+        data_type = frame.schema[head].dataType
+        if _is_emptied(data_type, rest):
+            frame = frame.drop(head)
+        else:
+            frame = frame.withColumn(head, _without(column(head), data_type, rest))
     return frame

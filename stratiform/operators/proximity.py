@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratiform.functions.geo import EARTH_RADIUS_KM, cartesian_km, distance_km
+from stratiform.operators.mapping import evaluated_once
 from stratiform.operators.ranking import top_per_group
 from stratiform.sources.storage import materialize
 
@@ -146,17 +147,20 @@ class NeighbourGrid:
         members = materialize(self._blocks_of(sites), "blocks")
         here, box = F.col("site"), F.col("box")
         parts = members.select("parent", F.col("block").alias("part"), box, F.when(box.isNull(), here).alias("lone"))
-        is_whole = F.coalesce(self.are_neighbours(here, F.col("lone")), self._encloses(here, box), F.col("whole"))
+        parts = parts.distinct()
+        # True for a block inside the circle, false for one that it cuts, and null for one outside.
+        is_whole = (
+            F.when(F.col("whole"), True)
+            .when(box.isNull(), F.when(self.are_neighbours(here, F.col("lone")), True))
+            .when(self.may_reach(here, box), self._encloses(here, box))
+        )
 
         cover = sites.withColumn("cell", self.cell(here)).join(reach, "cell")
         cover = cover.select(here, F.col("near_cell").cast("string").alias("block"), F.lit(False).alias("whole"))
         for _ in range(1 + (members.agg(F.max("level")).first()[0] or 0)):
-            cover = (
-                cover.join(parts.distinct(), (F.col("block") == F.col("parent")) & ~F.col("whole"), "left")
-                .withColumns({"block": F.coalesce("part", "block"), "whole": is_whole})
-                .where(F.col("whole") | (box.isNotNull() & self.may_reach(here, box)))
-                .select(here, "block", "whole")
-            )
+            opened = cover.join(parts, (F.col("block") == F.col("parent")) & ~F.col("whole"), "left")
+            judged = opened.select(here, F.coalesce("part", "block").alias("block"), is_whole.alias("whole"))
+            cover = evaluated_once(judged).where(F.col("whole").isNotNull())
         cover = materialize(cover.drop("whole"), "cover")
         # 128 bits that depend on which blocks a site has, but not on their order.
         digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "block")).alias(f"half{seed}") for seed in (1, 2)])

@@ -69,6 +69,7 @@ class PartitionedTable:
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
     cluster_by: tuple[str, ...] = ()
+    rows_per_file: int | None = None
     own: storage.OwnFolder | None = None
 
     def exists(self) -> bool:
@@ -90,8 +91,9 @@ class PartitionedTable:
 
     def read_slices(self, slices: Collection) -> DataFrame:
         """The stored rows of the given slices. No file of another slice is opened."""
-        if len(self.partition_by) > 1:
+        if len(self.partition_by) > 1 or any(isinstance(value, str) for value in slices):
             return self.read().where(is_among(F.col(self.partition_by[-1]), slices))
+        # The folder of a date or a number is known by name, so the others need not even be listed.
         prefix = f"{self.folder}/{self.partition_by[0]}="
         return self._load([f"{prefix}{NULL_PARTITION if value is None else value}" for value in slices])
 
@@ -220,4 +222,6 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         options = {"partitionOverwriteMode": "dynamic", **storage.WRITE_OPTIONS.get(self.format, {})}
+        if self.rows_per_file:
+            options["maxRecordsPerFile"] = str(self.rows_per_file)
         self.clustered(rows).write.save(self.folder, self.format, mode, list(self.partition_by), **options)

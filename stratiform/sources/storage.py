@@ -60,6 +60,12 @@ def count_names(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)))
 
 
+def ensure_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
     """Create a small file whose presence records that something happened."""
     system, location = _locate(spark, path)

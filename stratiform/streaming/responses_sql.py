@@ -21,8 +21,8 @@ marked AS (
                AS continues
     FROM successes),
 runs AS (
-    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY feed_id ORDER BY fetched_at)
-        AS run FROM marked)
+    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY feed_id ORDER BY fetched_at) AS run
+    FROM marked)
 SELECT feed_id, min(fetched_at) AS first_success, max(fetched_at) AS last_success, count(*) AS successes
 FROM runs GROUP BY feed_id, run
 """
