@@ -60,5 +60,7 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """``result`` is what ``sql`` gives over the tables of ``data_dir``."""
-    assert_same_rows(result.toArrow(), run_sql(sql, data_dir))
+    """``result`` is what ``sql`` gives over the tables of ``data_dir``, which is at least one row."""
+    expected = run_sql(sql, data_dir)
+    assert expected.num_rows > 0
+    assert_same_rows(result.toArrow(), expected)
