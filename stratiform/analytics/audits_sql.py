@@ -14,7 +14,8 @@ def _cast_outcomes(source: str, field: str, type_name: str) -> str:
     FROM (
         SELECT element.{field} AS raw, {real("raw") if type_name == "float" else integer("raw", type_name)} AS typed,
                CASE WHEN raw IS NULL THEN 1 WHEN NOT regexp_full_match(raw, {NUMBER}) THEN 2 WHEN typed IS NULL THEN 3
-                    WHEN '{type_name}' <> 'float' AND typed <> TRY_CAST(raw AS DOUBLE) THEN 4 ELSE 5 END AS outcome
+                    WHEN '{type_name}' <> 'float' AND typed <> TRY_CAST(raw AS DECIMAL(38, 18)) THEN 4
+                    ELSE 5 END AS outcome
         FROM (SELECT unnest({source}) AS element FROM raw_documents) WHERE element IS NOT NULL)"""
 
 

@@ -29,7 +29,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as connection:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            # Parquet statistics leave NaN out, so DuckDB would take a range check on them as always true.
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', can_have_nan = true)")
         return connection.sql(sql).to_arrow_table()
 
 
