@@ -103,6 +103,9 @@ def write_linked_tables(tables: Iterable[LinkedTable], folder: str) -> dict[str,
         return {}
 
     def write(table: LinkedTable) -> LinkedTable:
+        # The root of documents that have no fields has no columns, which Parquet cannot hold.
+        if not table.frame.columns:
+            return table
         return replace(table, frame=store(table.frame, f"{folder}/{quote(table.name, safe='')}"), traced=None)
 
     in_thread = inheritable_thread_target(tables[0].frame.sparkSession)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from stratiform.schemas import CURATED, CURATED_PARTITIONS
 from stratiform.session import with_defaults
 from stratiform.sources.partitioned import PartitionedTable
-from stratiform.sources.storage import count_names, own_scratch_folder
+from stratiform.sources.storage import own_scratch_folder
 
 # One task writes a month of an area, so that a job creates and commits far fewer area folders than days.
 _CLUSTERS = ("areaName", "trunc(localObsDate, 'month')")
@@ -30,13 +30,14 @@ def stored_curated_table(spark: SparkSession, folder: str) -> PartitionedTable:
     The partition columns keep their declared types, because guessing them from folder names would turn the
     area ``0412`` into a number. Columns beyond the declared ones come last.
     """
-    if not count_names(spark, folder, f"{CURATED_PARTITIONS[0]}=*"):
-        return curated_table(spark, folder)
+    table = curated_table(spark, folder)
+    if not table.has_partitions():
+        return table
     found = with_defaults(spark).read.parquet(folder, mergeSchema=True).schema
     fields = [CURATED[field.name] if field.name in CURATED_PARTITIONS else field for field in found]
     places = {name: place for place, name in enumerate(CURATED.fieldNames())}
     fields.sort(key=lambda field: places.get(field.name, len(places)))
-    return curated_table(spark, folder, StructType(fields))
+    return replace(table, schema=StructType(fields))
 
 
 def scratch_curated_table(rows: DataFrame) -> PartitionedTable:

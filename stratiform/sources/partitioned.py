@@ -76,6 +76,10 @@ class PartitionedTable:
         """Whether anything was written yet."""
         return storage.exists(self.spark, self.folder)
 
+    def has_partitions(self) -> bool:
+        """Whether any rows were written yet."""
+        return storage.count_names(self.spark, self.folder, f"{self.partition_by[0]}=*") > 0
+
     def read(self) -> DataFrame:
         """All rows, in the declared column order; none if nothing was written yet."""
         return self._load([self.folder])
@@ -83,7 +87,9 @@ class PartitionedTable:
     def files(self) -> DataFrame:
         """The partition, ``path`` and ``length`` of every data file, from a listing alone."""
         schema = record(_FILE, StructType([self.schema[name] for name in self.partition_by]))
-        return replace(self, schema=schema, format="binaryFile").read().select(*self.partition_by, "path", "length")
+        listing = replace(self, schema=schema, format="binaryFile")
+        files = listing.read() if self.has_partitions() else empty_table(self.spark, schema)
+        return files.select(*self.partition_by, "path", "length")
 
     def slices_of(self, rows: DataFrame) -> set:
         """The slices that ``rows`` fall into."""

@@ -135,6 +135,11 @@ def test_a_table_is_widened_in_place_and_keeps_the_new_column_through_a_merge(sp
     assert spark.sql(f"SHOW PARTITIONS {name}").count() == 2
 
 
+def test_a_table_is_widened_even_by_a_run_without_rows(spark, table, database):
+    name = append_with_description(spark, database, table.folder, documents(spark))
+    assert "weatherDesc" in spark.table(name).columns
+
+
 def test_a_lookup_opens_no_file_of_another_partition(spark, table, database):
     table.append(readings(spark, reading("O'Hara"), reading("O'Hara"), reading("O'Hara", at(48)), reading("o'hara")))
     name = crawl_curated(spark, database, table.folder)

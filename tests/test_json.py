@@ -8,8 +8,11 @@ import pytest
 from stratiform.analytics.drift import profile_fields, rescue_fields
 from stratiform.functions.json_text import is_json_object, with_json
 from stratiform.operators.inference import infer_schema, leaf_columns
+from stratiform.operators.relationalize import write_linked_tables
 from stratiform.operators.shapes import with_shape
 from stratiform.plans.ingest import decode_landed
+from stratiform.plans.linked_tables import list_columns, relationalize_json
+from stratiform.session import exact_names
 from tests.builders import NOON, bag, frame
 
 READABLE = ["{}", ' \n{"a": 1}\r\n', '{"a": "]},{\\"", "b": [{}]}', '{"a": 1, "a": 2}', '{"fault": 1, "closed": 0}']
@@ -77,3 +80,25 @@ def test_undeclared_fields_are_rescued_whole(spark):
     assert bag(rescue_fields(bodies(spark, [text])), "field_path", "kind", "value_json") == Counter(
         [("Request", "null", "null"), ("weather[1].hourly[1].gust", "object", '{"max":[1]}')]
     )
+
+
+@pytest.mark.parametrize(
+    ("texts", "expected"),
+    [
+        (["{}", "cut off"], []),
+        (
+            ['{"uv": "", "UV": {"a": 1}, "l": [[1, null], []], "e": {}}', '{"uv": [2], "UV": null, "l": null}', "{}"],
+            [
+                ("root", "uv", 3, 2),
+                ("root", "UV.a", 3, 1),
+                ("root", "l", 3, 1),
+                ("root_l", "l.val", 2, 1),
+                ("root_l.val", "l.val.val", 2, 1),
+            ],
+        ),
+    ],
+)
+def test_json_of_unknown_shape_is_split_and_stored(spark, tmp_path, texts, expected):
+    tables = relationalize_json(bodies(spark, texts), "response_id", "content")
+    with exact_names(spark):
+        assert bag(list_columns(write_linked_tables(tables.values(), str(tmp_path)))) == Counter(expected)
