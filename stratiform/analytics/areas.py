@@ -12,6 +12,7 @@ from stratiform.functions.clock import date_of, seconds_between
 from stratiform.functions.names import column
 from stratiform.operators.components import connected_components
 from stratiform.operators.flatten import unnest
+from stratiform.operators.joins import join_totals
 from stratiform.operators.ranking import with_quantiles
 from stratiform.operators.series import Series
 from stratiform.plans.documents import main_observations, rows_of_area
@@ -74,7 +75,7 @@ def list_resolved_areas(documents: DataFrame) -> DataFrame:
     )
     totals = documents.groupBy("location").count()
     share = F.col("documents") / F.col("count")
-    return resolved.join(totals, "location").select(*resolved.columns, share.alias("share"))
+    return join_totals(resolved, totals, ["location"]).select(*resolved.columns, share.alias("share"))
 
 
 def estimate_utc_offsets(documents: DataFrame) -> DataFrame:
@@ -125,7 +126,7 @@ def group_locations(documents: DataFrame) -> DataFrame:
         members.join(feeds, "location").groupBy("group_location").agg(F.count_distinct("feed_id").alias("feeds"))
     )
     groups = sizes.join(feed_counts, "group_location")
-    return members.join(groups, "group_location").select("location", *groups.columns)
+    return join_totals(members, groups, ["group_location"]).select("location", *groups.columns)
 
 
 def area_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,7 @@ from stratiform.analytics.readings import filled, is_plausible, observed
 from stratiform.functions.clock import date_of
 from stratiform.operators.ranking import top_per_group, with_quantiles
 from stratiform.plans.documents import curated_rows
-from stratiform.sources.partitioned import PartitionedTable
-from stratiform.sources.storage import scratch_folder, store
+from stratiform.sources.storage import JSON_TIME_FORMAT, scratch_folder, store
 from stratiform.sources.tables import read_table
 
 # 2^14 registers give a standard error of 0.8 %, in 8 KB per sketch.
@@ -88,6 +87,16 @@ def draw_documents(documents: DataFrame, per_stratum: int = 5, seed: int = 0) ->
     return top_per_group(dated, ["location", "fetch_date"], [lot, "document_id"], per_stratum, "draw")
 
 
+def write_sample(documents: DataFrame, sample_folder: str, per_stratum: int = 5, seed: int = 0) -> DataFrame:
+    """Write a sample of whole documents into a new folder as plain JSON Lines, and list the draws."""
+    drawn = draw_documents(documents, per_stratum, seed)
+    drawn.write.option("timestampNTZFormat", JSON_TIME_FORMAT).json(sample_folder)
+    stratum = ["location", "fetch_date"]
+    draws = documents.sparkSession.read.json(sample_folder, drawn.select(*stratum, "draw", "document_id").schema)
+    strata = documents.groupBy("location", date_of(F.col("fetched_at")).alias("fetch_date"))
+    return draws.join(strata.agg(F.count("*").alias("stratum_size")), stratum)
+
+
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature percentiles of the curated history per country and month."""
     return monthly_quantiles(read_table(spark, data_dir, "curated_history"))
@@ -107,10 +116,4 @@ def approx_frequent_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write five raw documents per location and day as JSON, and list the draws."""
-    documents = read_table(spark, data_dir, "raw_documents")
-    drawn = draw_documents(documents)
-    sample = PartitionedTable(spark, scratch_folder(spark, "sample"), drawn.schema, format="json")
-    sample.append(drawn)
-    strata = documents.groupBy("location", date_of(F.col("fetched_at")).alias("fetch_date"))
-    draws = sample.read().select("location", "fetch_date", "draw", "document_id")
-    return draws.join(strata.agg(F.count("*").alias("stratum_size")), ["location", "fetch_date"])
+    return write_sample(read_table(spark, data_dir, "raw_documents"), scratch_folder(spark, "sample"))

@@ -40,10 +40,13 @@ def borrow_temperatures(curated: DataFrame, count: int = 3, radius_km: float = N
     hourly = materialize(hourly_temperatures(curated), "hourly")
     spans = hourly.groupBy("areaName").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
     closest = F.min(F.struct("place", "neighbour", "distance_km", "temp_C"))
+    first_day, last_day, day = (F.floor(F.col(name) / 24) for name in ("first", "last", "hour"))
+    # Joining by day as well keeps an area that is the neighbour of many others out of a single task.
     return (
         find_nearest_areas(curated, count, radius_km)
         .join(spans, "areaName")
-        .join(hourly.withColumnRenamed("areaName", "neighbour"), "neighbour")
+        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
+        .join(hourly.withColumnRenamed("areaName", "neighbour").withColumn("day", day), ["neighbour", "day"])
         .where(F.col("hour").between(F.col("first"), F.col("last")))
         .join(hourly, ["areaName", "hour"], "left_anti")
         .groupBy("areaName", "hour")

@@ -1,4 +1,4 @@
-"""Joins that ``DataFrame.join`` lacks: on keys that may be null, and of tables that share names."""
+"""Joins that ``DataFrame.join`` lacks: on keys that may be null or hot, and of tables that share names."""
 
 from __future__ import annotations
 
@@ -18,6 +18,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with an aggregate that is grouped by ``keys``, sharing a hot key among several tasks.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and such an
+    aggregate would be joined where it lies.
+    """
+    return rows.join(totals.hint("rebalance"), list(keys), how)
+
+
 @dataclass(frozen=True)
 class NamedTable:
     """A table whose name tells its columns from those of another table after a join."""

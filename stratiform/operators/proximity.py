@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratiform.functions.geo import EARTH_RADIUS_KM, cartesian_km, distance_km
+from stratiform.operators.joins import join_totals
 from stratiform.operators.mapping import evaluated_once
 from stratiform.operators.ranking import top_per_group
 from stratiform.sources.storage import materialize
@@ -66,7 +67,7 @@ def nearest_neighbours(points: DataFrame, name: str, count: int, radius_km: floa
     crowded = targets.groupBy(*cell).count().where(F.col("count") > count)
     finest_crowded = F.max(F.when(F.col("count").isNotNull(), F.col("level")))
     searches = (
-        targets.join(crowded, cell, "left")
+        join_totals(targets, crowded, cell, "left")
         .groupBy("site")
         .agg(F.greatest(finest_crowded - 1, F.lit(0)).alias("level"))
     )
@@ -83,7 +84,7 @@ def nearest_neighbours(points: DataFrame, name: str, count: int, radius_km: floa
     )
     others = F.slice(F.filter("closest", lambda entry: entry["neighbour"] != F.col(name)), 1, count)
     return (
-        points.join(closest, "site")
+        join_totals(points, closest, ["site"])
         .select(name, F.posexplode(others).alias("position", "entry"))
         .select(name, (F.col("position") + 1).alias("place"), "entry.neighbour", "entry.distance_km")
     )
@@ -166,7 +167,7 @@ class NeighbourGrid:
         digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "block")).alias(f"half{seed}") for seed in (1, 2)])
         named = cover.groupBy(here).agg(digest.alias("neighbourhood"))
         blocks = cover.join(named, "site").select("neighbourhood", "block").distinct()
-        used = members.select(here, "block").join(cover.select("block").distinct(), "block")
+        used = join_totals(members.select(here, "block"), cover.select("block").distinct(), ["block"])
         return Neighbourhoods(named, blocks, used)
 
     def may_reach(self, site: Column, box: Column) -> Column:
@@ -211,7 +212,7 @@ class NeighbourGrid:
         )
         block = F.when(F.col("box").isNull(), here.cast("string")).otherwise(F.col("block"))
         return (
-            placed.join(crowded, "block", "left")
+            join_totals(placed, crowded, ["block"], "left")
             .withColumn("crowded_levels", F.count("box").over(Window.partitionBy(here)))
             .where(level <= F.col("crowded_levels"))
             .select(here, level, "parent", block.alias("block"), "box")

@@ -12,6 +12,7 @@ from stratiform.functions.clock import date_of, event_time_text, first_whole_hou
 from stratiform.functions.json_text import with_json
 from stratiform.functions.parsing import parse_event_time
 from stratiform.operators.conform import conform
+from stratiform.operators.joins import join_totals
 from stratiform.plans.documents import OBSERVATION_FIELDS, main_fields
 from stratiform.schemas import DOCUMENT, narrowed
 from stratiform.sources.landing import LANDED_OBJECT, LandingZone, object_path
@@ -73,8 +74,11 @@ def plan_requests(feeds: DataFrame, start: datetime, end: datetime, provider_url
     schedules = feeds.where(first <= last).withColumns({"first": first, "last": last, "url": url})
     hour = F.col("hour")
     collides = F.exists("contested", lambda stretch: (stretch["since"] <= hour) & (hour < stretch["until"]))
+    # Tasks that were sized for the feeds would be far too few for their hours.
+    tasks = int(feeds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        schedules.join(_contested_hours(schedules), ["bucket", "raw_path"], "left")
+        join_totals(schedules, _contested_hours(schedules), ["bucket", "raw_path"], "left")
+        .repartition(tasks, "feed_id")
         .withColumn("hour", F.explode(F.sequence("first", "last")))
         .withColumn("event_time", event_time_text(hour_start(hour)))
         .select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -188,7 +189,9 @@ def join_collision_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _split_raw_documents(spark, data_dir, children)
     joined = tables["root_nearest_area"]
     for name in children:
-        joined = joined.join(tables[name], [tables[name].link], ["id"])
+        # The size of the documents says little about that of their lists, so the join must not be a broadcast.
+        child = replace(tables[name], frame=tables[name].frame.hint("merge"))
+        joined = joined.join(child, [child.link], ["id"])
     identities = [name for name in joined.frame.columns if name.rpartition(".")[2] in ("id", "index")]
     return _renamed(
         joined.frame,

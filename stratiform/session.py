@@ -24,6 +24,8 @@ _LOCAL_LINUX_START_SETTINGS = {
 _DEFAULT_SETTINGS = {
     # A JSON object that repeats a key is still a document; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Split a hot join key even if the step after the join then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Registering partitions would list each of them once more, for sizes that nothing here uses.
     "spark.sql.hive.gatherFastStats": "false",
 }

@@ -19,10 +19,13 @@ WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
-# Parquet carries checksums of its own. JSON would cut timestamps down to milliseconds.
+# By default, JSON would cut timestamps down to milliseconds.
+JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+# Parquet carries checksums of its own.
 WRITE_OPTIONS = {
     "parquet": WITHOUT_CHECKSUM_FILES,
-    "json": {"compression": "lz4", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
+    "json": {"compression": "lz4", "timestampNTZFormat": JSON_TIME_FORMAT},
 }
 
 

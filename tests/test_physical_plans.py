@@ -7,6 +7,7 @@ import re
 import pytest
 
 from stratiform.analytics import drift, summaries, timelines
+from stratiform.operators.joins import join_totals
 from stratiform.operators.ranking import latest_per_key
 from stratiform.operators.relationalize import relationalize
 from stratiform.plans.documents import curated_rows, main_observations
@@ -76,3 +77,17 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
     with overriding(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
         table.append(rows)
     assert len(data_files(table.folder)) > 1
+
+
+def test_a_hot_key_is_joined_with_its_totals_by_several_tasks(spark):
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha(string(id)) AS text")
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with overriding(spark, scaled_down):
+        joined = join_totals(rows, rows.groupBy("key").count(), ["key"])
+        assert joined.toArrow().num_rows == 30_000
+        assert "skew=true" in plan_of(joined)
