@@ -171,13 +171,13 @@ def _increment(spark: SparkSession, documents: str, curated: str, run_date: date
 
 def _upsert(spark: SparkSession, documents: str, curated: str, unkeyed: str) -> None:
     """Merge observations into a curated table, so that corrections replace earlier rows."""
-    actions = maintenance.upsert(stored_curated_table(spark, curated), read_source(spark, documents), unkeyed)
+    actions = maintenance.upsert(curated_table(spark, curated), read_source(spark, documents), unkeyed)
     actions.groupBy("action").count().show()
 
 
 def _backfill(spark: SparkSession, documents: str, curated: str) -> None:
     """Rebuild the partitions that late documents have rows for."""
-    maintenance.backfill(stored_curated_table(spark, curated), read_source(spark, documents)).show()
+    maintenance.backfill(curated_table(spark, curated), read_source(spark, documents)).show()
 
 
 def _compact(spark: SparkSession, curated: str, output: str) -> None:

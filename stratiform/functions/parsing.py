@@ -54,7 +54,7 @@ def has_fraction(text: Column) -> Column:
     """Whether decimal text has a non-zero digit behind the point once its exponent is applied."""
     mantissa = F.regexp_extract(text, r"[\d.]+", 0)
     exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?\d+)", 1).try_cast("double"), F.lit(0.0))
-    last_non_zero = F.length(F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0")))
+    last_non_zero = F.length(F.regexp_extract(F.replace(mantissa, F.lit(".")), r"\A\d*[1-9]", 0))
     point = F.length(F.substring_index(mantissa, ".", 1)) + exponent
     return (last_non_zero > 0) & (last_non_zero > point)
 
@@ -73,7 +73,7 @@ def parse_twelve_hour_time(text: Column) -> Column:
 
 def parse_event_time(text: Column) -> Column:
     """A real UTC time written like ``2024-03-06T05:17:00Z``."""
-    return F.when(text.rlike(EVENT_TIME), F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz"))
+    return F.when(text.rlike(EVENT_TIME), F.substring_index(text, "Z", 1).try_cast("timestamp_ntz"))
 
 
 def parse_slot_time(text: Column) -> Column:

@@ -82,7 +82,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows, in the declared column order; none if nothing was written yet."""
-        return self._load([self.folder])
+        return self._load(self.folder)
 
     def files(self) -> DataFrame:
         """The partition, ``path`` and ``length`` of every data file, from a listing alone."""
@@ -97,11 +97,14 @@ class PartitionedTable:
 
     def read_slices(self, slices: Collection) -> DataFrame:
         """The stored rows of the given slices. No file of another slice is opened."""
-        if len(self.partition_by) > 1 or any(isinstance(value, str) for value in slices):
-            return self.read().where(is_among(F.col(self.partition_by[-1]), slices))
-        # The folder of a date or a number is known by name, so the others need not even be listed.
-        prefix = f"{self.folder}/{self.partition_by[0]}="
-        return self._load([f"{prefix}{NULL_PARTITION if value is None else value}" for value in slices])
+        return self._load(self._folders_of(slices)).where(is_among(F.col(self.partition_by[-1]), slices))
+
+    def widened(self, slices: Collection) -> PartitionedTable:
+        """This table with the undeclared columns added that files of ``slices`` have, so a rewrite keeps them."""
+        stored = self._open(self._folders_of(slices), None)
+        found = [] if stored is None else stored.schema.fields
+        undeclared = [field for field in found if field.name not in self.schema.fieldNames()]
+        return replace(self, schema=StructType(self.schema.fields + undeclared))
 
     def unseen(self, rows: DataFrame, key: Sequence[str], slices: Collection | None = None) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet in their slice."""
@@ -157,7 +160,7 @@ class PartitionedTable:
         if change:
             storage.write_marker(self.spark, f"{stage.path}/change/{change}")
         storage.write_marker(self.spark, f"{stage.path}/ready")
-        self._publish(stage.path)
+        self._publish(stage.path, staged)
         self._drop(stale)
         stage.discard()
 
@@ -193,13 +196,13 @@ class PartitionedTable:
             stage = f"{self.folder}/_staged/{name}"
             markers = storage.names_in(self.spark, stage)
             if "ready" in markers and "published" not in markers:
-                self._publish(stage)
+                self._publish(stage, self.spark.read.parquet(f"{stage}/rows"))
 
     def _stored_near(self, rows: DataFrame, slices: Collection | None) -> DataFrame:
         return self.read_slices(self.slices_of(rows) if slices is None else slices)
 
-    def _publish(self, stage: str) -> None:
-        self.overwrite_partitions(self.spark.read.schema(self.schema).parquet(f"{stage}/rows"))
+    def _publish(self, stage: str, rows: DataFrame) -> None:
+        replace(self, schema=rows.schema).overwrite_partitions(rows)
         for change in storage.names_in(self.spark, f"{stage}/change"):
             storage.write_marker(self.spark, f"{self.folder}/_applied/{change}")
         storage.write_marker(self.spark, f"{stage}/published")
@@ -219,12 +222,23 @@ class PartitionedTable:
             for file in files.toLocalIterator():
                 self.own.discard_file(file.path)
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        folders = [folder for folder in folders if storage.exists(self.spark, folder)]
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        files = with_defaults(self.spark).read.load(folders, self.format, self.schema, basePath=self.folder)
-        return files.select(*self.schema.fieldNames())
+    def _folders_of(self, slices: Collection) -> str | None:
+        """A glob pattern that covers ``slices``. Dates and numbers name their folders, so no others are listed."""
+        if any(isinstance(value, str) for value in slices):
+            return self.folder
+        prefix = "=*/".join(self.partition_by)
+        folders = [f"{prefix}={NULL_PARTITION if value is None else value}/" for value in slices]
+        return f"{self.folder}/{{{','.join(folders)}}}" if folders else None
+
+    def _open(self, pattern: str | None, schema: StructType | None) -> DataFrame | None:
+        if pattern is None or not storage.has_match(self.spark, pattern):
+            return None
+        reader = with_defaults(self.spark).read.options(basePath=self.folder, mergeSchema=schema is None)
+        return reader.load(pattern, self.format, schema)
+
+    def _load(self, pattern: str | None) -> DataFrame:
+        stored = self._open(pattern, self.schema)
+        return empty_table(self.spark, self.schema) if stored is None else stored.select(*self.schema.fieldNames())
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         options = {"partitionOverwriteMode": "dynamic", **storage.WRITE_OPTIONS.get(self.format, {})}

@@ -41,6 +41,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with its scheme; the catalog would resolve it against the warehouse."""
     system, location = _locate(spark, path)

@@ -13,7 +13,7 @@ from stratiform.plans.increments import IncrementalCuration
 from stratiform.plans.maintenance import append_with_description, backfill, compact, upsert
 from stratiform.plans.reshape import archive_slim
 from stratiform.schemas import CURATED
-from stratiform.sources.curated import curated_table, stored_curated_table
+from stratiform.sources.curated import curated_table
 from stratiform.sources.partitioned import PartitionedTable
 from tests.builders import NOON, Stop, area, at, bag, data_files, document, documents, reading, readings, stop, values
 
@@ -129,7 +129,7 @@ def test_a_table_is_widened_in_place_and_keeps_the_new_column_through_a_merge(sp
     assert old_files < data_files(table.folder)
 
     correction = documents(spark, document(2, "007", at(1), weatherDesc=values("Fog")))
-    upsert(stored_curated_table(spark, table.folder), correction, str(tmp_path / "unkeyed"))
+    upsert(table, correction, str(tmp_path / "unkeyed"))
     found = bag(spark.table(crawl_curated(spark, database, table.folder)), "areaName", "weatherDesc")
     assert found == Counter([("0412", None), ("007", "Sunny"), ("007", "Fog")])
     assert spark.sql(f"SHOW PARTITIONS {name}").count() == 2
@@ -140,6 +140,20 @@ def test_a_table_is_widened_even_by_a_run_without_rows(spark, table, database):
     assert "weatherDesc" in spark.table(name).columns
 
 
+def test_a_registered_name_is_not_taken_for_another_folder(spark, table, database, tmp_path):
+    crawl_curated(spark, database, table.folder)
+    with pytest.raises(ValueError, match="is registered on"):
+        crawl_curated(spark, database, str(tmp_path / "compacted"))
+
+
+def test_reading_some_dates_lists_no_others(spark, table):
+    names = ("a/b", "{x,y}*", None)
+    table.append(readings(spark, *[reading(name, time) for name in names for time in (NOON, at(24), None)]))
+    rows = table.read_slices([NOON.date(), None, date(2020, 1, 1)])
+    assert bag(rows, "areaName") == {(name,): 2 for name in names}
+    assert len(rows.inputFiles()) == 6
+
+
 def test_a_lookup_opens_no_file_of_another_partition(spark, table, database):
     table.append(readings(spark, reading("O'Hara"), reading("O'Hara"), reading("O'Hara", at(48)), reading("o'hara")))
     name = crawl_curated(spark, database, table.folder)
