@@ -25,6 +25,7 @@ from stratiform.schemas import FETCH_RESPONSE, RAW_DOCUMENT
 from stratiform.session import build_session
 from stratiform.sources.curated import curated_table, stored_curated_table
 from stratiform.sources.landing import LandingZone, read_loose_documents
+from stratiform.streaming.job import read_inbox
 from stratiform.streaming.monitors import ForecastCheck, PressureAlerts, WindowSummary
 from stratiform.streaming.observations import ContinuousCuration, DistinctObservations, LatestConditions
 from stratiform.streaming.responses import DriftWatch, FeedSessions, ResponseRouter
@@ -199,7 +200,7 @@ def _stream(
     if needed and not lookup:
         raise SystemExit(f"{job} needs {needed} as --lookup")
     fixed_tables = [read_source(spark, lookup)] if needed else []
-    job_type(spark, output, *fixed_tables).start(spark.readStream.load(input, format, schema), every).awaitTermination()
+    job_type(spark, output, *fixed_tables).start(read_inbox(spark, input, schema, format), every).awaitTermination()
 
 
 def _sql(spark: SparkSession, curated: str, statement: str, output: str | None = None) -> None:

@@ -14,6 +14,14 @@ from stratiform.functions.clock import hour_number
 from stratiform.sources.partitioned import PartitionedTable
 from stratiform.sources.storage import scratch_folder
 
+# A backlog is worked off in batches of this much input, so that a stop never costs more than one of them.
+BATCH_SIZE = "64g"
+
+
+def read_inbox(spark: SparkSession, folder: str, schema: StructType, format: str = "parquet") -> DataFrame:
+    """The files that arrive in a folder, as a stream under a declared schema."""
+    return spark.readStream.load(folder, format, schema, maxBytesPerTrigger=BATCH_SIZE)
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -74,5 +82,5 @@ def replay(job: StreamJob, rows: DataFrame, arrived_at: str, drops: int = 2, for
     first, last = (value or 0 for value in rows.agg(F.min(hour), F.max(hour)).first())
     for drop in range(drops):
         inbox.append(rows.where(F.floor((hour - first) * drops / (last - first + 1)) == drop))
-        job.start(job.spark.readStream.load(inbox.folder, format, rows.schema)).awaitTermination()
+        job.start(read_inbox(job.spark, inbox.folder, rows.schema, format)).awaitTermination()
     return job.result()

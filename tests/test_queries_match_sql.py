@@ -1,31 +1,9 @@
 """Each query that SQL can state gives the same rows in DuckDB, on sample tables with odd rows added."""
 
-import importlib
-import importlib.util
-
 import pytest
 
-from stratiform.cli import find_queries
 from tests.comparison import assert_matches_sql
-
-QUERIES = find_queries()
-
-# These are tested against error bounds and held-out data instead.
-WITHOUT_SQL = {
-    "approx_distinct_observations",
-    "approx_frequent_areas",
-    "climate_clusters",
-    "condition_classifier",
-    "sample_documents",
-    "temperature_nowcast_model",
-    "unusual_reading_scores",
-}
-
-
-def sql_of(name):
-    """The SQL of a query is a constant of the same name, in the ``_sql`` module beside its own."""
-    module = f"{QUERIES[name].__module__}_sql"
-    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
+from tests.queries import QUERIES, WITHOUT_SQL, sql_of
 
 
 def test_every_exact_query_has_sql():
