@@ -15,12 +15,12 @@ from stratiform.sources.partitioned import PartitionedTable
 from stratiform.sources.storage import scratch_folder
 
 # A backlog is worked off in batches of this much input, so that a stop never costs more than one of them.
-BATCH_SIZE = "64g"
+BATCH_BYTES = 64 * 2**30
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, format: str = "parquet") -> DataFrame:
     """The files that arrive in a folder, as a stream under a declared schema."""
-    return spark.readStream.load(folder, format, schema, maxBytesPerTrigger=BATCH_SIZE)
+    return spark.readStream.load(folder, format, schema, maxBytesPerTrigger=BATCH_BYTES)
 
 
 @dataclass(frozen=True)

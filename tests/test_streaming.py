@@ -7,6 +7,7 @@ import pytest
 
 from stratiform.sources.tables import read_table, table_path
 from stratiform.streaming import monitors, monitors_sql, observations, observations_sql, responses, responses_sql
+from stratiform.streaming.job import read_inbox
 from tests.builders import data_files
 from tests.comparison import assert_matches_sql
 
@@ -31,7 +32,7 @@ def test_rows_out_of_order_and_a_repeated_batch_change_nothing(spark, odd_dir, t
     inbox.mkdir()
 
     def run():
-        job.start(spark.readStream.schema(source.schema).parquet(str(inbox))).awaitTermination()
+        job.start(read_inbox(spark, str(inbox), source.schema)).awaitTermination()
 
     for drop in (1, 0):
         pq.write_table(rows[drop::2], inbox / f"drop-{drop}.parquet")
