@@ -74,10 +74,17 @@ OPTIONS = {
 def read_source(spark: SparkSession, source: str) -> DataFrame:
     """The rows that a SOURCE argument stands for."""
     kind, _, name = source.partition(":")
-    if kind == "table":
-        return spark.table(name)
+    return spark.table(name) if kind == "table" else spark.read.parquet(source)
+
+
+def read_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The raw documents that a SOURCE argument stands for, whatever schema a crawl has given them."""
+    kind, _, name = source.partition(":")
     if kind == "landing":
         return ingest.landed_documents(LandingZone(spark, name))
+    if kind == "table":
+        database, _, table = name.rpartition(".")
+        return crawl.read_raw_table(spark, database or spark.catalog.currentDatabase(), table)
     return spark.read.parquet(source)
 
 
@@ -147,17 +154,17 @@ def _crawl_curated(spark: SparkSession, database: str, curated: str, table: str
 
 def _curate_strictly(spark: SparkSession, documents: str, output: str, quarantine: str) -> None:
     """Curate the sound documents and quarantine the others."""
-    curate.curate_strictly(read_source(spark, documents), output, quarantine).groupBy("verdict").count().show()
+    curate.curate_strictly(read_documents(spark, documents), output, quarantine).groupBy("verdict").count().show()
 
 
 def _forecasts(spark: SparkSession, documents: str, output: str) -> None:
     """Write the forecasts of raw documents as a table of slots."""
-    curate.write_forecasts(read_source(spark, documents), output)
+    curate.write_forecasts(read_documents(spark, documents), output)
 
 
 def _split(spark: SparkSession, documents: str, output: str) -> None:
     """Write nested documents as flat tables that are linked by ids."""
-    tables = relationalize(read_source(spark, documents), "document_id")
+    tables = relationalize(read_documents(spark, documents), "document_id")
     print(*write_linked_tables(tables.values(), output), sep="\n")
 
 
@@ -165,20 +172,20 @@ def _increment(spark: SparkSession, documents: str, curated: str, run_date: date
     """Append what has landed since the last daily run."""
     curation = IncrementalCuration(curated_table(spark, curated), f"{curated}/_progress")
     if run_date:
-        curation.run(read_source(spark, documents), run_date)
+        curation.run(read_documents(spark, documents), run_date)
     else:
-        curation.catch_up(read_source(spark, documents), utc_now())
+        curation.catch_up(read_documents(spark, documents), utc_now())
 
 
 def _upsert(spark: SparkSession, documents: str, curated: str, unkeyed: str) -> None:
     """Merge observations into a curated table, so that corrections replace earlier rows."""
-    actions = maintenance.upsert(curated_table(spark, curated), read_source(spark, documents), unkeyed)
+    actions = maintenance.upsert(curated_table(spark, curated), read_documents(spark, documents), unkeyed)
     actions.groupBy("action").count().show()
 
 
 def _backfill(spark: SparkSession, documents: str, curated: str) -> None:
     """Rebuild the partitions that late documents have rows for."""
-    maintenance.backfill(curated_table(spark, curated), read_source(spark, documents)).show()
+    maintenance.backfill(curated_table(spark, curated), read_documents(spark, documents)).show()
 
 
 def _compact(spark: SparkSession, curated: str, output: str) -> None:

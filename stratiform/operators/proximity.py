@@ -162,13 +162,14 @@ class NeighbourGrid:
             opened = cover.join(parts, (F.col("block") == F.col("parent")) & ~F.col("whole"), "left")
             judged = opened.select(here, F.coalesce("part", "block").alias("block"), is_whole.alias("whole"))
             cover = evaluated_once(judged).where(F.col("whole").isNotNull())
-        cover = materialize(cover.drop("whole"), "cover")
         # 128 bits that depend on which blocks a site has, but not on their order.
-        digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "block")).alias(f"half{seed}") for seed in (1, 2)])
-        named = cover.groupBy(here).agg(digest.alias("neighbourhood"))
-        blocks = cover.join(named, "site").select("neighbourhood", "block").distinct()
-        used = join_totals(members.select(here, "block"), cover.select("block").distinct(), ["block"])
-        return Neighbourhoods(named, blocks, used)
+        halves = [F.bit_xor(F.xxhash64(F.lit(seed), "block")).over(Window.partitionBy(here)) for seed in (1, 2)]
+        cover = materialize(cover.select(here, "block", F.array(*halves).alias("neighbourhood")), "cover")
+        return Neighbourhoods(
+            sites=cover.select(here, "neighbourhood").distinct(),
+            blocks=cover.select("neighbourhood", "block").distinct(),
+            members=join_totals(members.select(here, "block"), cover.select("block").distinct(), ["block"]),
+        )
 
     def may_reach(self, site: Column, box: Column) -> Column:
         """False if no site inside ``box`` can be a neighbour of ``site``."""

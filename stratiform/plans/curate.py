@@ -82,7 +82,8 @@ def curate_strictly(documents: DataFrame, output_folder: str, quarantine_folder:
     spark = documents.sparkSession
     is_sound = F.col("verdict") == "ok"
     # Each document is judged once. Of a sound one, only the lists that curation reads are carried along.
-    unread = {name: F.when(~is_sound, F.col(name)) for name in DOCUMENT.fieldNames() if name not in OBSERVATION_LISTS}
+    lists = [name for name in DOCUMENT.fieldNames() if name in documents.columns]
+    unread = {name: F.when(~is_sound, F.col(name)) for name in lists if name not in OBSERVATION_LISTS}
     rows_written = F.when(is_sound, fanout()).otherwise(0)
     judged = materialize(
         documents.withColumn("verdict", verdict()).withColumns({**unread, "rows_written": rows_written}), "judged"

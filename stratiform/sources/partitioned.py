@@ -82,7 +82,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows, in the declared column order; none if nothing was written yet."""
-        return self._load(self.folder)
+        return self._load([self.folder])
 
     def files(self) -> DataFrame:
         """The partition, ``path`` and ``length`` of every data file, from a listing alone."""
@@ -211,7 +211,7 @@ class PartitionedTable:
         """A stored list of ``files``, or ``None`` if there are none. Fails unless this run made them."""
         if files.isEmpty():
             return None
-        listing = storage.scratch_folder(self.spark, "stale-files")
+        listing = storage.OwnFolder.inside(self.spark, f"{self.folder}/_stale", "files").path
         files = storage.store(files, listing)
         if self.own is None:
             raise StalePartitions(self.folder, listing)
@@ -222,22 +222,22 @@ class PartitionedTable:
             for file in files.toLocalIterator():
                 self.own.discard_file(file.path)
 
-    def _folders_of(self, slices: Collection) -> str | None:
-        """A glob pattern that covers ``slices``. Dates and numbers name their folders, so no others are listed."""
+    def _folders_of(self, slices: Collection) -> list[str]:
+        """Glob patterns that cover ``slices``. Dates and numbers name their folders, so no others are listed."""
         if any(isinstance(value, str) for value in slices):
-            return self.folder
+            return [self.folder]
         prefix = "=*/".join(self.partition_by)
-        folders = [f"{prefix}={NULL_PARTITION if value is None else value}/" for value in slices]
-        return f"{self.folder}/{{{','.join(folders)}}}" if folders else None
+        return [f"{self.folder}/{prefix}={NULL_PARTITION if value is None else value}" for value in slices]
 
-    def _open(self, pattern: str | None, schema: StructType | None) -> DataFrame | None:
-        if pattern is None or not storage.has_match(self.spark, pattern):
+    def _open(self, patterns: list[str], schema: StructType | None) -> DataFrame | None:
+        patterns = [pattern for pattern in patterns if storage.has_match(self.spark, pattern)]
+        if not patterns:
             return None
         reader = with_defaults(self.spark).read.options(basePath=self.folder, mergeSchema=schema is None)
-        return reader.load(pattern, self.format, schema)
+        return reader.load(patterns, self.format, schema)
 
-    def _load(self, pattern: str | None) -> DataFrame:
-        stored = self._open(pattern, self.schema)
+    def _load(self, patterns: list[str]) -> DataFrame:
+        stored = self._open(patterns, self.schema)
         return empty_table(self.spark, self.schema) if stored is None else stored.select(*self.schema.fieldNames())
 
     def _write(self, rows: DataFrame, mode: str) -> None:

@@ -27,6 +27,29 @@ def test_from_loose_files_to_an_answer(spark, run, database, tmp_path):
     run("sql --curated ~/compacted --statement 'SELECT areaName, temp_C, copies FROM observations' --output ~/answer")
     assert bag(spark.read.parquet(f"{tmp_path}/answer")) == Counter([("0412", 23, 1), ("0412", 20, 1)])
 
+    run(f"forecasts --documents table:{database}.raw_documents --output ~/forecasts")
+    assert bag(spark.read.parquet(f"{tmp_path}/forecasts"), "valid_at") == Counter([(at(12),), (at(24),)])
+
+
+def test_the_steps_one_by_one_give_the_table_of_the_whole_run(spark, run, odd_dir, database, tmp_path):
+    log = f"{odd_dir}/fetch_responses.parquet"
+    run(f"ingest --responses {log} --database {database} --landing ~/landing --output ~/daily")
+    run(f"crawl-raw --database {database} --landing ~/landing --table raw")
+    run(f"curate --database {database} --table raw --output ~/curated")
+    run(f"crawl-curated --database {database} --curated ~/curated --table stepwise")
+    assert bag(spark.table(f"{database}.stepwise")) == bag(spark.table(f"{database}.observations")) != {}
+
+
+def test_the_other_batch_commands(spark, run, odd_dir, tmp_path):
+    documents(spark, document(1), document(2, temp_C="--")).write.parquet(f"{tmp_path}/raw")
+    run(f"plan --feeds {odd_dir}/feeds.parquet --start 2024-03-02 --end 2024-03-02T13:00 --output ~/plan")
+    run("split --documents ~/raw --output ~/linked")
+    run("curate-strictly --documents ~/raw --output ~/curated --quarantine ~/quarantine")
+    run("backfill --documents ~/quarantine --curated ~/curated")
+    run("increment --documents ~/raw --curated ~/incremental")
+    for folder in ("plan", "linked/root", "curated", "incremental"):
+        assert spark.read.parquet(f"{tmp_path}/{folder}").count() == 2
+
 
 def test_a_stream_of_json_files(spark, run, tmp_path):
     documents(spark, document(1, time=at(1)), document(2)).write.json(f"{tmp_path}/inbox")
