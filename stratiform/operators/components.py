@@ -22,7 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BATCHES_AT_ONCE = 200
 
 
-def _least_connected(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def least_connected(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each of ``size`` numbered nodes, the least node that the edges connect it to."""
     roots = np.arange(size)
     while not np.array_equal(ends := roots[sources], other_ends := roots[targets]):
@@ -38,7 +38,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sources, targets = pa.Table.from_batches(held).columns
         nodes = pc.unique(pa.chunked_array(sources.chunks + targets.chunks)).sort()
         numbered = [pc.index_in(ends, value_set=nodes).to_numpy() for ends in (sources, targets)]
-        yield pa.record_batch([nodes, nodes.take(_least_connected(len(nodes), *numbered))], ["source", "target"])
+        yield pa.record_batch([nodes, nodes.take(least_connected(len(nodes), *numbered))], ["source", "target"])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

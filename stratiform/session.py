@@ -49,8 +49,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all tasks of the session run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks of the session run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def with_defaults(spark: SparkSession) -> SparkSession:

@@ -75,16 +75,21 @@ def ensure_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
-    """Create a small file whose presence records that something happened."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location)
     try:
-        stream.write(note.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
+    """Create a small file whose presence records that something happened."""
+    write_bytes(spark, path, note.encode())
+
+
 @dataclass(frozen=True)
 class OwnFolder:
     """A folder that this run made under a fresh random name. The library removes nothing outside these."""
