@@ -1,0 +1,32 @@
+"""Running totals over groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from stratiform.sources.storage import materialize
+
+
+def _sum_before(value: Column | str, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
+def with_total_before(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column | str, name: str
+) -> DataFrame:
+    """Add the column ``name``: the sum of ``value`` over the rows that come earlier in the row's group.
+
+    The rows are cut into sorted ranges, so a large group is spread over many tasks. Each range is summed by itself
+    and starts from the total of the ranges before it; only those totals, one per range, meet in one place. The
+    ranges are stored, because Spark would draw other bounds each time they are used.
+    """
+    ranged = frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges").withColumn("_group", F.struct(F.lit(0), *keys))
+    totals = ranged.groupBy("_group", "_range").agg(F.sum(value).alias("_total"))
+    base = _sum_before("_total", Window.partitionBy("_group").orderBy("_range"))
+    based = ranged.join(totals.select("_group", "_range", base.alias("_base")), ["_group", "_range"])
+    within = _sum_before(value, Window.partitionBy("_group", "_range").orderBy(*order))
+    return based.select(*frame.columns, (F.col("_base") + within).alias(name))
