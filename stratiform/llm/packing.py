@@ -31,6 +31,8 @@ SEQUENCES = """
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>
 """
 
+_SEGMENT = ["doc_id", "start", "length", "doc_tokens"]
+
 # The usual BM25 constants: how fast a term's count saturates, and how much a document's length matters.
 _K1, _B = 1.2, 0.75
 
@@ -70,49 +72,66 @@ class Bm25Index:
         return np.bincount(self._docs[postings], self._weights[postings], self._size)
 
 
-def _chain(index: Bm25Index, sizes: list[int], copies: np.ndarray, window: int) -> np.ndarray:
-    """The order in which the documents fill the windows. Rows of one run of ``copies`` are kept apart if possible."""
+def _chain(index: Bm25Index, sizes: list[int], copies: np.ndarray, window: int, filled: int) -> np.ndarray:
+    """The order in which the documents fill the windows, the first of which holds ``filled`` ids already.
+
+    The rows of one run of ``copies`` are kept apart if possible.
+    """
     run_of = np.repeat(np.arange(len(copies) - 1), np.diff(copies))
-    used = np.zeros(len(sizes))
-    order, scores, filled = [], np.zeros(len(sizes)), 0
+    order, scores, used = [], np.zeros(len(sizes)), np.zeros(len(sizes))
     for _ in sizes:
-        doc = int(scores.argmax())
-        order.append(doc)
+        doc, filled = int(scores.argmax()), filled % window
         used[doc] = -np.inf
-        if filled == 0 or filled + sizes[doc] > window:
+        if not order or filled == 0 or filled + sizes[doc] > window:
             scores = index.scores(doc) + used
         own = slice(copies[run_of[doc]], copies[run_of[doc] + 1])
         scores[own] = used[own] + _LAST_RESORT
-        filled = (filled + sizes[doc]) % window
+        order.append(doc)
+        filled += sizes[doc]
     return np.array(order)
 
 
-def _pack_shard(docs: pa.RecordBatch, first_id: int, vocabulary: Vocabulary, window: int, pad_id: int) -> pa.RecordBatch:
-    docs = docs.sort_by([("digest", "ascending"), ("doc_id", "ascending")])
-    words = Words.of(docs["text"])
-    ids, offsets = encoder_of(vocabulary).encode(docs["text"], words)
-    sizes = np.diff(offsets)
-    order = _chain(Bm25Index(words), sizes.tolist(), run_offsets(docs["digest"].to_numpy()), window)
-
-    doc_starts = offsets_of(sizes[order])
-    window_starts = np.arange(0, len(ids) + window, window)
-    cuts = np.union1d(doc_starts, window_starts[:-1])
-    places = np.searchsorted(doc_starts, cuts[:-1], "right") - 1
-    filled = np.minimum(window_starts, len(ids))
+def _cut(segments: pa.RecordBatch, ids: list[np.ndarray], first_id: int, window: int, pad_id: int) -> pa.RecordBatch:
+    """The sequences that consecutive segments of documents and their ids make."""
+    starts = offsets_of(segments["length"].to_numpy())
+    window_starts = np.arange(0, starts[-1] + window, window)
+    cuts, filled = np.union1d(starts, window_starts[:-1]), np.minimum(window_starts, starts[-1])
+    owners = np.searchsorted(starts, cuts[:-1], "right") - 1
     pieces = struct_lists(
         np.searchsorted(cuts, filled),
-        doc_id=docs["doc_id"].take(order[places]),
-        start=cuts[:-1] - doc_starts[places],
+        doc_id=segments["doc_id"].take(owners),
+        start=segments["start"].to_numpy()[owners] + cuts[:-1] - starts[owners],
         length=np.diff(cuts),
-        doc_tokens=sizes[order[places]],
+        doc_tokens=segments["doc_tokens"].take(owners),
         offset=cuts[:-1] % window,
     )
-    padding = np.full(window_starts[-1] - len(ids), pad_id, ids.dtype)
-    stream = np.concatenate([*(ids[offsets[doc] : offsets[doc + 1]] for doc in order), padding], dtype="<u4")
+    stream = np.concatenate([*ids, np.full(window_starts[-1] - starts[-1], pad_id, "<u4")], dtype="<u4")
     columns = [first_id + np.arange(len(pieces)), np.diff(filled), binary_column(stream, window_starts), pieces]
     return pa.record_batch(columns, ["sequence_id", "n_tokens", "ids", "pieces"])
 
 
+def _pack_shard(
+    shard: int, parts: Iterator[pa.RecordBatch], vocabulary: Vocabulary, window: int, pad_id: int
+) -> Iterator[pa.RecordBatch]:
+    """Only huge or endlessly repeated rows give a shard several parts. Each goes on in the sequence left open."""
+    last, first_id, held_segments, held_ids = None, shard << 32, [], np.zeros(0, "<u4")
+    for part in parts:
+        docs = part.sort_by([("digest", "ascending"), ("doc_id", "ascending")])
+        words = Words.of(docs["text"])
+        ids, offsets = encoder_of(vocabulary).encode(docs["text"], words)
+        sizes = np.diff(offsets)
+        order = _chain(Bm25Index(words), sizes.tolist(), run_offsets(docs["digest"].to_numpy()), window, len(held_ids))
+        whole = pa.record_batch([docs["doc_id"].take(order), 0 * sizes, sizes[order], sizes[order]], _SEGMENT)
+        ordered_ids = [held_ids, *(ids[offsets[doc] : offsets[doc + 1]] for doc in order)]
+        sequences = _cut(pa.concat_batches([*held_segments, whole]), ordered_ids, first_id, window, pad_id)
+        yield sequences[:-1]
+        last = sequences[-1:]
+        first_id, n_tokens = last["sequence_id"][0].as_py(), last["n_tokens"][0].as_py()
+        held_segments = [pa.RecordBatch.from_struct_array(last["pieces"].flatten()).select(_SEGMENT)]
+        held_ids = np.frombuffer(last["ids"][0].as_py(), "<u4", n_tokens)
+    yield last
+
+
 def _sharded(docs: DataFrame, related_by: Sequence[str], shard_bytes: int) -> DataFrame:
     """Lay the groups end to end and cut that line into shards: large groups are split and small ones share a shard."""
     rows = id_and_text(docs, F.struct(F.lit(0), *related_by).alias("group"))
@@ -143,14 +162,10 @@ def pack(
     """
 
     def pack_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id = key[0].as_py() << 32
-        # Only huge or endlessly repeated rows overfill a shard. It is then packed in parts.
-        for part in text_batches(batches, 2 * shard_bytes):
-            sequences = _pack_shard(part, next_id, vocabulary, window, pad_id)
-            next_id += sequences.num_rows
-            yield sequences
-
-    return for_python_tasks(_sharded(docs, related_by, shard_bytes)).groupBy("shard").applyInArrow(pack_shard, SEQUENCES)
+        return _pack_shard(key[0].as_py(), text_batches(batches, 2 * shard_bytes), vocabulary, window, pad_id)
+
+    shards = for_python_tasks(_sharded(docs, related_by, shard_bytes)).groupBy("shard")
+    return shards.applyInArrow(pack_shard, SEQUENCES)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
