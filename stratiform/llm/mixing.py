@@ -11,8 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratiform.llm.totals import with_total_before
 from stratiform.llm.words import WORD
+from stratiform.operators.totals import with_total_before
 from stratiform.sources.storage import materialize
 from stratiform.sources.tables import read_table
 

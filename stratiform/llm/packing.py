@@ -18,8 +18,8 @@ from stratiform.llm.arrays import binary_column, offsets_of, ranges, run_offsets
 from stratiform.llm.blocks import ROW_BYTES, text_batches
 from stratiform.llm.runtime import for_python_tasks
 from stratiform.llm.tokens import Vocabulary, encoder_of, word_bpe
-from stratiform.llm.totals import with_total_before
 from stratiform.llm.words import Words, id_and_text
+from stratiform.operators.totals import with_total_before
 from stratiform.sources.tables import read_table
 
 WINDOW = 2048

@@ -32,8 +32,8 @@ from stratiform.llm.blocks import task_unique, text_batches
 from stratiform.llm.perfect_hash import PerfectHash, hash_keys
 from stratiform.llm.runtime import for_python_tasks
 from stratiform.llm.tokens import Vocabulary, encoder_of, word_bpe
-from stratiform.llm.totals import with_total_before
 from stratiform.llm.words import id_and_text
+from stratiform.operators.totals import with_total_before
 from stratiform.sources import storage
 from stratiform.sources.tables import read_table
 

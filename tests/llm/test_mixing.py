@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratiform.llm.mixing import mix, plan_mix, source_mix
-from stratiform.llm.totals import with_total_before
+from stratiform.operators.totals import with_total_before
 from tests.llm.corpus import ODD_ROWS, bag, documents, plain_rows, prose, words_of
 
 
