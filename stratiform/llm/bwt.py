@@ -13,8 +13,8 @@ import numpy as np
 
 from stratiform.llm.arrays import offsets_of, run_heads
 
-# Positions and ranks within a shard fit into 16 bits.
-SHARD_SYMBOLS = (1 << 16) - 1
+# Positions and ranks within a shard must fit into 16 bits, and a small shard is sorted within the processor's cache.
+SHARD_SYMBOLS = 1 << 14
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -73,23 +73,35 @@ def merge(shards: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.ndarr
 
     The interleave lists the rows of all shards, each shard's in their own order. If it is right for the first h symbols,
     dealing its rows out by the symbol before them makes it right for h + 1. Two neighbours then share h + 1 symbols
-    if they were dealt to the same symbol from the same interval of equal h symbols.
+    if they were dealt to the same symbol from the same interval of equal h symbols. Only an interval that one pass
+    has split can split others in the next, so the passes soon get short, however long the repeats are.
     """
     bases = offsets_of([len(shard.symbols) for shard in shards])
     symbols = np.concatenate([shard.symbols for shard in shards])
     extensions = np.concatenate([shard.extensions() + base for shard, base in zip(shards, bases)])
-    string_ends = np.concatenate([base + np.arange(np.sum(shard.symbols == 0)) for shard, base in zip(shards, bases)])
-    in_same_bucket = ~run_heads(np.sort(symbols, kind="stable"))
-    in_same_bucket[: len(string_ends)] = False
-
-    interleave, intervals = np.arange(len(symbols)), np.zeros(len(symbols), np.int32)
-    common = np.zeros(len(symbols), np.min_scalar_type(depth))
-    for _ in range(depth):
-        dealt = np.argsort(symbols.take(interleave), kind="stable")
-        interleave, intervals = extensions.take(interleave).take(dealt), intervals.take(dealt)
-        interleave[: len(string_ends)] = string_ends
-        agrees = in_same_bucket.copy()
-        agrees[1:] &= intervals[1:] == intervals[:-1]
-        common += agrees
-        intervals = np.cumsum(~agrees, dtype=np.int32)
+
+    dealt = np.argsort(symbols, kind="stable")
+    interleave, first_symbols, counter = extensions[dealt], symbols[dealt], np.arange(len(symbols), dtype=np.int32)
+    opens = run_heads(first_symbols) | (first_symbols == 0)
+    common = np.where(opens, 0, depth).astype(np.min_scalar_type(depth))
+    # The rows of the split intervals in the order of the interleave, and for each where its interval begins.
+    rows, begins = interleave.copy(), np.maximum.accumulate(counter * opens)
+    begin_of_row = np.empty_like(begins)
+    for shared in range(1, depth):
+        begin_of_row[rows] = begins
+        before = symbols.take(rows)
+        dealt = np.argsort(before, kind="stable")[len(rows) - np.count_nonzero(before) :]
+        rows = extensions.take(rows).take(dealt)
+        old_begins = begin_of_row.take(rows)
+        opened, opens = run_heads(old_begins), run_heads(old_begins, begins.take(dealt))
+        if not (splits := opens & ~opened).any():
+            break
+        firsts = np.flatnonzero(opened)
+        sizes = np.diff(firsts, append=len(rows))
+        slots = np.repeat(old_begins[firsts] - counter[firsts], sizes) + counter[: len(rows)]
+        changed = np.flatnonzero(np.repeat(np.logical_or.reduceat(splits, firsts), sizes))
+        common[slots[splits]] = shared
+        rows, slots = rows.take(changed), slots.take(changed)
+        interleave[slots] = rows
+        begins = np.maximum.accumulate(slots * opens.take(changed))
     return np.concatenate([shard.starts + base for shard, base in zip(shards, bases)])[interleave], common
