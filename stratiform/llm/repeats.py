@@ -41,6 +41,7 @@ from stratiform.llm.blocks import BLOCK_BYTES, Blocks, carrying, restored
 from stratiform.llm.counting import Tally, explode_keys, look_up, partitions_for, reduce_keys
 from stratiform.llm.runtime import checkpointed
 from stratiform.llm.words import WORD
+from stratiform.operators.joins import join_totals
 from stratiform.sources.storage import materialize
 from stratiform.sources.tables import read_table
 
@@ -160,7 +161,7 @@ def _merge_passages(width: int, passages: pa.Table) -> pa.Table:
 
 
 def _repeats_among(runs: DataFrame, width: int) -> DataFrame:
-    """The windows of the ``open`` runs that another one has in an earlier document."""
+    """The ranges of those windows of the ``open`` runs that another one has in an earlier document."""
     shifted = runs.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("open") - width)))
     windows = shifted.select(
         "block",
@@ -169,8 +170,11 @@ def _repeats_among(runs: DataFrame, width: int) -> DataFrame:
         F.substring("open", F.col("shift") + 1, width).alias("window"),
     )
     spread = windows.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    repeated = windows.join(spread.where(F.col("earliest") < F.col("latest")), "window")
-    return repeated.where(F.col("doc_id") > F.col("earliest")).select("block", "start", F.lit(width).alias("length"))
+    repeated = join_totals(windows, spread.where(F.col("earliest") < F.col("latest")), ["window"])
+    # Windows that start within one width of each other overlap, and go on as a single range.
+    overlapping = repeated.where(F.col("doc_id") > F.col("earliest")).groupBy("block", F.floor(F.col("start") / width))
+    length = F.max("start") - F.min("start") + width
+    return overlapping.agg(F.min("start").alias("start"), length.alias("length")).select("block", "start", "length")
 
 
 def _repeated_ranges(blocks: Blocks, width: int, merge_bytes: int) -> DataFrame:
