@@ -3,7 +3,8 @@
 The measures hang together: Fahrenheit follows Celsius, rain comes with cloud and poor visibility. A
 Gaussian over all of them learns these ties, and a reading that breaks one gets a high score even if each
 of its values is plausible alone. The data it learns from is faulty, so it is fitted several times, each
-time without the readings that the fit before found unusual.
+time without the readings that the fit before found unusual. Each fit is a step of expectation maximisation, so
+incomplete readings count too, and it is the same estimator for any number of readings.
 """
 
 from __future__ import annotations
@@ -35,14 +36,34 @@ RESOLUTION = np.array([0.1 if kind == FLOAT else 1.0 for kind in MEASURES.values
 
 UNUSUAL_FROM = 8.0
 
-# No measure comes near this size. Leaving out what does bounds the histograms that the first fit uses.
-ABSURD = 10_000
+# The first guess counts as this many readings in every fit. That steadies a fit on few, and fades among many.
+_GUESS_WEIGHT = 0.05
+
+# Histogram bars are this many to a unit of ``asinh``: about four digits at any size, and never more than 400,000 bars.
+_BARS_PER_UNIT = 2000
+
+# The central range assumed for a measure that was never seen.
+_UNKNOWN_RANGE = 1e6
+
+_LARGEST_FLOAT = float(np.finfo(np.float32).max)
+
+
+def _finite(values: np.ndarray) -> np.ndarray:
+    return np.nan_to_num(values, nan=np.nan, posinf=_LARGEST_FLOAT, neginf=-_LARGEST_FLOAT)
 
 
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     """A batch's measures as floats, with NaN for those that are missing."""
-    values = np.column_stack([batch[name].cast(pa.float64()).to_numpy(zero_copy_only=False) for name in NAMES])
-    return values.clip(-1e12, 1e12)
+    return _finite(np.column_stack([batch[name].cast(pa.float64()).to_numpy(zero_copy_only=False) for name in NAMES]))
+
+
+def _by_pattern(values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows that have the same measures, at least one, and which these are."""
+    is_known = ~np.isnan(values)
+    patterns = is_known @ (1 << np.arange(len(NAMES)))
+    for pattern in np.unique(patterns[patterns > 0]):
+        rows = np.flatnonzero(patterns == pattern)
+        yield rows, np.flatnonzero(is_known[rows[0]])
 
 
 @dataclass(frozen=True)
@@ -55,63 +76,61 @@ class ReadingModel:
     def residuals(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How far each value is from what the rest of its row predicts: as it is, and in deviations."""
         plain, scaled = np.zeros_like(values), np.zeros_like(values)
-        is_known = ~np.isnan(values)
-        patterns = is_known @ (1 << np.arange(len(NAMES)))
-        for pattern in np.unique(patterns[patterns > 0]):
-            rows = np.flatnonzero(patterns == pattern)
-            known = np.flatnonzero(is_known[rows[0]])
+        for rows, known in _by_pattern(values):
             precision = np.linalg.inv(self.covariance[np.ix_(known, known)])
             pull = (values[np.ix_(rows, known)] - self.mean[known]) @ precision
             plain[np.ix_(rows, known)] = pull / precision.diagonal()
             scaled[np.ix_(rows, known)] = np.abs(pull) / np.sqrt(precision.diagonal())
         return plain, scaled
 
+    def expected_products(self, values: np.ndarray) -> np.ndarray:
+        """The sums of the products of 1 and the deviations from the mean, as expected given each row's known values."""
+        total = np.zeros((len(NAMES) + 1,) * 2)
+        for rows, known in _by_pattern(values):
+            slopes = np.linalg.solve(self.covariance[np.ix_(known, known)], self.covariance[known])
+            terms = np.column_stack([np.ones(len(rows)), (values[np.ix_(rows, known)] - self.mean[known]) @ slopes])
+            total += terms.T @ terms
+            total[1:, 1:] += len(rows) * (self.covariance - self.covariance[:, known] @ slopes)
+        return total
 
-def _refit(readings: DataFrame, before: ReadingModel) -> ReadingModel:
-    """Fit to the complete readings that ``before`` finds normal. Each task sums up its own products."""
+
+def _refit(readings: DataFrame, before: ReadingModel, guess: ReadingModel) -> ReadingModel:
+    """Fit to the readings that ``before`` finds normal. Each task sums up its own products."""
     size = len(NAMES) + 1
 
     def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size))
         for values in map(_matrix, batches):
-            complete = values[~np.isnan(values).any(axis=1)]
-            normal = complete[before.residuals(complete)[1].max(axis=1) < UNUSUAL_FROM]
-            terms = np.column_stack([np.ones(len(normal)), normal - before.mean])
-            total += terms.T @ terms
+            total += before.expected_products(values[before.residuals(values)[1].max(axis=1) < UNUSUAL_FROM])
         yield pa.record_batch([np.arange(total.size), total.ravel()], ["entry", "product"])
 
-    sums = np.zeros(size * size)
+    sums = np.zeros((size, size))
+    sums[0, 0], sums[1:, 1:] = _GUESS_WEIGHT, _GUESS_WEIGHT * guess.covariance
     partial_sums = readings.select(*NAMES).mapInArrow(sum_products, "entry bigint, product double")
     for entry, total in partial_sums.groupBy("entry").sum("product").collect():
-        sums[entry] = total
-    if sums[0] < 10 * size:
-        return before
-    moments = sums.reshape(size, size) / sums[0]
+        sums.flat[entry] += total
+    moments = sums / sums[0, 0]
     shift = moments[0, 1:]
     covariance = moments[1:, 1:] - np.outer(shift, shift) + np.diag(RESOLUTION**2 / 12)
-    return ReadingModel(before.mean + shift, covariance)
+    return ReadingModel(before.mean + shift, (covariance + covariance.T) / 2)
 
 
 def _first_guess(readings: DataFrame) -> ReadingModel:
-    """Each measure on its own, with its exact median and central range, which faults hardly move."""
+    """Each measure on its own, with its median and central range, which faults hardly move."""
     quantiles = {"low": Fraction(2, 100), "median": Fraction(1, 2), "high": Fraction(98, 100)}
-    histogram = (
-        readings.unpivot([], NAMES, "measure", "value")
-        .where(F.abs("value") < ABSURD)
-        .groupBy("measure", F.rint(F.col("value") * 10).alias("tenths"))
-        .count()
-    )
-    ranges = with_quantiles(histogram, ["measure"], "tenths", "count", quantiles).select("measure", *quantiles)
-    found = {measure: tenths for measure, *tenths in ranges.distinct().collect()}
-    low, median, high = np.array([found.get(name, [0, 0, 0]) for name in NAMES]).T / 10
+    bar = F.rint(F.asinh("value") * _BARS_PER_UNIT).alias("bar")
+    histogram = readings.unpivot([], NAMES, "measure", "value").dropna().groupBy("measure", bar).count()
+    ranges = with_quantiles(histogram, ["measure"], "bar", "count", quantiles).select("measure", *quantiles)
+    found = {measure: np.sinh(np.array(bars) / _BARS_PER_UNIT) for measure, *bars in ranges.distinct().collect()}
+    low, median, high = _finite(np.array([found.get(name, [0, 0, _UNKNOWN_RANGE]) for name in NAMES])).T
     return ReadingModel(median, np.diag(((high - low) / 2 + RESOLUTION) ** 2))
 
 
-def fit_reading_model(readings: DataFrame, refits: int = 3) -> ReadingModel:
+def fit_reading_model(readings: DataFrame, refits: int = 6) -> ReadingModel:
     """Learn what normal readings look like, starting from each measure's median and central range."""
-    model = _first_guess(readings)
+    model = guess = _first_guess(readings)
     for _ in range(refits):
-        model = _refit(readings, model)
+        model = _refit(readings, model, guess)
     return model
 
 

@@ -5,6 +5,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stratiform.models import climate, conditions, nowcast, outliers
 from stratiform.models.forecast_bias import fit_corrections
@@ -97,3 +98,12 @@ def test_few_readings_are_unusual_but_the_impossible_ones_are(spark, mixed_dir):
     assert np.isfinite(scores.score).all()
     assert scores.unusual.mean() < 0.1
     assert scores[scores.temp_C == -999].unusual.all()
+
+
+@pytest.mark.parametrize("size", [100, 3000])
+def test_ties_are_learned_from_few_readings_that_all_lack_a_measure(spark, sample_dir, size):
+    history = read_table(spark, sample_dir, "curated_history").select(*outliers.NAMES).distinct()
+    some = history.orderBy(F.xxhash64(*outliers.NAMES)).limit(size).withColumn("uvIndex", F.lit(None).cast("int"))
+    probes = [reading("sound"), reading("swapped", temp_F=20), reading("endless", precipMM=float("inf"))]
+    scored = outliers.score_readings(readings(spark, *probes), outliers.fit_reading_model(some.checkpoint()))
+    assert [row.unusual for row in scored.collect()] == [False, True, True]
