@@ -101,15 +101,18 @@ def check_against_neighbours(
     """Hours in which an area is ``degrees`` or more off the exact median of ``fewest`` or more neighbours."""
     grid = NeighbourGrid(radius_km)
     sites = area_sites(curated)
-    reach = materialize(grid.cells_in_reach(sites).drop("near_box"), "reach")
-    around = grid.neighbourhoods(sites, reach)
-    located = sites.join(around.sites, "site").withColumn("cell", grid.cell(F.col("site")))
+    reach = materialize(grid.cells_in_reach(sites), "reach")
+    located = sites.withColumn("cell", grid.cell(F.col("site")))
     hourly = observed(curated).where(is_plausible("temp_C")).groupBy("areaName", observed_hour())
     readings = materialize(hourly.agg(F.max("temp_C").alias("temp_C")).join(located, "areaName"), "readings")
 
+    suspects = readings.join(_suspect_temperatures(readings, reach, degrees), ["cell", "hour", "temp_C"])
+    suspects = materialize(suspects, "suspects")
+    around = grid.neighbourhoods(sites, reach, centres=suspects)
+    suspects = suspects.join(around.sites, "site")
+
     # Areas that share a neighbourhood, an hour and a temperature see the same values, and are judged as one.
     case = ["neighbourhood", "hour", "temp_C"]
-    suspects = readings.join(_suspect_temperatures(readings, reach, degrees), ["cell", "hour", "temp_C"])
     histograms = readings.join(around.members, "site").groupBy("block", "hour", F.col("temp_C").alias("other")).count()
     own_reading = (F.col("other") == F.col("temp_C")).cast("int")
     median = F.percentile("other", 0.5, F.col("areas"))
@@ -124,7 +127,7 @@ def check_against_neighbours(
         .agg(F.sum("areas").alias("neighbours"), median.alias("neighbour_median"))
         .where((F.col("neighbours") >= fewest) & (F.abs(F.col("temp_C") - F.col("neighbour_median")) >= degrees))
     )
-    return readings.join(flagged, case).select(
+    return suspects.join(flagged, case).select(
         "areaName", hour_start(F.col("hour")).alias("obs_hour"), "temp_C", "neighbours", "neighbour_median"
     )
 
@@ -133,7 +136,7 @@ def trace_rain_systems(curated: DataFrame, radius_km: float = NEIGHBOUR_KM) -> D
     """Group wet hours into systems: chains of areas within the radius, in equal or consecutive hours.
 
     All wet areas of one grid cell and hour touch each other, so they enter the graph as a single node. Two
-    nodes are linked if any of their areas touch, which a semi-join settles at the first pair it finds.
+    nodes are linked if any of their areas touch.
     """
     grid = NeighbourGrid(radius_km)
     sites = area_sites(curated)
@@ -142,23 +145,15 @@ def trace_rain_systems(curated: DataFrame, radius_km: float = NEIGHBOUR_KM) -> D
     def node(hour: str, cell: str) -> Column:
         return F.col(hour) * grid.cell_count + F.col(cell)
 
-    wet_sites = wet.select("cell", "hour", "site").distinct()
-    probes = (
-        wet_sites.join(grid.cells_in_reach(sites), "cell")
-        .where(grid.may_reach(F.col("site"), F.col("near_box")))
+    members = wet.select(node("hour", "cell").alias("group"), "site").distinct()
+    pairs = (
+        wet.select("cell", "hour")
+        .distinct()
+        .join(grid.cells_in_reach(sites), "cell")
         .withColumn("near_hour", F.explode(F.array("hour", F.col("hour") + 1)))
-        .where(node("hour", "cell") < node("near_hour", "near_cell"))
-    )
-    touches = [
-        F.col("near_cell") == F.col("other_cell"),
-        F.col("near_hour") == F.col("other_hour"),
-        grid.are_neighbours(F.col("site"), F.col("other_site")),
-    ]
-    links = (
-        probes.join(wet_sites.toDF("other_cell", "other_hour", "other_site"), touches, "left_semi")
         .select(node("hour", "cell").alias("source"), node("near_hour", "near_cell").alias("target"))
-        .distinct()
     )
+    links = grid.touching(members, pairs.where(F.col("source") < F.col("target")))
     return (
         wet.withColumn("node", node("hour", "cell"))
         .join(connected_components(links), "node", "left")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +48,10 @@ def _bounding_box() -> Column:
     return F.struct(*spans)
 
 
+def _spans(box: Column) -> dict[str, tuple[Column, Column]]:
+    return {axis: (box[axis]["low"], box[axis]["high"]) for axis in _AXES}
+
+
 def nearest_neighbours(points: DataFrame, name: str, count: int, radius_km: float) -> DataFrame:
     """For each point, its ``count`` nearest others within the radius; ties go to the lesser name.
 
@@ -124,22 +129,21 @@ class NeighbourGrid:
     def cells_in_reach(self, sites: DataFrame) -> DataFrame:
         """For each occupied ``cell``, each occupied ``near_cell`` that may hold a neighbour, itself too.
 
-        There are at most 125 for a cell. ``near_box`` bounds the sites of the near cell.
+        There are at most 125 for a cell.
         """
         steps = [self._step(km).alias(axis) for axis, km in cartesian_km(F.col("site")).items()]
         cells = sites.groupBy(*steps).agg(_bounding_box().alias("box"))
         cells = cells.withColumn("cell", self._number({axis: F.col(axis) for axis in _AXES}))
         near = cells.withColumnsRenamed({"cell": "near_cell", "box": "near_box"})
-        spans = {axis: (F.col("box")[axis]["low"], F.col("box")[axis]["high"]) for axis in _AXES}
         return (
             _with_cells_around(cells, 2)
             .join(near, list(_AXES))
-            .where(self._within_radius(spans, F.col("near_box")))
-            .select("cell", "near_cell", "near_box")
+            .where(self._within_radius(_spans(F.col("box")), F.col("near_box")))
+            .select("cell", "near_cell")
         )
 
-    def neighbourhoods(self, sites: DataFrame, reach: DataFrame) -> Neighbourhoods:
-        """The exact neighbourhood of every site, given their :meth:`cells_in_reach`.
+    def neighbourhoods(self, sites: DataFrame, reach: DataFrame, centres: DataFrame | None = None) -> Neighbourhoods:
+        """The exact neighbourhood of each of the sites, or only of the ``centres``, given their :meth:`cells_in_reach`.
 
         A block that lies within a site's radius is taken whole. Only those that the circle cuts are opened,
         level by level, down to single sites. In a crowd the work follows the rim of the circle, not its area.
@@ -156,7 +160,8 @@ class NeighbourGrid:
             .when(self.may_reach(here, box), self._encloses(here, box))
         )
 
-        cover = sites.withColumn("cell", self.cell(here)).join(reach, "cell")
+        centres = sites if centres is None else centres.select("site").distinct()
+        cover = centres.withColumn("cell", self.cell(here)).join(reach, "cell")
         cover = cover.select(here, F.col("near_cell").cast("string").alias("block"), F.lit(False).alias("whole"))
         for _ in range(1 + (members.agg(F.max("level")).first()[0] or 0)):
             opened = cover.join(parts, (F.col("block") == F.col("parent")) & ~F.col("whole"), "left")
@@ -171,6 +176,39 @@ class NeighbourGrid:
             members=join_totals(members.select(here, "block"), cover.select("block").distinct(), ["block"]),
         )
 
+    def touching(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Those ``pairs`` of a ``source`` and a ``target`` group in which the two groups have neighbouring sites.
+
+        ``members`` has each ``site`` of each ``group``, and a group lies within one cell. Both groups are opened block
+        by block. Two blocks whose boxes are out of reach are dropped, and the first two sites found to be neighbours
+        settle their pair of groups, so only the facing edges of two crowds are ever compared.
+        """
+        blocks = members.join(self._blocks_of(members.select("site").distinct()), "site")
+        parent = F.when(F.col("level") > 0, F.col("parent")).otherwise("")
+        part = F.struct(
+            "block", _bounding_box().alias("box"), F.min("site").alias("site"), (F.count("*") > 1).alias("is_open")
+        )
+        parts = blocks.groupBy("group", parent.alias("above"), "block").agg(part.alias("part")).drop("block")
+        parts = materialize(parts, "parts")
+
+        def opened(rows: DataFrame, group: str, side: str) -> DataFrame:
+            is_inside = [F.col(group) == F.col("group"), F.col(f"{side}.block") == F.col("above")]
+            inner = rows.join(parts, is_inside, "left")
+            inner = inner.where(F.col("part").isNotNull() | ~F.col(f"{side}.is_open"))
+            return inner.withColumn(side, F.coalesce("part", side)).select(*rows.columns)
+
+        whole = F.struct(F.lit(""), F.lit(None), F.lit(None), F.lit(True)).cast(parts.schema["part"].dataType)
+        here, there = F.col("here"), F.col("there")
+        pending, links = pairs.select("source", "target", whole.alias("here"), whole.alias("there")), []
+        while not links or not pending.isEmpty():
+            near = opened(opened(pending, "source", "here"), "target", "there")
+            near = near.where(self._within_radius(_spans(here["box"]), there["box"]))
+            near = near.withColumn("touch", self.are_neighbours(here["site"], there["site"]))
+            near = materialize(near.where(F.col("touch") | here["is_open"] | there["is_open"]), "near-blocks")
+            links.append(near.where("touch").select("source", "target").distinct())
+            pending = near.where(~F.col("touch")).drop("touch").join(links[-1], ["source", "target"], "left_anti")
+        return reduce(DataFrame.union, links)
+
     def may_reach(self, site: Column, box: Column) -> Column:
         """False if no site inside ``box`` can be a neighbour of ``site``."""
         return self._within_radius({axis: (km, km) for axis, km in cartesian_km(site).items()}, box)

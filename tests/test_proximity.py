@@ -61,6 +61,22 @@ def test_neighbourhoods_hold_each_neighbour_once_in_far_fewer_rows_than_pairs(sp
     assert around.blocks.count() < len(expected) / 2
 
 
+def test_crowds_touch_only_if_two_of_their_sites_do(spark):
+    grid = NeighbourGrid(50)
+    crowds = [scattered((48 + north, 11), 0.004, 150 + size) for size, north in enumerate([0, 0.4572, 0.4585, 0.6])]
+    places = [place for crowd in crowds for place in crowd]
+    numbers = F.lit([number for number, crowd in enumerate(crowds) for _ in crowd])[F.col("name")]
+    members = as_points(spark, places).select((grid.cell(F.col("site")) * 4 + numbers).alias("group"), "site")
+    rows = members.collect()
+    couples = [(one, other) for one in rows for other in rows if one.group < other.group]
+    pairs = {(one.group, other.group) for one, other in couples}
+    expected = {(one.group, other.group) for one, other in couples if kilometres(one.site, other.site) <= 50}
+    crowds_that_touch = [{source % 4, target % 4} for source, target in expected]
+    assert {0, 1} in crowds_that_touch and {0, 2} not in crowds_that_touch
+    found = grid.touching(members, frame(spark, [*pairs, (rows[0].group, -1)], "source bigint, target bigint"))
+    assert bag(found) == Counter(expected)
+
+
 def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
     nodes = random.Random(3).sample(range(10**6), 700)
     chain, hub, loose = nodes[:300], nodes[300:600], nodes[600:]
