@@ -7,15 +7,29 @@ from pyspark.sql import functions as F
 
 POSITION_BITS = 8
 
+# Packed ids are never less than this.
+_LEAST_PACKED = -(2**62)
+
+
+class LinkCollision(RuntimeError):
+    """Two lists have the same link id, so a join on it would attach foreign rows."""
+
 
 def link_id(parent_id: Column, position: Column) -> Column:
     """The id of the lists inside element ``position`` of the list with id ``parent_id``.
 
     The id depends on nothing but its two inputs, so a parent table and its child agree on it without a
     shuffle, on every run and after any task retry. The inputs are packed into one number, which cannot
-    collide; a plain 64-bit hash would, among billions of lists. Only what does not fit (a negative or
-    huge parent id, a position past 255) is hashed, into the negative numbers that packing never uses.
+    collide; a plain 64-bit hash would, among billions of lists. The library numbers documents densely, so that they
+    fit. Only a caller's id beyond 2^54 or a position past 255 is hashed, into numbers that packing never uses, and
+    those are checked for collisions when linked tables are written.
     """
-    fits = parent_id.between(0, 2 ** (63 - POSITION_BITS) - 1) & (position < 2**POSITION_BITS)
+    fits = parent_id.between(_LEAST_PACKED >> POSITION_BITS, 2 ** (63 - POSITION_BITS) - 1)
     packed = F.shiftleft(parent_id.cast("bigint"), POSITION_BITS).bitwiseOR(position)
-    return F.when(fits, packed).otherwise(F.xxhash64(parent_id, position).bitwiseOR(-(2**63)))
+    hashed = F.shiftrightunsigned(F.xxhash64(parent_id, position), 2).bitwiseOR(-(2**63))
+    return F.when(fits & (position < 2**POSITION_BITS), packed).otherwise(hashed)
+
+
+def is_hashed(link: Column) -> Column:
+    """Whether a link id is one of those that could collide."""
+    return link < _LEAST_PACKED

@@ -8,11 +8,11 @@ from dataclasses import dataclass, replace
 from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from stratiform.functions.links import link_id
+from stratiform.functions.links import LinkCollision, is_hashed, link_id
 from stratiform.functions.names import column, unused_name
 from stratiform.operators.flatten import Leaf, struct_leaves, table_leaves
 from stratiform.operators.joins import NamedTable
@@ -93,6 +93,18 @@ def relationalize(
     return tables
 
 
+def _store_checked(table: LinkedTable, folder: str) -> DataFrame:
+    """Store a table. Hashed ids are counted on the way, and compared only if there are any."""
+    if table.parent is None:
+        return store(table.frame, folder)
+    hashed, opens_hashed_list = Observation(), is_hashed(F.col("id")) & (F.col("index") == 0)
+    stored = store(table.frame.observe(hashed, F.count_if(opens_hashed_list).alias("lists")), folder)
+    if hashed.get.get("lists"):
+        if shared := stored.where(opens_hashed_list).groupBy("id").count().where(F.col("count") > 1).first():
+            raise LinkCollision(f"several lists of {table.name} have the id {shared.id}; give the documents dense keys")
+    return stored
+
+
 def write_linked_tables(tables: Iterable[LinkedTable], folder: str) -> dict[str, LinkedTable]:
     """Write each table as Parquet into a new folder of its name, and return the tables as stored.
 
@@ -106,7 +118,7 @@ def write_linked_tables(tables: Iterable[LinkedTable], folder: str) -> dict[str,
         # The root of documents that have no fields has no columns, which Parquet cannot hold.
         if not table.frame.columns:
             return table
-        return replace(table, frame=store(table.frame, f"{folder}/{quote(table.name, safe='')}"), traced=None)
+        return replace(table, frame=_store_checked(table, f"{folder}/{quote(table.name, safe='')}"), traced=None)
 
     in_thread = inheritable_thread_target(tables[0].frame.sparkSession)
     with ThreadPoolExecutor(max_workers=8) as pool:

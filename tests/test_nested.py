@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stratiform.functions.links import link_id
+from stratiform.functions.links import LinkCollision, link_id
 from stratiform.functions.names import quoted
 from stratiform.operators.flatten import flatten_structs, unnest
 from stratiform.operators.joins import NamedTable, join_null_safe
@@ -89,6 +89,14 @@ def test_link_ids_stay_distinct_beyond_what_can_be_packed(spark):
     assert len(bag(ids)) == len(pairs)
 
 
+def test_a_collision_of_hashed_link_ids_is_noticed(spark, tmp_path, monkeypatch):
+    documents = frame(spark, [(2**60, [[1]]), (2**61, [[2]])], "key bigint, grid array<array<int>>")
+    write_linked_tables(relationalize(documents, "key").values(), str(tmp_path / "sound"))
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(7).cast("bigint"))
+    with pytest.raises(LinkCollision, match="root_grid.val"):
+        write_linked_tables(relationalize(documents, "key").values(), str(tmp_path / "colliding"))
+
+
 def test_a_join_renames_the_left_one_of_two_equal_columns(spark):
     left = NamedTable("a", frame(spark, [(1, 2, "left")], "id int, link int, Note string"))
     right = NamedTable("b.c", frame(spark, [(2, "right"), (1, "other")], "id int, note string"))
