@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratiform.functions.clock import EPOCH
+from stratiform.functions.parsing import parse_event_time
 from stratiform.plans.ingest import plan_requests
 from stratiform.sources.tables import read_table
 
@@ -65,6 +67,8 @@ def landing_storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_landed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetches of 1 to 5 March 2024 for which the buckets hold no usable object."""
+    """The fetches, from the first to the last event time in the listing, for which the buckets hold no usable object."""
     feeds, versions = (read_table(spark, data_dir, name) for name in ("feeds", "landing_objects"))
-    return find_missing_objects(feeds, versions, datetime(2024, 3, 1), datetime(2024, 3, 5, 23))
+    event_time = parse_event_time(F.regexp_extract("object_key", r"([^/]*)\.json\z", 1))
+    first, last = versions.agg(F.min(event_time), F.max(event_time)).first()
+    return find_missing_objects(feeds.where(F.lit(first is not None)), versions, first or EPOCH, last or EPOCH)
