@@ -14,18 +14,22 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratiform import analytics, models, plans, streaming
 from stratiform.functions.clock import utc_now
 from stratiform.operators.relationalize import relationalize, write_linked_tables
 from stratiform.plans import crawl, curate, ingest, ledger, maintenance
+from stratiform.plans.archive import MonthlyArchive
 from stratiform.plans.increments import IncrementalCuration
 from stratiform.plans.workflow import DailyWorkflow
 from stratiform.schemas import FETCH_RESPONSE, RAW_DOCUMENT
 from stratiform.session import build_session
 from stratiform.sources.curated import curated_table, stored_curated_table
 from stratiform.sources.landing import LandingZone, read_loose_documents
+from stratiform.sources.storage import releasing_scratch
 from stratiform.streaming.job import read_inbox
+from stratiform.streaming.landed import AdoptedFolder, UnreadableObjects, stream_objects
 from stratiform.streaming.monitors import ForecastCheck, PressureAlerts, WindowSummary
 from stratiform.streaming.observations import ContinuousCuration, DistinctObservations, LatestConditions
 from stratiform.streaming.responses import DriftWatch, FeedSessions, ResponseRouter
@@ -46,12 +50,13 @@ STREAM_JOBS = {
 # The options of a command are the parameters of its function; this is how each one is read.
 OPTIONS = {
     "curated": {"metavar": "FOLDER", "help": "the curated table"},
+    "cutoff": {"type": date.fromisoformat, "help": "the first date that stays in the live table"},
     "database": {"help": "database of the catalog; created if it is missing"},
     "documents": {"metavar": "SOURCE", "help": "raw documents"},
     "end": {"type": datetime.fromisoformat, "help": "last UTC hour, like 2024-03-07T23:00"},
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute' or so"},
     "feeds": {"metavar": "SOURCE", "help": "settings of the feeds"},
-    "format": {"choices": ("parquet", "json"), "help": "format of the input files"},
+    "format": {"choices": ("parquet", "json"), "help": "format of the input rows; a landing zone needs none"},
     "input": {"metavar": "FOLDER", "help": "where the input files are"},
     "job": {"choices": tuple(STREAM_JOBS)},
     "landing": {"metavar": "FOLDER", "help": "the landing zone"},
@@ -64,7 +69,7 @@ OPTIONS = {
     "run_date": {"type": date.fromisoformat, "help": "make this one run instead of all that are due"},
     "run_id": {"help": "give the id of a run that stopped to resume it"},
     "start": {"type": datetime.fromisoformat, "help": "first UTC hour, like 2024-03-01"},
-    "statement": {"help": "a query in Spark SQL on the table 'observations'"},
+    "statement": {"help": "a query in Spark SQL; a curated folder is the table 'observations'"},
     "table": {"help": "name of the table within the database"},
     "tables": {"metavar": "FOLDER", "help": "folder with one <name>.parquet per input table"},
     "unkeyed": {"metavar": "FOLDER", "help": "where to keep new rows without an area or a time"},
@@ -125,6 +130,17 @@ def _import_files(spark: SparkSession, input: str, landing: str, location: str |
     LandingZone(spark, landing).put(read_loose_documents(spark, input, location))
 
 
+def _adopt(spark: SparkSession, database: str, input: str, output: str, every: str | None = None) -> None:
+    """Curate the new files of a folder with one JSON file per fetch, where they lie."""
+    folder = AdoptedFolder(spark, output, database, input)
+    is_first_run = not folder.files.exists()
+    folder.run()
+    if is_first_run:
+        folder.crawl()
+    if every:
+        folder.run(every)
+
+
 def _daily(spark: SparkSession, database: str, landing: str, output: str, run_id: str | None = None) -> None:
     """Crawl the landing zone, curate it and register the result."""
     run_id = run_id or f"{utc_now():%Y%m%dT%H%M%S}"
@@ -193,6 +209,18 @@ def _compact(spark: SparkSession, curated: str, output: str) -> None:
     maintenance.compact(stored_curated_table(spark, curated).read(), output)
 
 
+def _archive(spark: SparkSession, database: str, curated: str, output: str, cutoff: date) -> None:
+    """Move the partitions before a date out of a curated table into a monthly archive."""
+    print(MonthlyArchive(curated_table(spark, curated), output, database).run(cutoff))
+
+
+def _identified(rows: DataFrame) -> DataFrame:
+    """Fail on rows without the id in their first column, instead of taking them all for the same."""
+    name = rows.columns[0]
+    hint = f"an input row has no {name}; for a folder with one document per file, use the command 'adopt'"
+    return rows.withColumn(name, F.coalesce(name, F.raise_error(hint)))
+
+
 def _stream(
     spark: SparkSession,
     job: str,
@@ -202,17 +230,25 @@ def _stream(
     lookup: str | None = None,
     every: str | None = None,
 ) -> None:
-    """Run a streaming job on the files that have arrived in a folder, from where it last stopped."""
+    """Run a streaming job on what has arrived in a landing zone or a folder of rows, from where it last stopped."""
     job_type, schema, needed = STREAM_JOBS[job]
     if needed and not lookup:
         raise SystemExit(f"{job} needs {needed} as --lookup")
     fixed_tables = [read_source(spark, lookup)] if needed else []
-    job_type(spark, output, *fixed_tables).start(read_inbox(spark, input, schema, format), every).awaitTermination()
+    zone, queries = LandingZone(spark, input.rstrip("/").removesuffix("/objects")), []
+    if schema == RAW_DOCUMENT and zone.last_batch():
+        rows = ingest.documents_of(stream_objects(zone))
+        queries.append(UnreadableObjects(spark, f"{output}/unreadable").start(stream_objects(zone), every))
+    else:
+        rows = _identified(read_inbox(spark, input, schema, format))
+    for query in [job_type(spark, output, *fixed_tables).start(rows, every), *queries]:
+        query.awaitTermination()
 
 
-def _sql(spark: SparkSession, curated: str, statement: str, output: str | None = None) -> None:
-    """Query a curated folder with SQL."""
-    stored_curated_table(spark, curated).read().createOrReplaceTempView(crawl.CURATED_TABLE)
+def _sql(spark: SparkSession, statement: str, curated: str | None = None, output: str | None = None) -> None:
+    """Query the registered tables with SQL, or a curated folder, which is then listed as a whole."""
+    if curated:
+        stored_curated_table(spark, curated).read().createOrReplaceTempView(crawl.CURATED_TABLE)
     _deliver(spark.sql(statement), output)
 
 
@@ -234,6 +270,7 @@ COMMANDS = {
     "plan": _plan,
     "land": _land,
     "import-files": _import_files,
+    "adopt": _adopt,
     "daily": _daily,
     "ingest": _ingest,
     "crawl-raw": _crawl_raw,
@@ -246,6 +283,7 @@ COMMANDS = {
     "upsert": _upsert,
     "backfill": _backfill,
     "compact": _compact,
+    "archive": _archive,
     "stream": _stream,
     "sql": _sql,
     "query": _query,
@@ -281,4 +319,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     function, master, settings = COMMANDS[options.pop("command")], options.pop("master"), options.pop("conf")
     if "spark" in inspect.signature(function).parameters:
         options["spark"] = build_session(master, dict(settings or ()))
-    function(**options)
+    with releasing_scratch():
+        function(**options)

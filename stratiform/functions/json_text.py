@@ -3,16 +3,22 @@
 Spark's parsers stop after the first value and ignore the rest, and ``from_json`` accepts more than JSON by
 default. So the text is parsed strictly and inside a list, whose end is reached only if nothing trails the
 object. The expressions are SQL text because the raw table's view is made of them.
+
+Spark's JSON parser stops at 1,000 levels of nesting, two of which that list takes. So a body of more than 998 levels
+is unreadable, and is set aside like any other that is.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
+
+from stratiform.functions.names import column, quoted, text_literal
+from stratiform.session import exact_names
 
-from stratiform.functions.names import quoted, text_literal
-from stratiform.session import exact_names, with_defaults
+# A JSON string, with its content as a group.
+STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
@@ -37,7 +43,7 @@ def json_variant_sql(name: str) -> str:
     text = quoted(name)
     return (
         f"CASE WHEN {text} RLIKE r'\\A\\s*\\{{' "
-        f"AND get_json_object(concat('[', {text}, ',\"end of body\"]'), '$[1]') = 'end of body' "
+        f"AND get_json_object(concat('[[', {text}, ',\"end of body\"]]'), '$[0][1]') = 'end of body' "
         f"THEN try_parse_json({text}) END"
     )
 
@@ -52,15 +58,59 @@ def json_struct_sql(name: str, schema: StructType) -> str:
     return f"coalesce({_fitting_object_sql(name, schema)}, {careful})"
 
 
-def with_json(frame: DataFrame, name: str, target: str, schema: StructType | None = None) -> DataFrame:
-    """Add ``target``: the object in text column ``name`` under ``schema``, or else as a variant.
+def _with_variant_leaves(declared: DataType) -> DataType:
+    if isinstance(declared, StructType):
+        return StructType([StructField(field.name, _with_variant_leaves(field.dataType)) for field in declared])
+    return ArrayType(_with_variant_leaves(declared.elementType)) if isinstance(declared, ArrayType) else VariantType()
+
+
+def variant_as(value: Column, declared: DataType) -> Column:
+    """A variant in a declared shape of lists, structs and text. Whatever is of another JSON kind becomes null."""
+
+    def settle(part: Column, shape: DataType) -> Column:
+        if isinstance(shape, ArrayType):
+            return F.transform(part, lambda element: settle(element, shape.elementType))
+        if isinstance(shape, StructType):
+            fields = [settle(part[field.name], field.dataType).alias(field.name) for field in shape]
+            return F.when(part.isNotNull(), F.struct(*fields))
+        return F.when(~F.schema_of_variant(part).rlike("^(OBJECT|ARRAY)"), part.try_cast(shape))
+
+    # Inside the lambda, the cast is made once and not for every field.
+    return F.transform(F.array(value.try_cast(_with_variant_leaves(declared))), lambda cast: settle(cast, declared))[0]
+
+
+def _declared(name: str, schema: StructType) -> Column:
+    """The object in column ``name`` under a schema whose scalars are all text.
 
-    The value passes through a one-element ``explode``. Catalyst does not inline expressions across
-    that, so a body is parsed once however many filters and columns use it.
+    ``from_json`` gives a list or an object in the place of text as its JSON, which looks like a name such as ``[12]``.
+    So it is trusted only where no text begins with a bracket, and a variant tells the kinds apart for the other bodies.
+    Numbers are put into quotes first, since a variant would round their digits.
     """
-    decoded = json_variant_sql(name) if schema is None else json_struct_sql(name, schema)
-    with exact_names(with_defaults(frame.sparkSession)):
-        return frame.withColumn(target, F.explode(F.array(F.expr(decoded))))
+    fitting = F.array(F.expr(_fitting_object_sql(name, schema)))
+    plain = F.get(F.filter(fitting, lambda body: ~F.to_json(body).rlike(r'"[\[{]')), 0)
+    as_text = F.regexp_replace(column(name), rf"{STRING}|(-?\d[-+.\deE]*)", '"$1$2"')
+    return F.coalesce(plain, F.when(is_json_object(name), variant_as(F.try_parse_json(as_text), schema)))
+
+
+def _with_decoded(frame: DataFrame, target: str, decoded: Column) -> DataFrame:
+    """Catalyst inlines nothing across a one-element ``explode``, so a body is parsed once however often it is used."""
+    return frame.withColumn(target, F.explode(F.array(decoded)))
+
+
+def with_declared(frame: DataFrame, name: str, target: str, schema: StructType) -> DataFrame:
+    """Add ``target``: the object in text column ``name`` under a schema of lists, structs and text; null if unreadable.
+
+    Text stays as it is, numbers keep their digits, and a value of the wrong kind is absent. No body depends on another.
+    """
+    with exact_names(frame.sparkSession):
+        return _with_decoded(frame, target, _declared(name, schema))
+
+
+def with_json(frame: DataFrame, name: str, target: str, schema: StructType | None = None) -> DataFrame:
+    """Add ``target``: the object in text column ``name`` under an inferred ``schema``, or else as a variant."""
+    with exact_names(frame.sparkSession):
+        decoded = json_variant_sql(name) if schema is None else json_struct_sql(name, schema)
+        return _with_decoded(frame, target, F.expr(decoded))
 
 
 def json_kind(encoded: Column) -> Column:

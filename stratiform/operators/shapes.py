@@ -15,8 +15,11 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
+from stratiform.functions.json_text import is_json_object
+from stratiform.functions.names import column
 from stratiform.schemas import BIGINT, TEXT, record
 
 # Tasks receive the code below with their work, so executors need no copy of the package.
@@ -36,46 +39,38 @@ def _shapes(values: Iterable) -> tuple[Shape, ...]:
     return tuple([_KINDS.get(type(v)) or (v if type(v) is tuple else (None, _shapes(v))) for v in values])
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _shape_of(text: str | None, decoder: json.JSONDecoder) -> Shape:
-    """The shape of a body. One that is no JSON object has that of an empty object."""
-    try:
-        shape = decoder.decode(text or "")
-    except (ValueError, RecursionError):
-        shape = None
-    return shape if type(shape) is tuple else ((), ())
-
-
-def _tally(document: Shape) -> list[tuple[bytes, str, int]]:
+def _tally(document: dict) -> list[tuple[bytes, str, int]]:
     counts = Counter()
-    pending = list(zip(*document))
+    pending = list(document.items())
     while pending:
-        path, shape = pending.pop()
-        if type(shape) is str:
-            counts[path, shape] += 1
-        elif shape[0] is None:
+        path, value = pending.pop()
+        if type(value) is list:
             counts[path, "array"] += 1
-            pending += [(f"{path}[]", element) for element in shape[1]]
-        else:
+            pending += [(f"{path}[]", element) for element in value]
+        elif type(value) is dict:
             counts[path, "object"] += 1
-            pending += [(f"{path}.{name}", field) for name, field in zip(*shape)]
+            pending += [(f"{path}.{name}", field) for name, field in value.items()]
+        else:
+            counts[path, _KINDS[type(value)]] += 1
     # An escape in a name may be half of a surrogate pair, which UTF-8 cannot hold.
-    return [(path.encode(errors="replace"), kind, count) for (path, kind), count in counts.items()]
+    return sorted((path.encode(errors="replace"), kind, count) for (path, kind), count in counts.items())
 
 
 def _describe(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """The digest of each text's shape, and the paths of each shape beside the first text that has it."""
-    decoder = json.JSONDecoder(object_hook=lambda obj: (tuple(obj), _shapes(obj.values())), parse_constant=_refuse)
+    """The digest of each JSON object's shape, and the paths of each shape beside the first object that has it."""
+    decoder = json.JSONDecoder(object_hook=lambda obj: (tuple(obj), _shapes(obj.values())))
     known: dict[Shape, bytes] = {}
     digests, paths = [], []
     for text in texts.to_pylist():
-        shape = _shape_of(text, decoder)
-        digest, tally = known.get(shape), None
+        try:
+            shape = decoder.decode(text)
+            digest = known.get(shape)
+        except RecursionError:
+            # A shape only spares the tally, which needs no recursion. So very deep lists go by their own text.
+            shape, digest = text, known.get(text)
+        tally = None
         if digest is None:
-            tally = sorted(_tally(shape))
+            tally = _tally(json.loads(text))
             digest = known[shape] = hashlib.blake2b(repr(tally).encode(), digest_size=16).digest()
         digests.append(digest)
         paths.append(tally)
@@ -96,4 +91,6 @@ def with_shape(bodies: DataFrame, text: str) -> DataFrame:
             yield batch.drop_columns([text]).append_column("shape", digests).append_column("paths", paths)
 
     paths = ArrayType(record(path=TEXT, kind=TEXT, occurrences=BIGINT))
-    return bodies.mapInArrow(condense, record(bodies.drop(text).schema, shape=BinaryType(), paths=paths))
+    schema = record(bodies.drop(text).schema, shape=BinaryType(), paths=paths)
+    readable = F.when(is_json_object(text), F.make_valid_utf8(column(text))).otherwise("{}")
+    return bodies.withColumn(text, readable).mapInArrow(condense, schema)

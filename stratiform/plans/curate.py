@@ -25,7 +25,7 @@ from stratiform.plans.documents import (
     rows_of_condition,
 )
 from stratiform.schemas import AREA_NUMBERS, DOCUMENT, MEASURES
-from stratiform.sources.catalog import register_folder, scratch_database
+from stratiform.sources.catalog import register, scratch_database
 from stratiform.sources.curated import count_by_partition, curated_table, side_by_side
 from stratiform.sources.partitioned import PartitionedTable
 from stratiform.sources.storage import materialize, scratch_folder
@@ -35,7 +35,8 @@ from stratiform.sources.tables import read_table, table_path
 def curate(spark: SparkSession, database: str, table: str, output_folder: str) -> PartitionedTable:
     """The main job: curate a raw table of the catalog into ``output_folder``.
 
-    A run replaces what earlier runs wrote, so reprocessing everything never piles up copies.
+    A run replaces what earlier runs wrote, so reprocessing everything never piles up copies. Partitions that
+    are left without rows are retired and logged.
     """
     curated = curated_table(spark, output_folder)
     curated.overwrite(curated_rows(read_raw_table(spark, database, table, OBSERVATION_PATHS)))
@@ -75,8 +76,9 @@ def verdict() -> Column:
 
 
 def curate_strictly(documents: DataFrame, output_folder: str, quarantine_folder: str) -> DataFrame:
-    """Curate the sound documents and add the others, whole, to a quarantine partitioned by verdict.
+    """Curate the sound documents and put the others, whole, into a quarantine partitioned by verdict.
 
+    A run replaces both outputs, so a document that has been corrected leaves the quarantine.
     Returns each document's ``verdict`` and the number of curated rows written for it.
     """
     spark = documents.sparkSession
@@ -89,7 +91,7 @@ def curate_strictly(documents: DataFrame, output_folder: str, quarantine_folder:
         documents.withColumn("verdict", verdict()).withColumns({**unread, "rows_written": rows_written}), "judged"
     )
     faulty = judged.where(~is_sound).drop("rows_written")
-    PartitionedTable(spark, quarantine_folder, faulty.schema, ("verdict",)).append_unseen(faulty, ["document_id"])
+    PartitionedTable(spark, quarantine_folder, faulty.schema, ("verdict",)).overwrite(faulty)
     curated_table(spark, output_folder).overwrite(curated_rows(judged.where(is_sound)))
     return judged.select("document_id", "verdict", "rows_written")
 
@@ -107,7 +109,7 @@ def curate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job on the raw documents and return the 26-column table that it wrote."""
     database = scratch_database(spark)
     schema = read_table(spark, data_dir, "raw_documents").schema
-    register_folder(spark, database, RAW_TABLE, table_path(data_dir, "raw_documents"), schema)
+    register(PartitionedTable(spark, table_path(data_dir, "raw_documents"), schema), database, RAW_TABLE)
     return curate(spark, database, RAW_TABLE, scratch_folder(spark, "curated")).read()
 
 

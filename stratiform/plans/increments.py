@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stratiform.functions.clock import date_of, hours, moment
-from stratiform.plans.documents import curated_rows
-from stratiform.schemas import BIGINT, CURATED_COLUMNS, CURATED_PARTITIONS, DATE, TEXT, record
+from stratiform.functions.clock import date_of, hours
+from stratiform.plans.documents import OBSERVATION_LISTS, curated_rows
+from stratiform.schemas import BIGINT, CURATED_PARTITIONS, DATE, TEXT, record
 from stratiform.sources import storage
 from stratiform.sources.curated import curated_table
 from stratiform.sources.partitioned import PartitionedTable
@@ -27,10 +27,6 @@ def run_date_of(landed_at: Column) -> Column:
     return date_of(landed_at + hours(24 - RUN_HOUR))
 
 
-def _start_of(run_date: date) -> Column:
-    return moment(datetime.combine(run_date, time(RUN_HOUR)))
-
-
 @dataclass(frozen=True)
 class IncrementalCuration:
     """Appends to a curated table, and remembers in ``progress_folder`` how far it has come.
@@ -38,24 +34,25 @@ class IncrementalCuration:
     A run is marked as started before it writes and as completed once all its rows are in the table. The
     rows of a document are the same on every attempt, ids included, so a run that was stopped is finished
     by appending the rows that the table does not hold yet. No file is ever rewritten.
+
+    Progress is the ids of the documents that each run took, not a time. So a document that shows up after the run
+    that was due for it is taken by the next one.
     """
 
     table: PartitionedTable
     progress_folder: str
 
     def run(self, documents: DataFrame, run_date: date) -> None:
-        """Curate what landed between the last completed run and that of ``run_date``."""
-        self._make_runs(documents.where(F.col("landed_at") < _start_of(run_date)), F.lit(run_date))
+        """Curate what landed before the run of ``run_date`` and no completed run has taken."""
+        self._make_runs(documents, run_date, run_date)
 
     def catch_up(self, documents: DataFrame, now: datetime | None = None) -> None:
-        """Make, in order, every daily run that ``documents`` call for. The input is read only once.
+        """Make, in order, every daily run that ``documents`` call for.
 
         While documents are still landing, pass the UTC time as ``now``: runs that start later are left
         open, so that they get what lands until then.
         """
-        if now is not None:
-            documents = documents.where(F.col("landed_at") < _start_of((now - timedelta(hours=RUN_HOUR)).date()))
-        self._make_runs(documents, run_date_of(F.col("landed_at")))
+        self._make_runs(documents, None, now and (now - timedelta(hours=RUN_HOUR)).date())
 
     def history(self) -> DataFrame:
         """What each completed run added to each partition, and the partition's size after it."""
@@ -67,6 +64,10 @@ class IncrementalCuration:
     def _receipts(self) -> PartitionedTable:
         return self._by_run(f"{self.progress_folder}/receipts", RECEIPT)
 
+    @property
+    def _taken(self) -> PartitionedTable:
+        return self._by_run(f"{self.progress_folder}/taken", record(document_id=BIGINT, due=DATE, run_date=DATE))
+
     def _by_run(self, folder: str, schema: StructType) -> PartitionedTable:
         return PartitionedTable(self.table.spark, folder, schema, ("run_date",))
 
@@ -77,23 +78,46 @@ class IncrementalCuration:
     def _mark(self, state: str, run_date: date) -> None:
         storage.write_marker(self.table.spark, f"{self.progress_folder}/{state}/{run_date}")
 
-    def _make_runs(self, documents: DataFrame, run_date: Column) -> None:
+    def _untaken(self, documents: DataFrame, completed: list[date]) -> DataFrame:
+        """The documents that no completed run took.
+
+        Both sides are first summed up by the run that was due, which needs only their ids and no shuffle of them. Then
+        ids are compared just for the few days whose sums differ.
+        """
+        taken = self._taken.read().where(F.col("run_date").isin(completed))
+
+        def summary(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("due").agg(F.count("*"), F.bit_xor(F.xxhash64("document_id")))
+
+        has_changed = F.col("due").isin([row.due for row in summary(documents).subtract(summary(taken)).collect()])
+        return documents.where(has_changed).join(taken.where(has_changed), ["document_id", "due"], "left_anti")
+
+    def _make_runs(self, documents: DataFrame, first_run: date | None, last_run: date | None) -> None:
+        def in_time(run_date: Column) -> Column:
+            return run_date <= F.lit(last_run) if last_run else F.lit(True)
+
+        documents = documents.withColumn("due", run_date_of(F.col("landed_at"))).where(in_time(F.col("due")))
         if completed := self._marked("completed"):
-            documents = documents.where(F.col("landed_at") >= _start_of(completed[-1]))
-        rows = curated_rows(documents.withColumn("run_date", run_date), [*CURATED_COLUMNS, "document_id", "run_date"])
-        backlog = self._by_run(storage.scratch_folder(self.table.spark, "backlog"), rows.schema)
-        backlog.append(rows)
-        receipts = backlog.read().groupBy("run_date", *CURATED_PARTITIONS).agg(
+            documents = self._untaken(documents, completed)
+            first_run = max(first_run or date.min, completed[-1] + timedelta(days=1))
+        run_date = F.greatest("due", F.lit(first_run))
+        # The new documents are stored, so that the rows and the progress come from one reading of a growing input.
+        lists = [name for name in OBSERVATION_LISTS if "." not in name]
+        new = documents.where(in_time(run_date)).select("document_id", "due", *lists, run_date.alias("run_date"))
+        backlog = self._by_run(storage.scratch_folder(self.table.spark, "backlog"), new.schema)
+        backlog.append(new)
+        rows = curated_rows(backlog.read(), [*CURATED_PARTITIONS, "document_id", "run_date"])
+        receipts = rows.groupBy("run_date", *CURATED_PARTITIONS).agg(
             F.count_distinct("document_id").alias("documents"), F.count("*").alias("rows_added")
         )
         self._receipts.overwrite_partitions(receipts)
+        self._taken.overwrite_partitions(backlog.read())
         for day in sorted(backlog.slices_of(backlog.read())):
-            self._append(backlog.read_slices([day]).select(*CURATED_COLUMNS), day)
+            self._append(curated_rows(backlog.read_slices([day])), day)
 
     def _append(self, rows: DataFrame, run_date: date) -> None:
         if self._marked("started")[-1:] != self._marked("completed")[-1:]:
-            self.table.recover()
-            rows = rows.exceptAll(self.table.read_slices(self.table.slices_of(rows)))
+            rows = self.table.missing(rows)
         self._mark("started", run_date)
         self.table.append(rows)
         self._mark("completed", run_date)

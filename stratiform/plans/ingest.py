@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratiform.functions.clock import date_of, event_time_text, first_whole_hour, hour_number, hour_start, moment
-from stratiform.functions.json_text import with_json
+from stratiform.functions.json_text import with_declared
 from stratiform.functions.parsing import parse_event_time
-from stratiform.operators.conform import conform
 from stratiform.operators.joins import join_totals
 from stratiform.plans.documents import OBSERVATION_FIELDS, main_fields
 from stratiform.schemas import DOCUMENT, narrowed
-from stratiform.sources.landing import LANDED_OBJECT, LandingZone, object_path
+from stratiform.sources.landing import LandingZone, object_path
 from stratiform.sources.storage import scratch_folder
 from stratiform.sources.tables import read_table
 
@@ -102,6 +101,12 @@ def _with_key(responses: DataFrame, bucket: Column, raw_path: Column) -> DataFra
     )
 
 
+def with_object_keys(responses: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The responses of known feeds, with the ``bucket`` and ``path`` that each is stored under if it succeeded."""
+    known = responses.join(feeds.select("feed_id", "bucket", "raw_path"), "feed_id")
+    return _with_key(known, F.col("bucket"), F.col("raw_path"))
+
+
 def _store(keyed: DataFrame, landing_folder: str) -> LandingZone:
     zone = LandingZone(keyed.sparkSession, landing_folder)
     zone.put(keyed.where(succeeded()))
@@ -117,9 +122,8 @@ def land(responses: DataFrame, feeds: DataFrame, landing_folder: str) -> DataFra
     other; ``is_current`` marks the one that the zone now holds. Responses of unknown feeds are ignored.
     Landing the same responses again changes nothing.
     """
-    known = responses.join(feeds.select("feed_id", "bucket", "raw_path"), "feed_id")
-    keyed = _with_key(known, F.col("bucket"), F.col("raw_path"))
-    return _replies(keyed, _store(keyed, landing_folder).objects_near(keyed.where(succeeded())))
+    keyed = with_object_keys(responses, feeds)
+    return _replies(keyed, _store(keyed, landing_folder).current_keys(keyed.where(succeeded())))
 
 
 def land_per_feed(responses: DataFrame, landing_folder: str) -> LandingZone:
@@ -157,28 +161,27 @@ def decode_landed(objects: DataFrame, fields: Iterable[str] = tuple(DOCUMENT.fie
     ``readable`` tells whether the body is one JSON object. If it is not, the document's lists are null.
     The raw text stays in ``content`` either way.
     """
-    declared, document = narrowed(DOCUMENT, fields), F.col("document")
-    lists = [conform(document[field.name], field.dataType, field.dataType).alias(field.name) for field in declared]
-    return with_json(objects, "content", "document", declared).select(
-        *objects.columns, document.isNotNull().alias("readable"), *lists
+    decoded = with_declared(objects, "content", "document", narrowed(DOCUMENT, fields))
+    return decoded.select(*objects.columns, F.col("document").isNotNull().alias("readable"), "document.*")
+
+
+def documents_of(objects: DataFrame, fields: Iterable[str] = tuple(DOCUMENT.fieldNames()), *kept: str) -> DataFrame:
+    """The readable ones of a table or stream of landed objects as raw documents, with their columns ``kept``."""
+    decoded = decode_landed(objects, fields).where("readable")
+    return decoded.select(
+        F.col("response_id").alias("document_id"),
+        "feed_id",
+        "location",
+        parse_event_time(F.col("event_time")).alias("fetched_at"),
+        F.col("received_at").alias("landed_at"),
+        *[name for name in DOCUMENT.fieldNames() if name in decoded.columns],
+        *kept,
     )
 
 
-def provenance_of(landed: Column) -> list[Column]:
-    """The columns that tell where a raw document came from, given its landed object as a struct."""
-    return [
-        landed["response_id"].alias("document_id"),
-        landed["feed_id"].alias("feed_id"),
-        landed["location"].alias("location"),
-        parse_event_time(landed["event_time"]).alias("fetched_at"),
-        landed["received_at"].alias("landed_at"),
-    ]
-
-
 def landed_documents(zone: LandingZone) -> DataFrame:
     """The readable objects of a landing zone as raw documents under the declared schema."""
-    decoded = decode_landed(zone.objects.read()).where("readable")
-    return decoded.select(*provenance_of(F.struct(*LANDED_OBJECT.fieldNames())), *DOCUMENT.fieldNames())
+    return documents_of(zone.objects())
 
 
 def request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +200,7 @@ def scan_landed_json(spark: SparkSession, data_dir: str) -> DataFrame:
     zone = land_every_body(read_table(spark, data_dir, "fetch_responses"), scratch_folder(spark, "landing"))
     shown = ("areaName", "localObsTimeStamp", "temp_C")
     fields = [*(OBSERVATION_FIELDS[name].source for name in shown), "weather.date"]
-    return decode_landed(zone.objects.read(), fields).select(
+    return decode_landed(zone.objects(), fields).select(
         "response_id",
         "readable",
         F.array_size("current_condition").alias("conditions"),

@@ -30,7 +30,7 @@ def _stored_outcomes(zone: LandingZone) -> DataFrame:
     outcome = F.when(gives_rows, "curated").when(F.col("readable"), "rowless").otherwise("unreadable")
     inner_lists = [path for path in OBSERVATION_LISTS if "." in path]
     landed = (
-        decode_landed(zone.objects.read(), inner_lists)
+        decode_landed(zone.objects(), inner_lists)
         .withColumn("curated_rows", fanout())
         .withColumns({"outcome": outcome, "content": F.when(~gives_rows, F.col("content"))})
         .select("response_id", "location", "outcome", "content", "curated_rows")

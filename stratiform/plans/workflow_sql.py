@@ -7,3 +7,23 @@ SELECT * FROM {SUCCESSFUL_RESPONSES}
 QUALIFY row_number() OVER (PARTITION BY feed_id, event_time ORDER BY received_at DESC, response_id DESC) = 1)"""
 
 DAILY_WORKFLOW = f"SELECT * FROM {curated(documents=decoded(LANDED_RESPONSES))}"
+
+
+def uploads(direction: str) -> str:
+    """A subquery with the first (``ASC``) or the last (``DESC``) upload to each bucket and path."""
+    return f"""(
+    SELECT response.*, bucket, raw_path || '/' || event_time || '.json' AS path
+    FROM {SUCCESSFUL_RESPONSES} AS response JOIN feeds USING (feed_id)
+    QUALIFY row_number() OVER (PARTITION BY bucket, path ORDER BY received_at {direction}, response_id {direction}) = 1)"""
+
+
+WORKFLOW_AFTER_OVERWRITES = f"""
+WITH runs(run) AS (VALUES (1), (2), (3)),
+made AS (
+    SELECT 1 AS run, areaName, localObsDate, temp_C FROM {curated(documents=decoded(uploads("ASC")))}
+    UNION ALL
+    SELECT run, areaName, localObsDate, temp_C FROM {curated(documents=decoded(uploads("DESC")))} JOIN runs ON run > 1)
+SELECT runs.run, areaName, localObsDate, count(*) FILTER (made.run = runs.run) AS row_count,
+       sum(temp_C) FILTER (made.run = runs.run)::BIGINT AS temp_sum
+FROM made JOIN runs ON made.run <= runs.run GROUP BY ALL
+"""

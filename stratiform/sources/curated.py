@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratiform.schemas import CURATED, CURATED_PARTITIONS
-from stratiform.session import with_defaults
+from stratiform.sources.folders import with_full_values
 from stratiform.sources.partitioned import PartitionedTable
-from stratiform.sources.storage import own_scratch_folder
+from stratiform.sources.storage import names_in, scratch_folder
 
 # One task writes a month of an area, so that a job creates and commits far fewer area folders than days.
 _CLUSTERS = ("areaName", "trunc(localObsDate, 'month')")
 
+# Discovery holds the file names of this many areas at a time.
+_AREAS_AT_ONCE = 500
+
 
 def curated_table(spark: SparkSession, folder: str, schema: StructType = CURATED) -> PartitionedTable:
     """The curated table in ``folder``. Null and empty area names share a partition and read as null."""
-    return PartitionedTable(spark, folder, schema, CURATED_PARTITIONS, cluster_by=_CLUSTERS)
+    return PartitionedTable(spark, folder, schema, CURATED_PARTITIONS, cluster_by=_CLUSTERS, free_text=("areaName",))
 
 
 def stored_curated_table(spark: SparkSession, folder: str) -> PartitionedTable:
@@ -30,20 +33,18 @@ def stored_curated_table(spark: SparkSession, folder: str) -> PartitionedTable:
     The partition columns keep their declared types, because guessing them from folder names would turn the
     area ``0412`` into a number. Columns beyond the declared ones come last.
     """
-    table = curated_table(spark, folder)
-    if not table.has_partitions():
-        return table
-    found = with_defaults(spark).read.parquet(folder, mergeSchema=True).schema
-    fields = [CURATED[field.name] if field.name in CURATED_PARTITIONS else field for field in found]
-    places = {name: place for place, name in enumerate(CURATED.fieldNames())}
-    fields.sort(key=lambda field: places.get(field.name, len(places)))
-    return replace(table, schema=StructType(fields))
+    areas = [name for name in names_in(spark, folder) if name.startswith(f"{CURATED_PARTITIONS[0]}=")]
+    return reduce(PartitionedTable.widened, batched(areas, _AREAS_AT_ONCE), curated_table(spark, folder))
+
+
+def registered_rows(spark: SparkSession, name: str) -> DataFrame:
+    """The rows of a curated table of the catalog, with the area names in full."""
+    return with_full_values(spark.table(name), CURATED_PARTITIONS)
 
 
 def scratch_curated_table(rows: DataFrame) -> PartitionedTable:
     """Lay curated rows out as a new table in scratch space."""
-    folder = own_scratch_folder(rows.sparkSession, "curated")
-    table = replace(curated_table(rows.sparkSession, folder.path), own=folder)
+    table = curated_table(rows.sparkSession, scratch_folder(rows.sparkSession, "curated"))
     table.append(rows)
     return table
 

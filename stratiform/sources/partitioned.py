@@ -1,38 +1,30 @@
 """A table kept as a folder of partitioned files, with writes that are safe to stop and repeat.
 
 All writing is done by Spark's own file writer, which either adds files or puts new rows in the place of a
-partition's old ones. Nothing else in a caller's folder is ever removed. A table has one writer at a time.
+partition's old ones. The library itself removes nothing from a caller's folder: the files of a partition that has lost
+its last row are moved to ``_retired``, and kept there. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
+from itertools import compress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType, TimestampType
+from pyspark.sql.types import StructType
 
+from stratiform.functions.clock import utc_now
+from stratiform.functions.parsing import empty_as_null
 from stratiform.operators.joins import join_null_safe
-from stratiform.schemas import BIGINT, TEXT, record
-from stratiform.session import with_defaults
-from stratiform.sources import storage
+from stratiform.schemas import TEXT, record
+from stratiform.sources import folders, storage
 from stratiform.sources.tables import empty_table
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-_FILE = record(path=TEXT, modificationTime=TimestampType(), length=BIGINT, content=BinaryType())
-
-
-class StalePartitions(RuntimeError):
-    """A write would leave partitions without rows, in a folder from which the library may not remove files."""
-
-    def __init__(self, folder: str, listing: str) -> None:
-        super().__init__(
-            f"{folder} has partitions for which there are no rows any more. Remove the files that the Parquet "
-            f"table {listing} lists and run the job again, or write to a new folder."
-        )
-        self.listing = listing
+_LOG = logging.getLogger(__name__)
 
 
 def is_among(value: Column, values: Collection) -> Column:
@@ -59,8 +51,7 @@ class PartitionedTable:
     gets few files; adaptive execution shares an oversized cluster among several tasks. Without any, each
     task writes the rows it has, which suits tables with few partitions.
 
-    A partition that loses its last row is dropped only if this run made the folder, and says so in ``own``.
-    In any other folder that raises :class:`StalePartitions`.
+    The partition columns in ``free_text`` may hold any text, even one that cannot name a folder.
     """
 
     spark: SparkSession
@@ -70,7 +61,12 @@ class PartitionedTable:
     format: str = "parquet"
     cluster_by: tuple[str, ...] = ()
     rows_per_file: int | None = None
-    own: storage.OwnFolder | None = None
+    free_text: tuple[str, ...] = ()
+
+    @property
+    def stored_schema(self) -> StructType:
+        """The columns in the folder: the table's, and those for text that cannot name a folder."""
+        return record(self.schema, **{name + folders.IN_FULL: TEXT for name in self.free_text})
 
     def exists(self) -> bool:
         """Whether anything was written yet."""
@@ -82,14 +78,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows, in the declared column order; none if nothing was written yet."""
-        return self._load([self.folder])
-
-    def files(self) -> DataFrame:
-        """The partition, ``path`` and ``length`` of every data file, from a listing alone."""
-        schema = record(_FILE, StructType([self.schema[name] for name in self.partition_by]))
-        listing = replace(self, schema=schema, format="binaryFile")
-        files = listing.read() if self.has_partitions() else empty_table(self.spark, schema)
-        return files.select(*self.partition_by, "path", "length")
+        return self._load([self.folder] if self.exists() else [])
 
     def slices_of(self, rows: DataFrame) -> set:
         """The slices that ``rows`` fall into."""
@@ -99,11 +88,30 @@ class PartitionedTable:
         """The stored rows of the given slices. No file of another slice is opened."""
         return self._load(self._folders_of(slices)).where(is_among(F.col(self.partition_by[-1]), slices))
 
-    def widened(self, slices: Collection) -> PartitionedTable:
-        """This table with the undeclared columns added that files of ``slices`` have, so a rewrite keeps them."""
-        stored = self._open(self._folders_of(slices), None)
-        found = [] if stored is None else stored.schema.fields
-        undeclared = [field for field in found if field.name not in self.schema.fieldNames()]
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The paths, within the table, of the partitions that ``rows`` fall into."""
+        return sorted(folders.partition_path(row.asDict()) for row in self._folder_values(rows).collect())
+
+    def stored_among(self, partitions: Sequence[str]) -> list[str]:
+        """Those of some partitions that have a folder. No other part of the table is listed."""
+        found = storage.for_each_path(lambda path: storage.exists(self.spark, f"{self.folder}/{path}"), partitions)
+        return list(compress(partitions, found))
+
+    def read_partitions(self, stored: Sequence[str]) -> DataFrame:
+        """The rows of some stored partitions."""
+        return self._load([f"{self.folder}/{path}" for path in stored])
+
+    def widened(self, stored: Sequence[str]) -> PartitionedTable:
+        """This table with the undeclared columns added that the files in some of its folders have."""
+        paths = [f"{self.folder}/{path}" for path in stored]
+        try:
+            found = self.spark.read.load(paths, self.format, mergeSchema=True, recursiveFileLookup=True).schema
+        except AnalysisException as error:
+            # That is how Spark says that the folders hold no files.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self
+        undeclared = [field for field in found if field.name not in self.stored_schema.fieldNames()]
         return replace(self, schema=StructType(self.schema.fields + undeclared))
 
     def unseen(self, rows: DataFrame, key: Sequence[str], slices: Collection | None = None) -> DataFrame:
@@ -113,11 +121,17 @@ class PartitionedTable:
         self.recover()
         return join_null_safe(rows, self._stored_near(rows, slices), key, "left_anti")
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the table's columns, shuffled as they should be for writing."""
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """What is left to do of an ``append`` of ``rows`` that was stopped. Only their own partitions are read."""
+        self.recover()
+        rows = rows.select(*self.schema.fieldNames())
+        return rows.exceptAll(self.read_partitions(self.stored_among(self.partitions_of(rows))))
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the columns of the folder, shuffled as they should be for writing."""
         if self.cluster_by:
             rows = rows.withColumn("_cluster", F.hash(*map(F.expr, self.cluster_by))).hint("rebalance", "_cluster")
-        return rows.select(*self.schema.fieldNames())
+        return folders.with_folder_values(rows.select(*self.schema.fieldNames()), self.free_text)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
@@ -133,35 +147,55 @@ class PartitionedTable:
             raise ValueError(f"{self.folder} has no partitions that could be replaced")
         self._write(rows, "overwrite" if self.exists() else "append")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. The old rows stay readable until all new ones are written."""
-        if not self.exists():
-            self.append(rows)
-            return
+    def overwrite(self, rows: DataFrame) -> list[str]:
+        """Put ``rows`` in the place of all that earlier calls wrote, and return the partitions that this retired.
+
+        The old rows stay readable until all new ones are written. Each call notes its partitions in ``_written``
+        before it writes any, so the next knows them without a listing, even after a stop, and touches no others.
+        """
         self.recover()
-        old_files = storage.materialize(self.files(), "files")
-        self.overwrite_partitions(rows)
-        self._drop(self._droppable(self.files().join(old_files, "path", "left_semi")))
+        rows = storage.materialize(rows.select(*self.schema.fieldNames()), "rows")
+        filled = self._partitions_in(rows)
+        written = PartitionedTable(self.spark, f"{self.folder}/_written/partitions", filled.schema)
+        is_rerun, earlier = written.exists(), written.read()
+        written.append(filled.subtract(earlier))
+        self._write(rows, "overwrite" if self.has_partitions() else "append")
+        return self.retire(self.partitions_of(earlier.subtract(filled))) if is_rerun else []
+
+    def retire(self, partitions: Sequence[str], into: str | None = None) -> list[str]:
+        """Take the data files of some partitions out of the table, and return the partitions that had any.
+
+        They are kept under their old paths in a new folder inside ``into``, by default the table's ``_retired``.
+        """
+        target = storage.OwnFolder.inside(self.spark, into or f"{self.folder}/_retired", f"{utc_now():%Y%m%dT%H%M%S}")
+
+        def move_out(partition: str) -> bool:
+            names = storage.names_in(self.spark, f"{self.folder}/{partition}")
+            data = [f"{partition}/{name}" for name in names if name.startswith("part-")]
+            for path in [partition] if data and len(data) == len(names) else data:
+                storage.move(self.spark, f"{self.folder}/{path}", f"{target.path}/{path}")
+            return bool(data)
+
+        retired = list(compress(partitions, storage.for_each_path(move_out, partitions)))
+        if retired:
+            _LOG.warning("retired %d partitions of %s to %s", len(retired), self.folder, target.path)
+        return retired
 
     def rewrite_partitions(self, rows: DataFrame, replacing: DataFrame | None = None, change: str = "") -> None:
         """Like :meth:`overwrite_partitions`, for rows that are computed from the table itself.
 
         Spark replaces a partition by deleting it and moving the new one in, and a stop in between would
         lose rows. So the new content is first staged beside the partitions; from then on :meth:`recover`
-        can finish the job. Partitions listed in ``replacing`` are dropped if ``rows`` has nothing for them.
+        can finish the job. Partitions listed in ``replacing`` are retired if ``rows`` has nothing for them.
         """
         stage = storage.OwnFolder.inside(self.spark, f"{self.folder}/_staged", "rewrite")
         staged = storage.store(rows.select(*self.schema.fieldNames()), f"{stage.path}/rows")
-        stale = None
         if replacing is not None:
-            emptied = replacing.select(*self.partition_by).subtract(staged.select(*self.partition_by).distinct())
-            if not emptied.isEmpty():
-                stale = self._droppable(join_null_safe(self.files(), emptied, self.partition_by, "left_semi"))
+            storage.store(self._partitions_in(replacing).subtract(self._partitions_in(staged)), f"{stage.path}/emptied")
         if change:
             storage.write_marker(self.spark, f"{stage.path}/change/{change}")
         storage.write_marker(self.spark, f"{stage.path}/ready")
         self._publish(stage.path, staged)
-        self._drop(stale)
         stage.discard()
 
     def merge(
@@ -198,50 +232,44 @@ class PartitionedTable:
             if "ready" in markers and "published" not in markers:
                 self._publish(stage, self.spark.read.parquet(f"{stage}/rows"))
 
+    @property
+    def _text_partitions(self) -> list[str]:
+        return [name for name in self.partition_by if self.schema[name].dataType == TEXT]
+
+    def _partitions_in(self, rows: DataFrame) -> DataFrame:
+        values = rows.select(*self.partition_by)
+        return values.withColumns({name: empty_as_null(F.col(name)) for name in self._text_partitions}).distinct()
+
+    def _folder_values(self, rows: DataFrame) -> DataFrame:
+        return folders.with_folder_values(self._partitions_in(rows), self.free_text).select(*self.partition_by)
+
     def _stored_near(self, rows: DataFrame, slices: Collection | None) -> DataFrame:
         return self.read_slices(self.slices_of(rows) if slices is None else slices)
 
     def _publish(self, stage: str, rows: DataFrame) -> None:
         replace(self, schema=rows.schema).overwrite_partitions(rows)
+        if storage.exists(self.spark, f"{stage}/emptied"):
+            self.retire(self.partitions_of(self.spark.read.parquet(f"{stage}/emptied")))
         for change in storage.names_in(self.spark, f"{stage}/change"):
             storage.write_marker(self.spark, f"{self.folder}/_applied/{change}")
         storage.write_marker(self.spark, f"{stage}/published")
 
-    def _droppable(self, files: DataFrame) -> DataFrame | None:
-        """A stored list of ``files``, or ``None`` if there are none. Fails unless this run made them."""
-        if files.isEmpty():
-            return None
-        listing = storage.OwnFolder.inside(self.spark, f"{self.folder}/_stale", "files").path
-        files = storage.store(files, listing)
-        if self.own is None:
-            raise StalePartitions(self.folder, listing)
-        return files
-
-    def _drop(self, files: DataFrame | None) -> None:
-        if files is not None:
-            for file in files.toLocalIterator():
-                self.own.discard_file(file.path)
-
     def _folders_of(self, slices: Collection) -> list[str]:
-        """Glob patterns that cover ``slices``. Dates and numbers name their folders, so no others are listed."""
-        if any(isinstance(value, str) for value in slices):
-            return [self.folder]
-        prefix = "=*/".join(self.partition_by)
-        return [f"{self.folder}/{prefix}={NULL_PARTITION if value is None else value}" for value in slices]
-
-    def _open(self, patterns: list[str], schema: StructType | None) -> DataFrame | None:
-        patterns = [pattern for pattern in patterns if storage.has_match(self.spark, pattern)]
-        if not patterns:
-            return None
-        reader = with_defaults(self.spark).read.options(basePath=self.folder, mergeSchema=schema is None)
-        return reader.load(patterns, self.format, schema)
-
-    def _load(self, patterns: list[str]) -> DataFrame:
-        stored = self._open(patterns, self.schema)
-        return empty_table(self.spark, self.schema) if stored is None else stored.select(*self.schema.fieldNames())
+        """Glob patterns for the stored ``slices``. Dates and numbers name their folders, so no others are listed."""
+        *above, name = self.partition_by
+        steps = "".join(f"/{outer}=*" for outer in above)
+        patterns = [f"{self.folder}{steps}/{folders.partition_path({name: value})}" for value in slices]
+        patterns = [self.folder] if name in self._text_partitions else patterns
+        return [pattern for pattern in patterns if storage.has_match(self.spark, pattern)]
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        stored = self.spark.read.load(paths, self.format, self.stored_schema, basePath=self.folder)
+        return folders.with_full_values(stored, self.free_text).select(*self.schema.fieldNames())
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         options = {"partitionOverwriteMode": "dynamic", **storage.WRITE_OPTIONS.get(self.format, {})}
         if self.rows_per_file:
             options["maxRecordsPerFile"] = str(self.rows_per_file)
-        self.clustered(rows).write.save(self.folder, self.format, mode, list(self.partition_by), **options)
+        self.as_stored(rows).write.save(self.folder, self.format, mode, list(self.partition_by), **options)

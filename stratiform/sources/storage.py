@@ -6,6 +6,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
 
@@ -28,6 +32,12 @@ WRITE_OPTIONS = {
     "json": {"compression": "lz4", "timestampNTZFormat": JSON_TIME_FORMAT},
 }
 
+# Calls to a file system mostly wait for it, so this many are made at a time.
+_CALLS_AT_ONCE = 8
+
+# The scratch folders that this thread has made in its innermost :func:`releasing_scratch` block.
+_TO_RELEASE: ContextVar[list[OwnFolder]] = ContextVar("to_release")
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -61,6 +71,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_name(spark: SparkSession, folder: str, pattern: str = "*") -> str | None:
+    """The greatest of the names directly inside ``folder`` that match a glob pattern."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    found = system.globStatus(location)
+    return found[len(found) - 1].getPath().getName() if found else None
+
+
 def count_names(spark: SparkSession, folder: str, pattern: str) -> int:
     """How many names directly inside ``folder`` match a glob pattern."""
     system, location = _locate(spark, folder)
@@ -75,6 +92,21 @@ def ensure_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a path that is free, on the same file system."""
+    system, location = _locate(spark, path)
+    _, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"{path} cannot be moved to {target}")
+
+
+def for_each_path[T](action: Callable[[str], T], paths: Iterable[str]) -> list[T]:
+    """The results of a call to the file system for each path."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        return list(pool.map(action, paths))
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file."""
     system, location = _locate(spark, path)
@@ -107,13 +139,6 @@ class OwnFolder:
         system, location = _locate(self.spark, self.path)
         system.delete(location, True)
 
-    def discard_file(self, path: str) -> None:
-        """Remove one file that was written into the folder."""
-        if not qualified(self.spark, path).startswith(f"{qualified(self.spark, self.path)}/"):
-            raise ValueError(f"{path} does not lie in {self.path}")
-        system, location = _locate(self.spark, path)
-        system.delete(location, False)
-
 
 @cache
 def _local_scratch_root() -> str:
@@ -135,14 +160,23 @@ def scratch_root(spark: SparkSession) -> str:
     return _local_scratch_root()
 
 
-def own_scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder in the shared scratch space."""
-    return OwnFolder.inside(spark, scratch_root(spark), label)
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder in the shared scratch space."""
-    return own_scratch_folder(spark, label).path
+    folder = OwnFolder.inside(spark, scratch_root(spark), label)
+    _TO_RELEASE.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. No DataFrame from it may be used afterwards."""
+    outer = _TO_RELEASE.set(made := [])
+    try:
+        yield
+    finally:
+        _TO_RELEASE.reset(outer)
+        for folder in made:
+            folder.discard()
 
 
 def store(frame: DataFrame, folder: str) -> DataFrame:

@@ -12,15 +12,21 @@ from pyspark.sql.types import StructType
 
 from stratiform.functions.clock import hour_number
 from stratiform.sources.partitioned import PartitionedTable
-from stratiform.sources.storage import scratch_folder
+from stratiform.sources.storage import releasing_scratch, scratch_folder
 
 # A backlog is worked off in batches of this much input, so that a stop never costs more than one of them.
 BATCH_BYTES = 64 * 2**30
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType, format: str = "parquet") -> DataFrame:
-    """The files that arrive in a folder, as a stream under a declared schema."""
-    return spark.readStream.load(folder, format, schema, maxBytesPerTrigger=BATCH_BYTES)
+def read_inbox(
+    spark: SparkSession, folder: str, schema: StructType, format: str = "parquet", **options: str
+) -> DataFrame:
+    """The files that arrive in a folder, as a stream under a declared schema.
+
+    By default Spark would pass over a file that is a week older than the newest, and a line that is no JSON.
+    """
+    strict = {"maxBytesPerTrigger": BATCH_BYTES, "maxFileAge": "36500d", "mode": "FAILFAST"}
+    return spark.readStream.load(folder, format, schema, **strict, **options)
 
 
 @dataclass(frozen=True)
@@ -43,6 +49,13 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return self.writer(stream).trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
+    def files_of(self, batch: int) -> DataFrame:
+        """The ``path`` of each input file of a batch, from the checkpoint. Only that tells of empty files."""
+        entries = f"{self.folder}/checkpoint/sources/0/{{{batch},{batch}.compact}}"
+        log = self.spark.read.json(entries, "path string, batchId long")
+        unescaped = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+        return log.where(F.col("batchId") == batch).select(unescaped.alias("path"))
+
 
 class TableJob(StreamJob):
     """A job that works each batch into stored tables."""
@@ -59,7 +72,8 @@ class TableJob(StreamJob):
         def handle(rows: DataFrame, number: int) -> None:
             rows.persist()
             try:
-                self.absorb(rows, f"batch-{number}")
+                with releasing_scratch():
+                    self.absorb(rows, f"batch-{number}")
             finally:
                 rows.unpersist()
 

@@ -30,7 +30,7 @@ class ContinuousCuration(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         table = self.curated
-        rows = table.clustered(curated_rows(stream, table.schema.fieldNames()))
+        rows = table.as_stored(curated_rows(stream, table.schema.fieldNames()))
         options = {"path": table.folder, **WRITE_OPTIONS[table.format]}
         return rows.writeStream.format(table.format).partitionBy(*table.partition_by).options(**options)
 

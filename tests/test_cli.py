@@ -1,12 +1,15 @@
 """The command line runs the jobs from files to files."""
 
+import json
+import os
 import shlex
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stratiform.cli import main
-from tests.builders import at, bag, body, document, documents
+from tests.builders import at, bag, body, document, documents, lists, response, responses
 
 
 @pytest.fixture
@@ -57,6 +60,46 @@ def test_a_stream_of_json_files(spark, run, tmp_path):
     assert bag(spark.read.parquet(f"{tmp_path}/latest/conditions"), "document_id") == {(1,): 1}
 
 
+def test_a_stream_follows_the_landing_zone(spark, run, odd_dir, tmp_path):
+    for hour, contents in enumerate([[body(), "<html>"], [body(), json.dumps(lists("Westwick"), indent=2)]]):
+        log = [response(2 * hour + place, text, at(hour + place / 2)) for place, text in enumerate(contents)]
+        responses(spark, *log).write.parquet(f"{tmp_path}/log", "append")
+        run(f"land --responses ~/log --feeds {odd_dir}/feeds.parquet --landing ~/landing")
+        run("stream --job curate --input ~/landing --output ~/out")
+    assert bag(spark.read.parquet(f"{tmp_path}/out/curated"), "id") == Counter([(0,), (512,), (768,)])
+    assert bag(spark.read.parquet(f"{tmp_path}/out/unreadable/objects"), "content") == {("<html>",): 1}
+
+
+def test_a_folder_with_one_file_per_fetch_is_curated_where_it_lies(spark, run, database, tmp_path):
+    bucket = tmp_path / "the fetcher's" / "a+b %41"
+    (bucket / "raw").mkdir(parents=True)
+
+    def leave(hour, content):
+        (bucket / f"raw/2024-03-02T{hour}:00:00Z.json").write_text(content)
+        return f"raw/2024-03-02T{hour}:00:00Z.json"
+
+    command = f'adopt --database {database} --input "~/the fetcher\'s" --output ~/out'
+    first, empty = leave(10, body()), leave(11, "")
+    run(command)
+    equal, indented = leave(12, body()), leave(13, json.dumps(lists(None), indent=2))
+    os.utime(bucket / equal, (0, 0))
+    run(command)
+    run(command)
+
+    assert bag(spark.table(f"{database}.observations"), "bucket", "path", "id", "areaName") == Counter(
+        [(bucket.name, first, 256, "Eastwick"), (bucket.name, equal, 768, "Eastwick"), (bucket.name, indented, 1024, None)]
+    )
+    assert bag(spark.read.parquet(f"{tmp_path}/out/files").where("NOT readable"), "path") == {(empty,): 1}
+    assert (first, "20") in bag(spark.sql(f"SELECT _landing.path, current_condition[0].temp_C FROM {database}.raw_documents"))
+
+
+def test_documents_are_not_mistaken_for_rows_with_an_id(run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "noon.json").write_text(body())
+    with pytest.raises(StreamingQueryException, match="use the command 'adopt'"):
+        run("stream --job curate --input ~/inbox --format json --output ~/out")
+
+
 def test_named_queries_are_listed_and_shown(run, odd_dir, capsys):
     run("queries")
     assert "wind_rose" in capsys.readouterr().out

@@ -6,13 +6,15 @@ from pathlib import Path
 
 import pytest
 
+from stratiform.plans import archive
 from stratiform.plans.crawl import crawl_curated, look_up_area
-from stratiform.plans.curate import curate_strictly
+from stratiform.plans.curate import curate, curate_strictly
 from stratiform.plans.documents import curated_rows
 from stratiform.plans.increments import IncrementalCuration
 from stratiform.plans.maintenance import append_with_description, backfill, compact, upsert
 from stratiform.plans.reshape import archive_slim
-from stratiform.schemas import CURATED
+from stratiform.schemas import CURATED, DOCUMENT
+from stratiform.sources.catalog import register
 from stratiform.sources.curated import curated_table
 from stratiform.sources.partitioned import PartitionedTable
 from tests.builders import NOON, Stop, area, at, bag, data_files, document, documents, reading, readings, stop, values
@@ -162,3 +164,50 @@ def test_a_lookup_opens_no_file_of_another_partition(spark, table, database):
             # Corrupted on purpose: reading this file would fail the query.
             Path(table.folder, path).write_text("no Parquet file")
     assert bag(look_up_area(spark, name, "O'Hara", date(2024, 3, 1), date(2024, 3, 3)), "copies") == {(2,): 1}
+
+
+def test_a_corrected_document_leaves_the_quarantine(spark, table, tmp_path):
+    quarantine = str(tmp_path / "quarantine")
+    curate_strictly(documents(spark, document(1), document(2, "Westwick", temp_C="N/A")), table.folder, quarantine)
+    curate_strictly(documents(spark, document(1, ""), document(2, "Westwick")), table.folder, quarantine)
+    assert bag(table.read(), "id") == {(512,): 1}
+    assert bag(spark.read.parquet(quarantine), "document_id", "verdict") == {(1, "no_name"): 1}
+
+
+def test_equal_documents_without_ids_get_different_ones(spark, table, database, tmp_path):
+    raw = PartitionedTable(spark, str(tmp_path / "raw"), DOCUMENT)
+    raw.append(documents(spark, document(1), document(1), document(1, "Westwick")).coalesce(1))
+    register(raw, database, "raw")
+    assert bag(curate(spark, database, "raw", table.folder).read(), "id") == Counter([(0,), (256,), (512,)])
+
+
+def test_updates_open_no_file_of_another_partition(spark, table, database, tmp_path):
+    table.append(readings(spark, reading("{x,y}*"), reading("Westwick"), reading("Westwick", None)))
+    name = crawl_curated(spark, database, table.folder)
+    for path in files_of(table, "Westwick"):
+        # Corrupted on purpose: reading this file or its footer would fail the job.
+        Path(table.folder, path).write_text("no Parquet file")
+    upsert(table, documents(spark, document(1, "{x,y}*", temp_C="1")), str(tmp_path / "unkeyed"))
+    backfill(table, documents(spark, document(2, "{x,y}*", temp_C="2")))
+    append_with_description(spark, database, table.folder, documents(spark, document(3, "O'${a}\\", localObsDateTime="")))
+    found = bag(spark.table(name).where("areaName <> 'Westwick'"), "areaName", "temp_C", "weatherDesc")
+    assert found == Counter([("{x,y}*", 1, None), ("{x,y}*", 2, None), ("O'${a}\\", 20, "Sunny")])
+
+
+@pytest.mark.parametrize("step", [(PartitionedTable, "retire"), (archive, "forget_partitions")], ids=lambda step: step[1])
+def test_archiving_survives_a_stop_and_leaves_recent_partitions_alone(spark, table, database, tmp_path, monkeypatch, step):
+    old = [reading(name, at(-24 * days)) for name in ("Eastwick", "Eastwick", None, "x" * 300) for days in (1, 3)]
+    rows = readings(spark, *old, reading("Westwick"), reading("Westwick", None))
+    table.append(rows)
+    untouched = files_of(table, "Westwick")
+    monthly = archive.MonthlyArchive(table, str(tmp_path / "archive"), database)
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(*step, stop)
+        monthly.run(NOON.date())
+
+    both = spark.table(monthly.run(NOON.date()))
+    assert bag(both, *rows.columns) == bag(rows)
+    assert bag(both, "tier") == {("archive",): 8, ("live",): 2}
+    assert data_files(table.folder) == untouched
+    assert spark.sql(f"SHOW PARTITIONS {database}.observations").count() == 2
+    assert spark.sql(f"SHOW PARTITIONS {database}.observations_archive").count() == 2

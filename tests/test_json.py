@@ -7,7 +7,7 @@ import pytest
 
 from stratiform.analytics.drift import profile_fields, rescue_fields
 from stratiform.functions.json_text import is_json_object, with_json
-from stratiform.operators.inference import infer_schema, leaf_columns
+from stratiform.operators.inference import MAX_DEPTH, infer_schema, leaf_columns
 from stratiform.operators.relationalize import write_linked_tables
 from stratiform.operators.shapes import with_shape
 from stratiform.plans.ingest import decode_landed
@@ -102,3 +102,23 @@ def test_json_of_unknown_shape_is_split_and_stored(spark, tmp_path, texts, expec
     tables = relationalize_json(bodies(spark, texts), "response_id", "content")
     with exact_names(spark):
         assert bag(list_columns(write_linked_tables(tables.values(), str(tmp_path)))) == Counter(expected)
+
+
+def test_very_deep_bodies_are_readable_and_profiled_alike(spark):
+    texts = ['{"top": 1, "a":' + "[" * depth + "]" * depth + "}" for depth in (994, 997, 998)]
+    log = bodies(spark, [*texts, '{"top": 1, "b":' + '{"b":' * 994 + "1" + "}" * 995])
+    decoded = with_json(log, "content", "value").orderBy("response_id")
+    readable = decoded.select(is_json_object("content"), decoded["value"].isNotNull())
+    assert list(map(tuple, readable.collect())) == [(True, True), (True, True), (False, False), (True, True)]
+    documents = dict(profile_fields(log).select("field_path", "documents").collect())
+    assert (documents["top"], documents["a" + "[]" * 996], documents[".".join("b" * 995)]) == (3, 1, 1)
+
+
+def test_what_lies_too_deep_for_a_schema_is_split_off_as_text(spark, tmp_path):
+    log = bodies(spark, ['{"s": "]}[", "a":' + '{"a":' * 599 + '"}"' + "}" * 599 + ', "z": 1.5}'])
+    deepest = ".".join("a" * MAX_DEPTH)
+    assert dict(leaf_columns(infer_schema(log, "content"))) == {"s": "string", deepest: "string", "z": "double"}
+    tables = relationalize_json(log, "response_id", "content")
+    with exact_names(spark):
+        root = write_linked_tables(tables.values(), str(tmp_path))["root"].frame.first()
+    assert root[deepest].count("{") == 600 - MAX_DEPTH

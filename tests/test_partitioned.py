@@ -2,7 +2,6 @@
 
 import shutil
 from collections import Counter
-from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stratiform.schemas import BIGINT, TEXT, record
 from stratiform.sources import storage
-from stratiform.sources.partitioned import PartitionedTable, StalePartitions
+from stratiform.sources.partitioned import PartitionedTable
 from tests.builders import Stop, bag, data_files, frame, stop
 
 SCHEMA = record(amount=BIGINT, part=TEXT)
@@ -48,40 +47,46 @@ def test_unseen_rows_are_added_once(table, rows):
     assert bag(table.read()) == Counter([(1, "a"), (2, "a"), (None, None)])
 
 
-def test_stale_partitions_of_a_callers_folder_are_reported_and_kept(spark, table, rows):
-    table.overwrite(rows((1, "a"), (2, "b")))
-    notes = Path(table.folder, "_notes.txt")
-    notes.write_text("not the table's")
-    with pytest.raises(StalePartitions) as raised:
-        table.overwrite(rows((3, "a")))
-    assert bag(spark.read.parquet(raised.value.listing), "part") == Counter([("b",)])
-    assert bag(table.read()) == Counter([(3, "a"), (2, "b")])
-    assert notes.exists()
+def test_an_overwrite_retires_its_own_stale_partitions_and_touches_nothing_else(spark, table, rows, caplog):
+    table.overwrite(rows((1, "a"), (2, "b %"), (3, None)))
+    rows((9, "foreign")).write.parquet(table.folder, "append", ["part"])
+    notes = [Path(table.folder, "_notes.txt"), Path(table.folder, "part=b %25", "_notes.txt")]
+    for note in notes:
+        note.write_text("not the table's")
+
+    assert table.overwrite(rows((4, "a"))) == ["part=__HIVE_DEFAULT_PARTITION__", "part=b %25"]
+    assert "retired 2 partitions" in caplog.text
+    assert table.overwrite(rows((5, "a"))) == []
+    assert bag(table.read()) == Counter([(5, "a"), (9, "foreign")])
+    assert all(note.exists() for note in notes)
+    (retired,) = Path(table.folder, "_retired").iterdir()
+    assert bag(spark.read.parquet(str(retired)), "amount", "part") == Counter([(2, "b %"), (3, None)])
+
+
+def test_an_overwrite_retires_what_a_stopped_one_has_written(table, rows, monkeypatch):
+    table.overwrite(rows((1, "a")))
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(PartitionedTable, "retire", stop)
+        table.overwrite(rows((2, "b")))
+    table.overwrite(rows())
+    assert table.read().isEmpty()
 
 
-def test_a_rewrite_that_would_leave_a_stale_partition_changes_nothing(table, rows):
+def test_a_rewrite_retires_an_emptied_partition_even_after_a_stop(table, rows, monkeypatch):
     table.append(rows((1, "a"), (2, "b")))
-    with pytest.raises(StalePartitions):
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(PartitionedTable, "retire", stop)
         table.rewrite_partitions(rows((3, "a")), replacing=table.read())
     table.recover()
-    assert bag(table.read()) == Counter([(1, "a"), (2, "b")])
-
-
-def test_stale_partitions_are_dropped_from_a_folder_that_the_run_made(spark, table, rows):
-    folder = storage.own_scratch_folder(spark, "table")
-    table = replace(table, folder=folder.path, own=folder)
-    table.overwrite(rows((1, "a"), (2, "b %"), (3, None)))
-    table.overwrite(rows((4, "a")))
-    assert bag(table.read()) == Counter([(4, "a")])
+    assert bag(table.read()) == Counter([(3, "a")])
 
 
-def test_an_own_folder_removes_nothing_outside_itself(spark, tmp_path):
-    other = tmp_path / "other.txt"
-    other.write_text("kept")
-    folder = storage.OwnFolder.inside(spark, str(tmp_path), "own")
-    with pytest.raises(ValueError, match="does not lie in"):
-        folder.discard_file(f"{folder.path}/../other.txt")
-    assert other.exists()
+def test_only_the_scratch_folders_made_in_a_block_are_released(spark, rows):
+    before = storage.materialize(rows((1, "a")), "before")
+    with storage.releasing_scratch():
+        inside = storage.materialize(before, "inside").inputFiles()
+    assert inside and not any(storage.exists(spark, path) for path in inside)
+    assert before.count() == 1
 
 
 def test_a_merge_that_stopped_while_swapping_a_partition_is_finished_once(table, rows, monkeypatch):
