@@ -62,7 +62,8 @@ def _sum_scores(
         shorter = counts
     log_scores = np.bincount(words.rows, np.log10(scores), rows.num_rows).astype(float)
     n_matched = np.bincount(words.rows[shorter > 0], minlength=rows.num_rows)
-    return pa.table({"doc_id": rows["doc_id"], "n_words": words.counts, "n_matched": n_matched, "log_score": log_scores})
+    sums = {"n_words": words.counts, "n_matched": n_matched, "log_score": log_scores}
+    return pa.table({"doc_id": rows["doc_id"], **sums})
 
 
 def score_documents(
@@ -72,7 +73,7 @@ def score_documents(
     backoff: float = BACKOFF,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """For each row its ``doc_id``, ``n_words``, ``n_matched`` n-grams of the full order, ``log_score`` and ``perplexity``.
+    """Each row's ``doc_id``, ``n_words``, ``n_matched`` n-grams of full order, ``log_score`` and ``perplexity``.
 
     A word scores the count of the longest known n-gram that ends with it, divided by that of the n-gram's context, and
     times ``backoff`` for each longer one that is unknown. An unknown word counts as seen ``backoff`` times. The

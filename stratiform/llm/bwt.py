@@ -71,10 +71,10 @@ def merge(shards: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.ndarr
     A suffix's common prefix is the number of symbols, up to ``depth``, that it shares with the suffix before it. The
     end of a string equals nothing.
 
-    The interleave lists the rows of all shards, each shard's in their own order. If it is right for the first h symbols,
-    dealing its rows out by the symbol before them makes it right for h + 1. Two neighbours then share h + 1 symbols
-    if they were dealt to the same symbol from the same interval of equal h symbols. Only an interval that one pass
-    has split can split others in the next, so the passes soon get short, however long the repeats are.
+    The interleave lists the rows of all shards, each shard's in their own order. If it is right for the first h
+    symbols, dealing its rows out by the symbol before them makes it right for h + 1. Two neighbours then share h + 1
+    symbols if they were dealt to the same symbol from the same interval of equal h symbols. Only an interval that one
+    pass has split can split others in the next, so the passes soon get short, however long the repeats are.
     """
     bases = offsets_of([len(shard.symbols) for shard in shards])
     symbols = np.concatenate([shard.symbols for shard in shards])

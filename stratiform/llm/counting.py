@@ -115,7 +115,7 @@ def partitions_for(*corpora: Blocks) -> int:
 def explode_keys(
     blocks: Blocks, entries_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], n_parts: int
 ) -> DataFrame:
-    """The entries of all blocks by partition. ``entries_of`` gives the keys of a block's tally, and a value for each."""
+    """The entries of all blocks by partition. ``entries_of`` gives a block's tallied keys and a value for each."""
 
     def explode(block: int, rows: pa.RecordBatch) -> pa.RecordBatch:
         keys, values = entries_of(rows)

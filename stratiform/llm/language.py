@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stratiform.llm.arrays import bytes_of, offsets_of, struct_lists
 from stratiform.llm.blocks import text_batches
-from stratiform.llm.runtime import for_python_tasks
+from stratiform.llm.runtime import for_python_tasks, ship_package
 from stratiform.llm.words import Words, clean_text
 from stratiform.sources.tables import read_table
 
@@ -138,7 +138,7 @@ class LanguageModel:
     uses_script: np.ndarray
 
     def _word_scores(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``scores[language, word]``, the best being 0; each word's letters; and whether any language has its script."""
+        """``scores[language, word]``, the best being 0; each word's letters; and whether its script is known."""
         offsets, scripts, buckets = _spell(words)
         spelled = np.flatnonzero(scripts)
         scores = np.zeros((len(self.languages), len(words)), np.float32)
@@ -226,7 +226,9 @@ def identify(model: LanguageModel, text: Column, penalty: float = SWITCH_PENALTY
     that is null or has no letter is ``und`` with a score of 0. Words in a script that no language uses count for
     none. Ties go to the commoner language. Each row is judged by its text alone, so equal texts agree.
     """
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    spark = SparkSession.active()
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf(PREDICTION)
     def predict(texts: pa.Array) -> pa.Array:

@@ -118,17 +118,19 @@ def _buckets(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Itera
     bands, n_samples = similarity.bands, similarity.bands * similarity.band_samples
     for vectors in batches:
         keys, weights, offsets = _sets(vectors)
-        samples = [consistent_samples(keys[start:end], weights[start:end], n_samples) for start, end in pairwise(offsets)]
+        sets = [slice(start, end) for start, end in pairwise(offsets)]
+        samples = [consistent_samples(keys[own], weights[own], n_samples) for own in sets]
         buckets = np.tile(np.arange(bands, dtype=np.uint64), vectors.num_rows)
         for sample in np.array(samples, np.uint64).reshape(-1, similarity.band_samples).T:
             buckets = mix(buckets) + sample
         rows = np.repeat(np.arange(vectors.num_rows), bands)
         load = np.maximum(np.diff(offsets) / similarity.slice_shingles, 1 / similarity.slice_nodes).clip(max=1)
-        yield pa.record_batch({"bucket": buckets.view(np.int64), "node": vectors["node"].take(rows), "load": load[rows]})
+        names = ["bucket", "node", "load"]
+        yield pa.record_batch([buckets.view(np.int64), vectors["node"].take(rows), load[rows]], names)
 
 
 def _neighbourhoods(vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``leader`` with every ``node`` of the buckets that it is the least of, and the node's ``load`` on a slice."""
+    """Each ``leader`` with every ``node`` of the buckets that it is the least of, and its ``load`` on a slice."""
     banded = vectors.mapInArrow(partial(_buckets, similarity), "bucket long, node binary, load double")
     banded = materialize(banded, "buckets")
     leaders = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
@@ -209,7 +211,9 @@ def _classified(blocks: Blocks, similarity: Similarity) -> DataFrame:
     return rows.select("rank.*", F.col("first.doc_id").alias("class_id"), is_first.alias("kept"))
 
 
-def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def duplicate_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """For each row its ``doc_id``, its ``class_id``, which is the least id of its class, and whether it is ``kept``.
 
     Shingles are runs of lower-cased words from the whole text, and weigh their count times their ``idf``. Exactly one

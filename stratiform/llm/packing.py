@@ -153,8 +153,8 @@ def pack(
     """One row per sequence: its ``n_tokens``, its ``ids`` padded to ``window``, and the ``pieces`` that they come from.
 
     ``ids`` holds little-endian unsigned 32-bit numbers. A piece is the ``length`` ids from ``start`` of a document of
-    ``doc_tokens`` ids, and lies at ``offset`` in the sequence. Every id is in exactly one piece. Documents that agree in
-    the columns ``related_by``, nulls included, are sharded together; other columns are ignored.
+    ``doc_tokens`` ids, and lies at ``offset`` in the sequence. Every id is in exactly one piece. Documents that agree
+    in the columns ``related_by``, nulls included, are sharded together; other columns are ignored.
 
     A null or empty text is just the end id, and a long text runs over several sequences. Null and repeated ids are
     packed like others. A repeated row is packed each time, and apart from itself as long as its shard has other

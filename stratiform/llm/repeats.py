@@ -105,8 +105,8 @@ def _home(values: np.ndarray, blocks: np.ndarray, offsets: np.ndarray) -> np.nda
 
 
 def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    content = data.tobytes()
-    return pa.array([content[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())], pa.binary())
+    content, ends = data.tobytes(), starts + lengths
+    return pa.array([content[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
 def _passages(width: int, block: int, docs: pa.RecordBatch, found: pa.Table) -> pa.Table:
@@ -130,7 +130,7 @@ def _passages(width: int, block: int, docs: pa.RecordBatch, found: pa.Table) ->
 
 
 def _merge_passages(width: int, passages: pa.Table) -> pa.Table:
-    """The runs of windows that an earlier document of this merge has, and with their bytes those that are still open."""
+    """The runs of windows that an earlier document of this merge has, and with their bytes those left ``open``."""
     data, offsets = bytes_of(passages["bytes"])
     text = np.insert(data.astype(np.min_scalar_type(int(data.max()) + 1)) + 1, offsets[1:], 0)
     owners = np.repeat(np.arange(passages.num_rows), np.diff(offsets) + 1)
@@ -188,7 +188,8 @@ def _repeated_ranges(blocks: Blocks, width: int, merge_bytes: int) -> DataFrame:
 
     loads = materialize(passages.groupBy("home").agg(F.sum(F.length("bytes")).alias("load")), "homes")
     n_merges = (loads.agg(F.sum("load")).first()[0] or 0) // merge_bytes + 1
-    crowded = loads.where(F.col("load") > merge_bytes).select("home", F.ceil(F.col("load") / merge_bytes).alias("splits"))
+    splits = F.ceil(F.col("load") / merge_bytes)
+    crowded = loads.where(splits > 1).select("home", splits.alias("splits"))
     salt = F.pmod(F.xxhash64("block", "start"), "splits")
     dealt = passages.join(materialize(crowded, "crowded"), "home", "left").withColumns(
         {"merge": F.pmod(F.xxhash64("home", salt), F.lit(n_merges)), "is_split": F.col("splits").isNotNull()}

@@ -3,36 +3,39 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
-from functools import cache
 from pathlib import Path
+from weakref import WeakSet
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 import stratiform
 from stratiform.session import overriding
-from stratiform.sources.storage import qualified, scratch_folder, scratch_root, write_bytes
+from stratiform.sources.storage import qualified, scratch_root, write_bytes
 
+_SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
-@cache
-def _ship_package(context: SparkContext) -> None:
-    package = Path(stratiform.__file__).parent
-    if not package.is_dir():
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the session's executors import this package. If it came as an archive, they have it already."""
+    package, context = Path(stratiform.__file__).parent, spark.sparkContext
+    if context in _SUPPLIED or not package.is_dir():
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in package.rglob("*.py"):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    spark = SparkSession.active()
-    path = f"{scratch_folder(spark, 'package')}.zip"
+    path = f"{scratch_root(spark)}/package-{uuid.uuid4().hex}.zip"
     write_bytes(spark, path, content.getvalue())
     context.addPyFile(qualified(spark, path))
+    _SUPPLIED.add(context)
 
 
 def for_python_tasks(frame: DataFrame) -> DataFrame:
-    """``frame``, once its executors can import this package. One that came as an archive is there already."""
-    _ship_package(frame.sparkSession.sparkContext)
+    """``frame``, once its executors can import this package."""
+    ship_package(frame.sparkSession)
     return frame
 
 

@@ -3,9 +3,9 @@
 A store is a folder that holds:
 
 - ``shard-<n>.bin``: nothing but ids, little-endian, in ascending order of ``n`` and of ``doc_id``.
-- ``index-<n>.bin``: for the keys that hash to ``n``, the byte length of a minimal perfect hash function, that function,
-  and one ``_ENTRY`` per slot. Keys are not stored; an entry's fingerprint tells whether it belongs to the key asked for.
-- ``keys``: a Parquet table of all keys. A key is a ``doc_id`` and a ``copy``, which counts the rows with that id from 0.
+- ``index-<n>.bin``: for the keys that hash to ``n``, the byte length of a minimal perfect hash function, that
+  function, and one ``_ENTRY`` per slot. An entry's fingerprint tells whether it belongs to the key asked for.
+- ``keys``: a Parquet table of all keys. A key is a ``doc_id`` and a ``copy``, which numbers the rows with that id.
 - ``store.json``: the type of the ids and the number of index files. It is written last, and marks a complete store.
 
 Tasks write files under a private name and then rename them, so a lost or repeated task leaves no half of a file.
@@ -211,8 +211,8 @@ def write_tokens(
 
     A shard is closed once it has ``shard_tokens`` ids, and an index file has about ``index_keys`` keys. No document
     is cut, however long. A null or empty text is just the end id. A null ``doc_id`` is a key like any other and comes
-    last. Rows with the same id are all stored, as copies 0, 1 and so on, ordered by a hash of their texts. Other columns
-    are ignored, and no rows give an empty store.
+    last. Rows with the same id are all stored, as copies 0, 1 and so on, ordered by a hash of their texts. Other
+    columns are ignored, and no rows give an empty store.
     """
     spark = docs.sparkSession
     if storage.exists(spark, folder):

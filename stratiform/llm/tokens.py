@@ -84,7 +84,7 @@ class Encoder:
         return pa.concat_arrays([*old_ids.chunks, new_ids]).take(order)
 
     def encode(self, texts: pa.Array, words: Words | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by the end id, and their offsets. ``words`` saves splitting them again."""
+        """The ids of all texts, each followed by the end id, and their offsets. ``words`` spares a second split."""
         if self._vocabulary.by_word:
             words = words or Words.of(texts)
             lists = self._ids_of_distinct(words.coded.dictionary).take(words.coded.indices)

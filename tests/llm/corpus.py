@@ -64,7 +64,7 @@ ODD_ROWS = [
 
 
 def plain_rows(count, sources=("web", "books", "news")):
-    return [(number, prose(number, 5 + number * 37 % 300), "en", sources[number % len(sources)]) for number in range(count)]
+    return [(n, prose(n, 5 + n * 37 % 300), "en", sources[n % len(sources)]) for n in range(count)]
 
 
 def documents(spark, rows, partitions=3):

@@ -50,7 +50,9 @@ def test_a_hand_computed_score(spark):
     assert (found.n_words, found.n_matched) == (5, 1)
 
 
-@pytest.mark.parametrize(("order", "training"), [(3, None), (4, plain_rows(70)[40:]), (1, [])], ids=["rest", "other", "none"])
+@pytest.mark.parametrize(
+    ("order", "training"), [(3, None), (4, plain_rows(70)[40:]), (1, [])], ids=["rest", "other", "none"]
+)
 def test_scores_equal_brute_force(spark, order, training):
     rows = [*plain_rows(50), *((100 + number, edited(prose("base", 90), number, 9)) for number in range(20)), *ODD_ROWS]
     known = None if training is None else documents(spark, training)

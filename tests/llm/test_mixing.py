@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratiform.llm.mixing import mix, plan_mix, source_mix
-from stratiform.operators.totals import with_total_before
-from tests.llm.corpus import ODD_ROWS, bag, documents, plain_rows, prose, words_of
+from tests.llm.corpus import ODD_ROWS, documents, plain_rows, prose, words_of
 
 
 def assert_near_targets(plan, slack=0.5):
@@ -22,12 +21,6 @@ def assert_near_targets(plan, slack=0.5):
         assert abs(sum(row.size * row.epochs for row in rows) - rows[0].target) <= slack * max(row.size for row in rows)
 
 
-def test_running_totals_cross_ranges(spark):
-    rows = [(None if number % 7 == 0 else "hot" if number % 5 else "cold", number, number % 4) for number in range(400)]
-    found = with_total_before(spark.createDataFrame(rows, "key string, at int, n int"), ["key"], ["at"], "n", "before")
-    assert bag(found) == Counter((*row, sum(n for key, _, n in rows[: row[1]] if key == row[0])) for row in rows)
-
-
 def test_the_excess_is_shared_until_no_target_is_too_high(spark):
     # Weights 1, 2, 3, 1, 2. The first pass exhausts "é" and "😀", and only the second "a".
     sizes = {"Z": 600, "a": 100, "é": 10, "😀": 0, None: 290}

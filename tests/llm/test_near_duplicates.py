@@ -7,7 +7,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from stratiform.llm.near_duplicates import Similarity, duplicate_classes, near_duplicate_classes, without_near_duplicates
+from stratiform.llm.near_duplicates import (
+    Similarity,
+    duplicate_classes,
+    near_duplicate_classes,
+    without_near_duplicates,
+)
 from stratiform.llm.weighted_sets import consistent_samples, weighted_jaccard
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, plain_rows, prose, words_of
 
@@ -65,7 +70,9 @@ def crowded_rows():
     return [*plain_rows(20), *rows, (603, "again and " * 1000), (604, edited(prose("long", 30_000), 1, 90)), *ODD_ROWS]
 
 
-@pytest.mark.parametrize("options", [{}, {"similarity": Similarity(slice_nodes=6), "block_bytes": 9000}], ids=["whole", "split"])
+@pytest.mark.parametrize(
+    "options", [{}, {"similarity": Similarity(slice_nodes=6), "block_bytes": 9000}], ids=["whole", "split"]
+)
 def test_classes_equal_brute_force(spark, options):
     rows = crowded_rows()
     assert bag(duplicate_classes(documents(spark, rows), **options)) == brute_force(rows)

@@ -33,7 +33,8 @@ def test_the_index_gives_bm25_scores():
         idf = math.log(1 + (len(texts) - having + 0.5) / (having + 0.5))
         return idf * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(text) / mean_length))
 
-    assert index.scores(0)[1:] == pytest.approx([sum(weight(word, text) for word in set(texts[0])) for text in texts[1:]])
+    expected = [sum(weight(word, text) for word in set(texts[0])) for text in texts[1:]]
+    assert index.scores(0)[1:] == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(("window", "shard_bytes"), [(2048, 4 << 20), (64, 9000)])
@@ -67,8 +68,9 @@ def test_related_documents_share_a_sequence_and_copies_do_not(spark):
 
 def test_the_layout_does_not_depend_on_the_input_order(spark):
     rows = plain_rows(40)
-    first, second = (documents(spark, rows, 1), documents(spark, rows[::-1], 5))
-    assert bag(pieces_of(pack(first, word_bpe(), 256, (), 9000))) == bag(pieces_of(pack(second, word_bpe(), 256, (), 9000)))
+    inputs = documents(spark, rows, 1), documents(spark, rows[::-1], 5)
+    first, second = (pack(docs, word_bpe(), window=256, shard_bytes=9000) for docs in inputs)
+    assert bag(pieces_of(first)) == bag(pieces_of(second))
 
 
 def test_no_rows_and_no_words(spark):
@@ -77,7 +79,8 @@ def test_no_rows_and_no_words(spark):
 
 
 def test_the_query_covers_each_id_once_with_little_padding(spark, data_root):
-    ids = {row.doc_id: ids_of(row.text) for row in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()}
+    rows = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()
+    ids = {row.doc_id: ids_of(row.text) for row in rows}
     pieces, reached = packed_pieces(spark, f"{data_root}/sf0.001").collect(), Counter()
     for piece in sorted(pieces):
         assert (piece.start, piece.doc_tokens) == (reached[piece.doc_id], len(ids[piece.doc_id]))

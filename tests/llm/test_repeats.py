@@ -30,7 +30,8 @@ def brute_force(rows, width=50):
 
 
 def found_spans(frame):
-    return sorted(((doc_id, tuple(map(tuple, spans)), bytes(kept)) for doc_id, spans, kept in frame.collect()), key=repr)
+    rows = [(doc_id, tuple(map(tuple, spans)), bytes(kept)) for doc_id, spans, kept in frame.collect()]
+    return sorted(rows, key=repr)
 
 
 @given(st.lists(st.lists(st.integers(1, 3), max_size=14), min_size=1, max_size=12), st.integers(1, 9))
@@ -73,7 +74,8 @@ def test_bytes_that_are_no_text_are_compared_too(spark):
 
 def test_cutting_keeps_whole_characters_and_all_columns(spark):
     passage = prose("passage", 30)
-    rows = [(1, f"é{passage}é"), (2, f"start ©{passage}è end"), (3, f" {passage}\n"), (4, None), (5, ""), (None, passage)]
+    rows = [(1, f"é{passage}é"), (2, f"start ©{passage}è end"), (3, f" {passage}\n")]
+    rows += [(4, None), (5, ""), (None, passage)]
     docs = documents(spark, rows)
     result = without_repeats(docs)
     assert result.columns == docs.columns
@@ -87,8 +89,8 @@ def test_no_rows_and_no_repeats(spark):
 
 def test_the_query_digests_the_spans(spark, data_root):
     rows = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()
-    expected = [
-        (doc_id, len(kept) + (gone := sum(size for _, size in spans)), gone, len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, spans, kept in brute_force(rows)
-    ]
+    expected = []
+    for doc_id, spans, kept in brute_force(rows):
+        removed = sum(length for _, length in spans)
+        expected.append((doc_id, len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest()))
     assert sorted(map(tuple, repeated_passages(spark, f"{data_root}/sf0.001").collect())) == sorted(expected)

@@ -12,7 +12,8 @@ from tests.llm.test_tokens import ids_of
 
 def test_every_stage_takes_effect(spark, tmp_path):
     clean, base, notice = plain_rows(45), prose("base", 300), prose("notice", 70)
-    texts = [None, "12 345", base, base, edited(base, 1, 2), f"{notice}\n{prose('a', 90)}", f"{prose('b', 90)}\t{notice}"]
+    texts = [None, "12 345", base, base, edited(base, 1, 2)]
+    texts += [f"{notice}\n{prose('a', 90)}", f"{prose('b', 90)}\t{notice}"]
     planted = [(100 + number, text, "en", "web") for number, text in enumerate(texts)]
     docs = documents(spark, [*clean, *planted, clean[0], (None, prose("nameless", 40), None, None)])
     docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(str(tmp_path / "documents.parquet"))

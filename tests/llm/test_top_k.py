@@ -13,7 +13,8 @@ def vectors(spark, rows):
 
 
 def search(spark, queries, candidates, k, **options):
-    return sorted(map(tuple, top_inner_products(vectors(spark, queries), vectors(spark, candidates), k, **options).collect()))
+    found = top_inner_products(vectors(spark, queries), vectors(spark, candidates), k, **options)
+    return sorted(map(tuple, found.collect()))
 
 
 @pytest.mark.parametrize(("width", "spread"), [(3, 1), (37, 100), (20, 10**8)])
@@ -37,7 +38,13 @@ def test_odd_vectors(spark):
         (1, 3, 3, 0),
         (1, 4, 4, -3),
     ]
-    assert search(spark, [], usable, 5) == search(spark, usable, [], 5) == search(spark, usable[:1], usable[:1], 5) == []
+    for queries, candidates in [([], usable), (usable, []), (usable[:1], usable[:1])]:
+        assert search(spark, queries, candidates, 5) == []
+
+
+def test_only_pairs_that_a_score_cannot_hold_are_left_out(spark):
+    rows = [(1, [2**50, 1]), (2, [2**20, 0]), (3, [3, 1]), (4, [3, 0]), (5, [-1, 7])]
+    assert search(spark, rows[:1], rows, 2) == [(1, 1, 3, 3 * 2**50 + 1), (1, 2, 4, 3 * 2**50)]
 
 
 def test_the_query_matches_its_sql(spark, sample_dir, tmp_path):

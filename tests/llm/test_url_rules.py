@@ -45,14 +45,16 @@ def test_many_nested_rules_equal_brute_force(spark):
         *_, verdict, rule = max(fitting, default=("block", None))
         expected[host, path, rule, verdict, "key"] += 1
 
-    pages = with_clashing_columns(spark.createDataFrame([(f"https://{host}{path}", 0) for host, path in addresses], "url string, rule int"))
+    urls = [(f"https://{host}{path}", 0) for host, path in addresses]
+    pages = with_clashing_columns(spark.createDataFrame(urls, "url string, rule int"))
     unusable = [(None, "a", "/"), ("block", None, "/"), ("perhaps", "b", "")]
     judged = judge_urls(pages, spark.createDataFrame(rules + unusable, RULES), default="block")
     assert bag(judged.select("host", "path", "rule", "verdict", "key")) == expected
 
 
 def test_no_pages_and_no_rules(spark):
-    pages, rules = spark.createDataFrame([("http://a/",)], "url string"), spark.createDataFrame([("block", "A", None)], RULES)
+    pages = spark.createDataFrame([("http://a/",)], "url string")
+    rules = spark.createDataFrame([("block", "A", None)], RULES)
     assert judge_urls(pages.limit(0), rules).count() == 0
     assert bag(judge_urls(pages, rules.limit(0)).select("rule", "verdict")) == {(None, "allow"): 1}
     assert bag(judge_urls(pages, rules).select("rule", "verdict")) == {("a", "block"): 1}
