@@ -25,8 +25,11 @@ BLOCK_VALUES = 1 << 20
 # The dimensions are added up in this many steps.
 _STEPS = 8
 
-# Below this squared norm, no sum of products can overflow 64 bits.
-_MAX_MASS = 2.0**62
+# While the product of two norms is below this, no score or bound can overflow 64 bits.
+_MAX_PRODUCT = 2.0**62
+
+# Norms are rounded up by more than floating point can have lost.
+_ROUNDING = 1 + 1e-9
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
@@ -44,24 +47,26 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Columns:
-    """Vectors as ``values[step, dimension, vector]``, and upper bounds on their norms beyond each step."""
+    """Vectors as ``values[step, dimension, vector]``, their norms, and upper bounds on those beyond each step."""
 
     ids: np.ndarray
     values: np.ndarray
+    norms: np.ndarray
     remaining: np.ndarray
 
     @classmethod
     def of(cls, ids: pa.ChunkedArray, matrix: np.ndarray, order: np.ndarray) -> _Columns:
         values = np.ascontiguousarray(matrix.T[order]).reshape(_STEPS, -1, len(matrix))
-        mass = np.square(values).sum(axis=1)
-        beyond = mass.sum(axis=0) - mass.cumsum(axis=0)
-        return cls(ids.to_numpy(), values, np.sqrt(beyond).astype(np.int64) + (beyond > 0))
+        norms_from = np.sqrt(np.square(values, dtype=float).sum(axis=1)[::-1].cumsum(axis=0)[::-1])
+        beyond = np.ceil(np.vstack([norms_from[1:], np.zeros(len(matrix))]) * _ROUNDING)
+        return cls(ids.to_numpy(), values, norms_from[0], beyond.astype(np.int64))
 
 
 def _best(candidates: _Columns, queries: _Columns, query: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids and scores of one query's ``k`` best candidates."""
     vector = queries.values[:, :, query]
-    alive = np.flatnonzero(candidates.ids != queries.ids[query])
+    can_be_scored = candidates.norms * queries.norms[query] < _MAX_PRODUCT
+    alive = np.flatnonzero(can_be_scored & (candidates.ids != queries.ids[query]))
     scores = np.zeros(len(alive), np.int64)
     bar = np.iinfo(np.int64).min
     for step in range(_STEPS):
@@ -94,7 +99,7 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, width: int, k: int) ->
 def _usable(vectors: DataFrame) -> DataFrame:
     mass = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
     usable = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return usable.where(F.col("vec_id").isNotNull() & (mass < _MAX_MASS))
+    return usable.where(F.col("vec_id").isNotNull() & (mass < _MAX_PRODUCT**2))
 
 
 def _tiled(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
@@ -110,9 +115,9 @@ def top_inner_products(
 
     Both tables have a ``vec_id`` and a ``vector`` of whole numbers; other columns are ignored. A candidate with the
     query's own id is left out, and ties go to the smaller id. Short vectors continue with zeros. A row takes no part
-    if its id, its vector or a component is null, or if its norm is 2^31 or more, which a score could not hold.
-    Repeated candidates are ranked one after the other. Equal queries count once, and different ones with the same id
-    share one ranking. If either table is empty, so is the result.
+    if its id, its vector or a component is null. A pair is left out if a norm or the product of both is 2^62 or more,
+    where a score could overflow. Repeated candidates are ranked one after the other. Equal queries count once, and
+    different ones with the same id share one ranking. If either table is empty, so is the result.
     """
     (n_queries, query_width), (n_candidates, candidate_width) = (
         side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, candidates)
