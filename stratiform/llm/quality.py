@@ -28,7 +28,7 @@ THRESHOLDS = (
     Threshold("symbols_per_word", most=0.1),
     Threshold("capital_share", most=0.5),
     Threshold("stop_word_share", least=0.04),
-    Threshold("dup_line_share", most=0.3),
+    Threshold("dup_line_share", most=0.4),
     Threshold("bullet_line_share", most=0.9),
     Threshold("ellipsis_line_share", most=0.3),
 )

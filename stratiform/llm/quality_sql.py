@@ -40,7 +40,7 @@ WITH parts AS MATERIALIZED (
         if(10 * n_symbols > n_words, 'symbols_per_word', NULL),
         if(2 * n_capitals > word_chars, 'capital_share', NULL),
         if(25 * n_stop_words < greatest(n_words, 1), 'stop_word_share', NULL),
-        if(10 * n_dup_lines > 3 * n_lines, 'dup_line_share', NULL),
+        if(10 * n_dup_lines > 4 * n_lines, 'dup_line_share', NULL),
         if(10 * n_bullets > 9 * n_lines, 'bullet_line_share', NULL),
         if(10 * n_ellipses > 3 * n_lines, 'ellipsis_line_share', NULL)) AS failed
     FROM counts
