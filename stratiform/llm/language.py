@@ -35,7 +35,8 @@ MAX_LANGUAGES = 256
 SWITCH_PENALTY = 12.0
 _MAX_EVIDENCE = 6.0
 
-MIN_SCORE = 0.3
+# A text is kept if one language accounts for most of it.
+MIN_SCORE = 0.5
 
 # The Unicode blocks of the widely used scripts. All other letters count as one more script.
 SCRIPT_RANGES = {
