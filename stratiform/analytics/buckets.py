@@ -67,7 +67,7 @@ def landing_storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_landed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetches, from the first to the last event time in the listing, for which the buckets hold no usable object."""
+    """The fetches within the event times of the listing for which the buckets hold no usable object."""
     feeds, versions = (read_table(spark, data_dir, name) for name in ("feeds", "landing_objects"))
     event_time = parse_event_time(F.regexp_extract("object_key", r"([^/]*)\.json\z", 1))
     first, last = versions.agg(F.min(event_time), F.max(event_time)).first()

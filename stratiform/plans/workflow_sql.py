@@ -14,7 +14,8 @@ def uploads(direction: str) -> str:
     return f"""(
     SELECT response.*, bucket, raw_path || '/' || event_time || '.json' AS path
     FROM {SUCCESSFUL_RESPONSES} AS response JOIN feeds USING (feed_id)
-    QUALIFY row_number() OVER (PARTITION BY bucket, path ORDER BY received_at {direction}, response_id {direction}) = 1)"""
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY bucket, path ORDER BY received_at {direction}, response_id {direction}))"""
 
 
 WORKFLOW_AFTER_OVERWRITES = f"""

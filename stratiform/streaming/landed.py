@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -74,7 +74,8 @@ class AdoptedFolder(TableJob):
         """Publish a raw table over the files that have been seen, under their merged schema."""
         files = register_files(self.spark, self.database, f"{table}_files", self.landing_folder, LOOSE_FILE_OPTIONS)
         objects = f"SELECT {', '.join(loose_object_sql(self.spark, self.landing_folder))} FROM {files}"
-        ids = f"SELECT document_id AS response_id, bucket, path FROM {register(self.files, self.database, f'{table}_ids')}"
+        numbered = register(self.files, self.database, f"{table}_ids")
+        ids = f"SELECT document_id AS response_id, bucket, path FROM {numbered}"
         publish_raw(self.spark, self.database, table, f"SELECT * FROM ({objects}) JOIN ({ids}) USING (bucket, path)")
 
     def unreadable(self) -> DataFrame:

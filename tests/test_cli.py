@@ -86,11 +86,12 @@ def test_a_folder_with_one_file_per_fetch_is_curated_where_it_lies(spark, run, d
     run(command)
     run(command)
 
-    assert bag(spark.table(f"{database}.observations"), "bucket", "path", "id", "areaName") == Counter(
-        [(bucket.name, first, 256, "Eastwick"), (bucket.name, equal, 768, "Eastwick"), (bucket.name, indented, 1024, None)]
-    )
+    expected = [(first, 256, "Eastwick"), (equal, 768, "Eastwick"), (indented, 1024, None)]
+    found = bag(spark.table(f"{database}.observations"), "bucket", "path", "id", "areaName")
+    assert found == Counter((bucket.name, *row) for row in expected)
     assert bag(spark.read.parquet(f"{tmp_path}/out/files").where("NOT readable"), "path") == {(empty,): 1}
-    assert (first, "20") in bag(spark.sql(f"SELECT _landing.path, current_condition[0].temp_C FROM {database}.raw_documents"))
+    raw = spark.sql(f"SELECT _landing.path, current_condition[0].temp_C FROM {database}.raw_documents")
+    assert (first, "20") in bag(raw)
 
 
 def test_documents_are_not_mistaken_for_rows_with_an_id(run, tmp_path):

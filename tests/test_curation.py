@@ -189,13 +189,14 @@ def test_updates_open_no_file_of_another_partition(spark, table, database, tmp_p
         Path(table.folder, path).write_text("no Parquet file")
     upsert(table, documents(spark, document(1, "{x,y}*", temp_C="1")), str(tmp_path / "unkeyed"))
     backfill(table, documents(spark, document(2, "{x,y}*", temp_C="2")))
-    append_with_description(spark, database, table.folder, documents(spark, document(3, "O'${a}\\", localObsDateTime="")))
+    undated = document(3, "O'${a}\\", localObsDateTime="")
+    append_with_description(spark, database, table.folder, documents(spark, undated))
     found = bag(spark.table(name).where("areaName <> 'Westwick'"), "areaName", "temp_C", "weatherDesc")
     assert found == Counter([("{x,y}*", 1, None), ("{x,y}*", 2, None), ("O'${a}\\", 20, "Sunny")])
 
 
-@pytest.mark.parametrize("step", [(PartitionedTable, "retire"), (archive, "forget_partitions")], ids=lambda step: step[1])
-def test_archiving_survives_a_stop_and_leaves_recent_partitions_alone(spark, table, database, tmp_path, monkeypatch, step):
+@pytest.mark.parametrize("step", [(PartitionedTable, "retire"), (archive, "forget_partitions")])
+def test_archiving_survives_a_stop_and_spares_recent_partitions(spark, table, database, tmp_path, monkeypatch, step):
     old = [reading(name, at(-24 * days)) for name in ("Eastwick", "Eastwick", None, "x" * 300) for days in (1, 3)]
     rows = readings(spark, *old, reading("Westwick"), reading("Westwick", None))
     table.append(rows)
