@@ -29,7 +29,7 @@ from stratiform.sources.curated import curated_table, stored_curated_table
 from stratiform.sources.landing import LandingZone, read_loose_documents
 from stratiform.sources.storage import releasing_scratch
 from stratiform.streaming.job import read_inbox
-from stratiform.streaming.landed import AdoptedFolder, UnreadableObjects, stream_objects
+from stratiform.streaming.landed import UnreadableObjects, adopt, stream_objects
 from stratiform.streaming.monitors import ForecastCheck, PressureAlerts, WindowSummary
 from stratiform.streaming.observations import ContinuousCuration, DistinctObservations, LatestConditions
 from stratiform.streaming.responses import DriftWatch, FeedSessions, ResponseRouter
@@ -132,13 +132,9 @@ def _import_files(spark: SparkSession, input: str, landing: str, location: str |
 
 def _adopt(spark: SparkSession, database: str, input: str, output: str, every: str | None = None) -> None:
     """Curate the new files of a folder with one JSON file per fetch, where they lie."""
-    folder = AdoptedFolder(spark, output, database, input)
-    is_first_run = not folder.files.exists()
-    folder.run()
-    if is_first_run:
-        folder.crawl()
+    adopted = adopt(spark, database, input, output)
     if every:
-        folder.run(every)
+        adopted.run(every)
 
 
 def _daily(spark: SparkSession, database: str, landing: str, output: str, run_id: str | None = None) -> None:
@@ -185,12 +181,15 @@ def _split(spark: SparkSession, documents: str, output: str) -> None:
 
 
 def _increment(spark: SparkSession, documents: str, curated: str, run_date: date | None = None) -> None:
-    """Append what has landed since the last daily run."""
-    curation = IncrementalCuration(curated_table(spark, curated), f"{curated}/_progress")
+    """Append the documents that no earlier daily run has taken."""
+    kind, _, name = documents.partition(":")
+    zone = LandingZone(spark, name) if kind == "landing" else None
+    source = ingest.arrivals(zone) if zone else read_documents(spark, documents)
+    curation = IncrementalCuration(curated_table(spark, curated), f"{curated}/_progress", zone)
     if run_date:
-        curation.run(read_documents(spark, documents), run_date)
+        curation.run(source, run_date)
     else:
-        curation.catch_up(read_documents(spark, documents), utc_now())
+        curation.catch_up(source, utc_now())
 
 
 def _upsert(spark: SparkSession, documents: str, curated: str, unkeyed: str) -> None:

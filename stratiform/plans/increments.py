@@ -11,9 +11,11 @@ from pyspark.sql.types import StructType
 
 from stratiform.functions.clock import date_of, hours
 from stratiform.plans.documents import OBSERVATION_LISTS, curated_rows
+from stratiform.plans.ingest import with_observations
 from stratiform.schemas import BIGINT, CURATED_PARTITIONS, DATE, TEXT, record
 from stratiform.sources import storage
 from stratiform.sources.curated import curated_table
+from stratiform.sources.landing import LandingZone
 from stratiform.sources.partitioned import PartitionedTable
 from stratiform.sources.tables import read_table
 
@@ -37,10 +39,13 @@ class IncrementalCuration:
 
     Progress is the ids of the documents that each run took, not a time. So a document that shows up after the run
     that was due for it is taken by the next one.
+
+    With a landing ``zone``, give the runs its ``arrivals`` instead of documents. Only new bodies are then read.
     """
 
     table: PartitionedTable
     progress_folder: str
+    zone: LandingZone | None = None
 
     def run(self, documents: DataFrame, run_date: date) -> None:
         """Curate what landed before the run of ``run_date`` and no completed run has taken."""
@@ -101,9 +106,12 @@ class IncrementalCuration:
             documents = self._untaken(documents, completed)
             first_run = max(first_run or date.min, completed[-1] + timedelta(days=1))
         run_date = F.greatest("due", F.lit(first_run))
+        new = documents.where(in_time(run_date))
+        if self.zone:
+            new = with_observations(self.zone, new)
         # The new documents are stored, so that the rows and the progress come from one reading of a growing input.
         lists = [name for name in OBSERVATION_LISTS if "." not in name]
-        new = documents.where(in_time(run_date)).select("document_id", "due", *lists, run_date.alias("run_date"))
+        new = new.select("document_id", "due", *lists, run_date.alias("run_date"))
         backlog = self._by_run(storage.scratch_folder(self.table.spark, "backlog"), new.schema)
         backlog.append(new)
         rows = curated_rows(backlog.read(), [*CURATED_PARTITIONS, "document_id", "run_date"])

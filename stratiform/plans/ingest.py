@@ -12,7 +12,7 @@ from stratiform.functions.clock import date_of, event_time_text, first_whole_hou
 from stratiform.functions.json_text import with_declared
 from stratiform.functions.parsing import parse_event_time
 from stratiform.operators.joins import join_totals
-from stratiform.plans.documents import OBSERVATION_FIELDS, main_fields
+from stratiform.plans.documents import OBSERVATION_FIELDS, OBSERVATION_PATHS, main_fields
 from stratiform.schemas import DOCUMENT, narrowed
 from stratiform.sources.landing import LandingZone, object_path
 from stratiform.sources.storage import scratch_folder
@@ -184,6 +184,18 @@ def landed_documents(zone: LandingZone) -> DataFrame:
     return documents_of(zone.objects())
 
 
+def arrivals(zone: LandingZone) -> DataFrame:
+    """The ``document_id``, ``landed_at`` and ``batch`` of each object of a landing zone, from its keys alone."""
+    return zone.object_keys().selectExpr("response_id AS document_id", "received_at AS landed_at", "batch")
+
+
+def with_observations(zone: LandingZone, some: DataFrame) -> DataFrame:
+    """Some of a zone's :func:`arrivals` with the lists that curation reads. Only their own batches are opened."""
+    batches = zone.versions.read_slices(zone.versions.slices_of(some))
+    bodies = batches.selectExpr("response_id AS document_id", "content")
+    return some.join(decode_landed(bodies, OBSERVATION_PATHS).drop("content"), "document_id")
+
+
 def request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly fetches of the first week of March 2024, with colliding object keys flagged."""
     return plan_requests(read_table(spark, data_dir, "feeds"), datetime(2024, 3, 1), datetime(2024, 3, 7, 23))

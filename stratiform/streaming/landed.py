@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,7 +15,7 @@ from stratiform.plans.documents import OBSERVATION_PATHS, curated_rows
 from stratiform.plans.ingest import decode_landed
 from stratiform.schemas import BIGINT, BOOLEAN, CURATED, INT, TEXT, record
 from stratiform.sources import storage
-from stratiform.sources.catalog import register, register_files
+from stratiform.sources.catalog import register, register_files, table_name
 from stratiform.sources.curated import curated_table, registered_rows
 from stratiform.sources.landing import LANDED_OBJECT, LOOSE_FILE, LOOSE_FILE_OPTIONS, LandingZone, loose_object_sql
 from stratiform.sources.partitioned import PartitionedTable
@@ -63,12 +63,12 @@ class AdoptedFolder(TableJob):
         """The curated table, with the file that each row came from."""
         return curated_table(self.spark, f"{self.folder}/curated", record(record(bucket=TEXT, path=TEXT), CURATED))
 
-    def run(self, every: str | None = None) -> DataFrame:
-        """Curate the files that are new, the first time all, and return the registered table; or keep following."""
+    def run(self, every: str | None = None) -> None:
+        """Curate the files that are new, the first time all. With an interval such as ``"1 minute"``, keep going."""
         storage.ensure_folder(self.spark, self.landing_folder)
         stream = read_inbox(self.spark, self.landing_folder, LOOSE_FILE, "binaryFile", **LOOSE_FILE_OPTIONS)
         self.start(stream, every).awaitTermination()
-        return self.result()
+        register(self.curated, self.database, CURATED_TABLE, written=[])
 
     def crawl(self, table: str = RAW_TABLE) -> None:
         """Publish a raw table over the files that have been seen, under their merged schema."""
@@ -100,8 +100,17 @@ class AdoptedFolder(TableJob):
 
     def result(self) -> DataFrame:
         """The rows of the registered table."""
-        name = register(self.curated, self.database, CURATED_TABLE, written=[])
+        name = table_name(self.database, CURATED_TABLE)
         return registered_rows(self.spark, name).select(*self.curated.schema.fieldNames())
 
     def _as_objects(self, files: DataFrame) -> DataFrame:
         return files.selectExpr(*loose_object_sql(self.spark, self.landing_folder))
+
+
+def adopt(spark: SparkSession, database: str, landing_folder: str, output_folder: str) -> AdoptedFolder:
+    """Curate what is new in a folder with one file per fetch, and publish a raw table over it unless there is one."""
+    adopted = AdoptedFolder(spark, output_folder, database, landing_folder)
+    adopted.run()
+    if not spark.catalog.tableExists(table_name(database, RAW_TABLE)):
+        adopted.crawl()
+    return adopted
