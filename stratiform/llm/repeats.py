@@ -9,14 +9,16 @@ dealt into many small merges, such that equal windows of bytes always meet in th
    windows of a copied passage mostly have the same one, they travel as whole passages.
 3. A task cuts the passages of some homes into shards, merges the shards' Burrows-Wheeler transforms, and reads the
    repeated intervals off the common prefixes. In each interval, the windows of all but the least document go.
-4. A crowded home is split over several merges. The few windows that outlast those are then compared directly.
+4. A crowded home is split over several merges. The windows that outlast those are a much smaller corpus, which goes
+   through the same steps with anchors of nearly the whole window. What no round shrinks is compared directly.
 
 Hashes only route windows. Whether two are equal is always decided on their bytes.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -58,9 +60,16 @@ _MAX_MIN_BYTES = bwt.SHARD_SYMBOLS - _PASSAGE_WINDOWS
 _WINDOWS_AT_ONCE = 1 << 15
 
 
-def _least_hashes(data: np.ndarray, width: int) -> np.ndarray:
+class _Anchoring(NamedTuple):
+    """The bytes of a window, and those of its anchor, which are a multiple of eight."""
+
+    width: int
+    length: int
+
+
+def _least_hashes(data: np.ndarray, anchoring: _Anchoring) -> np.ndarray:
     """The anchor of each window of ``data``."""
-    length = 8 * max(width // 16, 1)
+    width, length = anchoring
     eights = mix(eight_bytes_at(data))
     hashes = eights[: len(data) - length + 1]
     for shift in range(8, length, 8):
@@ -72,15 +81,15 @@ def _least_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def _anchor_runs(docs: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, Tally]:
+def _anchor_runs(docs: pa.RecordBatch, anchoring: _Anchoring) -> tuple[np.ndarray, np.ndarray, np.ndarray, Tally]:
     """The runs of a block's windows that have one anchor: their starts, ends and rows, and the anchors' tally."""
-    data, offsets = bytes_of(docs["text"])
+    (data, offsets), width = bytes_of(docs["text"]), anchoring.width
     limits = np.where(docs["doc_id"].is_valid(), np.maximum(offsets[1:] - width + 1, offsets[:-1]), offsets[:-1])
     opens_row = np.zeros(len(data) + 1, bool)
     opens_row[offsets] = True
     starts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for first in range(0, len(data) - width + 1, _WINDOWS_AT_ONCE):
-        least = _least_hashes(data[first : first + _WINDOWS_AT_ONCE + width - 1], width)
+        least = _least_hashes(data[first : first + _WINDOWS_AT_ONCE + width - 1], anchoring)
         heads = np.flatnonzero(run_heads(least) | opens_row[first : first + len(least)])
         starts.append(first + heads)
         anchors.append(mix(least[heads]))
@@ -91,9 +100,9 @@ def _anchor_runs(docs: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarr
     return starts[inside], ends[inside], rows[inside], Tally(anchors[inside], rows[inside])
 
 
-def _first_places(width: int, docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _first_places(anchoring: _Anchoring, docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Each anchor's first stretch in the block, and in the lowest bit whether several of its rows have it."""
-    starts, _, _, tally = _anchor_runs(docs, width)
+    starts, _, _, tally = _anchor_runs(docs, anchoring)
     return tally.keys, starts[tally.firsts] >> _HOME_BITS << 1 | (tally.documents > 1)
 
 
@@ -109,24 +118,22 @@ def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.A
     return pa.array([content[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
-def _passages(width: int, block: int, docs: pa.RecordBatch, found: pa.Table) -> pa.Table:
-    """The runs of a block's windows that have one home, with their bytes."""
-    starts, ends, rows, tally = _anchor_runs(docs, width)
+def _passages(anchoring: _Anchoring, block: int, docs: pa.RecordBatch, found: pa.Table) -> pa.Table:
+    """The runs of a block's windows that have one home, with their bytes and their place in the corpus."""
+    starts, ends, rows, tally = _anchor_runs(docs, anchoring)
     homes = tally.spread(found)
     runs = run_offsets(homes, rows)
     firsts, ends = runs[:-1], ends[runs[1:] - 1]
     cuts = -((starts[firsts] - ends) // _PASSAGE_WINDOWS) * (homes[firsts] != 0)
     firsts, ends = np.repeat(firsts, cuts), np.repeat(ends, cuts)
     starts = starts[firsts] + _PASSAGE_WINDOWS * ranges(np.zeros_like(cuts), cuts)
-    lengths = np.minimum(ends - starts, _PASSAGE_WINDOWS) + width - 1
-    columns = {
-        "home": homes[firsts],
-        "block": np.full(len(starts), block),
-        "start": starts,
-        "doc_id": docs["doc_id"].take(rows[firsts]),
-        "bytes": _excerpts(bytes_of(docs["text"])[0], starts, lengths),
-    }
-    return pa.table(columns)
+    (data, offsets), rows = bytes_of(docs["text"]), rows[firsts]
+    content = _excerpts(data, starts, np.minimum(ends - starts, _PASSAGE_WINDOWS) + anchoring.width - 1)
+    place = {"block": np.full(len(starts), block), "start": starts}
+    if "start" in docs.column_names:
+        # These rows are what an earlier round left open, and know where they came from.
+        place = {"block": docs["block"].take(rows), "start": docs["start"].to_numpy()[rows] + starts - offsets[rows]}
+    return pa.table({"home": homes[firsts], **place, "doc_id": docs["doc_id"].take(rows), "bytes": content})
 
 
 def _merge_passages(width: int, passages: pa.Table) -> pa.Table:
@@ -177,14 +184,12 @@ def _repeats_among(runs: DataFrame, width: int) -> DataFrame:
     return overlapping.agg(F.min("start").alias("start"), length.alias("length")).select("block", "start", "length")
 
 
-def _repeated_ranges(blocks: Blocks, width: int, merge_bytes: int) -> DataFrame:
-    """``block``, ``start`` and ``length`` of ranges, which may overlap, that cover exactly the bytes to remove."""
-    if not 8 <= width <= _MAX_MIN_BYTES:
-        raise ValueError(f"min_bytes must be from 8 to {_MAX_MIN_BYTES}")
-    anchors = explode_keys(blocks, partial(_first_places, width), partitions_for(blocks))
+def _merge_round(blocks: Blocks, anchoring: _Anchoring, merge_bytes: int) -> DataFrame:
+    """Deal the windows of some blocks to merges by their homes, and give what ``_merge_passages`` makes of each."""
+    anchors = explode_keys(blocks, partial(_first_places, anchoring), partitions_for(blocks))
     homes = checkpointed(look_up(anchors, reduce_keys(anchors, _home)))
     schema = "home long, block long, start long, doc_id long, bytes binary"
-    passages = checkpointed(blocks.join(homes, partial(_passages, width), schema))
+    passages = checkpointed(blocks.join(homes, partial(_passages, anchoring), schema))
 
     loads = materialize(passages.groupBy("home").agg(F.sum(F.length("bytes")).alias("load")), "homes")
     n_merges = (loads.agg(F.sum("load")).first()[0] or 0) // merge_bytes + 1
@@ -194,12 +199,27 @@ def _repeated_ranges(blocks: Blocks, width: int, merge_bytes: int) -> DataFrame:
     dealt = passages.join(materialize(crowded, "crowded"), "home", "left").withColumns(
         {"merge": F.pmod(F.xxhash64("home", salt), F.lit(n_merges)), "is_split": F.col("splits").isNotNull()}
     )
-    merged = dealt.groupBy("merge").applyInArrow(
-        lambda some: _merge_passages(width, some), "block long, start long, length long, doc_id long, open binary"
-    )
-    merged = materialize(merged, "repeats")
-    settled = merged.where(F.col("open").isNull()).select("block", "start", "length")
-    return settled.union(_repeats_among(merged.where(F.col("open").isNotNull()), width))
+    schema = "block long, start long, length long, doc_id long, open binary"
+    merged = dealt.groupBy("merge").applyInArrow(lambda some: _merge_passages(anchoring.width, some), schema)
+    return materialize(merged, "repeats")
+
+
+def _repeated_ranges(blocks: Blocks, width: int, merge_bytes: int) -> DataFrame:
+    """``block``, ``start`` and ``length`` of ranges, which may overlap, that cover exactly the bytes to remove."""
+    if not 8 <= width <= _MAX_MIN_BYTES:
+        raise ValueError(f"min_bytes must be from 8 to {_MAX_MIN_BYTES}")
+    anchoring, found = _Anchoring(width, 8 * max(width // 16, 1)), []
+    while True:
+        merged = _merge_round(blocks, anchoring, merge_bytes)
+        found.append(merged.where(F.col("open").isNull()).select("block", "start", "length"))
+        left_open = merged.where(F.col("open").isNotNull())
+        open_bytes = left_open.agg(F.sum("length")).first()[0]
+        if not open_bytes:
+            return reduce(DataFrame.union, found)
+        if 2 * open_bytes > blocks.n_bytes:
+            return reduce(DataFrame.union, found, _repeats_among(left_open, width))
+        blocks = Blocks.of(left_open.select("doc_id", F.col("open").alias("text"), "block", "start"))
+        anchoring = _Anchoring(width, 8 * (width // 8))
 
 
 def _cut(texts: pa.Array, repeated: pa.Table, whole_characters: bool) -> tuple[pa.Array, pa.Array]:

@@ -3,14 +3,15 @@
 import hashlib
 import os
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stratiform.llm import bwt
-from stratiform.llm.repeats import repeated_passages, repeated_spans, without_repeats
+from stratiform.llm import bwt, repeats
+from stratiform.llm.repeats import MERGE_BYTES, repeated_passages, repeated_spans, without_repeats
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, plain_rows, prose
 
 
@@ -65,6 +66,18 @@ def test_spans_equal_brute_force(spark, options):
     assert found_spans(repeated_spans(documents(spark, rows), **options)) == expected
 
 
+@pytest.mark.parametrize(("merge_bytes", "compared_directly"), [(MERGE_BYTES, False), (12_000, True)])
+def test_a_passage_of_all_documents_takes_further_rounds(spark, monkeypatch, merge_bytes, compared_directly):
+    notice = prose("notice", 80)
+    rows = [(number * 7 % 1200, f"{prose(-number, 4)} {notice} {prose(number + 0.5, 4)}") for number in range(1200)]
+    for step in ("_merge_round", "_repeats_among"):
+        monkeypatch.setattr(repeats, step, Mock(wraps=getattr(repeats, step)))
+    found = repeated_spans(documents(spark, rows), block_bytes=50_000, merge_bytes=merge_bytes)
+    assert found_spans(found) == sorted(brute_force(rows), key=repr)
+    assert repeats._merge_round.call_count > 1
+    assert repeats._repeats_among.called == compared_directly
+
+
 def test_bytes_that_are_no_text_are_compared_too(spark):
     # Deliberately invalid UTF-8, made up for the test.
     data = bytes(range(256))
