@@ -20,6 +20,7 @@ from stratiform.llm.runtime import for_python_tasks
 from stratiform.llm.tokens import Vocabulary, encoder_of, word_bpe
 from stratiform.llm.words import Words, id_and_text
 from stratiform.operators.totals import with_total_before
+from stratiform.sources.storage import materialize
 from stratiform.sources.tables import read_table
 
 WINDOW = 2048
@@ -136,8 +137,9 @@ def _sharded(docs: DataFrame, related_by: Sequence[str], shard_bytes: int) -> Da
     """Lay the groups end to end and cut that line into shards: large groups are split and small ones share a shard."""
     rows = id_and_text(docs, F.struct(F.lit(0), *related_by).alias("group"))
     groups = rows.groupBy("group").agg(F.sum(F.octet_length("text") + ROW_BYTES).alias("size"))
-    placed = rows.join(with_total_before(groups, [], ["group"], "size", "before"), "group", "left")
-    placed = placed.withColumn("digest", F.xxhash64("doc_id", "text"))
+    # Stored, the groups have a measured size. If they are few, Spark then joins them without shuffling the texts.
+    groups = materialize(with_total_before(groups, [], ["group"], "size", "before"), "groups")
+    placed = rows.join(groups, "group", "left").withColumn("digest", F.xxhash64("doc_id", "text"))
     shard = F.floor((F.col("before") + F.pmod("digest", "size")) / shard_bytes)
     return placed.select(shard.alias("shard"), "digest", "doc_id", "text")
 
