@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,7 +22,12 @@ _MEMORY_BYTES = 48 << 20
 
 _STRINGS_PER_CALL = 1000
 
-_SPACED_TEXT = "It's  a\ttest,\nof 12 spaces ."
+# Most words are letters up to the end of the Cyrillic block, with at most one of these marks after them.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+_MARKS = ["", *".,;:!?"]
+
+# Text on which a tokenizer must give the same ids whole and word by word.
+_PROBE = "It's  a\tTest,\nof 12 spaces . Größe: ÉTÉ; camelCase! ΟΔΟΣ? Конец."
 
 
 @dataclass(frozen=True)
@@ -53,8 +59,11 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)})
-        if vocabulary.by_word and self._ids([_SPACED_TEXT]).flatten() != self._ids(_SPACED_TEXT.split()).flatten():
-            raise ValueError(f"{vocabulary.path} cannot be applied word by word")
+        if vocabulary.by_word:
+            self._spellings = self._spell_letters()
+            self._mark_ids = dict(zip(_MARKS, self._ids(_MARKS).to_pylist()))
+            if self._ids([_PROBE]).flatten() != self._ids_of_new(_PROBE.split()).flatten():
+                raise ValueError(f"{vocabulary.path} cannot be applied word by word")
 
     @property
     def id_type(self) -> str:
@@ -69,12 +78,39 @@ class Encoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.concat_arrays(parts)
 
+    def _spell_letters(self) -> dict[int, str]:
+        """What the model gets for each letter, for those that the steps before it rewrite alike anywhere in a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if splitter is None or any(set(token) <= {*_LETTERS, *_MARKS} for token in added):
+            return {}
+
+        def pieces(text: str) -> list[str]:
+            normalized = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalized)]
+
+        alone = {letter: "".join(pieces(letter)) for letter in _LETTERS}
+        return {ord(letter): own for letter, own in alone.items() if pieces(f"{letter}a{letter}") == [f"{own}a{own}"]}
+
+    def _ids_of_new(self, words: Sequence[str]) -> pa.ListArray:
+        """A plain word goes straight to the tokenizer's model, which takes a third of the time of all its steps."""
+        letters = "".join(map(chr, self._spellings))
+        as_plain = re.compile(f"([{letters}]+)([{''.join(_MARKS)}]?)" if letters else "").fullmatch
+        tokenize = self._tokenizer.model.tokenize
+
+        def ids_of(word: str) -> list[int]:
+            if plain := as_plain(word):
+                return [token.id for token in tokenize(plain[1].translate(self._spellings))] + self._mark_ids[plain[2]]
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+        return pa.array(map(ids_of, words), _IDS, size=len(words))
+
     def _ids_of_distinct(self, words: pa.Array) -> pa.ListArray:
         places = pc.index_in(self._known["word"], value_set=words)
         old_places, old_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
         new_places = np.delete(np.arange(len(words)), old_places)
         new_words = words.take(new_places).cast(pa.string())
-        new_ids = self._ids(new_words.to_pylist())
+        new_ids = self._ids_of_new(new_words.to_pylist())
         if self._known.nbytes > _MEMORY_BYTES:
             # Frequent words are met early, so the older half is the more useful one.
             self._known = self._known.slice(0, self._known.num_rows // 2)

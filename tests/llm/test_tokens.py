@@ -37,6 +37,17 @@ def test_encoding_by_word_equals_encoding_whole_texts(texts):
     assert encoded(encoder_of(word_bpe()), texts) == list(map(ids_of, texts))
 
 
+@given(st.lists(st.text(st.characters(max_codepoint=0x600, categories=["L"]) | st.sampled_from(".,;:!?"), max_size=5)))
+@settings(deadline=None, max_examples=300)
+def test_plain_words_get_the_ids_of_the_whole_tokenizer(words):
+    assert encoded(encoder_of(word_bpe()), [" ".join(words)]) == [ids_of(" ".join(words))]
+
+
+def test_every_letter_is_encoded_alike_at_any_place_in_a_word():
+    text = " ".join(f"{letter} {letter}b. A{letter}b, Ab{letter} {letter * 2}" for letter in map(chr, range(0x600)))
+    assert encoded(encoder_of(word_bpe()), [text]) == [ids_of(text)]
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "_MEMORY_BYTES", 3000)
     encoder = Encoder(word_bpe())
