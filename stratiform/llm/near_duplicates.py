@@ -29,6 +29,7 @@ from stratiform.llm.runtime import checkpointed
 from stratiform.llm.weighted_sets import consistent_samples, weighted_jaccard
 from stratiform.llm.words import Words, id_and_text
 from stratiform.operators.components import connected_components, least_connected
+from stratiform.operators.joins import join_totals
 from stratiform.operators.ranking import top_per_group
 from stratiform.sources.storage import materialize
 from stratiform.sources.tables import read_table
@@ -134,7 +135,7 @@ def _neighbourhoods(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     banded = vectors.mapInArrow(partial(_buckets, similarity), "bucket long, node binary, load double")
     banded = materialize(banded, "buckets")
     leaders = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    members = banded.join(leaders.where(F.col("size") > 1), "bucket").select("leader", "node", "load")
+    members = join_totals(banded, leaders.where(F.col("size") > 1), ["bucket"]).select("leader", "node", "load")
     return materialize(members.distinct(), "neighbourhoods")
 
 
@@ -166,7 +167,7 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """
     placed = materialize(_with_component(members, components), "members")
     sizes = placed.groupBy("leader", F.col("component").alias("largest")).count()
-    placed = placed.join(top_per_group(sizes, ["leader"], [F.desc("count"), "largest"], 1, "place"), "leader")
+    placed = join_totals(placed, top_per_group(sizes, ["leader"], [F.desc("count"), "largest"], 1, "place"), ["leader"])
     is_inside = F.col("component") == F.col("largest")
     slices = placed.groupBy("leader").agg(
         _slices(F.when(~is_inside, F.col("load"))).alias("outer"),
@@ -206,7 +207,7 @@ def _classified(blocks: Blocks, similarity: Similarity) -> DataFrame:
     components = _components(checkpointed(vectors.dropDuplicates(["node"])), similarity)
     rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "node", "block", "row")
     rows = materialize(_with_component(weighted, components).select("component", rank.alias("rank")), "rows")
-    rows = rows.join(rows.groupBy("component").agg(F.min("rank").alias("first")), "component")
+    rows = join_totals(rows, rows.groupBy("component").agg(F.min("rank").alias("first")), ["component"])
     is_first = F.col("rank") == F.col("first")
     return rows.select("rank.*", F.col("first.doc_id").alias("class_id"), is_first.alias("kept"))
 
