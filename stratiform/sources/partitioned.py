@@ -160,18 +160,19 @@ class PartitionedTable:
         is_rerun, earlier = written.exists(), written.read()
         written.append(filled.subtract(earlier))
         self._write(rows, "overwrite" if self.has_partitions() else "append")
-        return self.retire(self.partitions_of(earlier.subtract(filled))) if is_rerun else []
+        return self.retire(self.partitions_of(earlier.subtract(filled)), prefix="part-") if is_rerun else []
 
-    def retire(self, partitions: Sequence[str], into: str | None = None) -> list[str]:
+    def retire(self, partitions: Sequence[str], into: str | None = None, prefix: str = "") -> list[str]:
         """Take the data files of some partitions out of the table, and return the partitions that had any.
 
         They are kept under their old paths in a new folder inside ``into``, by default the table's ``_retired``.
+        Files whose names do not begin with ``prefix`` stay, as do those that Spark does not read.
         """
         target = storage.OwnFolder.inside(self.spark, into or f"{self.folder}/_retired", f"{utc_now():%Y%m%dT%H%M%S}")
 
         def move_out(partition: str) -> bool:
             names = storage.names_in(self.spark, f"{self.folder}/{partition}")
-            data = [f"{partition}/{name}" for name in names if name.startswith("part-")]
+            data = [f"{partition}/{name}" for name in names if name.startswith(prefix) and name[0] not in "._"]
             for path in [partition] if data and len(data) == len(names) else data:
                 storage.move(self.spark, f"{self.folder}/{path}", f"{target.path}/{path}")
             return bool(data)

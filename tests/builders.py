@@ -41,7 +41,7 @@ class Stop(RuntimeError):
     """Raised by a test to end a job part of the way through."""
 
 
-def stop(*_arguments: object) -> None:
+def stop(*_arguments: object, **_options: object) -> None:
     """Stands in for the step at which a job is to stop."""
     raise Stop
 
