@@ -21,16 +21,17 @@ from stratiform.llm.runtime import checkpointed, for_python_tasks
 
 BLOCK_BYTES = 3 << 20
 
-# Each row counts for this many bytes besides its text, which bounds the number of empty texts in a block.
+# Each row counts for at least this many bytes besides its text, which bounds the number of empty texts in a block.
 ROW_BYTES = 64
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that end with the row at which their ``text`` reaches ``size`` bytes."""
+    """The same rows, which have a ``text``, in batches that end with the row at which they reach ``size`` bytes."""
     held, room = [], size
     for batch in batches:
+        besides = max((batch.nbytes - batch["text"].nbytes) // max(batch.num_rows, 1), ROW_BYTES)
         while batch.num_rows:
-            filled = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES)
+            filled = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + besides)
             count = min(int(np.searchsorted(filled, room)) + 1, batch.num_rows)
             held.append(batch.slice(0, count))
             batch, room = batch.slice(count), room - filled[count - 1]

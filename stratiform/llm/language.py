@@ -240,7 +240,10 @@ def identify(model: LanguageModel, text: Column, penalty: float = SWITCH_PENALTY
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, with all their columns, whose text is in a language of the model with at least this score."""
+    """The rows, with all their columns, whose text is in a language of the model with at least this score.
+
+    Only the text decides, so repeated rows stay or go together, whatever else is null. No rows give no rows.
+    """
     return docs.where(identify(model, F.col("text"))["score"] >= min_score)
 
 

@@ -90,7 +90,7 @@ def plan_mix(
 
     Sizes are in words, and the mix has ``budget`` times the words of the corpus. ``weigh`` adds a ``weight`` to a
     table of ``source`` and ``source_size``. ``quality`` weighs documents, by default with ``prose_quality``.
-    Documents are taken whole, so a source misses its target by at most half a document.
+    Documents are taken whole, however long, so a source misses its target by at most half a document.
 
     A null source is a source, and a null text has no words. A source without words or without a positive weight is
     not taken. Null and negative qualities count as the lowest. Rows with the same source, id and text are taken or

@@ -127,7 +127,7 @@ def assess(
 
     A threshold names a count or one of the ``RATIOS``. Lines are split at line feeds, and count only if they hold a
     word. A null text is an empty one: all its counts and ratios are 0. Texts of any length are measured whole, each
-    row by itself, so there is no shuffle and no other column matters.
+    row by itself. So there is no shuffle, no other column matters, repeated rows agree, and no rows give no rows.
     """
     text = F.coalesce(text, F.lit(""))
     parts = F.struct(

@@ -116,6 +116,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     A null URL, or one without ``://``, has an empty host and path. Where no rule fits, ``rule`` is null and the verdict
     is ``default``. Every row comes back once, repeated ones included, and columns with the four names are replaced.
+    URLs of any length are judged whole. No pages give no rows, and without rules every page gets the default.
     """
     host, path = (F.coalesce(F.regexp_extract("url", _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
     located = pages.withColumns({"host": _lower_ascii(host), "path": path}).drop("rule", "verdict")
