@@ -10,6 +10,7 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratiform.llm.arrays import bytes_of, offsets_of, struct_lists
+from stratiform.llm.arrays import bytes_of, offsets_of, run_offsets, struct_lists
 from stratiform.llm.blocks import text_batches
 from stratiform.llm.runtime import for_python_tasks, ship_package
 from stratiform.llm.words import Words, clean_text
@@ -73,6 +74,9 @@ _SMOOTHING = 0.01
 # Bytes of text times languages that a task scores at once.
 _BATCH_LOAD = 8 << 20
 
+# Texts are walked in stretches of this many words, side by side. The labels do not depend on it.
+_STRETCH_WORDS = 256
+
 PREDICTION = "lang string, score double, spans array<struct<first_word: long, n_words: long, lang: string>>"
 
 
@@ -101,21 +105,54 @@ def _spell(words: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     return offsets, np.append(scripts[letters], 0)[offsets[:-1]] * (np.diff(offsets) > 0), buckets
 
 
-def best_spans(scores: np.ndarray, words: Words, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the label of each span on the best path of each text, given ``scores[label, word]``.
+def _carried(paths: np.ndarray, penalty: float) -> np.ndarray:
+    """What the best paths to a word bring to each label of the next: a path goes on, or changes from the leader."""
+    return np.maximum(paths - np.maximum.reduce(paths), -penalty)
+
+
+def _crossings(scores: np.ndarray, firsts: np.ndarray, stretch: int, penalty: float) -> np.ndarray:
+    """``best[last label, first label, n]``: the score of the best path through the stretch from word ``firsts[n]``."""
+    best = np.where(np.eye(len(scores), dtype=bool), 0, -np.inf)[:, :, None] + scores[:, None, firsts]
+    for step in range(1, stretch):
+        best = np.maximum(best, np.maximum.reduce(best) - penalty) + scores.take(firsts + step, axis=1)[:, None]
+    return best
+
+
+def _entries(scores: np.ndarray, firsts: np.ndarray, positions: np.ndarray, stretch: int, penalty: float) -> np.ndarray:
+    """What its text so far brings to the first word of each stretch. ``positions`` are those words' in their texts."""
+    later = np.argsort(positions, kind="stable")[np.count_nonzero(positions == 0) :]
+    crossings = _crossings(scores, firsts[later - 1], stretch, penalty)
+    entries = np.zeros((len(scores), len(firsts)))
+    for start, end in pairwise(run_offsets(positions[later])):
+        own = later[start:end]
+        entries[:, own] = _carried((crossings[:, :, start:end] + entries[:, own - 1]).max(axis=1), penalty)
+    return entries.astype(scores.dtype)
+
 
-    All texts advance together, a word per step, with the longest first so that those still going are adjacent.
+def _best_paths(scores: np.ndarray, words: Words, penalty: float, stretch: int) -> np.ndarray:
+    """The score of the best path to each label of each word, less a constant for each word.
+
+    All stretches advance together, a word per step, with the longest first so that those still going are adjacent.
+    So the number of steps hardly grows with the length of a text.
     """
-    n_words, counts = scores.shape[1], words.counts
-    going = np.bincount(words.positions)
-    steps = offsets_of(going)
-    slots = steps[words.positions] + np.argsort(np.argsort(-counts, kind="stable"))[words.rows]
+    places = words.positions % stretch
+    firsts, going = np.flatnonzero(places == 0), np.bincount(places)
+    lengths, steps = np.diff(firsts, append=len(places)), offsets_of(going)
+    slots = steps[places] + np.repeat(np.argsort(np.argsort(-lengths, kind="stable")), lengths)
     paths = np.empty_like(scores)
     paths[:, slots] = scores
+    paths[:, slots[firsts]] += _entries(scores, firsts, words.positions[firsts], stretch, penalty)
     for before, start, count in zip(steps.tolist(), steps[1:].tolist(), going[1:].tolist()):
-        previous = paths[:, before : before + count]
-        paths[:, start : start + count] += np.maximum(previous - np.maximum.reduce(previous), -penalty)
-    paths = paths.take(slots, axis=1)
+        paths[:, start : start + count] += _carried(paths[:, before : before + count], penalty)
+    return paths.take(slots, axis=1)
+
+
+def best_spans(
+    scores: np.ndarray, words: Words, penalty: float, stretch: int = _STRETCH_WORDS
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the label of each span on the best path of each text, given ``scores[label, word]``."""
+    n_words, counts = scores.shape[1], words.counts
+    paths = _best_paths(scores, words, penalty, stretch)
 
     # Going back, a path keeps its label up to the last word at which changing from the leader was better.
     changes = np.append(-1, np.flatnonzero(paths - paths.max(axis=0) < -penalty))

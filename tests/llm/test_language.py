@@ -106,3 +106,19 @@ def test_nothing_is_learned_from_held_out_documents(spark, tmp_path):
     rows = [(doc_id, written(own, doc_id, 50), own) for doc_id, own in language.items()]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     assert {row.lang_pred for row in predicted_languages(spark, str(tmp_path)).collect()} == {"aa"}
+
+
+@pytest.mark.parametrize("stretch", [1, 2, 7, 256])
+def test_the_spans_do_not_depend_on_the_stretches(stretch):
+    words = Words.of(pa.array(["w " * count for count in (0, 3000, 1, 256, 257, 0, 14, 700)]))
+    scores = -np.random.default_rng(stretch).integers(0, 7, (3, words.offsets[-1])).astype(np.float32)
+    # Words without evidence, across which a label must be remembered.
+    scores[:, 1000:2000] = 0
+    assert np.array_equal(best_spans(scores, words, 12.0, stretch), best_spans(scores, words, 12.0, 3000))
+
+
+def test_a_text_of_two_million_words_is_labelled_to_its_end():
+    words = Words.of(pa.array(["w " * 2_000_000]))
+    scores = np.zeros((2, 2_000_000), np.float32)
+    scores[1, :-5], scores[0, -5:] = -1, -6
+    assert [part.tolist() for part in best_spans(scores, words, 12.0)] == [[0, 1_999_995], [0, 1]]
