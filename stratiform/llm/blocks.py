@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stratiform.llm.runtime import checkpointed, for_python_tasks
@@ -102,6 +103,13 @@ class Blocks:
 
         return self.stored.groupBy("block").cogroup(facts.groupBy("block")).applyInArrow(visit, schema)
 
+    def revised(self, facts: DataFrame, function: Callable[[pa.RecordBatch, pa.Table], pa.Table]) -> DataFrame:
+        """The table again, after ``function`` has changed or dropped rows of each block by the ``facts`` about it."""
+        # Spark hands timestamps to a task in the session's zone, but takes them back only in UTC.
+        is_large = self.stored.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes").lower() == "true"
+        expected = to_arrow_schema(self.schema, prefers_large_types=is_large)
+        return self.join(facts, lambda _, rows, found: function(rows, found).cast(expected), self.schema)
+
 
 def carrying(docs: DataFrame, text: Column) -> DataFrame:
     """``doc_id``, ``text``, and the struct ``rest`` in which all columns but the text pass through an operator."""

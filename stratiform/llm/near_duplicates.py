@@ -229,12 +229,12 @@ def without_near_duplicates(
 ) -> DataFrame:
     """The rows that ``duplicate_classes`` keeps, with all their columns."""
 
-    def remaining(_: int, rows: pa.RecordBatch, dropped: pa.Table) -> pa.Table:
+    def remaining(rows: pa.RecordBatch, dropped: pa.Table) -> pa.Table:
         return pa.table(rows.take(np.delete(np.arange(rows.num_rows), dropped["row"].to_numpy())))
 
     blocks = Blocks.of(carrying(docs, F.make_valid_utf8("text")), block_bytes)
     dropped = _classified(blocks, similarity).where(~F.col("kept")).select("block", "row")
-    return restored(blocks.join(dropped, remaining, blocks.schema), docs)
+    return restored(blocks.revised(dropped, remaining), docs)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

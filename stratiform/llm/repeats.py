@@ -272,7 +272,7 @@ def without_repeats(
     stay as they are, null texts included.
     """
 
-    def remaining(_: int, rows: pa.RecordBatch, repeated: pa.Table) -> pa.Table:
+    def remaining(rows: pa.RecordBatch, repeated: pa.Table) -> pa.Table:
         spans, kept = _cut(rows["text"], repeated, True)
         is_intact = pc.equal(spans.value_lengths(), 0)
         texts = pc.if_else(is_intact, rows["text"], kept)
@@ -280,7 +280,7 @@ def without_repeats(
         return rows.filter(pc.or_(is_intact, pc.match_substring_regex(kept, WORD)))
 
     blocks = Blocks.of(carrying(docs, F.col("text").cast("binary")), block_bytes)
-    rows = blocks.join(_repeated_ranges(blocks, min_bytes, merge_bytes), remaining, blocks.schema)
+    rows = blocks.revised(_repeated_ranges(blocks, min_bytes, merge_bytes), remaining)
     return restored(rows.withColumn("text", F.col("text").cast("string")), docs)
 
 
