@@ -53,7 +53,7 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
 
 
 def _identity(quality: Column | None) -> Column:
-    """What tells documents apart. Rows that agree in it are drawn as one."""
+    """What tells documents apart. Rows that agree in it are copies, which share a key."""
     given = F.lit(None) if quality is None else quality
     return F.struct("source", "doc_id", F.xxhash64("text", given.cast("double")).alias("digest"))
 
@@ -61,6 +61,7 @@ def _identity(quality: Column | None) -> Column:
 def _draw(
     docs: DataFrame, weigh: Weigher, quality: Column | None, budget: float, max_epochs: int, seed: int
 ) -> DataFrame:
+    """Each ``identity`` with its ``rows``, its source's ``whole_epochs``, and how many rows are ``drawn`` besides."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     weight = prose_quality(F.col("text")) if quality is None else F.nanvl(quality.cast("double"), F.lit(0.0))
     measured = docs.select(_identity(quality).alias("identity"), size.alias("size"), weight.alias("quality"))
@@ -74,8 +75,29 @@ def _draw(
     queued = with_total_before(units, ["source"], ["key", "identity"], words, "before")
     queued = queued.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
     whole_epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    is_drawn = F.col("before") + words / 2 < F.col("target") - whole_epochs * F.col("source_size")
-    return queued.withColumn("epochs", (whole_epochs + is_drawn.cast("int")).cast("int"))
+    room = F.col("target") - whole_epochs * F.col("source_size") - F.col("before")
+    # A row is drawn if more than half of it fits.
+    fitting = F.when(F.col("size") > 0, F.ceil(room / F.col("size") - 0.5)).when(room > 0, F.col("rows"))
+    drawn = F.least(F.greatest(fitting, F.lit(0)), "rows").alias("drawn")
+    kept = ("identity", "size", "rows", "source_size", "target")
+    return materialize(queued.select(*kept, whole_epochs.alias("whole_epochs"), drawn), "drawn")
+
+
+def _with_epochs(rows: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Join rows to what was drawn of their ``identity``, and add how many ``epochs`` take each.
+
+    Where a source's budget ends among copies, those are numbered, in ranges, and only the first are taken once more.
+    """
+    is_split = F.col("drawn").between(1, F.col("rows") - 1)
+    placed = rows.join(drawn, "identity", "left").withColumn("copy", F.lit(0))
+    if not drawn.where(is_split).isEmpty():
+        content = F.xxhash64(F.struct(*rows.columns).cast("string"))
+        order = F.struct(content.alias("content"), F.monotonically_increasing_id().alias("place"))
+        copies = materialize(placed.where(is_split).drop("copy").withColumn("order", order), "copies")
+        numbered = with_total_before(copies, ["identity"], ["order"], F.lit(1), "copy")
+        placed = placed.where(~is_split).unionByName(numbered.drop("order"))
+    is_drawn = F.col("copy") < F.col("drawn")
+    return placed.withColumn("epochs", (F.col("whole_epochs") + is_drawn.cast("int")).cast("int"))
 
 
 def plan_mix(
@@ -93,12 +115,12 @@ def plan_mix(
     Documents are taken whole, however long, so a source misses its target by at most half a document.
 
     A null source is a source, and a null text has no words. A source without words or without a positive weight is
-    not taken. Null and negative qualities count as the lowest. Rows with the same source, id and text are taken or
-    left together; otherwise ids may be null or repeated. Keys are hashes, with ties settled by id, so every run gives
-    the same mix. Other columns are ignored, and no rows give no rows.
+    not taken. Null and negative qualities count as the lowest. Ids may be null or repeated. Rows with the same source,
+    id and text are drawn one after the other, as far as the budget goes. Keys are hashes, with ties settled by id, so
+    every run gives the same mix. Other columns are ignored, and no rows give no rows.
     """
-    drawn = _draw(docs, weigh, quality, budget, max_epochs, seed).drop("source")
-    planned = docs.select(_identity(quality).alias("identity")).join(drawn, "identity", "left")
+    drawn = _draw(docs, weigh, quality, budget, max_epochs, seed)
+    planned = _with_epochs(docs.select(_identity(quality).alias("identity")), drawn)
     return planned.select("identity.doc_id", "identity.source", "size", "source_size", "target", "epochs")
 
 
@@ -111,8 +133,8 @@ def mix(
     seed: int = 0,
 ) -> DataFrame:
     """Each row, with all its columns, as often as ``plan_mix`` takes it."""
-    drawn = _draw(docs, weigh, quality, budget, max_epochs, seed).select("identity", "epochs")
-    rows = docs.select(_identity(quality).alias("identity"), F.struct("*").alias("row")).join(drawn, "identity", "left")
+    drawn = _draw(docs, weigh, quality, budget, max_epochs, seed)
+    rows = _with_epochs(docs.select(_identity(quality).alias("identity"), F.struct("*").alias("row")), drawn)
     return rows.select(F.inline(F.array_repeat("row", "epochs")))
 
 

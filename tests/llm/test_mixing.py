@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratiform.llm.mixing import mix, plan_mix, source_mix
-from tests.llm.corpus import ODD_ROWS, documents, plain_rows, prose, words_of
+from tests.llm.corpus import ODD_ROWS, bag, documents, plain_rows, prose, words_of
 
 
-def assert_near_targets(plan, slack=0.5):
+def assert_near_targets(plan):
     by_source = defaultdict(list)
     for row in plan:
         by_source[row.source].append(row)
@@ -18,7 +18,7 @@ def assert_near_targets(plan, slack=0.5):
         epochs = {row.epochs for row in rows}
         assert max(epochs) <= 3 and max(epochs) - min(epochs) <= 1
         assert {row.source_size for row in rows} == {sum(row.size for row in rows)}
-        assert abs(sum(row.size * row.epochs for row in rows) - rows[0].target) <= slack * max(row.size for row in rows)
+        assert abs(sum(row.size * row.epochs for row in rows) - rows[0].target) <= max(row.size for row in rows) / 2
 
 
 def test_the_excess_is_shared_until_no_target_is_too_high(spark):
@@ -44,7 +44,7 @@ def test_odd_rows_are_mixed_as_planned_whatever_their_order(spark):
     rows = [*plain_rows(150, ("web", "web", "books", "news")), *ODD_ROWS]
     plan = plan_mix(documents(spark, rows)).collect()
     assert Counter((row.doc_id, row.size) for row in plan) == Counter((row[0], len(words_of(row[1]))) for row in rows)
-    assert_near_targets(plan, slack=1)
+    assert_near_targets(plan)
 
     docs = documents(spark, rows[::-1], 5)
     mixed = mix(docs)
@@ -62,3 +62,11 @@ def test_the_query_comes_near_every_target(spark, sample_dir):
     plan = source_mix(spark, sample_dir).collect()
     assert_near_targets(plan)
     assert all(row.taken == row.size * row.epochs for row in plan)
+
+
+def test_a_budget_can_end_among_the_copies_of_one_row(spark):
+    # Of 3,000 words, a third goes to "a", which has 2,100, and two thirds go to "b", which has 900.
+    rows = [(None, prose("a", 10), "en", "a")] * 210 + [(7, prose("b", 10), "en", "b")] * 90
+    docs = documents(spark, rows)
+    assert bag(plan_mix(docs).select("source", "epochs")) == {("a", 1): 100, ("a", 0): 110, ("b", 3): 20, ("b", 2): 70}
+    assert bag(mix(docs).select("source")) == {("a",): 100, ("b",): 200}
