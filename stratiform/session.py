@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,10 @@ _SINGLE_MACHINE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
+# For each overridden setting of a session: its own value, then those of the open blocks in the order of their start.
+_OVERRIDES: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_OVERRIDES_LOCK = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides."""
@@ -67,19 +72,33 @@ def with_defaults(spark: SparkSession) -> SparkSession:
 
 
 @contextmanager
-def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Use ``settings`` inside the block and put the session's own values back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+def _override(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _OVERRIDES_LOCK:
+        own = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        values = _OVERRIDES.setdefault((spark, key), {spark: own})
+        values[block] = value
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
+        with _OVERRIDES_LOCK:
+            del values[block]
+            if len(values) == 1:
+                del _OVERRIDES[spark, key]
+            if (latest := next(reversed(values.values()))) is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, latest)
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use ``settings`` inside the block. The session gets its own values back once no thread is in such a block."""
+    with ExitStack() as overrides:
+        for key, value in settings.items():
+            overrides.enter_context(_override(spark, key, value))
+        yield
 
 
 def exact_names(spark: SparkSession) -> AbstractContextManager[None]:
