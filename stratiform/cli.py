@@ -6,7 +6,6 @@ Each command is one job for a scheduler to start. A SOURCE is a folder or file o
 
 from __future__ import annotations
 
-import argparse
 import importlib
 import inspect
 import pkgutil
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratiform import analytics, models, plans, streaming
+from stratiform.commands import CommandLine, deliver, read_source, summary
 from stratiform.functions.clock import utc_now
 from stratiform.operators.relationalize import relationalize, write_linked_tables
 from stratiform.plans import crawl, curate, ingest, ledger, maintenance
@@ -24,10 +24,8 @@ from stratiform.plans.archive import MonthlyArchive
 from stratiform.plans.increments import IncrementalCuration
 from stratiform.plans.workflow import DailyWorkflow
 from stratiform.schemas import FETCH_RESPONSE, RAW_DOCUMENT
-from stratiform.session import build_session
-from stratiform.sources.curated import curated_table, stored_curated_table
+from stratiform.sources.curated import curated_table, read_areas, stored_curated_table
 from stratiform.sources.landing import LandingZone, read_loose_documents
-from stratiform.sources.storage import releasing_scratch
 from stratiform.streaming.job import read_inbox
 from stratiform.streaming.landed import UnreadableObjects, adopt, stream_objects
 from stratiform.streaming.monitors import ForecastCheck, PressureAlerts, WindowSummary
@@ -49,6 +47,7 @@ STREAM_JOBS = {
 
 # The options of a command are the parameters of its function; this is how each one is read.
 OPTIONS = {
+    "areas": {"nargs": "+", "metavar": "NAME", "help": "list and read only these areas of the curated folder"},
     "curated": {"metavar": "FOLDER", "help": "the curated table"},
     "cutoff": {"type": date.fromisoformat, "help": "the first date that stays in the live table"},
     "database": {"help": "database of the catalog; created if it is missing"},
@@ -76,12 +75,6 @@ OPTIONS = {
 }
 
 
-def read_source(spark: SparkSession, source: str) -> DataFrame:
-    """The rows that a SOURCE argument stands for."""
-    kind, _, name = source.partition(":")
-    return spark.table(name) if kind == "table" else spark.read.parquet(source)
-
-
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
     """The raw documents that a SOURCE argument stands for, whatever schema a crawl has given them."""
     kind, _, name = source.partition(":")
@@ -104,25 +97,14 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
-
-
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=60)
-
-
 def _plan(spark: SparkSession, feeds: str, start: datetime, end: datetime, output: str | None = None) -> None:
     """List the URL and object key of every fetch that is due in a period."""
-    _deliver(ingest.plan_requests(read_source(spark, feeds), start, end), output)
+    deliver(ingest.plan_requests(read_source(spark, feeds), start, end), output)
 
 
 def _land(spark: SparkSession, responses: str, feeds: str, landing: str, output: str | None = None) -> None:
     """Store fetched bodies in the landing zone and give each response its reply."""
-    _deliver(ingest.land(read_source(spark, responses), read_source(spark, feeds), landing), output)
+    deliver(ingest.land(read_source(spark, responses), read_source(spark, feeds), landing), output)
 
 
 def _import_files(spark: SparkSession, input: str, landing: str, location: str | None = None) -> None:
@@ -244,11 +226,20 @@ def _stream(
         query.awaitTermination()
 
 
-def _sql(spark: SparkSession, statement: str, curated: str | None = None, output: str | None = None) -> None:
-    """Query the registered tables with SQL, or a curated folder, which is then listed as a whole."""
+def _sql(
+    spark: SparkSession,
+    statement: str,
+    curated: str | None = None,
+    areas: Sequence[str] = (),
+    output: str | None = None,
+) -> None:
+    """Query the registered tables with SQL, or a curated folder, as a whole or for some areas."""
     if curated:
-        stored_curated_table(spark, curated).read().createOrReplaceTempView(crawl.CURATED_TABLE)
-    _deliver(spark.sql(statement), output)
+        rows = read_areas(spark, curated, areas) if areas else stored_curated_table(spark, curated).read()
+        rows.createOrReplaceTempView(crawl.CURATED_TABLE)
+    elif areas:
+        raise SystemExit("--areas needs --curated; a registered table is pruned by the statement itself")
+    deliver(spark.sql(statement), output)
 
 
 def _query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
@@ -256,13 +247,13 @@ def _query(spark: SparkSession, name: str, tables: str, output: str | None = Non
     queries = find_queries()
     if name not in queries:
         raise SystemExit(f"there is no query {name!r}; the command 'queries' lists them")
-    _deliver(queries[name](spark, tables), output)
+    deliver(queries[name](spark, tables), output)
 
 
 def _queries() -> None:
     """List the named queries."""
     for name, function in sorted(find_queries().items()):
-        print(f"{name:<33}{_summary(function)}")
+        print(f"{name:<33}{summary(function)}")
 
 
 COMMANDS = {
@@ -290,33 +281,6 @@ COMMANDS = {
 }
 
 
-def _setting(text: str) -> tuple[str, str]:
-    key, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
-    return key, value
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of the command line."""
-    parser = argparse.ArgumentParser(prog="stratiform", description=__doc__)
-    parser.add_argument("--master", help="like local[8]; leave it out under spark-submit")
-    parser.add_argument("--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in COMMANDS.items():
-        command = commands.add_parser(name, help=_summary(function), description=_summary(function))
-        for option in inspect.signature(function).parameters.values():
-            if option.name != "spark":
-                presence = {"required": True} if option.default is option.empty else {"default": option.default}
-                command.add_argument(f"--{option.name.replace('_', '-')}", **presence, **OPTIONS[option.name])
-    return parser
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = vars(build_parser().parse_args(arguments))
-    function, master, settings = COMMANDS[options.pop("command")], options.pop("master"), options.pop("conf")
-    if "spark" in inspect.signature(function).parameters:
-        options["spark"] = build_session(master, dict(settings or ()))
-    with releasing_scratch():
-        function(**options)
+    CommandLine("stratiform", __doc__, COMMANDS, OPTIONS).run(arguments)

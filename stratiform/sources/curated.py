@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 from itertools import batched
 
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stratiform.schemas import CURATED, CURATED_PARTITIONS
+from stratiform.schemas import CURATED, CURATED_PARTITIONS, TEXT, record
 from stratiform.sources.folders import with_full_values
 from stratiform.sources.partitioned import PartitionedTable
 from stratiform.sources.storage import names_in, scratch_folder
+from stratiform.sources.tables import literal_table
 
 # One task writes a month of an area, so that a job creates and commits far fewer area folders than days.
 _CLUSTERS = ("areaName", "trunc(localObsDate, 'month')")
@@ -37,6 +39,14 @@ def stored_curated_table(spark: SparkSession, folder: str) -> PartitionedTable:
     return reduce(PartitionedTable.widened, batched(areas, _AREAS_AT_ONCE), curated_table(spark, folder))
 
 
+def read_areas(spark: SparkSession, folder: str, names: Sequence[str | None]) -> DataFrame:
+    """The curated rows of some areas, with the columns that their files have. No other area is listed or opened."""
+    table = curated_table(spark, folder)
+    wanted = literal_table(spark, [(name,) for name in names], record(areaName=TEXT))
+    stored = table.stored_among(replace(table, partition_by=("areaName",)).partitions_of(wanted))
+    return table.widened(stored).read_partitions(stored)
+
+
 def registered_rows(spark: SparkSession, name: str) -> DataFrame:
     """The rows of a curated table of the catalog, with the area names in full."""
     return with_full_values(spark.table(name), CURATED_PARTITIONS)

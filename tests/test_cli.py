@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stratiform.cli import main
-from tests.builders import at, bag, body, document, documents, lists, response, responses
+from stratiform.sources.curated import curated_table
+from tests.builders import at, bag, body, document, documents, lists, reading, readings, response, responses
 
 
 @pytest.fixture
@@ -121,3 +122,16 @@ def test_a_wrong_command_ends_with_an_error(run, command):
     with pytest.raises(SystemExit) as ended:
         run(command)
     assert ended.value.code
+
+
+def test_a_question_about_some_areas_opens_no_file_of_another(spark, run, tmp_path):
+    names = ["0412", "a/b*", "x" * 300]
+    curated_table(spark, f"{tmp_path}/curated").append(readings(spark, *map(reading, [*names, "Other"])))
+    (other,) = (tmp_path / "curated" / "areaName=Other").rglob("*.parquet")
+    other.write_text("Damaged for this test: opening the file would fail.")
+
+    ask = "sql --curated ~/curated --statement 'SELECT areaName FROM observations'"
+    run(f"{ask} --output ~/some --areas Nowhere {' '.join(names)}")
+    assert bag(spark.read.parquet(f"{tmp_path}/some")) == {(name,): 1 for name in names}
+    run(f"{ask} --output ~/none --areas Nowhere")
+    assert spark.read.parquet(f"{tmp_path}/none").isEmpty()
