@@ -7,14 +7,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratiform.llm import language, mixing, near_duplicates, packing, repeats
+from stratiform.llm import language, mixing, near_duplicates, packing, quality, repeats
 from stratiform.llm.tokens import word_bpe
-from stratiform.sources.storage import materialize
+from stratiform.sources import storage
 from stratiform.sources.tables import read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop the documents that fail a quality threshold."""
+    return docs.where(F.size(quality.assess(F.col("text"))["failed"]) == 0)
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages that the corpus is labelled with."""
     return language.keep_identified(docs, language.train(docs))
@@ -41,9 +46,30 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return packing.pieces_of(packing.pack(docs, word_bpe(), related_by=("lang", "source")))
 
 
+def apply_stages(docs: DataFrame, stages: Sequence[tuple[str, Stage]], output: str, data_dir: str = "") -> str:
+    """Write each stage's result as Parquet into ``output``, for the next to read, and return the folder of the last.
+
+    A result counts once ``_finished`` has its name, so a later call goes on after the finished stages. ``output`` thus
+    belongs to one input and one order of stages. Nothing is renamed or overwritten: each attempt has its own folder,
+    and that of a stopped run stays behind. A stage's intermediate results are removed as soon as it ends.
+    """
+    spark, journal = docs.sparkSession, f"{output}/_finished"
+    labels = [f"{number:02}-{name}" for number, (name, _) in enumerate(stages, 1)]
+    results = storage.names_in(spark, journal)[: len(stages)]
+    if not stages or any(result.rpartition("-")[0] != label for result, label in zip(results, labels)):
+        raise ValueError(f"the stages {labels} cannot go on from the results {results} in {output}")
+    for label, (_, stage) in list(zip(labels, stages))[len(results) :]:
+        if results:
+            docs = spark.read.parquet(f"{output}/{results[-1]}")
+        attempt = storage.OwnFolder.inside(spark, output, label)
+        with storage.releasing_scratch():
+            storage.store(stage(spark, docs, data_dir), attempt.path)
+        results.append(attempt.path.rpartition("/")[2])
+        storage.write_marker(spark, f"{journal}/{results[-1]}")
+    return f"{output}/{results[-1]}"
+
+
 def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str) -> DataFrame:
-    """Apply stages to the folder's documents. Each result is written as Parquet and read again by the next stage."""
+    """Apply stages to the folder's documents, with their results in scratch space."""
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in stages:
-        docs = materialize(stage(spark, docs, data_dir), name)
-    return docs
+    return spark.read.parquet(apply_stages(docs, stages, storage.scratch_folder(spark, "stages"), data_dir))

@@ -2,10 +2,13 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from stratiform.llm.stages import run_stages
+from stratiform.llm.stages import apply_stages, run_stages
+from stratiform.sources.storage import exists, materialize
+from tests.builders import Stop
 from tests.llm.corpus import documents, edited, plain_rows, prose
 from tests.llm.test_tokens import ids_of
 
@@ -45,3 +48,42 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_no_documents_give_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("stage", [pytest.param(stage, id=name) for name, stage in corpus_pipeline.STAGES[:-1]])
+def test_columns_of_any_type_pass_through_a_stage(spark, stage):
+    others = {
+        "crawled_at": "timestamp'2024-03-10 12:30:00.123456'",
+        "seen": "array(named_struct('at', timestamp'2024-11-03 01:30:00', 'day', date'2024-11-03'))",
+        "local_time": "timestamp_ntz'2024-03-10 02:30:00'",
+        "headers": "map('type', array('text', null))",
+        "payload": "parse_json('[1, true]')",
+        "price": "12.50",
+        "age": "interval 3 days",
+        "nothing": "null",
+    }
+    docs = documents(spark, plain_rows(6, ["web"])).withColumns({name: F.expr(sql) for name, sql in others.items()})
+    result = stage(spark, docs, "")
+    assert result.dtypes == docs.dtypes
+    assert sorted(result.toJSON().collect()) == sorted(docs.toJSON().collect())
+
+
+def test_a_stopped_run_goes_on_after_its_finished_stages(spark, tmp_path):
+    scratch = []
+
+    def double(spark, docs, data_dir):
+        doubled = materialize(docs.withColumn("id", 2 * F.col("id")), "doubled")
+        scratch.append(doubled.inputFiles()[0])
+        return doubled
+
+    def stop(spark, docs, data_dir):
+        raise Stop
+
+    docs, output = spark.range(1, 3, numPartitions=1), str(tmp_path)
+    with pytest.raises(Stop):
+        apply_stages(docs, [("first", double), ("second", stop)], output)
+    result = apply_stages(docs, [("first", stop), ("second", double)], output)
+    assert sorted(row.id for row in spark.read.parquet(result).collect()) == [4, 8]
+    assert [exists(spark, path) for path in scratch] == [False, False]
+    with pytest.raises(ValueError, match="cannot go on"):
+        apply_stages(docs, [("other", double), ("second", double)], output)
