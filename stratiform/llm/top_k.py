@@ -27,15 +27,16 @@ _STEPS = 8
 
 # While the product of two norms is below this, no score or bound can overflow 64 bits.
 _MAX_PRODUCT = 2.0**62
+_LONG = np.iinfo(np.int64)
 
 # Norms are rounded up by more than floating point can have lost.
 _ROUNDING = 1 + 1e-9
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
-    """Each component as ``floor(scale * x)``; null for a vector with a null or non-finite component."""
-    is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
-    return F.when(is_finite, F.transform(vector, lambda value: F.floor(value.cast("double") * scale)))
+    """Each component as ``floor(scale * x)``; null for a vector in which one is null, not finite or beyond 64 bits."""
+    fits = F.forall(vector, lambda value: F.abs(value.cast("double") * scale) < 2.0**63)
+    return F.when(fits, F.transform(vector, lambda value: F.floor(value.cast("double") * scale)))
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -59,16 +60,24 @@ class _Columns:
         values = np.ascontiguousarray(matrix.T[order]).reshape(_STEPS, -1, len(matrix))
         norms_from = np.sqrt(np.square(values, dtype=float).sum(axis=1)[::-1].cumsum(axis=0)[::-1])
         beyond = np.ceil(np.vstack([norms_from[1:], np.zeros(len(matrix))]) * _ROUNDING)
-        return cls(ids.to_numpy(), values, norms_from[0], beyond.astype(np.int64))
+        return cls(ids.to_numpy(), values, norms_from[0], beyond.clip(max=_MAX_PRODUCT).astype(np.int64))
+
+
+def _scored_in_full(candidates: _Columns, some: np.ndarray, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of ``some`` candidates whose score fits 64 bits, and their scores, summed in integers of any size."""
+    scores = vector.ravel().astype(object) @ candidates.values.reshape(vector.size, -1)[:, some].astype(object)
+    fits = (scores >= _LONG.min) & (scores <= _LONG.max)
+    return some[fits], scores[fits].astype(np.int64)
 
 
 def _best(candidates: _Columns, queries: _Columns, query: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids and scores of one query's ``k`` best candidates."""
     vector = queries.values[:, :, query]
-    can_be_scored = candidates.norms * queries.norms[query] < _MAX_PRODUCT
-    alive = np.flatnonzero(can_be_scored & (candidates.ids != queries.ids[query]))
+    is_other = candidates.ids != queries.ids[query]
+    can_overflow = candidates.norms * queries.norms[query] >= _MAX_PRODUCT
+    alive = np.flatnonzero(is_other & ~can_overflow)
     scores = np.zeros(len(alive), np.int64)
-    bar = np.iinfo(np.int64).min
+    bar = _LONG.min
     for step in range(_STEPS):
         scores += np.einsum("d,dc->c", vector[step], candidates.values[step].take(alive, axis=1))
         if len(alive) > k:
@@ -79,7 +88,11 @@ def _best(candidates: _Columns, queries: _Columns, query: int, k: int) -> tuple[
             reach = scores + queries.remaining[step, query] * candidates.remaining[step].take(alive)
             survivors = np.flatnonzero(reach >= bar)
             alive, scores = alive[survivors], scores[survivors]
-    best = np.lexsort((candidates.ids[alive], -scores))[:k]
+    if can_overflow.any():
+        large, large_scores = _scored_in_full(candidates, np.flatnonzero(is_other & can_overflow), vector)
+        alive, scores = np.append(alive, large), np.append(scores, large_scores)
+    # Unlike negation, the complement also reverses the least 64-bit number.
+    best = np.lexsort((candidates.ids[alive], ~scores))[:k]
     return candidates.ids[alive[best]], scores[best]
 
 
@@ -97,9 +110,8 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, width: int, k: int) ->
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    mass = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
     usable = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return usable.where(F.col("vec_id").isNotNull() & (mass < _MAX_PRODUCT**2))
+    return usable.where(F.col("vec_id").isNotNull() & ~F.exists("vector", F.isnull))
 
 
 def _tiled(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
@@ -115,9 +127,9 @@ def top_inner_products(
 
     Both tables have a ``vec_id`` and a ``vector`` of whole numbers; other columns are ignored. A candidate with the
     query's own id is left out, and ties go to the smaller id. Short vectors continue with zeros. A row takes no part
-    if its id, its vector or a component is null. A pair is left out if a norm or the product of both is 2^62 or more,
-    where a score could overflow. Repeated candidates are ranked one after the other. Equal queries count once, and
-    different ones with the same id share one ranking. If either table is empty, so is the result.
+    if its id, its vector or a component is null. A pair is left out only if its exact score is beyond 64 bits.
+    Repeated candidates are ranked one after the other. Equal queries count once, and different ones with the same id
+    share one ranking. If either table is empty, so is the result.
     """
     (n_queries, query_width), (n_candidates, candidate_width) = (
         side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, candidates)

@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from stratiform.llm.top_k import nearest_embeddings, top_inner_products
+from stratiform.llm.top_k import nearest_embeddings, quantize, top_inner_products
 from stratiform.llm.top_k_sql import NEAREST_EMBEDDINGS
 from tests.llm.corpus import assert_matches_sql, with_clashing_columns, with_rows_added
 
@@ -31,12 +32,14 @@ def test_the_search_equals_brute_force(spark, width, spread):
 
 def test_odd_vectors(spark):
     usable = [(1, [1, 2]), (2, [3]), (2, [3]), (3, []), (4, [-1, -1, 9])]
-    unusable = [(None, [9, 9]), (5, None), (6, [9, None]), (7, [2**62, 2**62])]
-    assert search(spark, [usable[0], usable[0], *unusable], usable + unusable, 9) == [
+    unusable, huge = [(None, [9, 9]), (5, None), (6, [9, None])], (7, [2**62, 2**62])
+    assert search(spark, [usable[0], usable[0], *unusable, huge], [*usable, *unusable, huge], 9) == [
         (1, 1, 2, 3),
         (1, 2, 2, 3),
         (1, 3, 3, 0),
         (1, 4, 4, -3),
+        (7, 1, 3, 0),
+        (7, 2, 4, -(2**63)),
     ]
     for queries, candidates in [([], usable), (usable, []), (usable[:1], usable[:1])]:
         assert search(spark, queries, candidates, 5) == []
@@ -47,6 +50,22 @@ def test_only_pairs_that_a_score_cannot_hold_are_left_out(spark):
     assert search(spark, rows[:1], rows, 2) == [(1, 1, 3, 3 * 2**50 + 1), (1, 2, 4, 3 * 2**50)]
 
 
+def test_large_vectors_equal_brute_force_in_unbounded_integers(spark):
+    components = [0, 1, -1, 5, 2**31, -(2**31), 2**40, -(2**40), 2**63 - 1, -(2**63)]
+    rows = list(enumerate(np.random.default_rng(8).choice(components, (300, 3)).tolist()))
+    expected = []
+    for query, asked in rows[::5]:
+        losses = [(-sum(a * b for a, b in zip(asked, vector)), other) for other, vector in rows if other != query]
+        ranked = sorted((loss, other) for loss, other in losses if -(2**63) <= -loss < 2**63)
+        expected += [(query, rank, other, -loss) for rank, (loss, other) in enumerate(ranked[:5], 1)]
+    assert search(spark, rows[::5], rows, 5, block_values=800) == expected
+
+
+def test_a_component_beyond_64_bits_is_not_clipped(spark):
+    embeddings = spark.createDataFrame([([-0.001, 2.0**54],), ([0.5, 2.0**55],)], "embedding array<float>")
+    assert [row[0] for row in embeddings.select(quantize(F.col("embedding"))).collect()] == [[-1, 2**62], None]
+
+
 def test_the_query_matches_its_sql(spark, sample_dir, tmp_path):
     odd = [None, [None] * 64, [float("nan")] * 64, [float("-inf")] * 64, [0.0] * 64, [0.5] * 64, [0.5] * 64]
     rows = [{"vec_id": 5000 + 50 * number, "embedding": vector} for number, vector in enumerate(odd)]
