@@ -22,7 +22,7 @@ def link_id(parent_id: Column, position: Column) -> Column:
     shuffle, on every run and after any task retry. The inputs are packed into one number, which cannot
     collide; a plain 64-bit hash would, among billions of lists. The library numbers documents densely, so that they
     fit. Only a caller's id beyond 2^54 or a position past 255 is hashed, into numbers that packing never uses, and
-    those are checked for collisions when linked tables are written.
+    those are checked for collisions when linked tables are written and in full curation runs.
     """
     fits = parent_id.between(_LEAST_PACKED >> POSITION_BITS, 2 ** (63 - POSITION_BITS) - 1)
     packed = F.shiftleft(parent_id.cast("bigint"), POSITION_BITS).bitwiseOR(position)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from stratiform.functions.clock import moment
+from stratiform.functions.links import LinkCollision, is_hashed, link_id
 from stratiform.functions.parsing import empty_as_null, parse_as, parse_twelve_hour_time
 from stratiform.plans.crawl import RAW_TABLE, read_raw_table
 from stratiform.plans.documents import (
@@ -32,15 +33,30 @@ from stratiform.sources.storage import materialize, scratch_folder
 from stratiform.sources.tables import read_table, table_path
 
 
+def _check_ids(documents: DataFrame, rows: DataFrame) -> None:
+    """Raise if two area elements of ``documents`` share an id. They are read only if a stored row has a hashed one."""
+    hashed = is_hashed(F.col("id"))
+    if rows.where(hashed).isEmpty():
+        return
+    areas = documents.select("document_id", F.posexplode("nearest_area.population").alias("position", "population"))
+    ids = areas.select("document_id", "position", link_id(F.col("document_id"), F.col("position")).alias("id"))
+    if shared := ids.where(hashed).distinct().groupBy("id").count().where(F.col("count") > 1).first():
+        raise LinkCollision(f"{shared['count']} area elements have the id {shared.id}; number the documents densely")
+
+
+def _replace_curated(documents: DataFrame, output_folder: str) -> PartitionedTable:
+    curated = curated_table(documents.sparkSession, output_folder)
+    curated.overwrite(curated_rows(documents), partial(_check_ids, documents))
+    return curated
+
+
 def curate(spark: SparkSession, database: str, table: str, output_folder: str) -> PartitionedTable:
     """The main job: curate a raw table of the catalog into ``output_folder``.
 
     A run replaces what earlier runs wrote, so reprocessing everything never piles up copies. Partitions that
-    are left without rows are retired and logged.
+    are left without rows are retired and logged. If two hashed ids collide, the run ends before it writes.
     """
-    curated = curated_table(spark, output_folder)
-    curated.overwrite(curated_rows(read_raw_table(spark, database, table, OBSERVATION_PATHS)))
-    return curated
+    return _replace_curated(read_raw_table(spark, database, table, OBSERVATION_PATHS), output_folder)
 
 
 def _loses_a_number(element: Column, fields: Mapping[str, DataType]) -> Column:
@@ -90,9 +106,9 @@ def curate_strictly(documents: DataFrame, output_folder: str, quarantine_folder:
     judged = materialize(
         documents.withColumn("verdict", verdict()).withColumns({**unread, "rows_written": rows_written}), "judged"
     )
+    _replace_curated(judged.where(is_sound), output_folder)
     faulty = judged.where(~is_sound).drop("rows_written")
     PartitionedTable(spark, quarantine_folder, faulty.schema, ("verdict",)).overwrite(faulty)
-    curated_table(spark, output_folder).overwrite(curated_rows(judged.where(is_sound)))
     return judged.select("document_id", "verdict", "rows_written")
 
 

@@ -147,14 +147,17 @@ class PartitionedTable:
             raise ValueError(f"{self.folder} has no partitions that could be replaced")
         self._write(rows, "overwrite" if self.exists() else "append")
 
-    def overwrite(self, rows: DataFrame) -> list[str]:
+    def overwrite(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> list[str]:
         """Put ``rows`` in the place of all that earlier calls wrote, and return the partitions that this retired.
 
         The old rows stay readable until all new ones are written. Each call notes its partitions in ``_written``
         before it writes any, so the next knows them without a listing, even after a stop, and touches no others.
+        ``check`` sees the computed rows first, and may raise to keep the old ones.
         """
         self.recover()
         rows = storage.materialize(rows.select(*self.schema.fieldNames()), "rows")
+        if check:
+            check(rows)
         filled = self._partitions_in(rows)
         written = PartitionedTable(self.spark, f"{self.folder}/_written/partitions", filled.schema)
         is_rerun, earlier = written.exists(), written.read()

@@ -5,7 +5,9 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from stratiform.functions.links import LinkCollision
 from stratiform.plans import archive
 from stratiform.plans.crawl import crawl_curated, look_up_area
 from stratiform.plans.curate import curate, curate_strictly
@@ -181,6 +183,22 @@ def test_equal_documents_without_ids_get_different_ones(spark, table, database,
     assert bag(curate(spark, database, "raw", table.folder).read(), "id") == Counter([(0,), (256,), (512,)])
 
 
+def test_a_collision_of_hashed_ids_ends_a_run_before_it_writes(spark, table, database, tmp_path, monkeypatch):
+    rows = documents(spark, document(1), document(2**60), document(2**60), document(2**61, "Westwick"))
+    raw = PartitionedTable(spark, str(tmp_path / "raw"), rows.schema)
+    raw.append(rows)
+    register(raw, database, "raw")
+    assert sorted(bag(curate(spark, database, "raw", table.folder).read(), "id").values()) == [1, 1, 2]
+    written = data_files(table.folder)
+
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(7).cast("bigint"))
+    with pytest.raises(LinkCollision, match="2 area elements"):
+        curate(spark, database, "raw", table.folder)
+    with pytest.raises(LinkCollision, match="2 area elements"):
+        curate_strictly(rows, table.folder, str(tmp_path / "quarantine"))
+    assert data_files(table.folder) == written
+
+
 def test_updates_open_no_file_of_another_partition(spark, table, database, tmp_path):
     table.append(readings(spark, reading("{x,y}*"), reading("Westwick"), reading("Westwick", None)))
     name = crawl_curated(spark, database, table.folder)
