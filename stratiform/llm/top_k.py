@@ -25,6 +25,9 @@ BLOCK_VALUES = 1 << 20
 # The dimensions are added up in this many steps.
 _STEPS = 8
 
+# Picking candidates out costs more than scoring them in a row, so they are compacted once only this share is alive.
+_COMPACT_BELOW = 0.25
+
 # While the product of two norms is below this, no score or bound can overflow 64 bits.
 _MAX_PRODUCT = 2.0**62
 _LONG = np.iinfo(np.int64)
@@ -70,24 +73,34 @@ def _scored_in_full(candidates: _Columns, some: np.ndarray, vector: np.ndarray)
     return some[fits], scores[fits].astype(np.int64)
 
 
+def _survivors(
+    candidates: _Columns, is_alive: np.ndarray, queries: _Columns, query: int, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the living candidates that no bound rules out of one query's best ``k``, and their scores."""
+    vector = queries.values[:, :, query]
+    held, scores, bar = np.arange(len(is_alive)), np.zeros(len(is_alive), np.int64), _LONG.min
+    for step, (values, remaining) in enumerate(zip(candidates.values, candidates.remaining)):
+        if len(held) < len(remaining):
+            values, remaining = values.take(held, axis=1), remaining.take(held)
+        scores += np.einsum("d,dc->c", vector[step], values)
+        if np.count_nonzero(is_alive) > k:
+            # The finished scores of any k candidates are a bar that the best k must reach.
+            leaders = np.argpartition(np.where(is_alive, scores, _LONG.min), -k)[-k:]
+            rest = np.einsum("sd,sdc->c", vector[step + 1 :], candidates.values[step + 1 :, :, held[leaders]])
+            bar = max(bar, (scores[leaders] + rest).min())
+            is_alive = is_alive & (scores + queries.remaining[step, query] * remaining >= bar)
+        if np.count_nonzero(is_alive) < _COMPACT_BELOW * len(held):
+            alive = np.flatnonzero(is_alive)
+            held, scores, is_alive = held[alive], scores[alive], is_alive[alive]
+    return held[is_alive], scores[is_alive]
+
+
 def _best(candidates: _Columns, queries: _Columns, query: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids and scores of one query's ``k`` best candidates."""
     vector = queries.values[:, :, query]
     is_other = candidates.ids != queries.ids[query]
     can_overflow = candidates.norms * queries.norms[query] >= _MAX_PRODUCT
-    alive = np.flatnonzero(is_other & ~can_overflow)
-    scores = np.zeros(len(alive), np.int64)
-    bar = _LONG.min
-    for step in range(_STEPS):
-        scores += np.einsum("d,dc->c", vector[step], candidates.values[step].take(alive, axis=1))
-        if len(alive) > k:
-            # The finished scores of any k candidates are a bar that the best k must reach.
-            leaders = np.argpartition(scores, -k)[-k:]
-            rest = np.einsum("sd,sdc->c", vector[step + 1 :], candidates.values[step + 1 :, :, alive[leaders]])
-            bar = max(bar, (scores[leaders] + rest).min())
-            reach = scores + queries.remaining[step, query] * candidates.remaining[step].take(alive)
-            survivors = np.flatnonzero(reach >= bar)
-            alive, scores = alive[survivors], scores[survivors]
+    alive, scores = _survivors(candidates, is_other & ~can_overflow, queries, query, k)
     if can_overflow.any():
         large, large_scores = _scored_in_full(candidates, np.flatnonzero(is_other & can_overflow), vector)
         alive, scores = np.append(alive, large), np.append(scores, large_scores)
