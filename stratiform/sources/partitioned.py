@@ -21,7 +21,7 @@ from stratiform.functions.clock import utc_now
 from stratiform.functions.parsing import empty_as_null
 from stratiform.operators.joins import join_null_safe
 from stratiform.schemas import TEXT, record
-from stratiform.sources import folders, storage
+from stratiform.sources import folders, local_files, storage
 from stratiform.sources.tables import empty_table
 
 _LOG = logging.getLogger(__name__)
@@ -68,6 +68,11 @@ class PartitionedTable:
         """The columns in the folder: the table's, and those for text that cannot name a folder."""
         return record(self.schema, **{name + folders.IN_FULL: TEXT for name in self.free_text})
 
+    @property
+    def write_options(self) -> dict[str, str]:
+        """The options for Spark's writer, be it that of a table or of a stream."""
+        return local_files.options(self.spark) if self._is_fine_grained else storage.WRITE_OPTIONS.get(self.format, {})
+
     def exists(self) -> bool:
         """Whether anything was written yet."""
         return storage.exists(self.spark, self.folder)
@@ -236,6 +241,11 @@ class PartitionedTable:
             if "ready" in markers and "published" not in markers:
                 self._publish(stage, self.spark.read.parquet(f"{stage}/rows"))
 
+    @property
+    def _is_fine_grained(self) -> bool:
+        """Partition columns multiply, so with several the number of files counts for more than their size."""
+        return len(self.partition_by) > 1 and self.format == "parquet"
+
     @property
     def _text_partitions(self) -> list[str]:
         return [name for name in self.partition_by if self.schema[name].dataType == TEXT]
@@ -273,7 +283,7 @@ class PartitionedTable:
         return folders.with_full_values(stored, self.free_text).select(*self.schema.fieldNames())
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        options = {"partitionOverwriteMode": "dynamic", **storage.WRITE_OPTIONS.get(self.format, {})}
+        options = {"partitionOverwriteMode": "dynamic", **self.write_options}
         if self.rows_per_file:
             options["maxRecordsPerFile"] = str(self.rows_per_file)
         self.as_stored(rows).write.save(self.folder, self.format, mode, list(self.partition_by), **options)
