@@ -7,11 +7,12 @@ after a digest, and the text itself is stored in the files, in a column ``<name>
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -49,6 +50,26 @@ def with_full_values(stored: DataFrame, names: Iterable[str]) -> DataFrame:
     return stored
 
 
+def _unescaped(text: Column) -> Column:
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
+
+
+def with_path_values(files: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """Rows read from plain files, with the partition columns ``fields`` taken from the folders above each file."""
+    steps = {
+        field.name: F.substring_index(F.substring_index("_metadata.file_path", "/", -height), "/", 1)
+        for height, field in enumerate(reversed(fields), start=2)
+    }
+    rows, values = files.withColumns(steps), {}
+    for field in fields:
+        # A file that lies outside the partitions is not opened.
+        rows = rows.where(F.col(field.name).contains("="))
+        # The value is escaped once as the name of a folder, and once more as a part of a URI.
+        text = _unescaped(_unescaped(F.substring_index(field.name, "=", -1)))
+        values[field.name] = F.nullif(text, F.lit(NULL_PARTITION)).cast(field.dataType)
+    return rows.withColumns(values)
+
+
 def partition_path(values: Mapping[str, object]) -> str:
     """The folder, within its table, of the partition with these folder values."""
 

@@ -279,7 +279,14 @@ class PartitionedTable:
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_table(self.spark, self.schema)
-        stored = self.spark.read.load(paths, self.format, self.stored_schema, basePath=self.folder)
+        if self._is_fine_grained:
+            # Spark's discovery of partition values takes time by the square of the number of folders.
+            in_files = StructType([field for field in self.stored_schema if field.name not in self.partition_by])
+            options = {"recursiveFileLookup": "true", **local_files.options(self.spark)}
+            files = self.spark.read.load(paths, self.format, in_files, **options)
+            stored = folders.with_path_values(files, [self.schema[name] for name in self.partition_by])
+        else:
+            stored = self.spark.read.load(paths, self.format, self.stored_schema, basePath=self.folder)
         return folders.with_full_values(stored, self.free_text).select(*self.schema.fieldNames())
 
     def _write(self, rows: DataFrame, mode: str) -> None:

@@ -39,3 +39,13 @@ def test_partitions_are_written_with_the_usual_modes_and_without_a_process_for_e
 
     assert modes(table.folder) == modes(tmp_path / "plain")
     assert bag(table.read()) == bag(rows)
+
+
+def test_partition_values_are_read_without_discovery(spark, table):
+    names = ["0412", "a+b c", "a+b/c=d: 100%", "%2F", "e\u0301\u00a0é", "{x,y}*?#", " ", None]
+    rows = days_of(spark, names, 2).union(readings(spark, reading("Undated", None)))
+    table.append(rows)
+    Path(table.folder, "notes.txt").write_text("not the table's")
+    scan = table.read()._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert scan.relation().partitionSchema().isEmpty()
+    assert bag(table.read()) == bag(rows)
