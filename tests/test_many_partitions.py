@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from stratiform import session
 from stratiform.sources.curated import curated_table
 from tests.builders import at, bag, data_files, reading, readings
 
@@ -49,3 +50,11 @@ def test_partition_values_are_read_without_discovery(spark, table):
     scan = table.read()._jdf.queryExecution().sparkPlan().collectLeaves().head()
     assert scan.relation().partitionSchema().isEmpty()
     assert bag(table.read()) == bag(rows)
+
+
+def test_a_task_on_a_cluster_reads_many_small_partitions(spark, table, monkeypatch):
+    table.append(days_of(spark, ["Eastwick", "Westwick"], 40))
+    monkeypatch.setattr(session, "is_single_machine", lambda _: False)
+    cluster = session.with_defaults(spark.newSession())
+    cluster.conf.set("spark.sql.files.minPartitionNum", "1")
+    assert curated_table(cluster, table.folder).read().rdd.getNumPartitions() == 1
