@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 from stratiform import session
+from stratiform.sources import partitioned, storage
 from stratiform.sources.curated import curated_table
-from tests.builders import at, bag, data_files, reading, readings
+from tests.builders import at, bag, data_files, reading, readings, stop
 
 
 @pytest.fixture
@@ -58,3 +59,23 @@ def test_a_task_on_a_cluster_reads_many_small_partitions(spark, table, monkeypat
     cluster = session.with_defaults(spark.newSession())
     cluster.conf.set("spark.sql.files.minPartitionNum", "1")
     assert curated_table(cluster, table.folder).read().rdd.getNumPartitions() == 1
+
+
+def test_local_partitions_are_retired_without_a_call_to_the_jvm_for_each(spark, tmp_path, monkeypatch):
+    table, rows = curated_table(spark, f"file://{tmp_path}/curated"), days_of(spark, ["a b%", "é", None], 2)
+    table.append(rows)
+    partitions = table.partitions_of(rows)
+    with monkeypatch.context() as patched:
+        patched.setattr(storage, "_locate", stop)
+        assert table.retire(partitions) == partitions
+    (retired,) = (tmp_path / "curated" / "_retired").iterdir()
+    assert table.read().isEmpty() and len(data_files(retired)) == 6
+
+
+def test_columns_are_gathered_from_all_batches_of_folders(spark, table, monkeypatch):
+    rows = days_of(spark, ["Eastwick"], 3)
+    for day in range(3):
+        wider = readings(spark, reading(time=at(24 * day))).selectExpr("*", f"1 AS extra{day}")
+        curated_table(spark, table.folder, wider.schema).append(wider)
+    monkeypatch.setattr(partitioned, "_FOLDERS_AT_ONCE", 2)
+    assert table.widened(table.partitions_of(rows)).schema.fieldNames()[-3:] == ["extra0", "extra1", "extra2"]
