@@ -15,14 +15,17 @@ from stratiform.plans.documents import OBSERVATION_PATHS, curated_rows
 from stratiform.plans.ingest import decode_landed
 from stratiform.schemas import BIGINT, BOOLEAN, CURATED, INT, TEXT, record
 from stratiform.sources import storage
-from stratiform.sources.catalog import register, register_files, table_name
+from stratiform.sources.catalog import register, register_files, register_files_by_folder, table_name
 from stratiform.sources.curated import curated_table, registered_rows
 from stratiform.sources.landing import LANDED_OBJECT, LOOSE_FILE, LOOSE_FILE_OPTIONS, LandingZone, loose_object_sql
+from stratiform.sources.loose_files import LISTED_FILE, list_files, read_files
 from stratiform.sources.partitioned import PartitionedTable
 from stratiform.streaming.job import StreamJob, TableJob, read_inbox
 
 _KEY = ["bucket", "path"]
 
+_SECONDS = "SELECT unix_seconds(timestamp_seconds(0) + CAST(:span AS INTERVAL))"
+
 
 def stream_objects(zone: LandingZone) -> DataFrame:
     """Every version of an object as it lands in a zone, once. A version that replaces another comes as a new object."""
@@ -48,6 +51,9 @@ class AdoptedFolder(TableJob):
 
     Each file counts once, as it is when it is first seen, so the fetcher must write it under another ending or in one
     step. Spark's listings pass over names that begin with a dot or an underscore.
+
+    A local or mounted folder is listed and read by tasks, and the stream follows the table of the listed files. Any
+    other is left to Spark's file source, which holds the whole listing in memory.
     """
 
     database: str
@@ -66,17 +72,28 @@ class AdoptedFolder(TableJob):
     def run(self, every: str | None = None) -> None:
         """Curate the files that are new, the first time all. With an interval such as ``"1 minute"``, keep going."""
         storage.ensure_folder(self.spark, self.landing_folder)
-        stream = read_inbox(self.spark, self.landing_folder, LOOSE_FILE, "binaryFile", **LOOSE_FILE_OPTIONS)
-        self.start(stream, every).awaitTermination()
+        if self._mounted:
+            self._follow_listing(every)
+        else:
+            stream = read_inbox(self.spark, self.landing_folder, LOOSE_FILE, "binaryFile", **LOOSE_FILE_OPTIONS)
+            self.start(stream, every).awaitTermination()
         register(self.curated, self.database, CURATED_TABLE, written=[])
 
     def crawl(self, table: str = RAW_TABLE) -> None:
         """Publish a raw table over the files that have been seen, under their merged schema."""
-        files = register_files(self.spark, self.database, f"{table}_files", self.landing_folder, LOOSE_FILE_OPTIONS)
+        place = (self.spark, self.database, f"{table}_files", self.landing_folder, LOOSE_FILE_OPTIONS)
+        if self._mounted:
+            seen = self._with_file(self.files.read()).select("file")
+            folders = seen.select(F.regexp_replace("file", r"/[^/]*\z", "")).distinct().toLocalIterator()
+            files = register_files_by_folder(*place, (f"file:{folder}" for (folder,) in folders))
+            bodies = self._as_objects(read_files(seen))
+        else:
+            files, bodies = register_files(*place), None
         objects = f"SELECT {', '.join(loose_object_sql(self.spark, self.landing_folder))} FROM {files}"
         numbered = register(self.files, self.database, f"{table}_ids")
         ids = f"SELECT document_id AS response_id, bucket, path FROM {numbered}"
-        publish_raw(self.spark, self.database, table, f"SELECT * FROM ({objects}) JOIN ({ids}) USING (bucket, path)")
+        identified = f"SELECT * FROM ({objects}) JOIN ({ids}) USING (bucket, path)"
+        publish_raw(self.spark, self.database, table, identified, bodies)
 
     def unreadable(self) -> DataFrame:
         """The ``bucket`` and ``path`` of the files that are no JSON object."""
@@ -89,7 +106,7 @@ class AdoptedFolder(TableJob):
         number = int(batch.removeprefix("batch-"))
         is_repeat = bool(self.files.stored_among([f"batch={number}"]))
         last_id = self.files.read().where(F.col("batch") < number).agg(F.max("document_id")).first()[0] or 0
-        arrived = self._as_objects(self.files_of(number).to(LOOSE_FILE)).select(*_KEY)
+        arrived = (rows if self._mounted else self._as_objects(self.files_of(number))).select(*_KEY)
         numbered = with_total_before(arrived, [], _KEY, F.lit(1), "place").join(rows, _KEY, "left")
         documents = numbered.withColumns({"document_id": last_id + 1 + F.col("place"), "batch": F.lit(number)})
         documents = storage.materialize(documents.fillna({"readable": False}), "documents")
@@ -103,8 +120,41 @@ class AdoptedFolder(TableJob):
         name = table_name(self.database, CURATED_TABLE)
         return registered_rows(self.spark, name).select(*self.curated.schema.fieldNames())
 
+    @property
+    def _mounted(self) -> str | None:
+        return storage.local_path(self.spark, storage.qualified(self.spark, self.landing_folder))
+
+    @property
+    def _listed(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.folder}/listed", record(LISTED_FILE, bucket=TEXT, path=TEXT))
+
+    def _list_new_files(self) -> None:
+        self._listed.recover()
+        with storage.releasing_scratch():
+            files = list_files(self.spark, self._mounted, ".json")
+            keys = self._as_objects(files.withColumnRenamed("file", "path")).select(*_KEY)
+            known = self._listed.read().select(*_KEY).union(self.files.read().select(*_KEY))
+            new = storage.materialize(keys.join(known, _KEY, "left_anti"), "new-files")
+            if not new.isEmpty():
+                self._listed.append(self._with_file(new))
+
+    def _follow_listing(self, every: str | None) -> None:
+        pause = every and self.spark.sql(_SECONDS, {"span": every}).first()[0]
+        storage.ensure_folder(self.spark, self._listed.folder)
+        self._list_new_files()
+        query = self.start(read_files(read_inbox(self.spark, self._listed.folder, LISTED_FILE)), every)
+        try:
+            while every and not query.awaitTermination(max(pause, 1)):
+                self._list_new_files()
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def _with_file(self, keys: DataFrame) -> DataFrame:
+        return keys.withColumn("file", F.concat_ws("/", F.lit(self._mounted), F.nullif("bucket", F.lit("")), "path"))
+
     def _as_objects(self, files: DataFrame) -> DataFrame:
-        return files.selectExpr(*loose_object_sql(self.spark, self.landing_folder))
+        return files.to(LOOSE_FILE).selectExpr(*loose_object_sql(self.spark, self.landing_folder))
 
 
 def adopt(spark: SparkSession, database: str, landing_folder: str, output_folder: str) -> AdoptedFolder:
