@@ -79,3 +79,11 @@ def test_columns_are_gathered_from_all_batches_of_folders(spark, table, monkeypa
         curated_table(spark, table.folder, wider.schema).append(wider)
     monkeypatch.setattr(partitioned, "_FOLDERS_AT_ONCE", 2)
     assert table.widened(table.partitions_of(rows)).schema.fieldNames()[-3:] == ["extra0", "extra1", "extra2"]
+
+
+def test_local_partitions_are_looked_up_without_a_call_to_the_jvm_for_each(spark, tmp_path, monkeypatch):
+    table, rows = curated_table(spark, f"file:{tmp_path}/curated"), days_of(spark, ["a b%", "é", None], 1)
+    table.append(rows)
+    stored, asked = table.partitions_of(rows), table.partitions_of(days_of(spark, ["a b%", "é", None, "Absent"], 2))
+    monkeypatch.setattr(storage, "_locate", stop)
+    assert table.stored_among(asked) == stored
