@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from stratiform.analytics.readings import observed
@@ -13,9 +13,10 @@ from stratiform.operators.mapping import evaluated_once
 from stratiform.operators.ranking import latest_per_key
 from stratiform.plans.documents import OBSERVATION_PATHS, curated_rows, main_fields, main_observations
 from stratiform.schemas import BIGINT, CURATED, INT, TEXT, TIMESTAMP, record
+from stratiform.session import overriding
 from stratiform.sources.curated import curated_table
 from stratiform.sources.partitioned import PartitionedTable, shard_of
-from stratiform.sources.storage import WRITE_OPTIONS, scratch_folder
+from stratiform.sources.storage import scratch_folder
 from stratiform.sources.tables import read_table
 from stratiform.streaming.job import StreamJob, TableJob, replay
 
@@ -31,8 +32,12 @@ class ContinuousCuration(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         table = self.curated
         rows = table.as_stored(curated_rows(stream, table.schema.fieldNames()))
-        options = {"path": table.folder, **WRITE_OPTIONS[table.format]}
-        return rows.writeStream.format(table.format).partitionBy(*table.partition_by).options(**options)
+        return rows.writeStream.format(table.format).partitionBy(*table.partition_by).option("path", table.folder)
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # The file sink takes its file system from the settings that the session has at the start, not from options.
+        with overriding(stream.sparkSession, self.curated.write_options):
+            return super().start(stream, every)
 
     def result(self) -> DataFrame:
         """All curated rows."""

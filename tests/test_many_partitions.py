@@ -9,7 +9,9 @@ import pytest
 from stratiform import session
 from stratiform.sources import partitioned, storage
 from stratiform.sources.curated import curated_table
-from tests.builders import at, bag, data_files, reading, readings, stop
+from stratiform.streaming.job import read_inbox
+from stratiform.streaming.observations import ContinuousCuration
+from tests.builders import at, bag, data_files, document, documents, reading, readings, stop
 
 
 @pytest.fixture
@@ -87,3 +89,15 @@ def test_local_partitions_are_looked_up_without_a_call_to_the_jvm_for_each(spark
     stored, asked = table.partitions_of(rows), table.partitions_of(days_of(spark, ["a b%", "é", None, "Absent"], 2))
     monkeypatch.setattr(storage, "_locate", stop)
     assert table.stored_among(asked) == stored
+
+
+def test_a_stream_starts_no_more_processes_for_many_partitions_than_for_one(spark, tmp_path):
+    def work_for(areas):
+        raw, inbox = documents(spark, *[document(n, f"Area {n}") for n in range(areas)]), str(tmp_path / f"in{areas}")
+        raw.write.parquet(inbox)
+        job, before = ContinuousCuration(spark, str(tmp_path / f"job{areas}")), work_of_child_processes(spark)
+        job.start(read_inbox(spark, inbox, raw.schema)).awaitTermination()
+        assert len(bag(job.result(), "areaName")) == areas
+        return work_of_child_processes(spark) - before
+
+    assert work_for(60) <= 2 * work_for(1)
