@@ -68,12 +68,15 @@ class TableJob(StreamJob):
     def absorb(self, rows: DataFrame, batch: str) -> None:
         """Work extracted rows into the tables. After a stop a batch comes again, and must count once."""
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Keep the extracted rows of a batch, which :meth:`absorb` reads several times."""
+        return rows.persist()
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         def handle(rows: DataFrame, number: int) -> None:
-            rows.persist()
             try:
                 with releasing_scratch():
-                    self.absorb(rows, f"batch-{number}")
+                    self.absorb(self.hold(rows), f"batch-{number}")
             finally:
                 rows.unpersist()
 

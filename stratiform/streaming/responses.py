@@ -18,7 +18,7 @@ from stratiform.plans.ingest import succeeded, successful_bodies
 from stratiform.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, record
 from stratiform.sources.landing import object_path
 from stratiform.sources.partitioned import PartitionedTable, shard_of
-from stratiform.sources.storage import scratch_folder
+from stratiform.sources.storage import materialize, scratch_folder
 from stratiform.sources.tables import read_table
 from stratiform.streaming.job import TableJob, replay
 
@@ -49,6 +49,10 @@ class ResponseRouter(TableJob):
             .select("route", *ROUTED_RESPONSE.fieldNames())
         )
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Store the batch compressed; the cache would hold a task's bodies at full size, in one block."""
+        return materialize(rows, "routed")
+
     def absorb(self, rows: DataFrame, batch: str) -> None:
         dates = self.output("accepted").slices_of(rows)
         for route in ROUTES:

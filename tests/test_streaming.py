@@ -46,3 +46,13 @@ def test_rows_out_of_order_and_a_repeated_batch_change_nothing(spark, odd_dir, t
     written = data_files(job.folder)
     run()
     assert data_files(job.folder) == written
+
+
+def test_the_router_keeps_the_bodies_of_a_batch_out_of_the_cache(spark, odd_dir, monkeypatch):
+    def note(self, rows, batch):
+        batches.append((rows.is_cached, bool(rows.inputFiles())))
+
+    batches = []
+    monkeypatch.setattr(responses.ResponseRouter, "absorb", note)
+    responses.stream_route_responses(spark, odd_dir)
+    assert set(batches) == {(False, True)}
