@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from urllib.parse import quote
@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from stratiform.functions.links import LinkCollision, is_hashed, link_id
+from stratiform.functions.links import POSITION_BITS, LinkCollision, is_hashed, link_id
 from stratiform.functions.names import column, unused_name
 from stratiform.operators.flatten import Leaf, struct_leaves, table_leaves
 from stratiform.operators.joins import NamedTable
-from stratiform.sources.storage import store
+from stratiform.session import overriding
+from stratiform.sources.storage import materialize, store
+
+# A task of a rejoin gets about this many rows of all tables together, which it can sort without spilling.
+_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -26,11 +30,14 @@ class LinkedTable(NamedTable):
     ``traced`` has the same rows with two more columns that tell where each came from without a join:
     ``origin``, the key of its document, and ``positions``, its index in every list on the way down.
     The root table has no parent, link or trace.
+
+    ``packed_rows`` is the size of a stored table in which no id is hashed, so that each id tells its document.
     """
 
     parent: str | None = None
     link: str | None = None
     traced: DataFrame | None = None
+    packed_rows: int | None = None
 
 
 def _distinctly_named(leaves: Iterable[Leaf]) -> list[Leaf]:
@@ -93,16 +100,18 @@ def relationalize(
     return tables
 
 
-def _store_checked(table: LinkedTable, folder: str) -> DataFrame:
+def _store_checked(table: LinkedTable, folder: str) -> LinkedTable:
     """Store a table. Hashed ids are counted on the way, and compared only if there are any."""
     if table.parent is None:
-        return store(table.frame, folder)
-    hashed, opens_hashed_list = Observation(), is_hashed(F.col("id")) & (F.col("index") == 0)
-    stored = store(table.frame.observe(hashed, F.count_if(opens_hashed_list).alias("lists")), folder)
-    if hashed.get.get("lists"):
+        return replace(table, frame=store(table.frame, folder))
+    seen, opens_hashed_list = Observation(), is_hashed(F.col("id")) & (F.col("index") == 0)
+    counts = F.count_if(is_hashed(F.col("id"))).alias("hashed"), F.count("*").alias("rows")
+    stored = store(table.frame.observe(seen, *counts), folder)
+    if hashed := seen.get.get("hashed"):
         if shared := stored.where(opens_hashed_list).groupBy("id").count().where(F.col("count") > 1).first():
             raise LinkCollision(f"several lists of {table.name} have the id {shared.id}; give the documents dense keys")
-    return stored
+    is_packed = table.traced is not None and not hashed
+    return replace(table, frame=stored, traced=None, packed_rows=seen.get.get("rows") if is_packed else None)
 
 
 def write_linked_tables(tables: Iterable[LinkedTable], folder: str) -> dict[str, LinkedTable]:
@@ -118,7 +127,7 @@ def write_linked_tables(tables: Iterable[LinkedTable], folder: str) -> dict[str,
         # The root of documents that have no fields has no columns, which Parquet cannot hold.
         if not table.frame.columns:
             return table
-        return replace(table, frame=_store_checked(table, f"{folder}/{quote(table.name, safe='')}"), traced=None)
+        return _store_checked(table, f"{folder}/{quote(table.name, safe='')}")
 
     in_thread = inheritable_thread_target(tables[0].frame.sparkSession)
     with ThreadPoolExecutor(max_workers=8) as pool:
@@ -126,16 +135,54 @@ def write_linked_tables(tables: Iterable[LinkedTable], folder: str) -> dict[str,
     return {table.name: future.result() for table, future in zip(tables, written)}
 
 
-def rejoin(tables: Mapping[str, LinkedTable], top: str = "root") -> DataFrame:
+def _joined(tables: Mapping[str, LinkedTable], top: str, origin: str | None = None) -> DataFrame:
+    rows = tables[top].frame
+    for child in tables.values():
+        if child.parent == top:
+            names = {name: f"{child.link}.{name}" for name in ("id", "index", origin) if name}
+            elements = _joined(tables, child.name, origin).withColumnsRenamed(names)
+            is_linked = column(child.link) == column(names["id"])
+            if origin:
+                is_beside = column(origin) == column(names[origin])
+                rows = rows.join(elements.hint("merge"), is_beside & is_linked).drop(child.link, names[origin])
+            else:
+                rows = rows.join(elements, is_linked).drop(child.link)
+    return rows
+
+
+def _dealt_by_document(tables: Mapping[str, LinkedTable], top: str, origin: str) -> dict[str, LinkedTable]:
+    """The root ``top`` and the tables beneath it, with each row's document in ``origin`` and shuffled alike by it."""
+    cores = tables[top].frame.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, sum(table.packed_rows or 0 for table in tables.values()) // _ROWS_PER_TASK)
+    dealt = {}
+
+    def deal(table: LinkedTable, depth: int) -> None:
+        children = [child for child in tables.values() if child.parent == table.name]
+        document = F.shiftright("id", (depth - 1) * POSITION_BITS) if depth else column(children[0].link)
+        dealt[table.name] = replace(table, frame=table.frame.withColumn(origin, document).repartition(tasks, origin))
+        for child in children:
+            deal(child, depth + 1)
+
+    deal(tables[top], 0)
+    return dealt
+
+
+def rejoin(tables: Mapping[str, LinkedTable], top: str = "root", columns: Sequence[str] | None = None) -> DataFrame:
     """Join ``top`` with all of ``tables`` beneath it, by their links.
 
     The joins are inner, so a null link removes its row. They run from the leaves upward, which keeps the
     wide rows out of all but the last shuffles. A link gives way to ``<link>.id`` and ``<link>.index``.
+
+    That shuffles the deepest rows once per level. Name the ``columns`` wanted, and stored tables without hashed ids
+    are instead shuffled once each, by document, and joined into scratch space right away.
     """
-    rows = tables[top].frame
-    for child in tables.values():
-        if child.parent == top:
-            names = {"id": f"{child.link}.id", "index": f"{child.link}.index"}
-            elements = rejoin(tables, child.name).withColumnsRenamed(names)
-            rows = rows.join(elements, column(child.link) == column(names["id"])).drop(child.link)
-    return rows
+    if columns is None:
+        return _joined(tables, top)
+    wanted, beneath = list(map(column, columns)), [table for table in tables.values() if table.name != top]
+    is_root = tables[top].parent is None and any(table.parent == top for table in beneath)
+    if not is_root or any(table.packed_rows is None for table in beneath):
+        return _joined(tables, top).select(*wanted)
+    origin = unused_name("_origin", tables[top].frame.columns)
+    # By default Spark would shuffle again for each join, although all rows of a document are in one task already.
+    with overriding(tables[top].frame.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        return materialize(_joined(_dealt_by_document(tables, top, origin), top, origin).select(*wanted), "rejoined")

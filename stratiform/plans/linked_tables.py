@@ -141,19 +141,17 @@ def relationalize_child_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relationalize_forecast_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast description, reached by links from the stored root, day and slot tables."""
-    return _renamed(
-        rejoin(_staged(spark, data_dir, FORECAST_TABLES)),
-        {
-            "document_id": "document_id",
-            "day_index": "weather.index",
-            "slot_index": "weather.val.hourly.index",
-            "desc_index": "weather.val.hourly.val.weatherDesc.index",
-            "date_text": "weather.val.date",
-            "time_text": "weather.val.hourly.val.time",
-            "temp_text": "weather.val.hourly.val.tempC",
-            "weatherDesc": "weather.val.hourly.val.weatherDesc.val.value",
-        },
-    )
+    sources = {
+        "document_id": "document_id",
+        "day_index": "weather.index",
+        "slot_index": "weather.val.hourly.index",
+        "desc_index": "weather.val.hourly.val.weatherDesc.index",
+        "date_text": "weather.val.date",
+        "time_text": "weather.val.hourly.val.time",
+        "temp_text": "weather.val.hourly.val.tempC",
+        "weatherDesc": "weather.val.hourly.val.weatherDesc.val.value",
+    }
+    return _renamed(rejoin(_staged(spark, data_dir, FORECAST_TABLES), columns=list(sources.values())), sources)
 
 
 def relationalize_rejoin(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ import pytest
 from stratiform.analytics import drift, summaries, timelines
 from stratiform.operators.joins import join_totals
 from stratiform.operators.ranking import latest_per_key
-from stratiform.operators.relationalize import relationalize
+from stratiform.operators.relationalize import rejoin, relationalize, write_linked_tables
 from stratiform.plans.documents import curated_rows, main_observations
 from stratiform.session import overriding
 from stratiform.sources.curated import curated_table
 from stratiform.sources.tables import read_table
-from tests.builders import at, data_files, reading, readings
+from tests.builders import at, bag, data_files, frame, reading, readings
 
 
 @pytest.fixture
@@ -91,3 +91,17 @@ def test_a_hot_key_is_joined_with_its_totals_by_several_tasks(spark):
         joined = join_totals(rows, rows.groupBy("key").count(), ["key"])
         assert joined.toArrow().num_rows == 30_000
         assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize(("key", "days", "is_packed"), [(-7, 2, True), (2**50, 2, False), (7, 300, False)])
+def test_a_rejoin_shuffles_each_table_once_unless_ids_are_hashed(spark, tmp_path, monkeypatch, key, days, is_packed):
+    def note_plan(rows, _label):
+        plans.append(plan_of(rows))
+        return rows
+
+    plans, nested = [], [(key, [[[day, 1], [2]] for day in range(days)]), (3, [None, [[5], None]]), (4, [])]
+    split = relationalize(frame(spark, nested, "key bigint, days array<array<array<int>>>"), "key")
+    tables, wanted = write_linked_tables(split.values(), str(tmp_path)), ["key", "days.index", "days.val.val.val"]
+    monkeypatch.setattr("stratiform.operators.relationalize.materialize", note_plan)
+    assert bag(rejoin(tables, columns=wanted)) == bag(rejoin(tables), *[f"`{name}`" for name in wanted])
+    assert [plan.count("Exchange") for plan in plans] == ([len(tables)] if is_packed else [])
