@@ -26,12 +26,16 @@ from stratiform.plans.documents import (
     rows_of_condition,
 )
 from stratiform.schemas import AREA_NUMBERS, DOCUMENT, MEASURES
+from stratiform.session import overriding
 from stratiform.sources.catalog import register, scratch_database
 from stratiform.sources.curated import count_by_partition, curated_table, side_by_side
 from stratiform.sources.partitioned import PartitionedTable
 from stratiform.sources.storage import materialize, scratch_folder
 from stratiform.sources.tables import read_table, table_path
 
+# A task keeps a file open for each date instead of sorting, and so spilling, its slots. It sorts only past this many.
+_FILE_PER_DATE = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 def _check_ids(documents: DataFrame, rows: DataFrame) -> None:
     """Raise if two area elements of ``documents`` share an id. They are read only if a stored row has a hashed one."""
@@ -117,7 +121,8 @@ def write_forecasts(documents: DataFrame, output_folder: str) -> PartitionedTabl
     slots = forecast_slots(documents)
     # A task meets only a few dates, so its files are large enough without shuffling the slots.
     table = PartitionedTable(slots.sparkSession, output_folder, slots.schema, ("forecast_date",))
-    table.overwrite(slots)
+    with overriding(slots.sparkSession, _FILE_PER_DATE):
+        table.overwrite(slots)
     return table
 
 

@@ -10,11 +10,12 @@ from stratiform.analytics import drift, summaries, timelines
 from stratiform.operators.joins import join_totals
 from stratiform.operators.ranking import latest_per_key
 from stratiform.operators.relationalize import rejoin, relationalize, write_linked_tables
+from stratiform.plans.curate import write_forecasts
 from stratiform.plans.documents import curated_rows, main_observations
 from stratiform.session import overriding
 from stratiform.sources.curated import curated_table
 from stratiform.sources.tables import read_table
-from tests.builders import at, bag, data_files, frame, reading, readings
+from tests.builders import at, bag, data_files, document, documents, forecast_day, frame, reading, readings
 
 
 @pytest.fixture
@@ -105,3 +106,12 @@ def test_a_rejoin_shuffles_each_table_once_unless_ids_are_hashed(spark, tmp_path
     monkeypatch.setattr("stratiform.operators.relationalize.materialize", note_plan)
     assert bag(rejoin(tables, columns=wanted)) == bag(rejoin(tables), *[f"`{name}`" for name in wanted])
     assert [plan.count("Exchange") for plan in plans] == ([len(tables)] if is_packed else [])
+
+
+def test_forecast_slots_are_written_without_a_sort(spark, tmp_path):
+    days = [forecast_day(date) for date in ("2024-03-04", "2024-03-03", "never", "2024-03-04")]
+    table = write_forecasts(documents(spark, document(1, weather=days)), str(tmp_path / "forecasts"))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "valid_at" in plan and "Sort" not in plan
+    assert table.read().count() == 8 and len(data_files(table.folder)) == 3
