@@ -2,35 +2,11 @@
 
 from __future__ import annotations
 
-import io
-import uuid
-import zipfile
-from pathlib import Path
-from weakref import WeakSet
+from pyspark.sql import DataFrame
 
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
-
-import stratiform
 from stratiform.session import overriding
-from stratiform.sources.storage import qualified, scratch_root, write_bytes
-
-_SUPPLIED: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let the session's executors import this package. If it came as an archive, they have it already."""
-    package, context = Path(stratiform.__file__).parent, spark.sparkContext
-    if context in _SUPPLIED or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = f"{scratch_root(spark)}/package-{uuid.uuid4().hex}.zip"
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(qualified(spark, path))
-    _SUPPLIED.add(context)
+from stratiform.sources.shipping import ship_package
+from stratiform.sources.storage import scratch_root
 
 
 def for_python_tasks(frame: DataFrame) -> DataFrame:

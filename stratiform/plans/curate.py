@@ -25,7 +25,7 @@ from stratiform.plans.documents import (
     rows_of_area,
     rows_of_condition,
 )
-from stratiform.schemas import AREA_NUMBERS, DOCUMENT, MEASURES
+from stratiform.schemas import AREA_NUMBERS, CURATED_PARTITIONS, DOCUMENT, MEASURES
 from stratiform.session import overriding
 from stratiform.sources.catalog import register, scratch_database
 from stratiform.sources.curated import count_by_partition, curated_table, side_by_side
@@ -143,7 +143,7 @@ def curate_full_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = []
     for run, rows in enumerate([early_rows, all_rows, all_rows], start=1):
         table.overwrite(rows)
-        counts.append(materialize(count_by_partition(table.read(), f"rows_run{run}"), "counts"))
+        counts.append(materialize(count_by_partition(table.scan(*CURATED_PARTITIONS), f"rows_run{run}"), "counts"))
     return side_by_side(counts)
 
 

@@ -1,18 +1,21 @@
 """A table kept as a folder of partitioned files, with writes that are safe to stop and repeat.
 
-All writing is done by Spark's own file writer, which either adds files or puts new rows in the place of a
-partition's old ones. The library itself removes nothing from a caller's folder: the files of a partition that has lost
-its last row are moved to ``_retired``, and kept there. A table has one writer at a time.
+A write either adds files or has Spark's own file writer put new rows in the place of a partition's old ones. The
+library itself removes nothing from a caller's folder: the files of a partition that has lost its last row are moved to
+``_retired``, and kept there. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import batched, compress
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +24,8 @@ from pyspark.sql.types import StructType
 from stratiform.functions.clock import utc_now
 from stratiform.functions.parsing import empty_as_null
 from stratiform.operators.joins import join_null_safe
-from stratiform.schemas import TEXT, record
-from stratiform.sources import folders, local_files, storage
+from stratiform.schemas import INT, TEXT, record
+from stratiform.sources import folders, local_files, small_files, storage
 from stratiform.sources.tables import empty_table
 
 _LOG = logging.getLogger(__name__)
@@ -30,6 +33,14 @@ _LOG = logging.getLogger(__name__)
 # Spark merges schemas in one task per core, each of which holds all its footers. It gets this many folders at a time.
 _FOLDERS_AT_ONCE = 20_000
 
+# Spark swaps the partitions of a job one by one in a single thread, while no task runs. So a job replaces about this
+# many, and some jobs write while others swap.
+_REPLACED_PER_JOB = 5_000
+_JOBS_AT_ONCE = 4
+
+# The writer allocates a buffer of a page's size, by default 1 MB, for each file.
+_SMALL_PAGES = {"parquet.page.size": "65536", "parquet.size.statistics.enabled": "false"}
+
 
 def is_among(value: Column, values: Collection) -> Column:
     """``value`` is one of ``values``, where ``None`` matches null."""
@@ -75,7 +86,9 @@ class PartitionedTable:
     @property
     def write_options(self) -> dict[str, str]:
         """The options for Spark's writer, be it that of a table or of a stream."""
-        return local_files.options(self.spark) if self._is_fine_grained else storage.WRITE_OPTIONS.get(self.format, {})
+        if self._is_fine_grained:
+            return local_files.options(self.spark) | _SMALL_PAGES
+        return storage.WRITE_OPTIONS.get(self.format, {})
 
     def exists(self) -> bool:
         """Whether anything was written yet."""
@@ -89,6 +102,16 @@ class PartitionedTable:
         """All rows, in the declared column order; none if nothing was written yet."""
         return self._load([self.folder] if self.exists() else [])
 
+    def scan(self, *columns: str) -> DataFrame:
+        """Like :meth:`read`, for a pass over the whole table or some of its ``columns``.
+
+        Where it can, this lists and opens the files in tasks, so their number costs far less. No filter spares a file.
+        """
+        columns = columns or tuple(self.schema.fieldNames())
+        if root := self._local_root:
+            return self._rows_of(small_files.all_files(self.spark, root, self.partition_by), columns)
+        return self.read().select(*columns)
+
     def slices_of(self, rows: DataFrame) -> set:
         """The slices that ``rows`` fall into."""
         return {row[0] for row in rows.select(self.partition_by[-1]).distinct().collect()}
@@ -135,7 +158,10 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
-        self._write(rows, "append")
+        if root := self._local_root:
+            small_files.append(self.as_stored(rows), root, self.partition_by, self.rows_per_file)
+        else:
+            self._write(rows, "append")
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str], slices: Collection | None = None) -> None:
         """Add the rows whose key is new. Repeating the call adds nothing."""
@@ -145,13 +171,19 @@ class PartitionedTable:
         """Make ``rows`` the content of their partitions. They must not be computed from this table."""
         if not self.partition_by:
             raise ValueError(f"{self.folder} has no partitions that could be replaced")
-        self._write(rows, "overwrite" if self.exists() else "append")
+        if not self.exists():
+            self.append(rows)
+        elif self._is_fine_grained:
+            with storage.releasing_scratch():
+                self._replace_many(rows.select(*self.schema.fieldNames()))
+        else:
+            self._write(rows, "overwrite")
 
     def overwrite(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> list[str]:
         """Put ``rows`` in the place of all that earlier calls wrote, and return the partitions that this retired.
 
-        The old rows stay readable until all new ones are written. Each call notes its partitions in ``_written``
-        before it writes any, so the next knows them without a listing, even after a stop, and touches no others.
+        A partition's old rows stay readable until its new ones are written. Each call notes its partitions in
+        ``_written`` first, so the next knows them without a listing, even after a stop, and touches no others.
         ``check`` sees the computed rows first, and may raise to keep the old ones.
         """
         self.recover()
@@ -162,7 +194,10 @@ class PartitionedTable:
         written = PartitionedTable(self.spark, f"{self.folder}/_written/partitions", filled.schema)
         is_rerun, earlier = written.exists(), written.read()
         written.append(filled.subtract(earlier))
-        self._write(rows, "overwrite" if self.has_partitions() else "append")
+        if self.has_partitions():
+            self.overwrite_partitions(rows)
+        else:
+            self.append(rows)
         return self.retire(self.partitions_of(earlier.subtract(filled)), prefix="part-") if is_rerun else []
 
     def retire(self, partitions: Sequence[str], into: str | None = None, prefix: str = "") -> list[str]:
@@ -229,7 +264,7 @@ class PartitionedTable:
         if storage.exists(self.spark, f"{self.folder}/_temporary"):
             # The next write would commit a killed job's finished tasks along with its own rows. An empty
             # write does so now, while they can still be taken into account.
-            self.append(empty_table(self.spark, self.schema))
+            self._write(empty_table(self.spark, self.schema), "append")
         for name in storage.names_in(self.spark, f"{self.folder}/_staged"):
             stage = f"{self.folder}/_staged/{name}"
             markers = storage.names_in(self.spark, stage)
@@ -241,6 +276,12 @@ class PartitionedTable:
         """Partition columns multiply, so with several the number of files counts for more than their size."""
         return len(self.partition_by) > 1 and self.format == "parquet"
 
+    @property
+    def _local_root(self) -> str | None:
+        """The folder as the operating system knows it, if tasks can handle the table's many files by themselves."""
+        is_suited = self._is_fine_grained and small_files.can_hold(self.schema)
+        return storage.local_path(self.spark, storage.qualified(self.spark, self.folder)) if is_suited else None
+
     @property
     def _text_partitions(self) -> list[str]:
         return [name for name in self.partition_by if self.schema[name].dataType == TEXT]
@@ -296,6 +337,43 @@ class PartitionedTable:
             stored = self.spark.read.load(paths, self.format, self.stored_schema, basePath=self.folder)
         return folders.with_full_values(stored, self.free_text).select(*self.schema.fieldNames())
 
+    def _rows_of(self, files: DataFrame, columns: Sequence[str]) -> DataFrame:
+        unread = set(self.schema.fieldNames()) - {*columns, *self.partition_by}
+        schema = StructType([field for field in self.stored_schema if field.name not in unread])
+        stored = small_files.read(files, schema, self.partition_by)
+        return folders.with_full_values(stored, self.free_text).select(*columns)
+
+    def _replace_many(self, rows: DataFrame) -> None:
+        """Append the rows of new partitions, and replace the other partitions by jobs of a bounded size."""
+        replaced = storage.materialize(self._folder_values(rows), "partitions")
+        count = total = replaced.count()
+        if root := self._local_root:
+            replaced = small_files.with_files(replaced, root)
+            count = replaced.count()
+        if count < total:
+            named = rows.withColumns({name: empty_as_null(F.col(name)) for name in self._text_partitions})
+            stored = folders.with_folder_values(named, self.free_text)
+            new, rows = (
+                folders.with_full_values(join_null_safe(stored, replaced, self.partition_by, how), self.free_text)
+                for how in ("left_anti", "left_semi")
+            )
+            self.append(new)
+        jobs = math.ceil(count / _REPLACED_PER_JOB)
+        if jobs == 1:
+            self._write(rows, "overwrite")
+        elif jobs:
+            folder, schema = storage.scratch_folder(self.spark, "shares"), record(self.schema, _job=INT)
+            shares = PartitionedTable(self.spark, folder, schema, ("_job",), cluster_by=("_job",))
+            place = [empty_as_null(F.col(name).cast(TEXT)) for name in self.partition_by]
+            shares.append(rows.withColumn("_job", F.pmod(F.hash(*place), F.lit(jobs))))
+
+            @inheritable_thread_target(self.spark)
+            def replace_share(job: int) -> None:
+                self._write(shares.read_slices([job]), "overwrite")
+
+            with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+                list(pool.map(replace_share, range(jobs)))
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         options = {"partitionOverwriteMode": "dynamic", **self.write_options}
         if self.rows_per_file:
