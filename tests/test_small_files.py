@@ -8,11 +8,14 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
+from stratiform.plans.crawl import CURATED_TABLE
+from stratiform.plans.maintenance import append_with_description
 from stratiform.session import overriding
 from stratiform.sources import partitioned, small_files
+from stratiform.sources.catalog import register
 from stratiform.sources.curated import curated_table
 from stratiform.sources.partitioned import PartitionedTable
-from tests.builders import bag, data_files, reading, readings
+from tests.builders import at, bag, data_files, document, documents, reading, readings
 
 NAMES = ["0412", "a+b/c=d: 100%", "%2F", "é é", "{x,y}*?#", " ", "x" * 300, "a\x00b", None]
 
@@ -83,3 +86,15 @@ def test_a_rerun_replaces_its_partitions_by_several_jobs(spark, table, committed
     table.overwrite(readings(spark, *[reading(name, temp_C=-7) for name in [*NAMES, "", "New", "New"]]))
     assert len(committed) == 3 and max(committed) < sum(committed) == len(NAMES)
     assert bag(table.read(), "areaName", "temp_C") == Counter((name, -7) for name in [*NAMES, None, "New", "New"])
+
+
+def test_a_widened_table_is_read_without_a_search_for_checksum_files(spark, table, database, committed):
+    table.append(readings(spark, reading("Eastwick")))
+    register(table, database, CURATED_TABLE)
+    name = append_with_description(spark, database, table.folder, documents(spark, document(1, "Westwick")))
+    for file in (Path(table.folder, path) for path in data_files(table.folder)):
+        # These made-up checksums would fail any reader that looked at them.
+        file.with_name(f".{file.name}.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(1000))
+    found = spark.table(name).selectExpr("areaName", "weatherDesc IS NULL")
+    assert bag(found) == Counter([("Eastwick", True), ("Westwick", False)])
+    assert committed == []
