@@ -9,6 +9,8 @@ import pyarrow as pa
 import pytest
 
 from stratiform.plans.crawl import CURATED_TABLE
+from stratiform.plans.curate import curate_observations
+from stratiform.plans.documents import curated_rows
 from stratiform.plans.maintenance import append_with_description
 from stratiform.session import overriding
 from stratiform.sources import partitioned, small_files
@@ -98,3 +100,11 @@ def test_a_widened_table_is_read_without_a_search_for_checksum_files(spark, tabl
     found = spark.table(name).selectExpr("areaName", "weatherDesc IS NULL")
     assert bag(found) == Counter([("Eastwick", True), ("Westwick", False)])
     assert committed == []
+
+
+def test_the_main_job_reads_its_table_back_without_holding_a_list_of_the_files(spark, tmp_path):
+    raw = documents(spark, document(1, "Eastwick"), document(2, "Westwick"))
+    raw.write.parquet(str(tmp_path / "raw_documents.parquet"))
+    rows = curate_observations(spark, str(tmp_path))
+    assert not any("areaName=" in path for path in rows.inputFiles())
+    assert bag(rows) == bag(curated_rows(raw))
