@@ -11,13 +11,15 @@ import pytest
 from stratiform.plans.crawl import CURATED_TABLE
 from stratiform.plans.curate import curate_observations
 from stratiform.plans.documents import curated_rows
+from stratiform.plans.ingest import land_per_feed
 from stratiform.plans.maintenance import append_with_description
+from stratiform.plans.workflow import DailyWorkflow
 from stratiform.session import overriding
 from stratiform.sources import partitioned, small_files
 from stratiform.sources.catalog import register
 from stratiform.sources.curated import curated_table
 from stratiform.sources.partitioned import PartitionedTable
-from tests.builders import at, bag, data_files, document, documents, reading, readings
+from tests.builders import at, bag, body, data_files, document, documents, reading, readings, response, responses
 
 NAMES = ["0412", "a+b/c=d: 100%", "%2F", "é é", "{x,y}*?#", " ", "x" * 300, "a\x00b", None]
 
@@ -108,3 +110,19 @@ def test_the_main_job_reads_its_table_back_without_holding_a_list_of_the_files(s
     rows = curate_observations(spark, str(tmp_path))
     assert not any("areaName=" in path for path in rows.inputFiles())
     assert bag(rows) == bag(curated_rows(raw))
+
+
+@pytest.fixture
+def workflow(spark, database, tmp_path):
+    return DailyWorkflow(spark, database, str(tmp_path / "landing"), str(tmp_path / "daily"))
+
+
+def fetches(spark, *names, first=0):
+    return responses(spark, *[response(first + hour, body(name), at(hour)) for hour, name in enumerate(names)])
+
+
+def test_a_run_after_retries_swaps_only_the_partitions_that_it_fills_again(spark, workflow, committed):
+    for first, names in [(0, ["Eastwick", "Westwick"]), (10, ["Eastwick", "Southwick"])]:
+        land_per_feed(fetches(spark, *names, first=first), workflow.landing_folder)
+        assert bag(workflow.run(), "areaName") == Counter((name,) for name in names)
+    assert committed == [1]
