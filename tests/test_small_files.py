@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from stratiform.plans.crawl import CURATED_TABLE
-from stratiform.plans.curate import curate_observations
+from stratiform.plans.curate import curate_observations, curate_strictly
 from stratiform.plans.documents import curated_rows
 from stratiform.plans.ingest import land_per_feed
 from stratiform.plans.maintenance import append_with_description
@@ -126,3 +126,10 @@ def test_a_run_after_retries_swaps_only_the_partitions_that_it_fills_again(spark
         land_per_feed(fetches(spark, *names, first=first), workflow.landing_folder)
         assert bag(workflow.run(), "areaName") == Counter((name,) for name in names)
     assert committed == [1]
+
+
+def test_strict_curation_moves_the_sound_rows_in_by_tasks(spark, table, tmp_path, committed):
+    raw = documents(spark, document(1, "Eastwick"), document(2, None))
+    assert bag(curate_strictly(raw, table.folder, f"{tmp_path}/faulty")) == Counter([(1, "ok", 1), (2, "no_name", 0)])
+    assert bag(table.read(), "areaName") == {("Eastwick",): 1}
+    assert committed == []
