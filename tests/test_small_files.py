@@ -11,6 +11,7 @@ import pytest
 from stratiform.plans.crawl import CURATED_TABLE
 from stratiform.plans.curate import curate_observations, curate_strictly
 from stratiform.plans.documents import curated_rows
+from stratiform.plans.increments import IncrementalCuration
 from stratiform.plans.ingest import land_per_feed
 from stratiform.plans.maintenance import append_with_description
 from stratiform.plans.workflow import DailyWorkflow
@@ -133,3 +134,10 @@ def test_strict_curation_moves_the_sound_rows_in_by_tasks(spark, table, tmp_path
     assert bag(curate_strictly(raw, table.folder, f"{tmp_path}/faulty")) == Counter([(1, "ok", 1), (2, "no_name", 0)])
     assert bag(table.read(), "areaName") == {("Eastwick",): 1}
     assert committed == []
+
+
+def test_daily_increments_are_moved_in_by_tasks_beside_the_earlier_files(spark, table, tmp_path, committed):
+    raw = documents(spark, document(1), document(2, landed_at=at(30)))
+    IncrementalCuration(table, str(tmp_path / "progress")).catch_up(raw)
+    assert bag(table.read()) == bag(curated_rows(raw)) and len(data_files(table.folder)) == 2
+    assert committed == []
