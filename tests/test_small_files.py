@@ -141,3 +141,10 @@ def test_daily_increments_are_moved_in_by_tasks_beside_the_earlier_files(spark,
     IncrementalCuration(table, str(tmp_path / "progress")).catch_up(raw)
     assert bag(table.read()) == bag(curated_rows(raw)) and len(data_files(table.folder)) == 2
     assert committed == []
+
+
+def test_a_restart_swaps_only_the_partitions_that_the_stopped_run_has_begun(spark, workflow, committed):
+    land_per_feed(fetches(spark, "Eastwick", "Westwick", "Southwick"), workflow.landing_folder)
+    curated_table(spark, workflow.curated_folder).append(readings(spark, reading("Eastwick")))
+    assert bag(workflow.run(), "areaName") == Counter([("Eastwick",), ("Westwick",), ("Southwick",)])
+    assert committed == [1]
