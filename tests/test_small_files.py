@@ -13,14 +13,14 @@ from stratiform.plans.curate import curate_observations, curate_strictly
 from stratiform.plans.documents import curated_rows
 from stratiform.plans.increments import IncrementalCuration
 from stratiform.plans.ingest import land_per_feed
-from stratiform.plans.maintenance import append_with_description
+from stratiform.plans.maintenance import append_with_description, backfill
 from stratiform.plans.workflow import DailyWorkflow
 from stratiform.session import overriding
 from stratiform.sources import partitioned, small_files
 from stratiform.sources.catalog import register
 from stratiform.sources.curated import curated_table
 from stratiform.sources.partitioned import PartitionedTable
-from tests.builders import at, bag, body, data_files, document, documents, reading, readings, response, responses
+from tests.builders import at, bag, body, data_files, document, documents, reading, readings, response, responses, stop
 
 NAMES = ["0412", "a+b/c=d: 100%", "%2F", "é é", "{x,y}*?#", " ", "x" * 300, "a\x00b", None]
 
@@ -148,3 +148,14 @@ def test_a_restart_swaps_only_the_partitions_that_the_stopped_run_has_begun(spar
     curated_table(spark, workflow.curated_folder).append(readings(spark, reading("Eastwick")))
     assert bag(workflow.run(), "areaName") == Counter([("Eastwick",), ("Westwick",), ("Southwick",)])
     assert committed == [1]
+
+
+def test_a_backfill_finds_its_partitions_and_their_columns_in_tasks(spark, table, monkeypatch):
+    table.append(readings(spark, reading("Eastwick"), reading("Northwick")))
+    wider = readings(spark, reading("Westwick")).selectExpr("*", "7 AS extra")
+    widened = curated_table(spark, table.folder, wider.schema)
+    widened.append(wider)
+    monkeypatch.setattr(PartitionedTable, "partitions_of", stop)
+    backfill(table, documents(spark, document(5, "Eastwick"), document(6, "Westwick"), document(7, "Southwick")))
+    others = [(name, None) for name in ("Eastwick", "Eastwick", "Westwick", "Northwick", "Southwick")]
+    assert bag(widened.read(), "areaName", "extra") == Counter([("Westwick", 7), *others])
