@@ -13,6 +13,7 @@ from stratiform.plans.curate import curate_observations, curate_strictly
 from stratiform.plans.documents import curated_rows
 from stratiform.plans.increments import IncrementalCuration
 from stratiform.plans.ingest import land_per_feed
+from stratiform.plans.ledger import ingest_and_account
 from stratiform.plans.maintenance import append_with_description, backfill
 from stratiform.plans.workflow import DailyWorkflow
 from stratiform.session import overriding
@@ -159,3 +160,9 @@ def test_a_backfill_finds_its_partitions_and_their_columns_in_tasks(spark, table
     backfill(table, documents(spark, document(5, "Eastwick"), document(6, "Westwick"), document(7, "Southwick")))
     others = [(name, None) for name in ("Eastwick", "Eastwick", "Westwick", "Northwick", "Southwick")]
     assert bag(widened.read(), "areaName", "extra") == Counter([("Westwick", 7), *others])
+
+
+def test_the_ledger_agrees_with_a_table_that_tasks_have_moved_in(spark, workflow, committed):
+    ledger = ingest_and_account(fetches(spark, "Eastwick", "Westwick"), workflow)
+    assert bag(ledger, "responses", "curated", "curated_rows") == {(2, 2, 2): 1}
+    assert committed == []
