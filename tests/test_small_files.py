@@ -166,3 +166,9 @@ def test_the_ledger_agrees_with_a_table_that_tasks_have_moved_in(spark, workflow
     ledger = ingest_and_account(fetches(spark, "Eastwick", "Westwick"), workflow)
     assert bag(ledger, "responses", "curated", "curated_rows") == {(2, 2, 2): 1}
     assert committed == []
+
+
+def test_a_first_daily_run_registers_the_partitions_that_tasks_have_moved_in(spark, workflow, committed):
+    land_per_feed(fetches(spark, *NAMES), workflow.landing_folder)
+    assert bag(workflow.run(), "areaName") == Counter((name,) for name in NAMES)
+    assert committed == []
