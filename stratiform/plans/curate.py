@@ -36,6 +36,9 @@ from stratiform.sources.tables import read_table, table_path
 # A task keeps a file open for each date instead of sorting, and so spilling, its slots. It sorts only past this many.
 _FILE_PER_DATE = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
+# Text of this form fits an int, and so every numeric type of the curated table.
+_PLAIN_NUMBER = r"-?\d{1,9}+(?:\.\d{1,9}+)?+"
+
 
 def _check_ids(documents: DataFrame, rows: DataFrame) -> None:
     """Raise if two area elements of ``documents`` share an id. They are read only if a stored row has a hashed one."""
@@ -64,7 +67,10 @@ def curate(spark: SparkSession, database: str, table: str, output_folder: str) -
 
 
 def _loses_a_number(element: Column, fields: Mapping[str, DataType]) -> Column:
-    return reduce(
+    """Whether one of ``fields`` is present but no number. One match spares parsing them if all are plain or absent."""
+    together = F.array_join(F.array(*[element[name] for name in fields]), ",", "0")
+    all_plain = together.rlike(rf"\A{','.join([_PLAIN_NUMBER] * len(fields))}\z")
+    return ~all_plain & reduce(
         or_,
         [
             element[name].isNotNull() & parse_as(element[name], kind.simpleString()).isNull()
