@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratiform.functions.clock import date_of, hours
-from stratiform.plans.documents import OBSERVATION_LISTS, curated_rows
+from stratiform.plans.documents import OBSERVATION_LISTS, OBSERVATION_PATHS, curated_rows
 from stratiform.plans.ingest import with_observations
-from stratiform.schemas import BIGINT, CURATED_PARTITIONS, DATE, TEXT, record
+from stratiform.schemas import BIGINT, CURATED_COLUMNS, CURATED_PARTITIONS, DATE, TEXT, record
 from stratiform.sources import storage
 from stratiform.sources.curated import curated_table
 from stratiform.sources.landing import LandingZone
@@ -109,19 +109,27 @@ class IncrementalCuration:
         new = documents.where(in_time(run_date))
         if self.zone:
             new = with_observations(self.zone, new)
-        # The new documents are stored, so that the rows and the progress come from one reading of a growing input.
         lists = [name for name in OBSERVATION_LISTS if "." not in name]
-        new = new.select("document_id", "due", *lists, run_date.alias("run_date"))
-        backlog = self._by_run(storage.scratch_folder(self.table.spark, "backlog"), new.schema)
-        backlog.append(new)
-        rows = curated_rows(backlog.read(), [*CURATED_PARTITIONS, "document_id", "run_date"])
+        backlog = self._backlog(new.select("document_id", "due", *lists, run_date.alias("run_date")))
+        stored = backlog.read()
+        rows = stored.where("is_curated")
         receipts = rows.groupBy("run_date", *CURATED_PARTITIONS).agg(
             F.count_distinct("document_id").alias("documents"), F.count("*").alias("rows_added")
         )
         self._receipts.overwrite_partitions(receipts)
-        self._taken.overwrite_partitions(backlog.read())
-        for day in sorted(backlog.slices_of(backlog.read())):
-            self._append(curated_rows(backlog.read_slices([day])), day)
+        self._taken.overwrite_partitions(stored.where("is_first"))
+        for day in sorted(backlog.slices_of(stored)):
+            self._append(backlog.read_slices([day]).where("is_curated"), day)
+
+    def _backlog(self, new: DataFrame) -> PartitionedTable:
+        """The new documents, flattened and typed once for all their runs, in scratch space.
+
+        Those without rows are kept too, so that the rows and the progress come from one reading of a growing input.
+        """
+        rows = curated_rows(new, [*CURATED_COLUMNS, "document_id", "due", "run_date"], outer=True)
+        backlog = self._by_run(storage.scratch_folder(self.table.spark, "backlog"), rows.schema)
+        backlog.append(rows)
+        return backlog
 
     def _append(self, rows: DataFrame, run_date: date) -> None:
         if self._marked("started")[-1:] != self._marked("completed")[-1:]:
@@ -135,5 +143,5 @@ def curate_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the daily runs over the raw documents; one row per run and partition that got rows."""
     table = curated_table(spark, storage.scratch_folder(spark, "curated"))
     curation = IncrementalCuration(table, storage.scratch_folder(spark, "progress"))
-    curation.catch_up(read_table(spark, data_dir, "raw_documents"))
+    curation.catch_up(read_table(spark, data_dir, "raw_documents", ["document_id", "landed_at", *OBSERVATION_PATHS]))
     return curation.history()

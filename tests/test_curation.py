@@ -91,6 +91,40 @@ def test_a_daily_increment_that_stopped_adds_no_row_twice(spark, table, tmp_path
     assert history == Counter([(date(2024, 3, 3), 1, 1), (date(2024, 3, 4), 2, 3)])
 
 
+def test_a_backlog_is_flattened_once_for_all_its_runs(spark, table, tmp_path, monkeypatch, capsys):
+    def explain_and_append(self, rows):
+        rows.explain()
+        flattens.append((self.folder == table.folder, "Generate" in capsys.readouterr().out))
+        append(self, rows)
+
+    flattens, append = [], PartitionedTable.append
+    monkeypatch.setattr(PartitionedTable, "append", explain_and_append)
+    raw = documents(spark, *[document(day, landed_at=at(24 * day)) for day in range(3)])
+    IncrementalCuration(table, str(tmp_path / "progress")).catch_up(raw)
+    assert [expands for is_run, expands in flattens if is_run] == [False] * 3
+    assert sum(expands for _, expands in flattens) == 1
+    assert bag(table.read()) == bag(curated_rows(raw))
+
+
+def test_increments_take_each_document_once_however_many_rows_it_gives(spark, table, tmp_path, monkeypatch):
+    areas = [None, area(region=values("North", "South")), area(country=[])]
+    raw = documents(
+        spark,
+        document(1, weatherDesc=values("Mist", "Rain"), nearest_area=areas),
+        *[document(2, weatherDesc=[None])] * 2,
+        document(3, weatherDesc=[]),
+        document(4, current_condition=None, nearest_area=None, landed_at=at(24)),
+    )
+    curation = IncrementalCuration(table, str(tmp_path / "progress"))
+    curation.catch_up(raw)
+    assert bag(table.read()) == bag(curated_rows(raw))
+    assert bag(curation.history(), "run_date", "documents", "rows_added") == {(date(2024, 3, 3), 2, 6): 1}
+    assert bag(curation._taken.read(), "document_id") == {(1,): 1, (2,): 2, (3,): 1, (4,): 1}
+
+    monkeypatch.setattr(IncrementalCuration, "_append", stop)
+    curation.catch_up(raw)
+
+
 def test_an_upsert_survives_a_stop_and_leaves_other_partitions_alone(spark, table, tmp_path, monkeypatch):
     table.append(readings(spark, reading(), reading(), reading(time=at(1)), reading("Westwick")))
     untouched, unkeyed = files_of(table, "Westwick"), str(tmp_path / "unkeyed")

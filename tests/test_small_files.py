@@ -69,6 +69,17 @@ def test_a_file_goes_on_across_batches_until_it_is_full(spark, table):
     assert bag(table.scan()) == bag(rows)
 
 
+def test_many_files_of_few_bytes_are_written_by_several_tasks(spark, table):
+    rows = readings(spark, *[reading(f"Area {number}", id=number) for number in range(2000)])
+    least_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    as_on_a_cluster = {least_task: "1m", "spark.sql.adaptive.coalescePartitions.minPartitionNum": "8"}
+    with overriding(spark, as_on_a_cluster):
+        table.append(rows)
+        assert spark.conf.get(least_task) == "1m"
+    files_per_task = Counter(path.rpartition("-")[2] for path in data_files(table.folder))
+    assert files_per_task.total() == 2000 and max(files_per_task.values()) < 1000
+
+
 def test_a_failed_append_leaves_no_file(spark, table):
     rows = readings(spark, reading())
     failing = rows.repartition(1).selectExpr("bigint(raise_error(string(id))) AS id", "* EXCEPT (id)")
